@@ -1,0 +1,50 @@
+"""Recovery drills: crash a job at the worst moment, to show that a restart makes up for it."""
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
+
+from remitflow.schemas import MESSAGE_ID
+from remitflow.sources.commits import BatchId
+from remitflow.sources.scratch import scratch_folder
+from remitflow.sources.topics import FolderTopics
+from remitflow.streaming.job import MicroBatchJob
+
+
+class _Crashing(MicroBatchJob):
+    def __init__(self, job: MicroBatchJob, batch_number: int):
+        super().__init__(job.spark, job.folder)
+        self.output_mode = job.output_mode
+        self.crashed = False
+        self._job = job
+        self._batch_number = batch_number
+
+    def source(self) -> DataFrame:
+        return self._job.source()
+
+    def process(self, rows: DataFrame, batch: BatchId) -> None:
+        self._job.process(rows, batch)
+        if batch.number == self._batch_number:
+            self.crashed = True
+            raise InterruptedError(f"recovery drill: crash after writing batch {batch.number}")
+
+
+def in_batches(messages: DataFrame, batches: int) -> FolderTopics:
+    """Scratch topics that deliver these messages in so many batches, in no particular order."""
+    spark = messages.sparkSession
+    topics = FolderTopics(spark, scratch_folder(spark, "topics"), files_per_batch=spark.sparkContext.defaultParallelism)
+    topics.restore(messages.repartition(batches * topics.files_per_batch, *MESSAGE_ID))
+    return topics
+
+
+def crash_after_writing(job: MicroBatchJob, batch_number: int) -> bool:
+    """Run the job until it has written this batch, and end it before Spark records the batch as done.
+
+    Returns False if the messages ran out before that batch.
+    """
+    drill = _Crashing(job, batch_number)
+    try:
+        drill.catch_up()
+    except StreamingQueryException:
+        if not drill.crashed:
+            raise
+    return drill.crashed

@@ -31,7 +31,7 @@ def pick_fields(line: Column, positions: Sequence[int]) -> Column:
     """
     ascending = sorted(positions)
     fields = ",".join(f"({_LENIENT_FIELD})" if n in positions else _LENIENT_FIELD for n in range(ascending[-1] + 1))
-    pattern = rf"(?s)\A(?:{_UNPAIRED_QUOTE}{fields},*+(?=(.?)){_EVEN_QUOTES_TO_END}|.*)"
+    pattern = rf"(?s)\A(?:{_UNPAIRED_QUOTE}{fields},*+(?={_EVEN_QUOTES_TO_END})(.?).*|.*)"
     groups = [*(ascending.index(n) + 1 for n in positions), len(positions) + 1]
     picked = F.regexp_replace(line, pattern, _BETWEEN_FIELDS.join(f"${group}" for group in groups))
     return F.split(picked, _BETWEEN_FIELDS)

@@ -6,11 +6,8 @@ first element of an array that must end with a seal, and beforehand puts a tag a
 every string. The other functions here read such tagged names and values.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TAG = "~"
@@ -18,38 +15,27 @@ _SEAL = "seal"
 _REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
 
 
-def parse_object(text: Column, names: Sequence[str] | None = None) -> Column:
-    """The top-level members of a JSON object; null unless the text is exactly one valid object.
+def parse_object(text: Column) -> Column:
+    """A map of the top-level members of a JSON object; null unless the text is exactly one valid object.
 
-    With ``names``, only those members are kept, for ``member``; without, all are, for ``members``.
+    Names and values are tagged. Of repeated members the last counts.
     """
-    if names is None:
-        shape = MapType(StringType(), StringType())
-    else:
-        shape = StructType([StructField(name, StringType()) for name in (_SEAL, *(_TAG + name for name in names))])
     seal = F.xxhash64(text).cast("string")
     tagged = F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_TAG}$1')
     sealed = F.concat(F.lit("["), tagged, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]"))
 
     def unseal(pair: Column) -> Column:
-        return F.when(F.get(pair, 1)[_SEAL] == seal, F.get(pair, 0))
+        return F.when(F.get(pair, 1)[_SEAL] == seal, _without_repeats(F.get(pair, 0)))
 
     # Going through a lambda parses the text once, however often ``unseal`` looks at the result.
-    return F.transform(F.array(F.from_json(sealed, ArrayType(shape), _STRICT)), unseal)[0]
+    return F.transform(F.array(F.from_json(sealed, "array<map<string, string>>", _STRICT)), unseal)[0]
 
 
 def member(parsed: Column, name: str) -> Column:
-    """The tagged value of a named member. Of repeated members the last counts."""
+    """The tagged value of the member with exactly this name, or null."""
     return parsed[_TAG + name]
 
 
-def members(parsed: Column) -> Column:
-    """All members as an array of tagged (key, value) structs. Of repeated members the last counts."""
-    names, entries = F.map_keys(parsed), F.map_entries(parsed)
-    last_of_each = F.filter(F.reverse(entries), lambda entry, n: F.array_position(F.reverse(names), entry.key) == n + 1)
-    return F.when(F.size(F.array_distinct(names)) < F.size(names), last_of_each).otherwise(entries)
-
-
 def json_type(value: Column) -> Column:
     """The JSON type of a tagged value: string, number, boolean, null, array or object."""
     return (
@@ -72,3 +58,9 @@ def as_number(value: Column) -> Column:
     """A tagged JSON number as a double, and any other value as null."""
     # The parser hands on a number too great for a double as "Infinity", in quotes.
     return F.when(json_type(value) == "number", F.btrim(value, F.lit('"')).try_cast("double"))
+
+
+def _without_repeats(members: Column) -> Column:
+    names, entries = F.map_keys(members), F.reverse(F.map_entries(members))
+    last_of_each = F.filter(entries, lambda entry, n: F.array_position(F.reverse(names), entry.key) == n + 1)
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), F.map_from_entries(last_of_each)).otherwise(members)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from remitflow.functions.json_text import as_number, as_text, json_type, member, members, parse_object
+from remitflow.functions.json_text import as_number, as_text, json_type, member, parse_object
 from remitflow.operators.columns import computed_once
 from remitflow.schemas import PAYMENT, PAYMENT_COLUMNS, PAYMENT_VALUES
 
@@ -18,15 +18,14 @@ def read_documents(documents: DataFrame) -> DataFrame:
     """
     parsed = F.col("parsed")
     values = [_READERS[PAYMENT[name].dataType](member(parsed, name)).alias(name) for name in PAYMENT_VALUES]
-    objects = computed_once(documents, "parsed", parse_object(F.col("doc_json"), PAYMENT_VALUES))
+    objects = computed_once(documents, "parsed", parse_object(F.col("doc_json")))
     return objects.select("_id", *values, parsed.isNotNull().alias("readable"))
 
 
 def field_census(documents: DataFrame) -> DataFrame:
     """How many documents hold each top-level member with each JSON type, to notice drift from the schema."""
     return (
-        documents.select("_id", parse_object(F.col("doc_json")).alias("parsed"))
-        .select("_id", F.inline(members(F.col("parsed"))))
+        documents.select("_id", F.explode(parse_object(F.col("doc_json"))))
         .groupBy(as_text(F.col("key")).alias("field_name"), json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("docs"), F.min("_id").alias("first_id"))
         .withColumn("declared", F.col("field_name").isin(*PAYMENT_COLUMNS))

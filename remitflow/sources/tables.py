@@ -60,11 +60,14 @@ class Table:
         log = CommitLog(files, location)
         if initial and not files.exists(initial):
             raise FileNotFoundError(f"no Parquet files at {initial}")
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        key, sort_by = list(key), list(sort_by or key)
         if not (exist_ok and log.exists()):
-            declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            base = files.qualified(initial) if initial else None
-            log.start(Commit(declared.jsonValue(), list(key), list(sort_by or key), base=base))
-        return cls(spark, location)
+            log.start(Commit(declared.jsonValue(), key, sort_by, base=files.qualified(initial) if initial else None))
+        table = cls(spark, location)
+        if (table.schema, table.key, table.sort_by) != (declared, key, sort_by):
+            raise FileExistsError(f"the table at {location} has other columns, another key or another order")
+        return table
 
     def version(self) -> int:
         """The number of the latest commit."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from remitflow.functions.amounts import is_number
 from remitflow.functions.dates import valid_date
-from remitflow.functions.text import filled, names_where, null_if_empty
+from remitflow.functions.text import filled, names_where
 from remitflow.operators.columns import computed_once
 from remitflow.operators.ranking import best
 from remitflow.operators.records import AMOUNT_TEXT
@@ -18,8 +18,8 @@ def column_profile(records: DataFrame) -> DataFrame:
     """
     value, repeats = F.col("value"), F.col("repeats")
     cells = records.select(F.posexplode(F.array(*records.columns)).alias("position", "value"))
-    counts = cells.groupBy("position", null_if_empty(value).alias("value")).agg(F.count("*").alias("repeats"))
-    # So that every column is listed even for an empty delivery.
+    counts = cells.where(value != "").groupBy("position", value).agg(F.count("*").alias("repeats"))
+    # So that a column without any value is listed too.
     no_values = records.sparkSession.range(len(records.columns), numPartitions=1).select(
         F.col("id").cast("int"), F.lit(None), F.lit(0)
     )
@@ -28,8 +28,8 @@ def column_profile(records: DataFrame) -> DataFrame:
         counts.union(no_values)
         .groupBy("position")
         .agg(
-            F.sum(F.when(value.isNull(), repeats)).alias("missing"),
-            F.sum(F.when(value.isNull(), 0).otherwise(repeats)).alias("filled"),
+            (records.count() - F.sum(repeats)).alias("missing"),
+            F.sum(repeats).alias("filled"),
             F.count(value).alias("distinct_values"),
             F.max(F.length(value)).alias("max_length"),
             most_frequent.label.alias("top_value"),

@@ -1,11 +1,12 @@
-"""Splitting CSV lines inside the JVM, in time linear in their length.
+"""Picking fields out of CSV lines inside the JVM, in one pass whose time is linear in the line's length.
 
 Streams split *leniently*: a comma separates fields if an even number of quotes follows it, so
 every text splits somehow. File loads split *strictly*: a field is either free of quotes or
 enclosed in them with inner quotes doubled. Spark's CSV parser can do neither job, as it hides
 whether a field was quoted and silently repairs broken quoting.
 
-All repeated groups are possessive, so that long lines cannot overflow the matcher's stack.
+One pattern matches the whole line and captures the wanted fields, so the other fields never become
+strings. All repeated groups are possessive, so that long lines cannot overflow the matcher's stack.
 """
 
 from collections.abc import Sequence
@@ -14,27 +15,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTE = '"'
-_LENIENT_FIELD = r'(?:"[^"]*"|[^,"])*+'
-_STRICT_FIELD = r'(?:"[^"]*+")++|[^,"]*+'
-_EVEN_QUOTES_TO_END = r'(?:[^"]*"[^"]*")*+[^"]*\z'
+_LENIENT_FIELD = r'(?:"[^"]*"|[^,"]+)*+'
+_STRICT_FIELD = r'(?:(?:"[^"]*")++|[^,"]*)'
+# At the end of the line this matches again and again, so the fields that a short line lacks are empty.
+_END_OF_FIELD = r"(?:,|\z)"
+_SKIP_FIELD = f"(?:{_STRICT_FIELD}{_END_OF_FIELD})"
+_EVEN_QUOTES_TO_END = r'[^"]*+(?:"[^"]*"[^"]*)*+\z'
 # With an odd number of quotes, all text up to the first one belongs to the first field.
 _UNPAIRED_QUOTE = r'(?:[^"]*+")??'
 # No field can hold this text: of two commas with one quote between them, one is a separator.
 _BETWEEN_FIELDS = '<,",>'
 
 
-def pick_fields(line: Column, positions: Sequence[int]) -> Column:
-    """The raw fields at these positions (from 0), split leniently in one pass over the line.
+def pick_leniently(line: Column, positions: Sequence[int]) -> Column:
+    """An array of the raw fields at these positions (from 0).
 
-    The array has one further element, which is non-empty if any field after the last position is.
+    It has one further element, which is non-empty if any field after the last position is.
     A line with too few fields gives only empty elements.
     """
     ascending = sorted(positions)
     fields = ",".join(f"({_LENIENT_FIELD})" if n in positions else _LENIENT_FIELD for n in range(ascending[-1] + 1))
     pattern = rf"(?s)\A(?:{_UNPAIRED_QUOTE}{fields},*+(?={_EVEN_QUOTES_TO_END})(.?).*|.*)"
-    groups = [*(ascending.index(n) + 1 for n in positions), len(positions) + 1]
-    picked = F.regexp_replace(line, pattern, _BETWEEN_FIELDS.join(f"${group}" for group in groups))
-    return F.split(picked, _BETWEEN_FIELDS)
+    return _captured(line, F.lit(pattern), [*(ascending.index(n) + 1 for n in positions), len(positions) + 1])
 
 
 def has_field_count(line: Column, count: int) -> Column:
@@ -52,17 +54,49 @@ def drop_quotes(field: Column) -> Column:
     return F.replace(field, F.lit(_QUOTE))
 
 
+def is_well_formed(line: Column) -> Column:
+    """Whether the line splits strictly. The number of fields does not matter."""
+    return line.rlike(rf"\A{_SKIP_FIELD}*+\z")
+
+
 def strict_fields(line: Column) -> Column:
-    """The raw fields of the line, up to the first one whose quoting is broken."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_STRICT_FIELD}),"), 1)
+    """All raw fields of a well-formed line."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_STRICT_FIELD}),"), 1)
+
+
+def strict_pattern(ascending: Column, count: int) -> Column:
+    """The pattern with which ``pick_strictly`` takes the fields at up to ``count`` ascending positions (from 1).
+
+    It is a column, not a constant, because every file has a header of its own.
+    """
+
+    def skip_and_capture(position: Column, n: Column) -> Column:
+        skipped = position - F.coalesce(F.get(ascending, n - 1), F.lit(0)) - 1
+        return F.format_string(f"{_SKIP_FIELD}{{%d}}+({_STRICT_FIELD}){_END_OF_FIELD}", skipped)
 
+    unused_groups = F.repeat(F.lit("()"), count - F.size(ascending))
+    return _whole_line(F.concat_ws("", F.transform(ascending, skip_and_capture), unused_groups))
 
-def is_well_formed(line: Column, fields: Column) -> Column:
-    """Whether the line's ``strict_fields`` cover all of it. The number of fields does not matter."""
-    return F.array_join(fields, ",") == line
+
+def pick_strictly(line: Column, pattern: Column, count: int) -> Column:
+    """An array of the ``count`` raw fields that a ``strict_pattern`` takes; all empty if the pattern is null.
+
+    It has one further element, which is non-empty unless the line is well formed.
+    """
+    return _captured(line, F.coalesce(pattern, _whole_line(F.lit("()" * count))), range(1, count + 2))
 
 
 def field_value(field: Column) -> Column:
     """What a raw strict field stands for: enclosing quotes off, doubled quotes single, empty as null."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit(_QUOTE * 2), F.lit(_QUOTE))
     return F.when(field.isin("", _QUOTE * 2), None).when(field.startswith(_QUOTE), inner).otherwise(field)
+
+
+def _whole_line(start: Column) -> Column:
+    return F.concat(F.lit(r"(?s)\A(?:"), start, F.lit(rf"{_SKIP_FIELD}*+\z|(.).*)"))
+
+
+def _captured(line: Column, pattern: Column, groups: Sequence[int]) -> Column:
+    """Several groups of one match. ``regexp_extract`` would match the line anew for each."""
+    joined = F.lit(_BETWEEN_FIELDS.join(f"${group}" for group in groups))
+    return F.split(F.regexp_replace(line, pattern, joined), _BETWEEN_FIELDS)

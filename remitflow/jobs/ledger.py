@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.jobs.file_load import Delivery, validate
+from remitflow.operators.columns import labelled_union
 from remitflow.operators.joins import not_matching
 from remitflow.sources.commits import BatchId
 from remitflow.sources.keyed_table import KeyedTable, signed
+from remitflow.sources.scratch import materialize
 
 _ENTRIES = "file_id bigint, status string, records bigint, keys_inserted bigint, keys_replaced bigint, run bigint"
 
@@ -44,18 +46,15 @@ class LoadLedger:
         return self._table.last_batch(self._entries.location)
 
     def _figures(self, delivery: Delivery) -> DataFrame:
+        """A key counts as inserted for the first file that brings it, unless the table holds it already."""
         keys = delivery.records.select("file_id", "_id").distinct()
-        first_seen = keys.groupBy("_id").agg(F.min("file_id").alias("file_id"))
-        inserted = first_seen.join(self._table.lookup(first_seen.select("_id")), "_id", "left_anti")
-        return (
-            delivery.verdicts.join(keys.groupBy("file_id").agg(F.count("*").alias("keys")), "file_id", "left")
-            .join(inserted.groupBy("file_id").agg(F.count("*").alias("keys_inserted")), "file_id", "left")
-            .fillna(0, ["keys", "keys_inserted"])
-            .select(
-                "file_id",
-                F.when(F.col("accepted"), "loaded").otherwise("refused").alias("status"),
-                "records",
-                "keys_inserted",
-                (F.col("keys") - F.col("keys_inserted")).alias("keys_replaced"),
-            )
+        firsts = materialize(delivery.records.groupBy("_id").agg(F.min("file_id").alias("file_id")), "keys")
+        inserted = firsts.join(self._table.lookup(firsts.select("_id")), "_id", "left_anti")
+        part = F.col("part")
+        parts = labelled_union({"verdict": delivery.verdicts, "key": keys, "inserted": inserted}, "part")
+        return parts.groupBy("file_id").agg(
+            F.when(F.bool_or("accepted"), "loaded").otherwise("refused").alias("status"),
+            F.max("records").alias("records"),
+            F.count_if(part == "inserted").alias("keys_inserted"),
+            (F.count_if(part == "key") - F.count_if(part == "inserted")).alias("keys_replaced"),
         )

@@ -1,16 +1,15 @@
 """The standard reports. Each returns its figures as (section, rank, label, cnt, total) and writes its listings."""
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitflow.analytics import lookups
-from remitflow.functions.amounts import cents, whole_dollars
+from remitflow.analytics.sections import Section, figures
 from remitflow.jobs.file_load import load_files
-from remitflow.jobs.together import listing_writers, run_together
-from remitflow.operators.columns import labelled_union
-from remitflow.operators.ranking import greatest_first, top
+from remitflow.jobs.together import run_together
 from remitflow.sources.keyed_table import KeyedTable
 from remitflow.sources.payment_table import offer_to_sql, read_payments
 from remitflow.sources.scratch import materialize
@@ -28,23 +27,20 @@ def query_report(spark: SparkSession, location: str, folder: str) -> DataFrame:
         "physician_key_prefix": lookups.with_key_prefix(payments),
         "february_key_wildcard": lookups.with_key_pattern(payments),
     }
-    flags = {
-        "over_1000": F.col("amount") > 1000,
-        "all_payments": F.lit(True),
-        "payments_over_2000": F.col("amount") > 2000,
-        "physician_key_prefix": F.col("_id").startswith(lookups.KEY_PREFIX),
-        "february_key_wildcard": lookups.key_like(lookups.FEBRUARY_PATTERN),
-    }
-    *_, tally = run_together(spark, *listing_writers(listings, folder), lambda: _tally(payments, flags))
-    rounded = tally.withColumn("total", F.col("rounded_total"))
-    known_specialty = rounded.where(F.col(_SPECIALTY).isNotNull())
-    return _report(
-        top_five_nature_by_count=_ranking(tally, _NATURE, "cnt", 5).drop("total"),
-        nature_count_over_1000=_ranking(tally.where("over_1000"), _NATURE, "cnt").drop("total"),
-        top_five_nature_by_rounded_total=_ranking(rounded, _NATURE, "total", 5).drop("cnt"),
-        top_five_specialty_by_rounded_total=_ranking(known_specialty, _SPECIALTY, "total", 5),
-        **{name: _overall(tally.where(name)) for name in listings},
+    most_frequent = partial(Section, by=_NATURE, ranked_by="cnt", hide="total")
+    top_five_rounded = partial(Section, ranked_by="total", rounded=True, top=5)
+    report = figures(
+        payments,
+        most_frequent("top_five_nature_by_count", top=5),
+        most_frequent("nature_count_over_1000", where=F.col("amount") > 1000),
+        top_five_rounded("top_five_nature_by_rounded_total", by=_NATURE, hide="cnt"),
+        top_five_rounded("top_five_specialty_by_rounded_total", by=_SPECIALTY, where=F.col(_SPECIALTY).isNotNull()),
+        Section("all_payments"),
+        Section("payments_over_2000", where=F.col("amount") > 2000),
+        Section("physician_key_prefix", where=F.col("_id").startswith(lookups.KEY_PREFIX)),
+        Section("february_key_wildcard", where=lookups.key_like(lookups.FEBRUARY_PATTERN)),
     )
+    return _deliver(report, listings, folder)
 
 
 def load_report(lines: DataFrame, table: KeyedTable, folder: str, physician_id: str = lookups.PHYSICIAN) -> DataFrame:
@@ -56,45 +52,23 @@ def load_report(lines: DataFrame, table: KeyedTable, folder: str, physician_id:
         "stored_physician": lookups.of_physician(payments, physician_id),
         "stored_keys": lookups.keys(payments),
     }
-    *_, loaded, stored = run_together(
-        table.spark,
-        *listing_writers(listings, folder),
-        lambda: _tally(records, {"over_1000": F.col("amount") > 1000}),
-        lambda: _tally(payments, {"of_physician": F.col("physician_id") == physician_id}),
+    loaded = figures(
+        records,
+        Section("loaded_specialty", by=_SPECIALTY, ranked_by="total"),
+        Section("loaded_nature", by=_NATURE, ranked_by="cnt"),
+        Section("loaded_all"),
+        Section("loaded_over_1000", where=F.col("amount") > 1000),
     )
-    return _report(
-        loaded_specialty=_ranking(loaded, _SPECIALTY, "total"),
-        loaded_nature=_ranking(loaded, _NATURE, "cnt"),
-        loaded_all=_overall(loaded),
-        loaded_over_1000=_overall(loaded.where("over_1000")),
-        stored_nature=_ranking(stored, _NATURE, "cnt"),
-        stored_all=_overall(stored),
-        stored_physician=_overall(stored.where("of_physician")),
+    stored = figures(
+        payments,
+        Section("stored_nature", by=_NATURE, ranked_by="cnt"),
+        Section("stored_all"),
+        Section("stored_physician", where=F.col("physician_id") == physician_id),
     )
+    return _deliver(loaded.unionByName(stored), listings, folder)
 
 
-def _tally(payments: DataFrame, flags: Mapping[str, Column]) -> DataFrame:
-    """One pass over the payments, down to a few thousand rows from which every section can be added up."""
-    cells = payments.groupBy(_NATURE, _SPECIALTY, *(flag.alias(name) for name, flag in flags.items()))
-    amount = F.col("amount")
-    tally = cells.agg(
-        F.count("*").alias("cnt"), F.sum(amount).alias("total"), F.sum(whole_dollars(amount)).alias("rounded_total")
-    )
-    return materialize(tally, "tally")
-
-
-def _sums() -> list[Column]:
-    return [F.coalesce(F.sum("cnt"), F.lit(0)).alias("cnt"), F.sum("total").alias("total")]
-
-
-def _ranking(tally: DataFrame, label: str, by: str, k: int | None = None) -> DataFrame:
-    groups = tally.groupBy(F.col(label).alias("label")).agg(*_sums())
-    return top(groups, greatest_first(cents(F.col(by)), "label"), k)
-
-
-def _overall(tally: DataFrame) -> DataFrame:
-    return tally.agg(F.lit(1).alias("rank"), *_sums())
-
-
-def _report(**sections: DataFrame) -> DataFrame:
-    return labelled_union(sections, "section").select("section", "rank", "label", "cnt", "total")
+def _deliver(report: DataFrame, listings: Mapping[str, DataFrame], folder: str) -> DataFrame:
+    """Write each listing in full to a new subfolder of its name, and work out the figures meanwhile."""
+    writers = (partial(rows.write.parquet, f"{folder}/{name}") for name, rows in listings.items())
+    return run_together(report.sparkSession, partial(materialize, report, "report"), *writers)[0]

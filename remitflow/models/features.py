@@ -24,12 +24,18 @@ def amount_band(amount: Column, per_doubling: float) -> Column:
     return F.when(is_finite(amount), band).otherwise("none")
 
 
+def specialty_field() -> Column:
+    """The second level of a payment's specialty, or null."""
+    specialty = F.col("physician_specialty")
+    second = F.substring_index(F.substring_index(specialty, LEVEL_SEPARATOR, 2), LEVEL_SEPARATOR, -1)
+    return F.when(specialty.contains(LEVEL_SEPARATOR), null_if_empty(second))
+
+
 def physician_fields(payments: DataFrame) -> DataFrame:
-    """Every physician with their most frequent ``field``, the second level of the specialty, or null."""
-    field = null_if_empty(F.split_part("physician_specialty", F.lit(LEVEL_SEPARATOR), F.lit(2)))
+    """Every physician with their most frequent ``field``, or null."""
     return (
         payments.where(filled("physician_id"))
-        .groupBy("physician_id", field.alias("field"))
+        .groupBy("physician_id", specialty_field().alias("field"))
         .count()
         .groupBy("physician_id")
         .agg(best(F.col("count"), F.col("field")).label.alias("field"))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.functions.text import filled
-from remitflow.models.features import SCORED_YEAR, paid_before, physician_fields
-from remitflow.operators.joins import attach, not_matching
+from remitflow.models.features import SCORED_YEAR, paid_before, specialty_field
+from remitflow.operators.joins import attach
 from remitflow.operators.partitions import spread
-from remitflow.operators.ranking import greatest_first, top_per_group
+from remitflow.operators.ranking import best, greatest_first, top_per_group
 from remitflow.sources.scratch import materialize
 
 _LINK = ["physician_id", "payer"]
@@ -23,20 +23,40 @@ def next_payers(payments: DataFrame, k: int = 5, year: int = SCORED_YEAR) -> Dat
     k new ones among the first d + k of a list, so only that many are ever joined to them.
     """
     history = payments.where(filled(*_LINK) & paid_before(year))
-    history = materialize(history.select(*_LINK, "physician_specialty").distinct(), "history")
-    links = history.select(*_LINK).distinct()
-    needs = links.groupBy("physician_id").agg((F.count("*") + k).cast("int").alias("needed"))
-    readers = physician_fields(history).join(needs, "physician_id")
-    readers = readers.withColumn("field", F.explode(F.array_compact(F.array("field", F.lit(_EVERYONE)))))
-    readers = materialize(readers, "physicians")
-
-    longest = readers.agg(F.max("needed")).first()[0] or k
-    reach = attach(links, readers, ["physician_id"]).groupBy("field", "payer").count()
-    lists = top_per_group(reach, ["field"], greatest_first(F.col("count"), "payer"), longest)
-    lists = materialize(lists.select("field", F.col("rank").alias("place"), "payer"), "lists")
-
-    places = spread(readers, "physician_id").withColumn("place", F.explode(F.sequence(F.lit(1), "needed")))
-    candidates = not_matching(attach(places, lists, ["field", "place"]), history, _LINK)
-    own_field_first = [F.col("field") == _EVERYONE, F.col("place")]
-    distinct = candidates.groupBy(*_LINK).agg(F.min(F.struct(*own_field_first)).alias("preference"))
-    return top_per_group(distinct, ["physician_id"], [F.col("preference")], k).select("physician_id", "rank", "payer")
+    links = materialize(history.select(*_LINK, specialty_field().alias("field")).distinct(), "links")
+    physicians = materialize(_physicians(links, k), "physicians")
+    lists = materialize(_lists(links, physicians, physicians.agg(F.max("needed")).first()[0] or k), "lists")
+
+    # The general list is read only where the field's own might run out.
+    lengths = materialize(lists.groupBy("field").agg(F.count("*").alias("length")), "lists")
+    own_and_general = F.array_compact(F.array("field", F.lit(_EVERYONE)))
+    to_read = F.when(F.col("length") >= F.col("needed"), F.array("field")).otherwise(own_and_general)
+    places = (
+        spread(attach(physicians, lengths, ["field"], "left"), "physician_id")
+        .withColumn("field", F.explode(to_read))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), "needed")))
+    )
+    preference = F.col("place") + F.when(F.col("field") == _EVERYONE, F.col("needed")).otherwise(0)
+    candidates = attach(places, lists, ["field", "place"]).groupBy(*_LINK).agg(F.min(preference).alias("preference"))
+    ranking = top_per_group(candidates.join(links, _LINK, "left_anti"), ["physician_id"], [F.col("preference")], k)
+    return ranking.select("physician_id", "rank", "payer")
+
+
+def _physicians(links: DataFrame, k: int) -> DataFrame:
+    """Each physician's ``field``, the one that most payers report, and the length of list ``needed`` for them."""
+    field = best(F.col("count"), F.col("field")).label.alias("field")
+    needed = (F.sum("count") + k).cast("int").alias("needed")
+    return links.groupBy("physician_id", "field").count().groupBy("physician_id").agg(field, needed)
+
+
+def _lists(links: DataFrame, physicians: DataFrame, length: int) -> DataFrame:
+    """Per field, and for everyone, the payers by their ``place`` in the number of physicians paid."""
+    reach = (
+        attach(links.drop("field"), physicians, ["physician_id"])
+        .withColumn("field", F.explode(F.array("field", F.lit(_EVERYONE))))
+        .where(F.col("field").isNotNull())
+        .groupBy("field", "payer")
+        .count()
+    )
+    ranking = top_per_group(reach, ["field"], greatest_first(F.col("count"), "payer"), length)
+    return ranking.select("field", F.col("rank").alias("place"), "payer")

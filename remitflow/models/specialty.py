@@ -1,46 +1,82 @@
 """Inferring a physician's field of specialty from who pays them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitflow.functions.text import filled
 from remitflow.models.features import physician_fields
 from remitflow.operators.joins import attach
-from remitflow.operators.partitions import spread
-from remitflow.operators.ranking import best
+from remitflow.operators.ranking import best, greatest_first
 from remitflow.sources.scratch import materialize
 
-# A payer's own record and the overall mix of fields weigh the same once it has paid this many physicians.
-SMOOTHING = 5.0
+# A payer favours a field if its physicians are this many times as likely to be paid as all others.
+MIN_FAVOUR = 2.0
+# The share of its physicians that a payer is taken to pay by chance, whatever their field.
+CHANCE_SHARE = 0.02
 
 
 def impute_fields(payments: DataFrame) -> DataFrame:
     """Every physician with their ``known_field`` and the ``predicted_field`` that their payers point to.
 
-    This is naive Bayes over counts of physicians, from which the physician being predicted is taken
-    out again. Their own specialty thus plays no part, and agreement with it is held-out accuracy.
+    This is naive Bayes over counts of physicians, in which a payer speaks only for the few fields it
+    favours. The physician being predicted is taken out of every count again, so their own specialty
+    plays no part, and agreement with it is held-out accuracy. A physician whose payers favour no
+    field gets the one that is most common among the others.
     """
     physicians = materialize(physician_fields(payments).withColumnRenamed("field", "known_field"), "physicians")
-    known = physicians.where(filled("known_field"))
+    fields = materialize(_count_known(physicians, "in_field"), "fields")
+    known = float(fields.agg(F.sum("in_field")).first()[0] or 0)
     links = payments.where(filled("physician_id", "payer")).select("physician_id", "payer").distinct()
-    # A link from everyone to the null payer favours no field, but makes every field a candidate.
-    links = attach(links, physicians, ["physician_id"]).unionByName(physicians, allowMissingColumns=True)
-    links = materialize(links, "links")
+    links = materialize(attach(links, physicians, ["physician_id"]), "links")
 
-    field = F.col("known_field").alias("field")
-    paid = links.where(filled("known_field")).groupBy("payer", field).agg(F.count("*").alias("paid"))
-    evidence = attach(paid, known.groupBy(field).agg(F.count("*").alias("in_field")), ["field"])
-
-    own = F.col("known_field").eqNullSafe(F.col("field")).cast("int")
-    others_paid, others_known = F.col("paid") - own, known.count() - filled("known_field").cast("int")
-    score = F.log("prior") + F.sum(F.log1p(others_paid / (SMOOTHING * F.col("prior"))))
+    votes = _without_own_part(attach(links, _evidence(links, fields, known), ["payer"])).where(_is_favoured())
+    paid, prior = F.col("paid"), F.col("prior")
+    by_chance = prior * (1 + CHANCE_SHARE * (paid + F.col("paid_elsewhere")))
     predictions = (
-        attach(spread(links, "physician_id", "payer"), materialize(evidence, "evidence"), ["payer"])
-        .where(others_paid > 0)
-        .withColumn("prior", (F.col("in_field") - own) / others_known)
-        .groupBy("physician_id", "field", "prior")
-        .agg(score.alias("score"))
+        votes.withColumn("prior", F.col("in_field") / (F.col("in_field") + F.col("elsewhere")))
+        .groupBy("physician_id", "field", prior)
+        .agg((F.log(prior) + F.sum(F.log1p(paid / by_chance))).alias("score"))
         .groupBy("physician_id")
-        .agg(best(F.rint(F.col("score") * 1e6), F.col("field")).label.alias("predicted_field"))
+        # Rounded, so that the order in which a sum was added up cannot decide a tie.
+        .agg(best(F.rint(F.col("score") * 1e6), F.col("field")).label.alias("field"))
+    )
+    predicted = F.coalesce("field", _most_common_among_others(fields)).alias("predicted_field")
+    return physicians.join(predictions, "physician_id", "left").select("physician_id", "known_field", predicted)
+
+
+def _count_known(rows: DataFrame, name: str, *per: str) -> DataFrame:
+    known = rows.where(filled("known_field")).withColumnRenamed("known_field", "field")
+    return known.groupBy(*per, "field").agg(F.count("*").alias(name))
+
+
+def _evidence(links: DataFrame, fields: DataFrame, known: float) -> DataFrame:
+    """Per payer and field it may favour: the physicians ``in_field`` and ``elsewhere``, and how many of each it paid."""
+    counts = attach(_count_known(links, "paid", "payer"), fields, ["field"]).withColumns(
+        {
+            "paid_elsewhere": F.sum("paid").over(Window.partitionBy("payer")) - F.col("paid"),
+            "elsewhere": known - F.col("in_field"),
+        }
     )
-    return physicians.join(predictions, "physician_id", "left")
+    # The slack keeps every field that would be favoured with some one physician left out.
+    return materialize(counts.where(_is_favoured(slack=1)), "evidence")
+
+
+def _is_favoured(slack: int = 0) -> Column:
+    paid, paid_elsewhere = F.col("paid"), F.col("paid_elsewhere") - slack
+    return (paid > 0) & (paid * F.col("elsewhere") >= MIN_FAVOUR * paid_elsewhere * (F.col("in_field") - slack))
+
+
+def _without_own_part(votes: DataFrame) -> DataFrame:
+    is_inside = F.col("known_field").eqNullSafe(F.col("field")).cast("int")
+    is_elsewhere = filled("known_field").cast("int") - is_inside
+    own_part = {"paid": is_inside, "in_field": is_inside, "paid_elsewhere": is_elsewhere, "elsewhere": is_elsewhere}
+    return votes.withColumns({name: F.col(name) - part for name, part in own_part.items()})
+
+
+def _most_common_among_others(fields: DataFrame) -> Column:
+    """Null if no other physician has a field. Leaving one physician out can at most swap the two greatest."""
+    choices = [F.struct(F.lit(0).alias("minus_others"), F.lit(None).cast("string").alias("field"))]
+    for field, size in fields.orderBy(*greatest_first(F.col("in_field"), "field")).take(2):
+        others = size - F.col("known_field").eqNullSafe(field).cast("int")
+        choices.append(F.struct((-others).alias("minus_others"), F.lit(field).alias("field")))
+    return F.array_min(F.array(*choices)).field

@@ -1,16 +1,19 @@
 """PageRank and k-cores on graphs whose links each join a ``left`` node to a ``right`` one."""
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.operators.joins import attach, matching
 from remitflow.operators.partitions import spread
-from remitflow.sources.scratch import cached, materialize
+from remitflow.sources.scratch import cached, materialize, materialize_counted
 
-# The right side's scores are broadcast if its names and scores take at most this much memory.
+SIDES = ("left", "right")
+# The right side's scores are broadcast if they take at most this much memory.
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_NODE = 64
-STEPS_PER_CHECKPOINT = 4
+STEPS_PER_CHECKPOINT = 6
 
 
 def page_rank(
@@ -22,53 +25,50 @@ def page_rank(
     from the other's alone, a step carries two consecutive iterations, ``now`` and ``next``, across
     the links in one direction: half the joins of sending each iteration both ways.
 
-    If the right side is small, the links stay partitioned by left node and only the right side's
-    sums are shuffled. Otherwise every step is a shuffle join that splits hot nodes.
+    If the right side is small, no left node has many links, so the links stay partitioned by left
+    node and only the right side's sums are shuffled. Otherwise every step is a shuffle join that
+    splits hot nodes.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     links = materialize(links, "links")
-    lefts, rights = (materialize(_strengths(links, side), "nodes") for side in ("left", "right"))
-    right_count, right_bytes = rights.agg(F.count("*"), F.sum(F.octet_length("right") + _BYTES_PER_NODE)).first()
-    start = 1 / max(lefts.count() + right_count, 1)
-    is_small = (right_bytes or 0) <= max_broadcast_bytes
-
-    shares = attach(attach(links, lefts, ["left"]), rights, ["right"]).select(
-        "left", "right", *((F.col("weight") / F.col(f"{side}_weight")).alias(f"{side}_share") for side in ("left", "right"))
-    )
+    (lefts, left_count), (rights, right_count) = (_numbered_nodes(links, side) for side in SIDES)
+    start = 1 / max(left_count + right_count, 1)
+    is_small = right_count * _BYTES_PER_NODE <= max_broadcast_bytes
+    shares = _shares(links, lefts, rights)
 
     def received(score: Column, sender: str) -> Column:
         return (1 - damping) * start + damping * F.sum(score * F.col(f"{sender}_share"))
 
-    with cached(spread(shares, "left") if is_small else shares) as edges:
+    def step(edges: DataFrame, scores: DataFrame) -> DataFrame:
+        sender, receiver = SIDES if "left" in scores.columns else reversed(SIDES)
+        if is_small:
+            joined = edges.join(scores.hint("broadcast" if sender == "right" else "shuffle_hash"), sender)
+        else:
+            joined = attach(edges, scores, [sender])
+        return joined.groupBy(receiver).agg(*(received(F.col(name), sender).alias(name) for name in ("now", "next")))
 
-        def step(scores: DataFrame) -> DataFrame:
-            sender, receiver = ("left", "right") if "left" in scores.columns else ("right", "left")
-            if is_small:
-                joined = edges.join(scores.hint("broadcast" if sender == "right" else "shuffle_hash"), sender)
-            else:
-                joined = attach(edges, scores, [sender])
-            return joined.groupBy(receiver).agg(*(received(F.col(name), sender).alias(name) for name in ("now", "next")))
-
-        current = edges.groupBy("right").agg(F.lit(start).alias("now"), received(F.lit(start), "left").alias("next"))
+    with cached(spread(shares, "left").sortWithinPartitions("left") if is_small else shares) as edges:
+        scores = edges.groupBy("right").agg(F.lit(start).alias("now"), received(F.lit(start), "left").alias("next"))
         for done in range(1, iterations):
-            current = step(current)
-            if done % STEPS_PER_CHECKPOINT == 0:
-                current = materialize(current, "scores")
-        previous = materialize(current, "scores")
-        last = materialize(step(previous), "scores")
-    final = {scores.columns[0]: scores.toDF("node", "score") for scores in (previous.drop("now"), last.drop("next"))}
-    return final["left"], final["right"]
+            scores = step(edges, scores)
+            if done % STEPS_PER_CHECKPOINT == 0 or done == iterations - 1:
+                scores = materialize(scores, "scores")
+        one_side = scores.drop("now").withColumnRenamed("next", "score")
+        other_side = step(edges, scores).drop("next").withColumnRenamed("now", "score")
+        final = materialize(one_side.unionByName(other_side, allowMissingColumns=True), "scores")
+    return _named(final, lefts, "left"), _named(final, rights, "right")
 
 
 def k_core(links: DataFrame, k: int) -> DataFrame:
     """Of distinct links (left, right), those that remain when nodes with fewer than k are removed until none is."""
-    links = materialize(links, "links")
-    before, remaining = None, links.count()
-    while remaining not in (0, before):
-        for side in ("left", "right"):
-            links = materialize(matching(links, degrees(links, side).where(F.col("links") >= k), [side]), "links")
-        before, remaining = remaining, links.count()
+    links, remaining = materialize_counted(links, "links")
+    for turn, side in enumerate(itertools.cycle(SIDES)):
+        strong, before = degrees(links, side).where(F.col("links") >= k), remaining
+        links, remaining = materialize_counted(matching(links, strong, [side]), "links")
+        # The turn before left no weak node on the other side, so a turn that removes nothing is the last.
+        if remaining == before and turn > 0:
+            break
     return links
 
 
@@ -77,5 +77,21 @@ def degrees(links: DataFrame, side: str) -> DataFrame:
     return links.groupBy(side).agg(F.count("*").alias("links"))
 
 
-def _strengths(links: DataFrame, side: str) -> DataFrame:
-    return links.groupBy(side).agg(F.sum("weight").alias(f"{side}_weight"))
+def _numbered_nodes(links: DataFrame, side: str) -> tuple[DataFrame, int]:
+    """One side's nodes with the weight of their links and a number, which joins much faster than a name."""
+    nodes = links.groupBy(side).agg(F.sum("weight").alias(f"{side}_weight"))
+    # Stored at once, as running a task again might number its rows differently.
+    return materialize_counted(nodes.withColumn(f"{side}_number", F.monotonically_increasing_id()), "nodes")
+
+
+def _shares(links: DataFrame, lefts: DataFrame, rights: DataFrame) -> DataFrame:
+    """The links between node numbers, each with its share of the weight of either end."""
+    return attach(attach(links, lefts, ["left"]), rights, ["right"]).select(
+        *(F.col(f"{side}_number").alias(side) for side in SIDES),
+        *((F.col("weight") / F.col(f"{side}_weight")).alias(f"{side}_share") for side in SIDES),
+    )
+
+
+def _named(scores: DataFrame, nodes: DataFrame, side: str) -> DataFrame:
+    number = f"{side}_number"
+    return nodes.join(scores.select(F.col(side).alias(number), "score"), number).select(side, "score").toDF("node", "score")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.functions.amounts import strict_amount
-from remitflow.functions.csv_fields import field_value, is_well_formed, strict_fields
+from remitflow.functions.csv_fields import field_value, is_well_formed, pick_strictly, strict_fields, strict_pattern
 from remitflow.functions.keys import payment_key
 from remitflow.operators.columns import computed_once
 from remitflow.operators.joins import attach
@@ -23,34 +23,45 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") != HEADER_LINE)
 
 
-def header_positions(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per file, where its header names these columns, in any case: from 1, or 0 where it does not."""
-    header, fields = F.col("line_text"), F.col("fields")
-    names = F.transform(fields, lambda field: F.lower(field_value(field)))
+def file_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per file with a well-formed header, how to read these columns, which the header may spell in any case.
+
+    ``pattern`` picks those that the header names; ``slots`` tells which picked field each is, or -1.
+    """
+    header, names, positions = F.col("line_text"), F.col("names"), F.col("positions")
     wanted = F.lit([HEADER_NAMES[column].lower() for column in columns])
+    ascending = F.sort_array(F.array_remove(positions, 0))
     return (
-        computed_once(lines.where(F.col("line_no") == HEADER_LINE), "fields", strict_fields(header))
-        .where(is_well_formed(header, fields))
-        .transform(computed_once, "names", names)
-        .select("file_id", F.transform(wanted, lambda name: F.array_position("names", name).cast("int")).alias("positions"))
+        lines.where((F.col("line_no") == HEADER_LINE) & is_well_formed(header))
+        .transform(computed_once, "names", F.transform(strict_fields(F.lower(header)), field_value))
+        .transform(computed_once, "positions", F.transform(wanted, lambda name: F.array_position(names, name)))
+        .select(
+            "file_id",
+            strict_pattern(ascending, len(columns)).alias("pattern"),
+            F.transform(positions, lambda at: F.array_position(ascending, at).cast("int") - 1).alias("slots"),
+            F.size(ascending).alias("found"),
+        )
     )
 
 
 def split_by_header(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add these record columns to every line, with ``is_record``, ``well_formed`` and ``missing_columns``."""
+    count = len(columns)
     # Written first, so that the planner sees how small it is and leaves the lines where they are.
-    headers = materialize(header_positions(lines, columns), "headers")
-    line, positions = F.col("line_text"), F.col("positions")
-    split = computed_once(attach(lines, headers, ["file_id"], "left"), "fields", strict_fields(line))
-    found = F.coalesce(F.array_size(F.array_remove(positions, 0)), F.lit(0))
-    raw = split.select(
-        *lines.columns,
-        ((F.col("line_no") != HEADER_LINE) & (line != "")).alias("is_record"),
-        is_well_formed(line, F.col("fields")).alias("well_formed"),
-        (len(columns) - found).alias("missing_columns"),
-        *(F.get("fields", positions[n] - 1).alias(column) for n, column in enumerate(columns)),
+    layouts = materialize(file_layouts(lines, columns), "layouts")
+    values = F.transform("slots", lambda slot: field_value(F.get("fields", slot)))
+    return (
+        attach(lines, layouts, ["file_id"], "left")
+        .transform(computed_once, "fields", pick_strictly(F.col("line_text"), F.col("pattern"), count))
+        .transform(computed_once, "values", values)
+        .select(
+            *lines.columns,
+            ((F.col("line_no") != HEADER_LINE) & (F.col("line_text") != "")).alias("is_record"),
+            (F.get("fields", count) == "").alias("well_formed"),
+            (count - F.coalesce("found", F.lit(0))).alias("missing_columns"),
+            *(F.get("values", n).alias(column) for n, column in enumerate(columns)),
+        )
     )
-    return raw.withColumns({column: field_value(F.col(column)) for column in columns})
 
 
 def wide_records(lines: DataFrame) -> DataFrame:

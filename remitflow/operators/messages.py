@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.functions.amounts import lenient_amount
-from remitflow.functions.csv_fields import drop_quotes, has_field_count, has_odd_quotes, pick_fields
+from remitflow.functions.csv_fields import drop_quotes, has_field_count, has_odd_quotes, pick_leniently
 from remitflow.functions.keys import payment_key
 from remitflow.functions.text import filled
 from remitflow.operators.columns import computed_once
@@ -23,7 +23,7 @@ class RejectedMessage(ValueError):
 
 def parse_messages(messages: DataFrame, line: str = "msg_value") -> DataFrame:
     """Add the payment's fields, ``_id``, the raw ``amount_text`` and whether the line is ``accepted``."""
-    split = computed_once(messages, "_fields", pick_fields(F.col(line), list(POSITIONS.values())))
+    split = computed_once(messages, "_fields", pick_leniently(F.col(line), list(POSITIONS.values())))
     *fields, rest = (F.col("_fields")[n] for n in range(len(POSITIONS) + 1))
     raw = dict(zip(POSITIONS, fields))
     parsed = split.withColumns(

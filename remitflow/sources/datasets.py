@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from remitflow import schemas
+from remitflow.operators.partitions import spread_few_files
 from remitflow.sources.topics import FolderTopics
 
 
@@ -28,7 +29,8 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered CSV files, line by line."""
-    return spark.read.schema(schemas.LINE).parquet(location(data_dir, "payment_lines"))
+    stored = location(data_dir, "payment_lines")
+    return spread_few_files(spark.read.schema(schemas.LINE).parquet(stored), stored, *schemas.LINE_ID)
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,4 +40,5 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON documents from a store without a schema."""
-    return spark.read.schema(schemas.DOCUMENT).parquet(location(data_dir, "payment_documents"))
+    stored = location(data_dir, "payment_documents")
+    return spread_few_files(spark.read.schema(schemas.DOCUMENT).parquet(stored), stored, "_id")

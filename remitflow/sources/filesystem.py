@@ -1,6 +1,7 @@
 """The few file operations that tables and topics need, on any file system that Spark can reach."""
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,13 @@ def unique_name(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex}"
 
 
+class Usage(NamedTuple):
+    """How many files there are, and their bytes."""
+
+    files: int
+    size: int
+
+
 class FileSystem:
     """The Hadoop file system that holds a location, configured as for the session's own reads."""
 
@@ -24,9 +32,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
+    def usage(self, path: str) -> Usage:
+        """The usage of one file, or of all files under a folder."""
+        summary = self._fs.getContentSummary(self._path(path))
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def names_in(self, folder: str) -> list[str]:
         if not self.exists(folder):

@@ -42,7 +42,7 @@ class SecondaryIndex:
         """Catch up with the table, whoever wrote to it. Only entries of the keys written since change."""
         reflected, version = self.entries.last_batch(self.table.location), self.table.version()
         if reflected < version:
-            changes = self.table.changes_between(reflected, version)
+            changes = self.table.outcomes_between(reflected, version)
             self.entries.apply_changes(changes, BatchId(self.table.location, version))
 
     def read(self) -> DataFrame:

@@ -16,7 +16,7 @@ from remitflow.operators.joins import matching, not_matching
 from remitflow.operators.ranking import greatest_per_key
 from remitflow.schemas import MESSAGE, MESSAGE_ORDER
 from remitflow.sources.commits import BatchId, Commit
-from remitflow.sources.tables import Table
+from remitflow.sources.tables import SORTED_FILE_OPTIONS, Table
 
 # In a set of changes, this column is -1 for a row as it was and +1 for a row as it is.
 SIGN = "sign"
@@ -74,7 +74,7 @@ class KeyedTable(Table):
 
     def fill(self, rows: DataFrame, size: int, batch: BatchId | None = None) -> None:
         """Give a new table its first rows, sorted. They must have unique keys and take about ``size`` bytes."""
-        base = self._write_sorted(rows.select(*self.schema.names).to(self.schema), size)
+        base = self._write(self._in_ranges(rows.select(*self.schema.names).to(self.schema), size), **SORTED_FILE_OPTIONS)
 
         def adopt(latest: Commit) -> Commit:
             if latest.folders:
@@ -93,27 +93,47 @@ class KeyedTable(Table):
         base, written = self._scan(commit.base_folders), self._scan(commit.segment_folders)
         if not commit.segments:
             return self._visible(base, provenance, may_be_deleted=False)
+        if commit.base and (commit.base_has_messages or provenance):
+            current = self._newest(written.unionByName(matching(base, written, self.key)))
+        else:
+            current = self._newest(written) if len(commit.segments) > 1 else written
         if not commit.base:
-            return self._visible(self._newest(written), provenance)
+            return self._visible(current, provenance)
         untouched = self._visible(not_matching(base, written, self.key), provenance, may_be_deleted=False)
-        if commit.base_has_messages or provenance:
-            written = written.unionByName(matching(base, written, self.key))
-        return untouched.unionByName(self._visible(self._newest(written), provenance))
+        return untouched.unionByName(self._visible(current, provenance))
 
     def lookup(self, keys: DataFrame, provenance: bool = False) -> DataFrame:
-        """The current rows that agree with a row of ``keys``, which has some or all of the key columns."""
-        return self._visible(self._newest(self._versions(self._log.latest(), keys)), provenance)
+        """The current rows that agree with a row of ``keys``: distinct values of some or all key columns."""
+        commit = self._log.latest()
+        versions = self._versions(commit, keys)
+        return self._visible(self._newest(versions) if len(commit.folders) > 1 else versions, provenance)
 
     def changes_between(self, first: int, last: int) -> DataFrame:
         """The signed rows, before and after, of all keys written between two versions."""
-        commits = (self._log.read(number) for number in range(first + 1, last + 1))
-        added = self._scan([commit.added for commit in commits if commit.added])
+        added = self._scan(self._added_between(first, last))
         earlier = self._versions(self._log.read(first), added.select(*self.key))
         # An earlier version competes on both sides, as it stays current if only stragglers came after it.
         both_sides = earlier.withColumn(SIGN, F.explode(F.lit([-1, 1])))
         newest = self._newest(both_sides.unionByName(added.withColumn(SIGN, F.lit(1))), SIGN)
         return newest.where(_is_live()).select(*self.schema.names, SIGN)
 
+    def outcomes_between(self, first: int, last: int) -> DataFrame:
+        """One row per key written between two versions: as it is now (+1), or as it was deleted (-1).
+
+        This is all that a copy of the table needs, and unlike ``changes_between`` it leaves the base
+        unread, unless that holds messages which may outrank the new rows.
+        """
+        before, folders = self._log.read(first), self._added_between(first, last)
+        rivals = before if before.base_has_messages else replace(before, base=None)
+        outcomes = self._scan(folders)
+        if rivals.folders or len(folders) > 1:
+            outcomes = self._newest(outcomes.unionByName(self._versions(rivals, outcomes.select(*self.key))))
+        return outcomes.select(*self.schema.names, F.when(_is_live(), 1).otherwise(-1).alias(SIGN))
+
+    def _added_between(self, first: int, last: int) -> list[str]:
+        commits = (self._log.read(number) for number in range(first + 1, last + 1))
+        return [commit.added for commit in commits if commit.added]
+
     def _winners(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         values = [name for name in self.schema.names if name not in (*self.key, *order)]
         return greatest_per_key(rows, self.key, [*order, *values], F.count("*").alias("_writes"))
@@ -152,13 +172,15 @@ class KeyedTable(Table):
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema.fields, *_BOOKKEEPING])
 
-    def _merged(self, folders: Sequence[str]) -> DataFrame:
-        return self._newest(self._scan(folders))
-
-    def _compacted(self, commit: Commit) -> DataFrame:
-        base, written = self._scan(commit.base_folders), self._scan(commit.segment_folders)
-        contested = self._newest(written.unionByName(matching(base, written, self.key)))
-        return not_matching(base, written, self.key).unionByName(contested.where(_is_live()))
+    def _rewritten(self, folders: Sequence[str], is_whole_table: bool) -> DataFrame:
+        versions, size = self._scan(folders), self._size(folders)
+        if self.sort_by == self.key:
+            # The ranges bring a key's versions together, so one shuffle does for both steps.
+            current = self._newest(self._in_ranges(versions, size))
+        else:
+            current = self._in_ranges(self._newest(versions), size)
+        # A deletion has to stay as long as an older version may lie in another folder.
+        return current.where(_is_live()) if is_whole_table else current
 
 
 def _is_live() -> Column:

@@ -4,7 +4,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from remitflow.sources.filesystem import FileSystem
 
@@ -12,11 +13,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all machines of the cluster share. Only a local session may leave it unset."""
+    """The folder that all machines of the cluster share. Only a session on one machine may leave it unset."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if spark.sparkContext.master.partition("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     return tempfile.gettempdir()
 
@@ -42,6 +43,12 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     return save(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
 
 
+def materialize_counted(rows: DataFrame, label: str = "rows") -> tuple[DataFrame, int]:
+    """Like ``materialize``, with the number of rows, which are counted as they are written."""
+    written = Observation()
+    return materialize(rows.observe(written, F.count("*").alias("rows")), label), written.get["rows"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in memory or on disk while the block runs several actions on them."""

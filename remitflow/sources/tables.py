@@ -90,7 +90,7 @@ class Table:
         before = self._log.latest()
         if not before.folders:
             return
-        base = self._write_sorted(self._compacted(before), self._size(before.folders))
+        base = self._write(self._rewritten(before.folders, is_whole_table=True), **SORTED_FILE_OPTIONS)
 
         def swap(latest: Commit) -> Commit:
             if not set(before.folders) <= set(latest.folders):
@@ -109,13 +109,9 @@ class Table:
     def _stored_schema(self) -> StructType:
         return self.schema
 
-    def _merged(self, folders: Sequence[str]) -> DataFrame:
-        """The stored rows that can stand in for these segments."""
-        return self._scan(folders)
-
-    def _compacted(self, commit: Commit) -> DataFrame:
-        """The stored rows that can stand in for the whole table."""
-        return self._scan(commit.folders)
+    def _rewritten(self, folders: Sequence[str], is_whole_table: bool) -> DataFrame:
+        """The stored rows that can stand in for these folders, arranged by ``_in_ranges``."""
+        return self._in_ranges(self._scan(folders), self._size(folders))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = self._stored_schema()
@@ -124,21 +120,21 @@ class Table:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _size(self, folders: Sequence[str]) -> int:
-        return sum(map(self._files.size, folders))
+        return sum(self._files.usage(folder).size for folder in folders)
 
     def _write(self, rows: DataFrame, **options) -> str:
         folder = f"{self.location}/data/{unique_name('rows')}"
         rows.write.options(**options).parquet(folder)
         return folder
 
-    def _write_sorted(self, rows: DataFrame, size: int) -> str:
-        """Write rows of about this many bytes to files whose ranges of the sort columns don't overlap."""
+    def _in_ranges(self, rows: DataFrame, size: int) -> DataFrame:
+        """Arrange rows of about this many bytes for files whose ranges of the sort columns don't overlap."""
         busy = min(self.spark.sparkContext.defaultParallelism, math.ceil(size / MIN_FILE_BYTES))
         files = max(1, busy, math.ceil(size / MAX_FILE_BYTES))
         if not self.sort_by:
-            return self._write(rows.coalesce(files))
-        ranged = rows.repartitionByRange(files, *self.sort_by).sortWithinPartitions(*self.sort_by)
-        return self._write(ranged, **SORTED_FILE_OPTIONS)
+            return rows.coalesce(files)
+        # Lookups go by the first sort column. The others only spread one frequent value over several files.
+        return rows.repartitionByRange(files, *self.sort_by).sortWithinPartitions(self.sort_by[0])
 
     def _add(self, rows: DataFrame, batch: BatchId | None, stamp: int, are_messages: bool = False) -> None:
         folder = self._write(rows)
@@ -161,8 +157,8 @@ class Table:
         small = [segment for segment in self._log.latest().segments if segment.level == level]
         if len(small) < MERGE_FAN_IN:
             return
-        folders = [segment.folder for segment in small]
-        merged = Segment(self._write_sorted(self._merged(folders), self._size(folders)), level + 1)
+        rows = self._rewritten([segment.folder for segment in small], is_whole_table=False)
+        merged = Segment(self._write(rows, **SORTED_FILE_OPTIONS), level + 1)
 
         def swap(latest: Commit) -> Commit | None:
             if not set(small) <= set(latest.segments):

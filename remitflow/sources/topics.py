@@ -7,7 +7,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitflow.schemas import MESSAGE
+from remitflow.operators.partitions import spread_few_files
+from remitflow.schemas import MESSAGE, MESSAGE_ID
 from remitflow.sources.filesystem import FileSystem, NumberedEntries, unique_name
 
 DEFAULT_TOPIC = "payments"
@@ -69,7 +70,7 @@ class FolderTopics:
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """All messages so far of these topics, or of all."""
         reader = self.spark.read.schema(MESSAGE).option("recursiveFileLookup", True)
-        return _only(reader.parquet(self.location), names)
+        return self._only(reader.parquet(self.location), names)
 
     def subscribe(self, names: Sequence[str] | None = None) -> DataFrame:
         reader = self.spark.readStream.schema(MESSAGE).option("recursiveFileLookup", True)
@@ -78,7 +79,11 @@ class FolderTopics:
         else:
             reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism)
         # Spark would otherwise skip files that are a week older than the newest it has seen.
-        return _only(reader.option("maxFileAge", "36500d").parquet(self.location), names)
+        return self._only(reader.option("maxFileAge", "36500d").parquet(self.location), names)
+
+    def _only(self, messages: DataFrame, names: Sequence[str] | None) -> DataFrame:
+        chosen = messages.where(F.col("topic").isin(*names)) if names else messages
+        return spread_few_files(chosen, self.location, *MESSAGE_ID)
 
     def _publications(self) -> NumberedEntries:
         return NumberedEntries(FileSystem(self.spark, self.location), self.location)
@@ -127,7 +132,3 @@ class KafkaTopics:
             F.col("key").cast("string").alias("msg_key"),
             F.col("value").cast("string").alias("msg_value"),
         )
-
-
-def _only(messages: DataFrame, names: Sequence[str] | None) -> DataFrame:
-    return messages.where(F.col("topic").isin(*names)) if names else messages

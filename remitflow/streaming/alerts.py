@@ -43,7 +43,7 @@ class LargePaymentAlerts(MicroBatchJob):
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         with cached(rows):
-            links = self._history.lookup(rows.select("physician_id"))
+            links = self._history.lookup(rows.select("physician_id").distinct())
             overall = links.groupBy("physician_id").agg(
                 F.sum("cnt").alias("stored_cnt"), F.max("max_amount").alias("stored_max")
             )

@@ -50,16 +50,31 @@ def test_lenient_split_on_every_short_line(spark):
 
     lines, text = all_texts('a,"', 9) + all_texts('<,">\n', 6), F.col("text")
     split = texts(spark, lines).select(
-        text, csv_fields.pick_fields(text, [2, 1]), csv_fields.has_field_count(text, 3), csv_fields.has_odd_quotes(text)
+        text, csv_fields.pick_leniently(text, [2, 1]), csv_fields.has_field_count(text, 3), csv_fields.has_odd_quotes(text)
     )
     assert_same_rows(split, map(expected, lines))
 
 
 def test_strict_split_on_every_short_line(spark):
     lines, text = all_texts('é,"\\', 7), F.col("text")
-    fields = csv_fields.strict_fields(text)
-    values = F.when(csv_fields.is_well_formed(text, fields), F.transform(fields, csv_fields.field_value))
-    assert_same_rows(texts(spark, lines).select(text, values), ((line, brute_force.strict_split(line)) for line in lines))
+    values = F.transform(csv_fields.strict_fields(text), csv_fields.field_value)
+    split = texts(spark, lines).select(text, F.when(csv_fields.is_well_formed(text), values))
+    assert_same_rows(split, ((line, brute_force.strict_split(line)) for line in lines))
+
+
+@pytest.mark.parametrize("positions", [[1, 2, 3], [2, 5], []], ids=str)
+def test_strict_pick_on_every_short_line(spark, positions):
+    def expected(line):
+        values = brute_force.strict_split(line)
+        by_position = dict(enumerate(values or [], 1))
+        picked = [by_position.get(position) for position in positions]
+        return line, picked + [None] * (3 - len(positions)), values is not None
+
+    lines = all_texts('é,"\n', 7)
+    pattern = csv_fields.strict_pattern(F.lit(positions).cast("array<int>"), 3)
+    fields = csv_fields.pick_strictly(F.col("text"), pattern, 3)
+    values = F.transform(F.slice(fields, 1, 3), csv_fields.field_value)
+    assert_same_rows(texts(spark, lines).select("text", values, fields[3] == ""), map(expected, lines))
 
 
 def test_damaged_messages_parse_as_by_brute_force(spark):

@@ -9,6 +9,7 @@ from remitflow.functions.text import filled, null_if_empty
 from remitflow.operators.columns import dated
 from remitflow.operators.joins import attach
 from remitflow.operators.ranking import top_per_group
+from remitflow.sources.scratch import materialize
 
 # HyperLogLog with 2^13 registers: at most 8 KB a sketch, and a standard error of about 1.2%.
 SKETCH_BITS = 13
@@ -60,13 +61,16 @@ def amount_quantiles(payments: DataFrame) -> DataFrame:
 def audit_sample(payments: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
     """``size`` random payments of each nature, weighted to stand for all of it.
 
-    The draw goes by a hash of seed and key, so it does not depend on how the table is ordered or split.
+    Each payment's lot is a hash of seed and key, so the draw does not depend on how the table is ordered
+    or split. The lowest lots win, and only those below a generous bound are sorted (Meng, 2013).
     """
-    nature = "nature_of_payment"
-    lot = [F.xxhash64(F.lit(seed).cast("long"), "_id"), F.col("_id")]
-    drawn = top_per_group(payments.select("_id", nature, "amount"), [nature], lot, size)
-    weights = payments.groupBy(nature).agg((F.count("*") / F.least(F.count("*"), F.lit(size))).alias("weight"))
-    return attach(drawn.drop("rank"), weights, [nature])
+    nature, rows = "nature_of_payment", F.col("count")
+    counts = materialize(payments.groupBy(nature).count(), "counts")
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), "_id"), 11) / 2.0**53
+    # The chance that fewer than ``size`` lots lie below this bound is less than 1e-40.
+    contenders = attach(payments, counts, [nature]).where(lot < (2 * size + 200) / rows)
+    drawn = top_per_group(contenders, [nature], [lot, F.col("_id")], size)
+    return drawn.select("_id", nature, "amount", (rows / F.least(rows, F.lit(size))).alias("weight"))
 
 
 def _physician_sketch() -> Column:

@@ -101,10 +101,11 @@ def payer_names(payments: DataFrame) -> DataFrame:
 
 def payer_lookups(payments: DataFrame) -> dict[str, DataFrame]:
     """The standard lookups by payer, by name. They run on the table or on its payer index alike."""
+    covered = payments.select("_id", "payer", "amount", "nature_of_payment")
     return {
         "first_payer": of_payer(payments, PAYER),
         "second_payer": of_payer(payments, SECOND_PAYER),
-        "contains": payments.where(F.col("payer").contains(PAYER_WORD)).select("_id", "payer", "amount", "nature_of_payment"),
+        "contains": covered.where(F.col("payer").contains(PAYER_WORD)),
         "distinct": payer_names(payments),
     }
 

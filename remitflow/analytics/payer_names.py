@@ -35,10 +35,12 @@ def near_matches(payments: DataFrame, max_distance: int = 2) -> DataFrame:
 
 def families(records: DataFrame) -> DataFrame:
     """Each company name with the least name that it is linked to by payer ids and by who reports for whom."""
-    columns = ("payer", "submitter", "payer_id")
-    reports = materialize(records.select(*(null_if_empty(F.col(name)).alias(name) for name in columns)).distinct(), "names")
+    columns = (null_if_empty(F.col(name)).alias(name) for name in ("payer", "submitter", "payer_id"))
+    reports = materialize(records.select(*columns).distinct(), "names")
+    # Linking the names of one payer id to the least of them joins them all, without listing their pairs.
     namesakes = reports.where(filled("payer_id")).groupBy("payer_id").agg(F.min("payer").alias("namesake"))
-    links = attach(reports, namesakes, ["payer_id"], "left").withColumn("other", F.explode(F.array("submitter", "namesake")))
+    other = F.explode(F.array("submitter", "namesake")).alias("other")
+    links = attach(reports, namesakes, ["payer_id"], "left").select("payer", other)
     roots = connected_components(links, "payer", "other")
 
     names = reports.select(F.explode(F.array("payer", "submitter")).alias("node")).dropna().distinct()

@@ -28,8 +28,12 @@ def key_problems(payments: DataFrame) -> DataFrame:
 def rekeyed_records(payments: DataFrame) -> DataFrame:
     """The payments whose record id stands under several keys, as after a correction of physician or date."""
     records = payments.select("_id", record_id_of(F.col("_id")).alias("record_id"), "amount").dropna(subset="record_id")
-    per_record = records.groupBy("record_id").agg(F.count("*").alias("key_count"), F.sum("amount").alias("record_total"))
-    return attach(records, materialize(per_record.where(F.col("key_count") > 1), "conflicts"), ["record_id"])
+    conflicts = (
+        records.groupBy("record_id")
+        .agg(F.count("*").alias("key_count"), F.sum("amount").alias("record_total"))
+        .where(F.col("key_count") > 1)
+    )
+    return attach(records, materialize(conflicts, "conflicts"), ["record_id"])
 
 
 def duplicate_suspects(payments: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from remitflow.operators.files import check_lines, is_good
 from remitflow.operators.messages import accepted_payments, parse_messages
 from remitflow.schemas import LINE_ID, PAYMENT_COLUMNS
 
-OFFSETS_PER_BLOCK = 1 << 18
+OFFSETS_PER_BLOCK = 1 << 15
 
 
 def zeroed_amounts(messages: DataFrame) -> DataFrame:
@@ -74,10 +74,11 @@ def reading_differences(lines: DataFrame) -> DataFrame:
     by_position = parse_messages(by_header.select(*LINE_ID, "line_text", batch), "line_text")
     unequal = names_where({name: ~batch[name].eqNullSafe(stream[name]) for name in PAYMENT_COLUMNS})
     difference = (
-        F.when(batch.isNull(), "batch_rejects").when(stream.isNull(), "stream_rejects").otherwise(F.array_join(unequal, ","))
+        F.when(batch.isNull(), "batch_rejects")
+        .when(stream.isNull(), "stream_rejects")
+        .otherwise(F.array_join(unequal, ","))
     )
-    return (
-        computed_once(by_position, "stream", F.when(F.col("accepted"), payment))
-        .where(~batch.eqNullSafe(stream))
-        .select(*LINE_ID, batch["_id"].alias("batch_key"), stream["_id"].alias("stream_key"), difference.alias("difference"))
+    both = computed_once(by_position, "stream", F.when(F.col("accepted"), payment))
+    return both.where(~batch.eqNullSafe(stream)).select(
+        *LINE_ID, batch["_id"].alias("batch_key"), stream["_id"].alias("stream_key"), difference.alias("difference")
     )

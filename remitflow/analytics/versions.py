@@ -1,11 +1,8 @@
 """How payments change: pending changes, full histories, and the latest publication of each record."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitflow.functions.dates import time_slice
 from remitflow.functions.text import filled, names_where
 from remitflow.operators.messages import accepted_payments
 from remitflow.operators.ranking import greatest_per_key
@@ -38,15 +35,10 @@ def change_feed(messages: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def history(messages: DataFrame, slice_length: timedelta = timedelta(minutes=10)) -> DataFrame:
+def history(messages: DataFrame, slices: int | None = None) -> DataFrame:
     """Every version that each payment went through, and from when to when it held. A resend is no new version."""
-    events = accepted_payments(messages).select(
-        "_id",
-        *MESSAGE_ORDER,
-        F.struct(*_VERSIONED).alias("value"),
-        time_slice(F.col("published_at"), slice_length).alias("slice"),
-    )
-    return value_runs(events, "_id", "published_at", MESSAGE_ID).select(
+    events = accepted_payments(messages).select("_id", *MESSAGE_ORDER, F.struct(*_VERSIONED).alias("value"))
+    return value_runs(events, "_id", "published_at", MESSAGE_ID, slices).select(
         "_id",
         F.col("run").cast("int").alias("version_no"),
         "value.*",

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from remitflow.jobs import json_reports, reports
 from remitflow.jobs.file_load import load_good_lines, validate
@@ -18,7 +19,7 @@ from remitflow.jobs.ledger import LoadLedger
 from remitflow.jobs.publish import publish_lines
 from remitflow.jobs.record_load import merge_records
 from remitflow.plans.catalog import all_plans
-from remitflow.schemas import RECORD
+from remitflow.schemas import PAYMENT_COLUMNS, RECORD
 from remitflow.session import build_session
 from remitflow.sources.csv_files import FileCatalog, read_lines
 from remitflow.sources.exports import MonthlyFolders, write_json_documents
@@ -63,6 +64,7 @@ _ARGUMENTS = {
     "--topics": {"default": INGESTED_TOPICS, "help": "the topics, separated by commas"},
     "--topic-folder": {"default": "LAKE/topics", "help": "the folder that holds the topics"},
     "--kafka": {"metavar": "BROKERS", "help": "use these Kafka brokers instead of the topic folder"},
+    "--kafka-option": {"action": "append", "metavar": "KEY=VALUE", "help": "such as kafka.group.id=audit"},
     "--batch-limit": {"type": int, "help": "throttle: most files, or with Kafka messages, in one batch"},
     "--jobs": {"default": "LAKE/jobs", "help": "where each job keeps its checkpoint and outputs; a new folder replays"},
     "--interval": {"default": DEFAULT_INTERVAL, "help": "the time from one batch to the next"},
@@ -72,6 +74,9 @@ _ARGUMENTS = {
     "--keep-totals": {"metavar": "TOTALS", "help": "a table of totals per nature to update with each batch"},
     "--index": {"default": "LAKE/payments_index", "help": "the secondary index"},
     "--column": {"default": "payer", "help": "the indexed column"},
+    "--where": {"default": "true", "help": "a condition in Spark SQL"},
+    "--fields": {"default": ",".join(PAYMENT_COLUMNS), "help": "the fields, separated by commas"},
+    "--limit": {"type": int, "help": "only so many, the first in key order"},
     "--month": {"help": "replace only this month, written yyyy-MM"},
     "--out": {"help": "a new folder for the output; by default one under LAKE/out"},
     "--folder": {"default": "LAKE/months", "help": "the folder that holds the months"},
@@ -82,7 +87,7 @@ _ARGUMENTS = {
     "data_dir": {"help": "a folder with the five Parquet tables"},
 }
 _FILES = ("--files", "--catalog")
-_BROKER = ("--topic-folder", "--kafka", "--batch-limit")
+_BROKER = ("--topic-folder", "--kafka", "--kafka-option", "--batch-limit")
 _STREAM = (*_BROKER, "--jobs", "--interval", "--once")
 
 _commands: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -195,6 +200,13 @@ def _top_specialties(spark: SparkSession, args: Namespace) -> DataFrame:
     return json_reports.top_specialties(spark, args.table, _out(args)).orderBy("rank").select("doc_json")
 
 
+@command("find", "--table", "--where", "--fields", "--limit")
+def _find(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the payments that meet a condition as JSON documents."""
+    payments, fields = read_payments(spark, args.table), args.fields.split(",")
+    return json_reports.find(payments, F.expr(args.where), fields, args.limit).select("doc_json")
+
+
 @command("sql", "statement", "--table")
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer SQL text on the payments at a location."""
@@ -298,7 +310,9 @@ def _delivered(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _topics(spark: SparkSession, args: Namespace) -> Topics:
     if args.kafka:
-        return KafkaTopics(spark, args.kafka, {"maxOffsetsPerTrigger": str(args.batch_limit)} if args.batch_limit else {})
+        options = dict(option.split("=", 1) for option in args.kafka_option or [])
+        throttle = {"maxOffsetsPerTrigger": str(args.batch_limit)} if args.batch_limit else {}
+        return KafkaTopics(spark, args.kafka, throttle | options)
     return FolderTopics(spark, args.topic_folder, args.batch_limit).create()
 
 

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 _QUOTE = '"'
 _LENIENT_FIELD = r'(?:"[^"]*"|[^,"]+)*+'
-_STRICT_FIELD = r'(?:(?:"[^"]*")++|[^,"]*)'
+_BARE = r'[^,"]*'
+_INSIDE_QUOTES = r'[^"]*(?:""[^"]*)*+'
 # At the end of the line this matches again and again, so the fields that a short line lacks are empty.
 _END_OF_FIELD = r"(?:,|\z)"
-_SKIP_FIELD = f"(?:{_STRICT_FIELD}{_END_OF_FIELD})"
+_SKIP_FIELD = f'(?:(?:(?:"[^"]*")++|{_BARE}){_END_OF_FIELD})'
+_TAKE_FIELD = f'(?:"({_INSIDE_QUOTES})"|({_BARE})){_END_OF_FIELD}'
+_TAKE_NOTHING = "()()"
 _EVEN_QUOTES_TO_END = r'[^"]*+(?:"[^"]*"[^"]*)*+\z'
 # With an odd number of quotes, all text up to the first one belongs to the first field.
 _UNPAIRED_QUOTE = r'(?:[^"]*+")??'
@@ -36,7 +39,8 @@ def pick_leniently(line: Column, positions: Sequence[int]) -> Column:
     ascending = sorted(positions)
     fields = ",".join(f"({_LENIENT_FIELD})" if n in positions else _LENIENT_FIELD for n in range(ascending[-1] + 1))
     pattern = rf"(?s)\A(?:{_UNPAIRED_QUOTE}{fields},*+(?={_EVEN_QUOTES_TO_END})(.?).*|.*)"
-    return _captured(line, F.lit(pattern), [*(ascending.index(n) + 1 for n in positions), len(positions) + 1])
+    groups = [*(ascending.index(n) + 1 for n in positions), len(positions) + 1]
+    return _captured(line, F.lit(pattern), [f"${group}" for group in groups])
 
 
 def has_field_count(line: Column, count: int) -> Column:
@@ -60,8 +64,9 @@ def is_well_formed(line: Column) -> Column:
 
 
 def strict_fields(line: Column) -> Column:
-    """All raw fields of a well-formed line."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_STRICT_FIELD}),"), 1)
+    """All fields of a well-formed line, without their enclosing quotes."""
+    field = f'"?((?<="){_INSIDE_QUOTES}|{_BARE})"?,'
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(field), 1)
 
 
 def strict_pattern(ascending: Column, count: int) -> Column:
@@ -72,31 +77,31 @@ def strict_pattern(ascending: Column, count: int) -> Column:
 
     def skip_and_capture(position: Column, n: Column) -> Column:
         skipped = position - F.coalesce(F.get(ascending, n - 1), F.lit(0)) - 1
-        return F.format_string(f"{_SKIP_FIELD}{{%d}}+({_STRICT_FIELD}){_END_OF_FIELD}", skipped)
+        return F.format_string(f"{_SKIP_FIELD}{{%d}}+{_TAKE_FIELD}", skipped)
 
-    unused_groups = F.repeat(F.lit("()"), count - F.size(ascending))
+    unused_groups = F.repeat(F.lit(_TAKE_NOTHING), count - F.size(ascending))
     return _whole_line(F.concat_ws("", F.transform(ascending, skip_and_capture), unused_groups))
 
 
 def pick_strictly(line: Column, pattern: Column, count: int) -> Column:
-    """An array of the ``count`` raw fields that a ``strict_pattern`` takes; all empty if the pattern is null.
+    """An array of the ``count`` fields that a ``strict_pattern`` takes, without their enclosing quotes.
 
-    It has one further element, which is non-empty unless the line is well formed.
+    It has one further element, which is non-empty unless the line is well formed. A null pattern takes no field.
     """
-    return _captured(line, F.coalesce(pattern, _whole_line(F.lit("()" * count))), range(1, count + 2))
+    quoted_or_bare = [f"${2 * n + 1}${2 * n + 2}" for n in range(count)]
+    pattern = F.coalesce(pattern, _whole_line(F.lit(_TAKE_NOTHING * count)))
+    return _captured(line, pattern, [*quoted_or_bare, f"${2 * count + 1}"])
 
 
 def field_value(field: Column) -> Column:
-    """What a raw strict field stands for: enclosing quotes off, doubled quotes single, empty as null."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit(_QUOTE * 2), F.lit(_QUOTE))
-    return F.when(field.isin("", _QUOTE * 2), None).when(field.startswith(_QUOTE), inner).otherwise(field)
+    """What a strict field stands for: doubled quotes are single, and an empty field is null."""
+    return F.when(field != "", F.replace(field, F.lit(_QUOTE * 2), F.lit(_QUOTE)))
 
 
 def _whole_line(start: Column) -> Column:
     return F.concat(F.lit(r"(?s)\A(?:"), start, F.lit(rf"{_SKIP_FIELD}*+\z|(.).*)"))
 
 
-def _captured(line: Column, pattern: Column, groups: Sequence[int]) -> Column:
-    """Several groups of one match. ``regexp_extract`` would match the line anew for each."""
-    joined = F.lit(_BETWEEN_FIELDS.join(f"${group}" for group in groups))
-    return F.split(F.regexp_replace(line, pattern, joined), _BETWEEN_FIELDS)
+def _captured(line: Column, pattern: Column, groups: Sequence[str]) -> Column:
+    """Several groups of one match, each named like '$1'. ``regexp_extract`` would match the line anew for each."""
+    return F.split(F.regexp_replace(line, pattern, F.lit(_BETWEEN_FIELDS.join(groups))), _BETWEEN_FIELDS)

@@ -30,12 +30,7 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
-def time_slice(stamp: Column, length: timedelta) -> Column:
-    """The number of the slice of this length, counted from the epoch, in which the stamp lies."""
-    since_epoch, width = F.unix_micros(stamp), F.lit(micros(length))
-    return F.call_function("div", since_epoch - F.pmod(since_epoch, width), width)
-
-
 def utc_day(stamp: Column) -> Column:
     """The stamp's calendar day in UTC."""
-    return F.date_from_unix_date(time_slice(stamp, timedelta(days=1)).cast("int"))
+    since_epoch, day = F.unix_micros(stamp), F.lit(micros(timedelta(days=1)))
+    return F.date_from_unix_date(F.call_function("div", since_epoch - F.pmod(since_epoch, day), day).cast("int"))

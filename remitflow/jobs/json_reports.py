@@ -2,6 +2,7 @@
 
 import logging
 import time
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -13,11 +14,13 @@ from remitflow.functions.amounts import cents, is_finite
 from remitflow.jobs.together import run_together
 from remitflow.operators.columns import labelled_union
 from remitflow.operators.ranking import greatest_first, ranked
+from remitflow.schemas import PAYMENT_COLUMNS
 from remitflow.sources.payment_table import ask_location, read_payments
-from remitflow.sources.scratch import materialize
+from remitflow.sources.scratch import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
+_SEARCH_FIELDS = ("_id", "nature_of_payment", "amount")
 _TOP_SPECIALTIES = """
     SELECT physician_specialty, sum(amount) AS total
     FROM {payments}
@@ -44,14 +47,26 @@ def top_specialties(spark: SparkSession, location: str, folder: str, k: int = 10
     return ranking
 
 
+def find(
+    payments: DataFrame, condition: Column, fields: Sequence[str] = PAYMENT_COLUMNS, limit: int | None = None
+) -> DataFrame:
+    """These fields of the payments that meet the condition, and ``doc_json``, which leaves nulls out.
+
+    With a limit, the first matches in key order.
+    """
+    found = payments.where(condition)
+    if limit is not None:
+        found = found.orderBy("_id").limit(limit)
+    members = (_json_number(name) if name == "amount" else F.col(name) for name in fields)
+    return found.select(*fields, F.to_json(F.struct(*members), {"ignoreNullFields": "true"}).alias("doc_json"))
+
+
 def search(payments: DataFrame, name: str, condition: Column, folder: str) -> Search:
     """Write the payments that meet the condition to ``folder/name``, and log how many and how fast."""
     started = time.monotonic()
-    document = F.to_json(F.struct("_id", "nature_of_payment", _json_number("amount")), {"ignoreNullFields": "true"})
-    found = payments.where(condition).select("_id", "nature_of_payment", "amount", document.alias("doc_json"))
-    found = materialize(found, "search")
+    found, matches = materialize_counted(find(payments, condition, _SEARCH_FIELDS), "search")
     found.select("doc_json").write.text(f"{folder}/{name}")
-    result = Search(name, found, found.count(), round((time.monotonic() - started) * 1000))
+    result = Search(name, found, matches, round((time.monotonic() - started) * 1000))
     log.info("search %s: %d matches in %d ms", name, result.matches, result.elapsed_ms)
     return result
 
@@ -63,7 +78,7 @@ def search_report(spark: SparkSession, location: str, folder: str, threshold: fl
     searches = run_together(spark, *(partial(search, payments, *named, folder) for named in conditions.items()))
     found = {done.name: done.found.withColumn("matches", F.lit(done.matches).cast("long")) for done in searches}
     united = labelled_union(found, "search_name")
-    return united.select("search_name", "_id", "nature_of_payment", "amount", "matches", "doc_json")
+    return united.select("search_name", *_SEARCH_FIELDS, "matches", "doc_json")
 
 
 def _json_number(name: str) -> Column:

@@ -22,8 +22,8 @@ def expected_amounts(payments: DataFrame, year: int = SCORED_YEAR) -> DataFrame:
     """
     amount = F.col("amount")
     is_training = amount.isNotNull() & is_positive(amount) & paid_before(year)
-    cells = payments.where(is_training).groupBy(*SHRINKAGE).agg(F.count("*").alias("n"), F.sum(F.log(amount)).alias("logs"))
-    cells = materialize(cells, "cells")
+    training = payments.where(is_training).groupBy(*SHRINKAGE)
+    cells = materialize(training.agg(F.count("*").alias("n"), F.sum(F.log(amount)).alias("logs")), "cells")
     mean = F.lit(cells.agg(F.sum("logs") / F.sum("n")).first()[0]).cast("double")
 
     cells, others = cells.withColumn("fitted", mean), payments.where(~is_training).withColumn("fitted", mean)

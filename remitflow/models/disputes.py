@@ -1,9 +1,9 @@
 """The chance that a reported record will be disputed."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from operator import add
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import ElementwiseProduct, FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +35,19 @@ def dispute_risks(records: DataFrame, year: int = SCORED_YEAR) -> DataFrame:
     learner = LogisticRegression(
         weightCol="count", regParam=PRIOR_PRECISION / seen, standardization=False, maxIter=30, tol=1e-4
     )
-    predicted = Pipeline(stages=[hasher, learner]).fit(examples).transform(scored)
-    return predicted.select("record_id", "disputed", vector_to_array(F.col("probability"))[1].alias("risk"))
+    model = learner.fit(hasher.transform(examples))
+    return _with_risk(hasher.transform(scored), model).select("record_id", "disputed", "risk")
+
+
+def _with_risk(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """Score with the coefficients alone.
+
+    ``model.transform`` would ship the training summary and with it the session to every task, which
+    fails in a session that has ever used an ``Observation``.
+    """
+    weighing = ElementwiseProduct(scalingVec=model.coefficients.toArray(), inputCol="features", outputCol="terms")
+    log_odds = F.aggregate(F.unwrap_udt("terms")["values"], F.lit(model.intercept), add)
+    return weighing.transform(rows).withColumn("risk", 1 / (1 + F.exp(-log_odds)))
 
 
 def _features() -> dict[str, Column]:

@@ -26,9 +26,11 @@ def predict_natures(payments: DataFrame, year: int = SCORED_YEAR) -> DataFrame:
     if examples.isEmpty():
         return others.select("_id", "nature_of_payment", F.lit(None).cast("string").alias("predicted_nature"))
 
-    natures = StringIndexer(inputCol="nature_of_payment", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
+    indexer = StringIndexer(inputCol="nature_of_payment", outputCol="label", stringOrderType="alphabetAsc")
+    natures = indexer.fit(examples)
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    model = Pipeline(stages=[hasher, NaiveBayes(smoothing=SMOOTHING, weightCol="count")]).fit(natures.transform(examples))
+    learner = NaiveBayes(smoothing=SMOOTHING, weightCol="count")
+    model = Pipeline(stages=[hasher, learner]).fit(natures.transform(examples))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_nature", labels=natures.labels)
     return naming.transform(model.transform(others)).select("_id", "nature_of_payment", "predicted_nature")
 

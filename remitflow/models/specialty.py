@@ -50,7 +50,7 @@ def _count_known(rows: DataFrame, name: str, *per: str) -> DataFrame:
 
 
 def _evidence(links: DataFrame, fields: DataFrame, known: float) -> DataFrame:
-    """Per payer and field it may favour: the physicians ``in_field`` and ``elsewhere``, and how many of each it paid."""
+    """Per payer and field it may favour: the physicians ``in_field`` and ``elsewhere``, and how many it paid."""
     counts = attach(_count_known(links, "paid", "payer"), fields, ["field"]).withColumns(
         {
             "paid_elsewhere": F.sum("paid").over(Window.partitionBy("payer")) - F.col("paid"),

@@ -27,7 +27,9 @@ def unusual_physicians(payments: DataFrame) -> DataFrame:
     divergences = materialize(_divergences(_mixes(payments)), "divergences")
     alike = ["facet", "activity"]
     divergences = divergences.withColumn("activity", F.floor(F.log2("cnt")))
-    norms = divergences.groupBy(*alike).agg(F.avg("divergence").alias("mean"), F.stddev_pop("divergence").alias("spread"))
+    norms = divergences.groupBy(*alike).agg(
+        F.avg("divergence").alias("mean"), F.stddev_pop("divergence").alias("spread")
+    )
     z, facet = F.col("z"), F.col("facet")
     return (
         attach(divergences, norms, alike)
@@ -52,14 +54,16 @@ def _mixes(payments: DataFrame) -> DataFrame:
 
 def _divergences(mixes: DataFrame) -> DataFrame:
     own, cnt = F.col("own"), F.col("cnt")
-    per_value = mixes.groupBy("field", "facet", "value").agg(F.sum(own).alias("with_value"))
+    per_value = materialize(mixes.groupBy("field", "facet", "value").agg(F.sum(own).alias("with_value")), "values")
     per_field = per_value.groupBy("field", "facet").agg(F.sum("with_value").alias("in_field"))
+    among_peers = F.col("with_value") - own + _PSEUDO_COUNT
     log_ratios = (
         attach(mixes, per_value, ["field", "facet", "value"])
         .groupBy("physician_id", "field", "facet")
-        .agg(F.sum(own).alias("cnt"), F.sum(own * F.log(own / (F.col("with_value") - own + _PSEUDO_COUNT))).alias("logs"))
+        .agg(F.sum(own).alias("cnt"), F.sum(own * F.log(own / among_peers)).alias("logs"))
     )
     # The sum above compares counts; the second term turns them into shares.
     divergence = F.col("logs") / cnt + F.log((F.col("in_field") - cnt + _PSEUDO_COUNT) / cnt)
-    with_field = attach(log_ratios, per_field, ["field", "facet"])
-    return with_field.select("physician_id", "field", "facet", cnt, F.greatest(divergence, F.lit(0.0)).alias("divergence"))
+    return attach(log_ratios, per_field, ["field", "facet"]).select(
+        "physician_id", "field", "facet", cnt, F.greatest(divergence, F.lit(0.0)).alias("divergence")
+    )

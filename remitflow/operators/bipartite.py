@@ -94,4 +94,5 @@ def _shares(links: DataFrame, lefts: DataFrame, rights: DataFrame) -> DataFrame:
 
 def _named(scores: DataFrame, nodes: DataFrame, side: str) -> DataFrame:
     number = f"{side}_number"
-    return nodes.join(scores.select(F.col(side).alias(number), "score"), number).select(side, "score").toDF("node", "score")
+    by_number = scores.select(F.col(side).alias(number), "score")
+    return nodes.join(by_number, number).select(F.col(side).alias("node"), "score")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from remitflow.operators.partitions import spread
 
-LONG_NAME = 48
+LONG_NAME = 100
 
 
 def close_pairs(names: DataFrame, max_distance: int, long_name: int = LONG_NAME) -> DataFrame:

@@ -30,11 +30,12 @@ def file_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     header, names, positions = F.col("line_text"), F.col("names"), F.col("positions")
     wanted = F.lit([HEADER_NAMES[column].lower() for column in columns])
-    ascending = F.sort_array(F.array_remove(positions, 0))
+    ascending = F.col("ascending")
     return (
         lines.where((F.col("line_no") == HEADER_LINE) & is_well_formed(header))
         .transform(computed_once, "names", F.transform(strict_fields(F.lower(header)), field_value))
         .transform(computed_once, "positions", F.transform(wanted, lambda name: F.array_position(names, name)))
+        .transform(computed_once, "ascending", F.sort_array(F.array_remove(positions, 0)))
         .select(
             "file_id",
             strict_pattern(ascending, len(columns)).alias("pattern"),
@@ -49,19 +50,15 @@ def split_by_header(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     count = len(columns)
     # Written first, so that the planner sees how small it is and leaves the lines where they are.
     layouts = materialize(file_layouts(lines, columns), "layouts")
-    values = F.transform("slots", lambda slot: field_value(F.get("fields", slot)))
-    return (
-        attach(lines, layouts, ["file_id"], "left")
-        .transform(computed_once, "fields", pick_strictly(F.col("line_text"), F.col("pattern"), count))
-        .transform(computed_once, "values", values)
-        .select(
-            *lines.columns,
-            ((F.col("line_no") != HEADER_LINE) & (F.col("line_text") != "")).alias("is_record"),
-            (F.get("fields", count) == "").alias("well_formed"),
-            (count - F.coalesce("found", F.lit(0))).alias("missing_columns"),
-            *(F.get("values", n).alias(column) for n, column in enumerate(columns)),
-        )
+    fields = pick_strictly(F.col("line_text"), F.col("pattern"), count)
+    split = computed_once(attach(lines, layouts, ["file_id"], "left"), "fields", fields).select(
+        *lines.columns,
+        ((F.col("line_no") != HEADER_LINE) & (F.col("line_text") != "")).alias("is_record"),
+        (F.get("fields", count) == "").alias("well_formed"),
+        (count - F.coalesce("found", F.lit(0))).alias("missing_columns"),
+        *(F.get("fields", F.get("slots", n)).alias(column) for n, column in enumerate(columns)),
     )
+    return split.withColumns({column: field_value(F.col(column)) for column in columns})
 
 
 def wide_records(lines: DataFrame) -> DataFrame:

@@ -20,10 +20,10 @@ def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "i
 
 
 def matching(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows that agree in these columns with some row of ``keys``."""
+    """The rows that agree in these columns with some row of ``keys``, in which no key may be hot."""
     return attach(rows, keys.select(*on), on, "left_semi")
 
 
 def not_matching(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows that agree in these columns with no row of ``keys``."""
+    """The rows that agree in these columns with no row of ``keys``, in which no key may be hot."""
     return attach(rows, keys.select(*on), on, "left_anti")

@@ -52,7 +52,8 @@ def _count_shared(members: DataFrame, tile_width: int) -> DataFrame:
         tiled = members.select(F.col("owner").alias(owner), "item", stripe.alias(own), all_stripes.alias(every))
         return spread(tiled, "item", "row", "column")
 
-    tiles = side("owner_a", "row", "column").join(side("owner_b", "column", "row").hint("merge"), ["item", "row", "column"])
+    along_rows, along_columns = side("owner_a", "row", "column"), side("owner_b", "column", "row")
+    tiles = along_rows.join(along_columns.hint("merge"), ["item", "row", "column"])
     return tiles.where(F.col("owner_a") < F.col("owner_b")).groupBy(*_PAIR).agg(F.count("*").alias("shared"))
 
 

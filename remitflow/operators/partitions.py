@@ -10,13 +10,18 @@ MIN_TASK_BYTES = 128 << 10
 ROW_GROUP_BYTES = 128 << 20
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session is sized for."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Hash the rows over a fixed number of partitions.
 
     Adaptive execution sizes tasks by the bytes they read, and would give a small input to a single
     task even if that task then makes hundreds of rows out of each.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    return rows.repartition(shuffle_partitions(rows), *columns)
 
 
 def spread_few_files(rows: DataFrame, location: str, *row_id: str) -> DataFrame:

@@ -30,7 +30,8 @@ def exact_quantiles(rows: DataFrame, group: str, value: str, fractions: Mapping[
     buckets = (
         counts.groupBy(group, "bucket")
         .agg(F.sum("repeats").alias("size"))
-        .withColumns({"before": F.sum(size).over(whole_group.orderBy("bucket")) - size, "n": F.sum(size).over(whole_group)})
+        .withColumn("before", F.sum(size).over(whole_group.orderBy("bucket")) - size)
+        .withColumn("n", F.sum(size).over(whole_group))
         .where(F.array_contains(F.array(*holds_quantile), True))
     )
     position = before + F.sum("repeats").over(Window.partitionBy(group, "bucket").orderBy(value))

@@ -28,7 +28,8 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *others: Column) -> DataFrame:
     """Per key, the ``order`` columns of the row that is greatest by them (null least), and other aggregates."""
-    return rows.groupBy(*key).agg(F.max(F.struct(*order)).alias("_greatest"), *others).select("*", "_greatest.*").drop("_greatest")
+    grouped = rows.groupBy(*key).agg(F.max(F.struct(*order)).alias("_greatest"), *others)
+    return grouped.select("*", "_greatest.*").drop("_greatest")
 
 
 def best(score: Column, label: Column, value: Column | None = None) -> Column:

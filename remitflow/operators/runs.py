@@ -6,17 +6,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitflow.operators.joins import attach
-from remitflow.sources.scratch import materialize
+from remitflow.operators.partitions import shuffle_partitions
+from remitflow.sources.scratch import cached, materialize
 
 
-def value_runs(events: DataFrame, key: str, time: str, tie_breakers: Sequence[str]) -> DataFrame:
+def value_runs(
+    events: DataFrame, key: str, time: str, tie_breakers: Sequence[str], slices: int | None = None
+) -> DataFrame:
     """One row per run: key, ``run`` (from 1), ``value``, ``start``, ``end`` (the next start) and ``events``.
 
-    The events need a non-null ``value`` and a ``slice`` that ascends with time. Runs are first found
-    within each slice. Only a slice's first and last run can continue elsewhere, so only those two
-    take part in the pass over the whole key; the runs between them just learn their offset.
+    The events need a non-null ``value``. In order of key and time they are cut into slices of equal
+    size, which splits a hot key even if all its events share one stamp. Runs are first found within
+    each slice. Only a slice's first and last run can continue elsewhere, so only those two take part
+    in the pass over the whole key; the runs between them just learn their offset.
     """
-    local = materialize(_runs_within_slices(events, key, time, tie_breakers), "runs")
+    # Cached, because Spark reads the events once more to find the bounds of the slices.
+    with cached(events):
+        in_order = events.repartitionByRange(slices or shuffle_partitions(events), key, time, *tie_breakers)
+        sliced = in_order.withColumn("slice", F.spark_partition_id())
+        local = materialize(_runs_within_slices(sliced, key, time, tie_breakers), "runs")
     is_first, is_last = F.col("local_run") == 1, F.col("end").isNull()
 
     across = Window.partitionBy(key).orderBy("slice", "local_run")

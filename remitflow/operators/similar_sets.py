@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from remitflow.operators.joins import attach, matching, not_matching
 from remitflow.operators.partitions import spread
-from remitflow.operators.ranking import best
-from remitflow.sources.scratch import materialize
+from remitflow.operators.ranking import best, greatest_per_key
+from remitflow.sources.scratch import materialize, materialize_counted
 
 _MASK_WORDS = 4
 _LEADER_BANDS = 4
@@ -36,15 +36,15 @@ def similar_partners(members: DataFrame, threshold: float, min_size: int = 1, re
     A pair right at the threshold is found with the probability ``recall``, closer pairs more surely.
     """
     members = materialize(members, "members")
-    sets = materialize(_summaries(members).where(F.col("summary.size") >= min_size), "sets")
-    buckets = materialize(_buckets(members, sets, *band_shape(sets.count(), threshold, recall)), "buckets")
+    sets, set_count = materialize_counted(_summaries(members).where(F.col("summary.size") >= min_size), "sets")
+    buckets = materialize(_buckets(members, sets, *band_shape(set_count, threshold, recall)), "buckets")
 
     equal_sets = sets.select("owner", F.col("fingerprint").alias("bucket"), "summary")
     crowds = buckets.where(F.col("band") < _LEADER_BANDS).drop("band").unionByName(equal_sets)
     settled = materialize(_verified(_with_leaders(crowds), members, threshold), "partners")
 
     others = buckets.select("bucket", F.col("owner").alias("partner"), F.col("summary").alias("partner_summary"))
-    searched = not_matching(buckets, settled, ["owner"]).join(others, "bucket")
+    searched = not_matching(buckets, settled.select("owner").distinct(), ["owner"]).join(others, "bucket")
     found = settled.unionByName(_verified(searched, members, threshold))
     closest = best(F.col("similarity"), F.col("partner"))
     return found.groupBy("owner").agg(closest.label.alias("partner"), closest.value.alias("similarity"))
@@ -54,15 +54,17 @@ def _summaries(members: DataFrame) -> DataFrame:
     """Per set its size, a mask with one bit set for each item, and a fingerprint that equal sets share."""
     bit = F.pmod(F.xxhash64("item"), F.lit(64 * _MASK_WORDS)).cast("int")
     one_bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
-    mask = (F.bit_or(F.when(F.shiftright(bit, 6) == n, one_bit).otherwise(0)).alias(f"mask{n}") for n in range(_MASK_WORDS))
+    word = F.shiftright(bit, 6)
+    mask = (F.bit_or(F.when(word == n, one_bit).otherwise(0)).alias(f"mask{n}") for n in range(_MASK_WORDS))
     return members.groupBy("owner").agg(
-        F.struct(F.count("*").alias("size"), *mask).alias("summary"), F.bit_xor(F.xxhash64("item")).alias("fingerprint")
+        F.struct(F.count("*").alias("size"), *mask).alias("summary"),
+        F.bit_xor(F.xxhash64("item")).alias("fingerprint"),
     )
 
 
 def _buckets(members: DataFrame, sets: DataFrame, hashes: int, bands: int) -> DataFrame:
     """The bucket of each set in each band. One of several equal sets stands for them all."""
-    distinct_sets = sets.groupBy("fingerprint").agg(F.min(F.struct("owner", "summary")).alias("first")).select("first.*")
+    distinct_sets = greatest_per_key(sets, ["fingerprint"], ["owner", "summary"]).drop("fingerprint")
     items = attach(members, distinct_sets, ["owner"]).withColumn("item", F.xxhash64("item"))
     # A set's items are brought together, so that its minima are complete before the next shuffle.
     items = items.withColumn("part", F.pmod("item", F.ceil(F.col("summary.size") / _ITEMS_PER_TASK)))
@@ -86,13 +88,13 @@ def _verified(candidates: DataFrame, members: DataFrame, threshold: float) -> Da
     sizes = (F.col("summary.size") + F.col("partner_summary.size")).alias("sizes")
     likely = candidates.where((F.col("owner") != F.col("partner")) & (_similarity_bound() >= threshold))
     own_items = attach(likely.select("owner", "partner", sizes).distinct(), members, ["owner"])
-    pair = F.array(F.struct("owner", "partner"), F.struct(F.col("partner").alias("owner"), F.col("owner").alias("partner")))
+    reverse = F.struct(F.col("partner").alias("owner"), F.col("owner").alias("partner"))
     return (
         matching(own_items, members.withColumnRenamed("owner", "partner"), ["partner", "item"])
         .groupBy("owner", "partner", "sizes")
         .agg((F.count("*") / (F.col("sizes") - F.count("*"))).alias("similarity"))
         .where(F.col("similarity") >= threshold)
-        .select(F.inline(pair), "similarity")
+        .select(F.inline(F.array(F.struct("owner", "partner"), reverse)), "similarity")
     )
 
 

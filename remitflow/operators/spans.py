@@ -16,7 +16,12 @@ def short_spans(events: DataFrame, key: Sequence[str], at: Column, amount: Colum
     """
     return (
         events.groupBy(*key, (at - F.pmod(at, F.lit(max(gap, 1)))).alias("slice"))
-        .agg(F.min(at).alias("first"), F.max(at).alias("last"), F.count("*").alias("events"), F.sum(amount).alias("total"))
+        .agg(
+            F.min(at).alias("first"),
+            F.max(at).alias("last"),
+            F.count("*").alias("events"),
+            F.sum(amount).alias("total"),
+        )
         .drop("slice")
     )
 

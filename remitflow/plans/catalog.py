@@ -14,7 +14,8 @@ Plan = Callable[[SparkSession, str], DataFrame]
 
 def all_plans() -> dict[str, Plan]:
     """Every public function of this package that takes ``(spark, data_dir)``."""
-    modules = (importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__))
+    found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = (importlib.import_module(module.name) for module in found)
     return {
         name: function
         for module in modules

@@ -15,7 +15,8 @@ _OBJECTS = """(
     FROM payment_documents)"""
 _MEMBERS = f"""(
     SELECT _id, m.key AS field_name, m.value AS member,
-        if(m.type IN ('BIGINT', 'UBIGINT', 'DOUBLE'), 'number', replace(lower(m.type), 'varchar', 'string')) AS json_type
+        if(m.type IN ('BIGINT', 'UBIGINT', 'DOUBLE'), 'number', replace(lower(m.type), 'varchar', 'string'))
+            AS json_type
     FROM {_OBJECTS}, json_each(body) m
     QUALIFY row_number() OVER (PARTITION BY _id, m.key ORDER BY m.id DESC) = 1)"""
 

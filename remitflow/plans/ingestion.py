@@ -23,7 +23,8 @@ def publish_file_lines(spark: SparkSession, data_dir: str, topic: str = DEFAULT_
 
 
 PUBLISH_FILE_LINES_SQL = """
-    SELECT 'payments' AS topic, NULL::VARCHAR AS msg_key, line_text AS msg_value FROM payment_lines WHERE line_no <> 1"""
+    SELECT 'payments' AS topic, NULL::VARCHAR AS msg_key, line_text AS msg_value
+    FROM payment_lines WHERE line_no <> 1"""
 
 
 def topic_tail(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:

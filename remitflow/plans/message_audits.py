@@ -35,7 +35,9 @@ def zeroed_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ZEROED_AMOUNT_AUDIT_SQL = f"""
     SELECT payer,
-        CASE WHEN regexp_full_match(bare, ' *') THEN 'empty' WHEN recovered IS NULL THEN 'text' ELSE 'quoted' END AS cause,
+        CASE WHEN regexp_full_match(bare, ' *') THEN 'empty'
+            WHEN recovered IS NULL THEN 'text'
+            ELSE 'quoted' END AS cause,
         count(*) AS messages, sum(recovered) AS recoverable_total
     FROM (
         SELECT payer, replace(fields[31], '"', '') AS bare, {sql.number("bare")} AS recovered
@@ -71,8 +73,11 @@ def upsert_change_feed(spark: SparkSession, data_dir: str, topics: str = INGESTE
 
 
 UPSERT_CHANGE_FEED_SQL = f"""
-    SELECT _id, CASE WHEN changed_fields IS NULL THEN 'insert' WHEN changed_fields = '' THEN 'unchanged' ELSE 'update' END
-        AS change_kind, changed_fields, old_amount, new_amount
+    SELECT _id,
+        CASE WHEN changed_fields IS NULL THEN 'insert'
+            WHEN changed_fields = '' THEN 'unchanged'
+            ELSE 'update' END AS change_kind,
+        changed_fields, old_amount, new_amount
     FROM (
         SELECT a._id, if(b._id IS NULL, NULL, {_differing(sorted(PAYMENT_VALUES))}) AS changed_fields,
             b.amount AS old_amount, a.amount AS new_amount

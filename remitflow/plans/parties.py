@@ -47,7 +47,8 @@ RELATIONSHIP_SPELLS_SQL = f"""
         SELECT *, paid_on - lag(paid_on) OVER (PARTITION BY physician_id, payer ORDER BY paid_on) AS pause
         FROM {sql.DATED_PAYMENTS} WHERE {sql.HAS_BOTH_PARTIES} AND paid_on IS NOT NULL
     ), numbered AS (
-        SELECT *, count(*) FILTER (pause > 180) OVER (PARTITION BY physician_id, payer ORDER BY paid_on) AS n FROM paused
+        SELECT *, count(*) FILTER (pause > 180) OVER (PARTITION BY physician_id, payer ORDER BY paid_on) AS n
+        FROM paused
     )
     SELECT physician_id, payer, min(paid_on) AS first_date, max(paid_on) AS last_date, count(*) AS cnt,
         sum(amount) AS total

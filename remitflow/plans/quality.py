@@ -18,7 +18,8 @@ def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 KEY_INTEGRITY_AUDIT_SQL = f"""
     SELECT _id, 'key_mismatch' AS problem, physician_id, date_payment FROM payments
     WHERE NOT starts_with(_id, ifnull(physician_id, 'null') || '_' || ifnull(date_payment, 'null') || '_')
-    UNION ALL SELECT _id, 'no_record_id', physician_id, date_payment FROM payments WHERE regexp_matches(_id, '_(null)?$')
+    UNION ALL SELECT _id, 'no_record_id', physician_id, date_payment FROM payments
+    WHERE regexp_matches(_id, '_(null)?$')
     UNION ALL SELECT _id, 'bad_date', physician_id, date_payment FROM {sql.DATED_PAYMENTS} WHERE paid_on IS NULL"""
 
 

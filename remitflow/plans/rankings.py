@@ -102,8 +102,9 @@ def top_physicians_per_specialty(spark: SparkSession, data_dir: str, k: int = 5)
 
 TOP_PHYSICIANS_PER_SPECIALTY_SQL = """
     SELECT physician_specialty,
-        (row_number() OVER (PARTITION BY physician_specialty ORDER BY round(sum(amount), 2) DESC, physician_id))::INTEGER
-            AS rank,
+        row_number() OVER (
+            PARTITION BY physician_specialty ORDER BY round(sum(amount), 2) DESC, physician_id
+        )::INTEGER AS rank,
         physician_id, count(*) AS cnt, sum(amount) AS total
     FROM payments
     WHERE physician_id <> '' AND physician_specialty <> '' AND amount IS NOT NULL

@@ -4,10 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from remitflow.sources.keyed_table import MAX_PUSHED_KEYS
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # For a longer list of keys, Parquet skips only what lies before the least or after the greatest.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_KEYS),
     "spark.ui.enabled": "false",
 }
 

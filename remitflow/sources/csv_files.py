@@ -1,5 +1,7 @@
 """Delivered CSV files as numbered lines (``schemas.LINE``), the form in which loads take them."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def read_lines(files: DataFrame) -> DataFrame:
     before it then turn those into line numbers, so no task has to see a whole file.
     """
     spark = files.sparkSession
-    paths = [row.path for row in files.select("path").toLocalIterator()]
+    paths = [_literal_glob(row.path) for row in files.select("path").toLocalIterator()]
     if not paths:
         return spark.createDataFrame([], LINE)
     # Spark reports a row's file as a URI, in which, unlike in a form, a plus sign is no space.
@@ -58,3 +60,8 @@ def read_lines(files: DataFrame) -> DataFrame:
     shifts = materialize(shifts.join(files.select("path", "file_id"), "path"), "splits")
     numbered = attach(lines, shifts, ["path", "split"])
     return numbered.select("file_id", (F.col("counter") + F.col("shift")).alias("line_no"), "line_text")
+
+
+def _literal_glob(path: str) -> str:
+    """Spark reads every path as a glob; this is the one that names just this file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

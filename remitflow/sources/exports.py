@@ -9,6 +9,7 @@ from remitflow.schemas import PAYMENT, PAYMENT_COLUMNS
 from remitflow.sources.filesystem import FileSystem, NumberedEntries
 
 UNDATED = "undated"
+_IN_FOLDERS = StructType([*PAYMENT.fields, StructField("pay_month", StringType()), StructField("edition", LongType())])
 
 
 def write_json_documents(payments: DataFrame, folder: str) -> None:
@@ -47,6 +48,10 @@ class MonthlyFolders:
 
     def replace_month(self, payments: DataFrame, month: str) -> None:
         """Replace one month by its rows among these payments, even if there are none."""
+        if month != UNDATED:
+            # The scan can apply this test, which spares the rows of other months the reading of their dates.
+            date = F.col("date_payment")
+            payments = payments.where(date.startswith(month[5:]) & date.endswith(month[:4]))
         edition = self._write_edition(payments.withColumn("pay_month", pay_month()).where(F.col("pay_month") == month))
         self._files.make_folder(f"{self.location}/pay_month={month}/edition={edition}")
         self._finish(edition)
@@ -57,8 +62,7 @@ class MonthlyFolders:
     def read(self, *months: str) -> DataFrame:
         """The current rows of these months, or of all, with their ``pay_month``."""
         folders = [folder for folder in map(self._current_folder, months or self.months()) if folder]
-        schema = StructType([*PAYMENT.fields, StructField("pay_month", StringType()), StructField("edition", LongType())])
-        return self.spark.read.schema(schema).option("basePath", self.location).parquet(*folders).drop("edition")
+        return self.spark.read.schema(_IN_FOLDERS).option("basePath", self.location).parquet(*folders).drop("edition")
 
     def _write_edition(self, rows: DataFrame) -> int:
         edition = self._begun.last() + 1

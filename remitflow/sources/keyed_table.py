@@ -21,7 +21,7 @@ from remitflow.sources.tables import SORTED_FILE_OPTIONS, Table
 # In a set of changes, this column is -1 for a row as it was and +1 for a row as it is.
 SIGN = "sign"
 # Up to this many values of a lookup are handed to the Parquet reader as a filter.
-MAX_PUSHED_KEYS = 1000
+MAX_PUSHED_KEYS = 256
 
 _BOOKKEEPING = [
     StructField("_as_of", LongType()),
@@ -74,7 +74,8 @@ class KeyedTable(Table):
 
     def fill(self, rows: DataFrame, size: int, batch: BatchId | None = None) -> None:
         """Give a new table its first rows, sorted. They must have unique keys and take about ``size`` bytes."""
-        base = self._write(self._in_ranges(rows.select(*self.schema.names).to(self.schema), size), **SORTED_FILE_OPTIONS)
+        declared = rows.select(*self.schema.names).to(self.schema)
+        base = self._write(self._in_ranges(declared, size), **SORTED_FILE_OPTIONS)
 
         def adopt(latest: Commit) -> Commit:
             if latest.folders:

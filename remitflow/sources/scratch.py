@@ -4,8 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from remitflow.sources.filesystem import FileSystem
 
@@ -44,9 +43,9 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
 
 
 def materialize_counted(rows: DataFrame, label: str = "rows") -> tuple[DataFrame, int]:
-    """Like ``materialize``, with the number of rows, which are counted as they are written."""
-    written = Observation()
-    return materialize(rows.observe(written, F.count("*").alias("rows")), label), written.get["rows"]
+    """Like ``materialize``, with the number of rows, which takes only a look at the files' footers."""
+    stored = materialize(rows, label)
+    return stored, stored.count()
 
 
 @contextmanager

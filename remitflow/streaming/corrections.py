@@ -64,7 +64,8 @@ class CorrectionMatches(MicroBatchJob):
     def read(self) -> DataFrame:
         """Every match, and every correction that has none so far, with nulls for the original."""
         matches, corrections = self._matches.read(), _side(self._seen.read(), "correction")
-        unmatched = not_matching(corrections, matches, ["correction_partition", "correction_offset"])
+        matched = matches.select("correction_partition", "correction_offset").distinct()
+        unmatched = not_matching(corrections, matched, matched.columns)
         return matches.unionByName(unmatched.to(matches.schema))
 
     def _seen_within_reach(self, rows: DataFrame) -> DataFrame:
@@ -91,6 +92,11 @@ class CorrectionMatches(MicroBatchJob):
 
 def _side(messages: DataFrame, role: str) -> DataFrame:
     """The corrections or the originals among the messages, their columns named for that role."""
-    names = {"partition_id": "partition", "msg_offset": "offset", "published": "published", "_id": "key", "amount": "amount"}
-    chosen = messages.where(F.col("is_correction") == (role == "correction"))
-    return chosen.select("record_id", *(F.col(column).alias(f"{role}_{name}") for column, name in names.items()))
+    return messages.where(F.col("is_correction") == (role == "correction")).select(
+        "record_id",
+        F.col("partition_id").alias(f"{role}_partition"),
+        F.col("msg_offset").alias(f"{role}_offset"),
+        F.col("published").alias(f"{role}_published"),
+        F.col("_id").alias(f"{role}_key"),
+        F.col("amount").alias(f"{role}_amount"),
+    )

@@ -13,7 +13,7 @@ TABLES = ("payments", "payment_messages", "payment_lines", "payment_records", "p
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples, with timestamps in UTC and without a zone, whatever the machine's zone is."""
     columns = [column.to_pylist() for column in frame.toArrow().columns]
-    return [tuple(v.replace(tzinfo=None) - v.utcoffset() if isinstance(v, datetime) else v for v in row) for row in zip(*columns)]
+    return [tuple(map(_without_zone, row)) for row in zip(*columns)]
 
 
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
@@ -40,6 +40,10 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
     assert_same_rows(frame, expected)
 
 
+def _without_zone(value: object) -> object:
+    return value.replace(tzinfo=None) - value.utcoffset() if isinstance(value, datetime) else value
+
+
 def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(value) if not isinstance(value, float) else "" for value in row]

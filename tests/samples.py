@@ -23,6 +23,7 @@ SCHEMAS = {
     "payment_records": schemas.RECORD,
     "payment_documents": schemas.DOCUMENT,
 }
+_KEY_PARTS = ("physician_id", "date_payment", "record_id")
 _USUAL = {
     "physician_id": "7",
     "date_payment": "03/04/2023",
@@ -46,7 +47,7 @@ def csv_line(amount: str = "10.5", columns: Sequence[str] = schemas.RECORD_COLUM
 
 def payment(record_id: object = 1, **values) -> dict:
     row = _USUAL | {"amount": 10.5, "record_id": record_id} | values
-    key = "_".join("null" if row[part] is None else str(row[part]) for part in ("physician_id", "date_payment", "record_id"))
+    key = "_".join("null" if row[part] is None else str(row[part]) for part in _KEY_PARTS)
     return {name: ({"_id": key} | row)[name] for name in schemas.PAYMENT_COLUMNS}
 
 
@@ -89,7 +90,10 @@ _AWKWARD = {
         *(None, "", "...", "Brelmoth Remedies Company", "BRELMOTH REMEDIES COMPANY ", "Tavrosk Cardio Devices Inc."),
         *('A "B" Dental, Inc', "a b dental inc", "Occidental\\", "Santé 𝒜", "SANTÉ ｚ"),
     ],
-    "physician_specialty": [None, "", "|", "Doctors", "Doctors|Heart", "Doctors||Old", "Doctors|Heart|Old", "Dentists|Jaw"],
+    "physician_specialty": [
+        *(None, "", "|", "Doctors", "Doctors|Heart", "Doctors||Old"),
+        *("Doctors|Heart|Old", "Dentists|Jaw"),
+    ],
     "nature_of_payment": [None, "", "Meal", "meal", "Travel, Stay", "Fee", "Gift", "Prize"],
 }
 _AMOUNTS = [None, 0.0, -7.25, 0.5, 1.5, 2.5, 12.25, 19.75, 33.0, 1000.0, 1000.25, 2000.0, 2000.25, 9999.75, 10_000.0]
@@ -100,7 +104,7 @@ _BAD_AMOUNT_TEXTS = ["", '""', '" "', "N/A", "nan", "inf", "$5.00", '"1,250.00"'
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     """Five small tables drawn from few and awkward values, so that ties, repeats, nulls and boundaries abound."""
     draw = random.Random(seed)
-    identities = [{part: draw.choice(_AWKWARD[part]) for part in ("physician_id", "date_payment", "record_id")} for _ in range(50)]
+    identities = [{part: draw.choice(_AWKWARD[part]) for part in _KEY_PARTS} for _ in range(50)]
 
     def fields(reuse: float) -> dict:
         drawn = {name: draw.choice(values) for name, values in _AWKWARD.items()}
@@ -124,7 +128,8 @@ def _awkward_messages(draw: random.Random, payments: list[dict]) -> list[dict]:
     values = [csv_line(draw.choice(_GOOD_AMOUNT_TEXTS * 2 + _BAD_AMOUNT_TEXTS), **fields) for fields in payments]
     values += [None, "", "a,b,c", HEADER, HEADER.upper(), csv_line()[:90], csv_line() + '"', '"' + csv_line()]
     values += [csv_line() + ",more", csv_line(record_id="8", payer="long" * 5000), csv_line("5", record_id="100")]
-    values += [csv_line(amount, record_id="77", nature_of_payment="Odd") for amount in ("NaN", "-Infinity", "1e300", "3")]
+    extremes = ("NaN", "-Infinity", "1e300", "3")
+    values += [csv_line(amount, record_id="77", nature_of_payment="Odd") for amount in extremes]
     values += draw.choices(values, k=150)
     minutes = [0, 0, 0.0005, 1, 14.99, 15, 30, 60, 90.001, 120, 1439.99, 1440, 2880, 2880.001, 2940, 6000]
     topics = ["payments", "payments", "corrections", "backfill", "Payments"]
@@ -186,8 +191,13 @@ def _awkward_records(draw: random.Random, payments: list[dict]) -> list[dict]:
 def _awkward_documents(draw: random.Random, payments: list[dict]) -> list[dict]:
     def texts(row: dict) -> list[str | None]:
         sound = json.dumps(row, ensure_ascii=draw.random() < 0.5)
-        altered = [{"amount": "12"}, {"physician_id": 123, "payer": {"a": ["é", 1]}}, {"Payer": True, "x": {"amount": 1}}]
+        changes = [
+            {"amount": "12"},
+            {"physician_id": 123, "payer": {"a": ["é", 1]}},
+            {"Payer": True, "x": {"amount": 1}},
+        ]
+        altered = [json.dumps(row | change) for change in changes]
         repeated = sound[:-1] + ',"amount":[1],"payer":"last"}'
-        return [sound] * 4 + [json.dumps(row | change) for change in altered] + [repeated, sound[:-1], sound + "x", None, "", "[]", "{}"]
+        return [sound] * 4 + altered + [repeated, sound[:-1], sound + "x", None, "", "[]", "{}"]
 
     return [{"_id": row["_id"], "doc_json": draw.choice(texts(row))} for row in payments]

@@ -49,6 +49,8 @@ def test_from_files_through_a_topic_to_reports(run, tmp_path):
     run("compact")
     assert "|all_payments|1|NULL|3|20005.5|" in run("report")
     assert '"amount":20000.0}' in run("search")
+    found = run("find --where 'amount < 100' --fields _id,amount --limit 1")
+    assert '{"_id":"7_03/04/2023_1","amount":2.5}' in found and found.count("_id") == 1
     assert '{"physician_specialty":"Doctors|Heart","total":20005.5}' in run("top-specialties")
     run(f"export-json --out {tmp_path}/json")
     run("export-months")

@@ -75,13 +75,19 @@ def test_amount_quantiles(spark, data_dir, payments):
 
 
 def test_the_sample_is_even_and_its_weights_add_up(spark, data_dir, payments):
+    def by_key(row):
+        return row["_id"]
+
+    def by_amount(row):
+        return row["amount"] is not None, row["amount"] or 0, row["_id"]
+
     drawn = grouped(estimates.audit_sample_by_nature(spark, data_dir).collect(), "nature_of_payment")
     for nature, group in grouped(payments, "nature_of_payment").items():
         ids = Counter(row._id for row in drawn[nature])
         assert len(ids) == ids.total() == min(len(group), 100)
         assert sum(row.weight for row in drawn[nature]) == pytest.approx(len(group))
         if len(group) > 100:
-            for order in (lambda row: row["_id"], lambda row: (row["amount"] is not None, row["amount"] or 0, row["_id"])):
+            for order in (by_key, by_amount):
                 places = [n for n, row in enumerate(sorted(group, key=order), 1) if row["_id"] in ids]
                 assert 0.35 < mean(places) / len(group) < 0.65
 

@@ -142,7 +142,8 @@ def test_payer_name_near_matches(spark, request, folder):
     expected = [
         (a, b, distance, counts[a], counts[b])
         for a, b in itertools.combinations(sorted(letters), 2)
-        if abs(len(a) - len(b)) <= 2 and (letters[a] - letters[b]).total() <= 2 and (distance := edit_distance(a, b)) <= 2
+        if abs(len(a) - len(b)) <= 2 and (letters[a] - letters[b]).total() <= 2
+        if (distance := edit_distance(a, b)) <= 2
     ]
     assert expected
     assert_same_rows(network.payer_name_near_matches(spark, data_dir), expected)

@@ -2,7 +2,6 @@
 
 import math
 import random
-from datetime import timedelta
 from fractions import Fraction
 
 import pytest
@@ -28,12 +27,18 @@ def hot_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("hot"), payment_messages=messages)
 
 
-@pytest.mark.parametrize("minutes", [1, 7, 10_000])
-def test_history_does_not_depend_on_the_slices(spark, hot_dir, minutes):
-    history = versions.history(datasets.messages(spark, hot_dir), timedelta(minutes=minutes))
+@pytest.mark.parametrize("slices", [1, 43, 300])
+def test_history_does_not_depend_on_the_slices(spark, hot_dir, slices):
+    history = versions.history(datasets.messages(spark, hot_dir), slices)
     assert_matches_sql(history, hot_dir, PAYMENT_VERSION_HISTORY_SQL)
 
 
+def test_history_of_copies_that_share_one_stamp(spark, tmp_path):
+    copies = [message(csv_line("2" if offset % 250 == 0 else "1"), offset) for offset in range(1000)]
+    data_dir = write_tables(tmp_path, payment_messages=copies)
+    assert_matches_sql(versions.history(datasets.messages(spark, data_dir), 20), data_dir, PAYMENT_VERSION_HISTORY_SQL)
+
+
 @pytest.mark.parametrize("block_size", [1, 64, 1 << 30])
 def test_lateness_does_not_depend_on_the_blocks(spark, hot_dir, block_size):
     audit = stream_quality.offset_audit(datasets.messages(spark, hot_dir), block_size=block_size)
@@ -62,7 +67,8 @@ def test_attaching_a_summary_splits_the_hot_key(spark, settings, how):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(100_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")))
+    mostly_zero = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id"))
+    rows = spark.range(100_000, numPartitions=8).withColumn("key", mostly_zero)
     regrouped = attach(rows, rows.groupBy("key").count(), ["key"], how).groupBy("key").max()
     assert len(regrouped.collect()) == 10_000
     assert "skew=true" in regrouped._jdf.queryExecution().executedPlan().toString()

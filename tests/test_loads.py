@@ -33,7 +33,11 @@ def table(spark, awkward_dir):
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": 4096, "spark.sql.files.openCostInBytes": 0})
-    files = {"a b+%41[1].csv": [f"é{n}" * (n % 7) for n in range(3000)], "b.csv": ["x", "", "y"], "c.csv.gz": ["z", "z"]}
+    files = {
+        "a b+%41[1].csv": [f"é{n}" * (n % 7) for n in range(3000)],
+        "b.csv": ["x", "", "y"],
+        "c.csv.gz": ["z", "z"],
+    }
     (tmp_path / "in").mkdir()
     for order, (name, texts) in enumerate(files.items()):
         content = "".join(f"{text}\r\n" for text in texts).encode()

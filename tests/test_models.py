@@ -7,6 +7,7 @@ from statistics import mean
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from remitflow import schemas
@@ -44,11 +45,13 @@ def with_future(payments, column, value):
 def test_natures(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     payments, rows = read_table(data_dir, "payments"), predictions.nature_classifier(spark, data_dir).collect()
-    training = {row["_id"]: row["nature_of_payment"] for row in payments if row["nature_of_payment"] and is_history(row)}
+    history = filter(is_history, payments)
+    training = {row["_id"]: row["nature_of_payment"] for row in history if row["nature_of_payment"]}
     assert sorted(row._id for row in rows) == sorted(row["_id"] for row in payments if row["_id"] not in training)
     assert {row.predicted_nature for row in rows} <= set(training.values())
     if folder == "small_dir":
-        usual, labelled = Counter(training.values()).most_common(1)[0][0], [row for row in rows if row.nature_of_payment]
+        usual = Counter(training.values()).most_common(1)[0][0]
+        labelled = [row for row in rows if row.nature_of_payment]
         baseline = mean(row.nature_of_payment == usual for row in labelled)
         assert mean(row.nature_of_payment == row.predicted_nature for row in labelled) > baseline + 0.15
 
@@ -149,10 +152,17 @@ def test_risks_rest_neither_on_the_record_id_nor_on_the_outcome(spark, awkward_d
     assert_same_rows(dispute_risks(altered).select("risk"), risks)
 
 
+def test_risks_in_a_session_that_observes_metrics(spark, awkward_dir):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    assert dispute_risks(datasets.records(session, awkward_dir)).collect()
+
+
 @pytest.mark.parametrize(("statuses", "risk"), [([], 1 / 2), (["No", "No"], 1 / 4), (["Yes"], 2 / 3)])
 def test_risk_without_both_outcomes_to_learn_from(spark, statuses, risk):
     rows = [{"program_year": "2023", "dispute_status_for_publication": status} for status in statuses]
-    assert rows_of(dispute_risks(frame(spark, [*rows, {"program_year": "2024"}], schemas.RECORD))) == [(None, None, risk)]
+    records = frame(spark, [*rows, {"program_year": "2024"}], schemas.RECORD)
+    assert rows_of(dispute_risks(records)) == [(None, None, risk)]
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
@@ -185,7 +195,8 @@ def test_planted_oddities_get_the_highest_scores(spark):
         return [payment(n, physician_id=name, **values | oddity) for n, values in enumerate(usual)]
 
     rows = [row for n in range(60) for row in physician(str(n))]
-    rows += physician("payer", payer="Z") + physician("nature", nature_of_payment="Prize") + physician("amount", amount=9e4)
+    rows += physician("payer", payer="Z") + physician("nature", nature_of_payment="Prize")
+    rows += physician("amount", amount=9e4)
     highest = unusual_physicians(frame(spark, rows)).orderBy(F.desc("score")).take(3)
     assert all(row.physician_id == row.main_reason for row in highest)
 

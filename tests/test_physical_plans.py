@@ -64,7 +64,7 @@ def test_top_lists_are_cut_before_the_shuffle(explain):
     [
         ("parse_message_lines", "regexp_replace("),
         ("zeroed_amount_audit", "regexp_replace("),
-        ("validate_payment_files", "regexp_extract_all("),
+        ("validate_payment_files", "regexp_replace("),
         ("load_documents_with_schema", "from_json("),
         ("document_field_census", "from_json("),
     ],

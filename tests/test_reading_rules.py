@@ -50,7 +50,10 @@ def test_lenient_split_on_every_short_line(spark):
 
     lines, text = all_texts('a,"', 9) + all_texts('<,">\n', 6), F.col("text")
     split = texts(spark, lines).select(
-        text, csv_fields.pick_leniently(text, [2, 1]), csv_fields.has_field_count(text, 3), csv_fields.has_odd_quotes(text)
+        text,
+        csv_fields.pick_leniently(text, [2, 1]),
+        csv_fields.has_field_count(text, 3),
+        csv_fields.has_odd_quotes(text),
     )
     assert_same_rows(split, map(expected, lines))
 
@@ -122,8 +125,11 @@ def test_very_long_lines_are_read_whole(spark):
         (csv_line(columns=schemas.RECORD_COLUMNS[:46]), payment(), payment()),
         (csv_line(columns=schemas.RECORD_COLUMNS[:60], record_id=None), None, payment(None)),
         (csv_line(columns=schemas.RECORD_COLUMNS[:60], record_id=""), payment(""), payment(None)),
-        (csv_line("1,000"), payment("", amount=1.0, date_payment="000", nature_of_payment=""),
-         payment(None, amount=1.0, date_payment="000", nature_of_payment=None)),
+        (
+            csv_line("1,000"),
+            payment("", amount=1.0, date_payment="000", nature_of_payment=""),
+            payment(None, amount=1.0, date_payment="000", nature_of_payment=None),
+        ),
         ("a,b,c", None, None),
     ],
     ids=range(13),
@@ -140,7 +146,8 @@ def test_stream_and_file_load_each_keep_their_own_rules(spark, line, streamed, l
 def test_numbers_are_read_as_by_brute_force(spark):
     parts = ["", "-", "1", ".", "e", "0x", "p", "f", " "]
     values = sorted({"".join(chosen) for chosen in itertools.product(parts, repeat=5)})
-    values += ["NaN", "+NaN", "-Infinity", "nan", "inf", "INFINITY", "NaNd", "1e999", "\t5\r\n", "\x005", "\xa05", "٥", None]
+    values += ["NaN", "+NaN", "-Infinity", "nan", "inf", "INFINITY", "NaNd", "1e999"]
+    values += ["\t5\r\n", "\x005", "\xa05", "٥", None]
     values += ["1,000", "$5", '"5"', "1_0", "5.00E0", "5D", "0X1.8P+1"]
     read = texts(spark, values).select("text", strict_amount(F.col("text")))
     assert_same_rows(read, ((value, brute_force.number(value)) for value in values))
@@ -187,11 +194,14 @@ def documents():
     def damaged():
         text = draw.choice(sound)
         at = draw.randrange(len(text) + 1)
-        return text[:at] + draw.choice(['"', "\\", ",", "}", "]", "{", " ", "\t", "1", ""]) + text[at + draw.randrange(3) :]
+        stray = draw.choice(['"', "\\", ",", "}", "]", "{", " ", "\t", "1", ""])
+        return text[:at] + stray + text[at + draw.randrange(3) :]
 
-    odd = [None, "", " ", "null", "[]", "[{}]", "5", "{}", "{},{}", '{},{"seal":1}]', "{} x", "{'a':1}", '{"amount":NaN}']
+    odd = [None, "", " ", "null", "[]", "[{}]", "5", "{}", "{},{}", '{},{"seal":1}]', "{} x"]
+    odd += ["{'a':1}", '{"amount":NaN}']
     odd += ['{"amount":"NaN"}', '{"amount":1e999}', '{"amount":-1E2}', '{"amount":12345678901234567890123}', " {}\n"]
-    return [{"_id": f"{n:05}", "doc_json": text} for n, text in enumerate([*sound, *odd, *(damaged() for _ in range(3000))])]
+    every = [*sound, *odd, *(damaged() for _ in range(3000))]
+    return [{"_id": f"{n:05}", "doc_json": text} for n, text in enumerate(every)]
 
 
 def test_documents_are_read_as_by_pythons_parser(spark, documents):

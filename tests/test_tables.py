@@ -197,6 +197,15 @@ def test_a_key_lookup_reads_little_of_a_compacted_table(spark, large_dir):
     assert cost.rows_read < table.read().count() / 20
 
 
+def test_keys_from_all_over_the_table_are_found_by_a_page_each(spark, large_dir):
+    table = copy_of_payments(spark, large_dir)
+    table.compact()
+    wanted = table.read().orderBy(F.xxhash64("_id")).take(20)
+    cost = measure(table.lookup(frame(spark, [row.asDict() for row in wanted]).select("_id")))
+    assert cost.matches == 20
+    assert cost.rows_read <= 21 * tables.SORTED_FILE_OPTIONS["parquet.page.row.count.limit"]
+
+
 def test_the_index_gives_the_same_answers_and_reads_less(spark, large_dir):
     costs = {row.lookup_name: row for row in lookups.payer_index_benefit(spark, large_dir).collect()}
     assert all(cost.index_matches == cost.table_matches > 0 for cost in costs.values())

@@ -74,6 +74,7 @@ _ARGUMENTS = {
     "--keep-totals": {"metavar": "TOTALS", "help": "a table of totals per nature to update with each batch"},
     "--index": {"default": "LAKE/payments_index", "help": "the secondary index"},
     "--column": {"default": "payer", "help": "the indexed column"},
+    "--min-change": {"type": float, "default": 0, "help": "only if the later writes are this share of the base"},
     "--where": {"default": "true", "help": "a condition in Spark SQL"},
     "--fields": {"default": ",".join(PAYMENT_COLUMNS), "help": "the fields, separated by commas"},
     "--limit": {"type": int, "help": "only so many, the first in key order"},
@@ -233,11 +234,11 @@ def _index_benefit(spark: SparkSession, args: Namespace) -> DataFrame:
     return compare_lookups(SecondaryIndex(KeyedTable(spark, args.table), args.index))
 
 
-@command("compact", "--table")
+@command("compact", "--table", "--min-change")
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a keyed table into few sorted files, and name the folders that it no longer needs."""
+    """Rewrite a keyed table or an index into few sorted files, and name the folders that it no longer needs."""
     table = KeyedTable(spark, args.table)
-    table.compact()
+    table.compact(args.min_change)
     for folder in table.unused_folders():
         log.info("unused: %s", folder)
 

@@ -56,7 +56,7 @@ def load_good_lines(lines: DataFrame, table: KeyedTable, quarantine: str) -> Dat
     is_bad = F.col("problem").isNotNull()
     checked = materialize(check_lines(lines).withColumn("line_text", F.when(is_bad, F.col("line_text"))), "lines")
     good, bad = checked.where(is_good()), checked.where(is_bad)
-    stored_before = table.lookup(good.select("_id").distinct())
+    stored_before = table.lookup(good.select("_id"))
 
     set_aside = KeyedTable.create(table.spark, quarantine, _QUARANTINE, LINE_ID, exist_ok=True)
     set_aside.upsert(bad.withColumnRenamed("problem", "reason"))

@@ -8,7 +8,6 @@ from remitflow.operators.columns import labelled_union
 from remitflow.operators.joins import not_matching
 from remitflow.sources.commits import BatchId
 from remitflow.sources.keyed_table import KeyedTable, signed
-from remitflow.sources.scratch import materialize
 
 _ENTRIES = "file_id bigint, status string, records bigint, keys_inserted bigint, keys_replaced bigint, run bigint"
 
@@ -48,8 +47,13 @@ class LoadLedger:
     def _figures(self, delivery: Delivery) -> DataFrame:
         """A key counts as inserted for the first file that brings it, unless the table holds it already."""
         keys = delivery.records.select("file_id", "_id").distinct()
-        firsts = materialize(delivery.records.groupBy("_id").agg(F.min("file_id").alias("file_id")), "keys")
-        inserted = firsts.join(self._table.lookup(firsts.select("_id")), "_id", "left_anti")
+        stored = self._table.lookup(delivery.records.select("_id")).select("_id", F.lit(True).alias("stored"))
+        inserted = (
+            keys.unionByName(stored, allowMissingColumns=True)
+            .groupBy("_id")
+            .agg(F.min("file_id").alias("file_id"), F.count("stored").alias("stored"))
+            .where(F.col("stored") == 0)
+        )
         part = F.col("part")
         parts = labelled_union({"verdict": delivery.verdicts, "key": keys, "inserted": inserted}, "part")
         return parts.groupBy("file_id").agg(

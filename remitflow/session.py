@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # For a longer list of keys, Parquet skips only what lies before the least or after the greatest.
     "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_KEYS),
+    # A stream runs the same few dozen plans with every batch, and should compile them only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

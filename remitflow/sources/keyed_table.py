@@ -15,8 +15,8 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from remitflow.operators.joins import matching, not_matching
 from remitflow.operators.ranking import greatest_per_key
 from remitflow.schemas import MESSAGE, MESSAGE_ORDER
-from remitflow.sources.commits import BatchId, Commit
-from remitflow.sources.tables import SORTED_FILE_OPTIONS, Table
+from remitflow.sources.commits import BatchId, Commit, Write
+from remitflow.sources.tables import MIN_FILE_BYTES, SORTED_FILE_OPTIONS, Table
 
 # In a set of changes, this column is -1 for a row as it was and +1 for a row as it is.
 SIGN = "sign"
@@ -45,7 +45,7 @@ class KeyedTable(Table):
     ) -> None:
         """Insert or replace by key. Of rows with one key the greatest by ``order``, then by value, wins."""
         winners = self._winners(rows, order).withColumn("_written_by", F.lit(written_by))
-        self._write_winners(winners, batch)
+        self._write_winners(winners, batch, Write.LOAD)
 
     def upsert_messages(self, messages: DataFrame, batch: BatchId) -> None:
         """Insert or replace by key, the greatest message winning in whichever batch it arrives.
@@ -66,11 +66,12 @@ class KeyedTable(Table):
                 "_written_by": F.lit("stream"),
             }
         )
-        self._add(winners.to(self._stored_schema()), batch, stamp, are_messages=True)
+        self._add(winners.to(self._stored_schema()), batch, stamp, Write.MESSAGES)
 
     def apply_changes(self, changes: DataFrame, batch: BatchId | None = None) -> None:
         """Upsert the rows whose sign is +1, and delete the keys that come only with -1."""
-        self._write_winners(self._winners(changes, [SIGN]).withColumn("_deleted", F.col(SIGN) < 0), batch)
+        winners = self._winners(changes, [SIGN]).withColumn("_deleted", F.col(SIGN) < 0)
+        self._write_winners(winners, batch, Write.CHANGES)
 
     def fill(self, rows: DataFrame, size: int, batch: BatchId | None = None) -> None:
         """Give a new table its first rows, sorted. They must have unique keys and take about ``size`` bytes."""
@@ -80,7 +81,7 @@ class KeyedTable(Table):
         def adopt(latest: Commit) -> Commit:
             if latest.folders:
                 raise FileExistsError(f"{self.location} holds rows already")
-            return replace(latest.after(batch, latest.next_stamp()), base=base, added=base)
+            return latest.after(batch, latest.next_stamp()).with_folder(base, Write.LOAD)
 
         self._log.commit(adopt)
 
@@ -104,15 +105,15 @@ class KeyedTable(Table):
         return untouched.unionByName(self._visible(current, provenance))
 
     def lookup(self, keys: DataFrame, provenance: bool = False) -> DataFrame:
-        """The current rows that agree with a row of ``keys``: distinct values of some or all key columns."""
+        """The current rows that agree with a row of ``keys``, which has some or all of the key columns."""
         commit = self._log.latest()
-        versions = self._versions(commit, keys)
+        versions = matching(self._scan_near(commit, keys), keys.distinct(), keys.columns)
         return self._visible(self._newest(versions) if len(commit.folders) > 1 else versions, provenance)
 
     def changes_between(self, first: int, last: int) -> DataFrame:
         """The signed rows, before and after, of all keys written between two versions."""
         added = self._scan(self._added_between(first, last))
-        earlier = self._versions(self._log.read(first), added.select(*self.key))
+        earlier = matching(self._scan_near(self._log.read(first), added), added, self.key)
         # An earlier version competes on both sides, as it stays current if only stragglers came after it.
         both_sides = earlier.withColumn(SIGN, F.explode(F.lit([-1, 1])))
         newest = self._newest(both_sides.unionByName(added.withColumn(SIGN, F.lit(1))), SIGN)
@@ -128,7 +129,8 @@ class KeyedTable(Table):
         rivals = before if before.base_has_messages else replace(before, base=None)
         outcomes = self._scan(folders)
         if rivals.folders or len(folders) > 1:
-            outcomes = self._newest(outcomes.unionByName(self._versions(rivals, outcomes.select(*self.key))))
+            earlier = matching(self._scan_near(rivals, outcomes), outcomes, self.key)
+            outcomes = self._newest(outcomes.unionByName(earlier))
         return outcomes.select(*self.schema.names, F.when(_is_live(), 1).otherwise(-1).alias(SIGN))
 
     def _added_between(self, first: int, last: int) -> list[str]:
@@ -139,24 +141,20 @@ class KeyedTable(Table):
         values = [name for name in self.schema.names if name not in (*self.key, *order)]
         return greatest_per_key(rows, self.key, [*order, *values], F.count("*").alias("_writes"))
 
-    def _write_winners(self, winners: DataFrame, batch: BatchId | None) -> None:
+    def _write_winners(self, winners: DataFrame, batch: BatchId | None, kind: Write) -> None:
         latest = self._log.latest()
         if not latest.holds(batch):
             stamp = latest.next_stamp()
-            self._add(winners.withColumn("_as_of", F.lit(stamp)).to(self._stored_schema()), batch, stamp)
+            self._add(winners.withColumn("_as_of", F.lit(stamp)).to(self._stored_schema()), batch, stamp, kind)
 
-    def _versions(self, commit: Commit, keys: DataFrame) -> DataFrame:
-        """All stored versions of the keys. A few keys are found without reading sorted files in full."""
+    def _scan_near(self, commit: Commit, keys: DataFrame) -> DataFrame:
+        """Stored rows that include all versions of the keys. For a few keys, most of a sorted file is skipped."""
         stored, leading = self._scan(commit.folders), self.sort_by[0]
-        if leading in keys.columns and self._has_sorted_files(commit):
-            values = [row[0] for row in keys.select(leading).distinct().take(MAX_PUSHED_KEYS + 1)]
+        if leading in keys.columns and self._size(commit.folders) > MIN_FILE_BYTES:
+            values = [row[0] for row in keys.select(leading).take(MAX_PUSHED_KEYS + 1)]
             if len(values) <= MAX_PUSHED_KEYS and None not in values:
                 stored = stored.where(F.col(leading).isin(values))
-        return matching(stored, keys, keys.columns)
-
-    def _has_sorted_files(self, commit: Commit) -> bool:
-        own_base = commit.base is not None and commit.base.startswith(f"{self.location}/")
-        return own_base or any(segment.level for segment in commit.segments)
+        return stored
 
     def _newest(self, versions: DataFrame, *per: str) -> DataFrame:
         # Each folder holds a key at most once, so even a hot key has only a few rows here.

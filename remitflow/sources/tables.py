@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from remitflow.sources.commits import BatchId, Commit, CommitLog, Segment
+from remitflow.sources.commits import BatchId, Commit, CommitLog, Segment, Write
 from remitflow.sources.filesystem import FileSystem, unique_name
 
 MERGE_FAN_IN = 8
@@ -85,10 +85,13 @@ class Table:
         """The bytes that the latest version takes."""
         return self._size(self._log.latest().folders)
 
-    def compact(self) -> None:
-        """Rewrite the table into few, sorted files. Readers and writers carry on meanwhile."""
+    def compact(self, min_change: float = 0) -> None:
+        """Rewrite the table into few, sorted files. Readers and writers carry on meanwhile.
+
+        A scheduled run can name a share of the base's size, below which the later writes are not worth it.
+        """
         before = self._log.latest()
-        if not before.folders:
+        if not before.folders or self._size(before.segment_folders) < min_change * self._size(before.base_folders):
             return
         base = self._write(self._rewritten(before.folders, is_whole_table=True), **SORTED_FILE_OPTIONS)
 
@@ -136,18 +139,11 @@ class Table:
         # Lookups go by the first sort column. The others only spread one frequent value over several files.
         return rows.repartitionByRange(files, *self.sort_by).sortWithinPartitions(self.sort_by[0])
 
-    def _add(self, rows: DataFrame, batch: BatchId | None, stamp: int, are_messages: bool = False) -> None:
+    def _add(self, rows: DataFrame, batch: BatchId | None, stamp: int, kind: Write = Write.CHANGES) -> None:
         folder = self._write(rows)
 
         def add(latest: Commit) -> Commit | None:
-            if latest.holds(batch):
-                return None
-            return replace(
-                latest.after(batch, stamp),
-                added=folder,
-                segments=[*latest.segments, Segment(folder)],
-                has_messages=latest.has_messages or are_messages,
-            )
+            return None if latest.holds(batch) else latest.after(batch, stamp).with_folder(folder, kind)
 
         self._log.commit(add)
         self._merge_level(0)

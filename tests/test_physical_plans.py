@@ -7,7 +7,8 @@ import pytest
 
 from remitflow.analytics import lookups
 from remitflow.plans.catalog import all_plans
-from remitflow.sources.payment_table import copy_of_payments
+from remitflow.sources import datasets
+from remitflow.sources.payment_table import copy_of_payments, scratch_payment_table
 from remitflow.sources.scratch import materialize, shared_folder
 from tests.samples import frame, payment
 
@@ -85,6 +86,31 @@ def test_a_small_write_does_not_make_readers_shuffle_the_base(spark, large_dir,
     assert "SortMergeJoin" not in text
 
 
+def test_a_first_load_is_not_shuffled_again_after_a_correction(spark, large_dir, settings, explain):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    table = scratch_payment_table(spark)
+    table.upsert(datasets.payments(spark, large_dir))
+    table.upsert(frame(spark, [payment()]))
+    assert "hashpartitioning" not in explain(table.read())
+
+
+def test_index_upkeep_does_not_read_the_base(spark, awkward_dir):
+    table = copy_of_payments(spark, awkward_dir)
+    for amount in (1.0, 2.0):
+        table.upsert(frame(spark, [payment(amount=amount)]))
+    outcomes = table.outcomes_between(table.version() - 1, table.version())
+    assert not any(awkward_dir in path for path in outcomes.inputFiles())
+    assert [row.amount for row in outcomes.collect()] == [2.0]
+
+
+def test_text_is_dealt_out_only_if_its_files_would_leave_cores_idle(spark, large_dir, tmp_path, explain):
+    cores = spark.sparkContext.defaultParallelism
+    one_file = datasets.lines(spark, large_dir)
+    assert ("Exchange" in explain(one_file)) == (cores > 2)
+    one_file.repartition(cores).write.parquet(datasets.location(str(tmp_path), "payment_lines"))
+    assert "Exchange" not in explain(datasets.lines(spark, str(tmp_path)))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, settings, tmp_path):
     settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False, "spark.checkpoint.dir": str(tmp_path)})
     assert all(str(tmp_path) in path for path in materialize(spark.range(3)).inputFiles())

@@ -128,6 +128,9 @@ def test_random_writes_merges_and_compactions_act_like_a_dictionary(spark, table
         assert old.items() <= states[first].items()
         assert {key: value for key, value in states[first].items() if key not in old} | new == states[last]
         assert dict(rows_of(table.read(first))) == states[first]
+        outcomes = rows_of(table.outcomes_between(first, last))
+        assert {key: value for key, value, sign in outcomes if sign == 1} == new
+        assert {key for key, _, sign in outcomes if sign == -1} >= old.keys() - new.keys()
 
 
 def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
@@ -165,6 +168,16 @@ def test_compaction_disturbs_neither_readers_nor_writers(spark, table, monkeypat
     assert dict(rows_of(opened_before)) == {"a": 1, "b": 1}
 
 
+def test_a_scheduled_compaction_waits_for_enough_change(spark, table):
+    table.upsert(pairs(spark, {str(number): number for number in range(20_000)}))
+    table.upsert(pairs(spark, {"1": 0}))
+    version = table.version()
+    table.compact(min_change=0.5)
+    assert table.version() == version
+    table.compact(min_change=0.001)
+    assert table.version() == version + 1
+
+
 def test_a_compaction_that_stops_loses_nothing(spark, table, monkeypatch):
     def stop(*_):
         raise InterruptedError

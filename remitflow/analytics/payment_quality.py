@@ -9,10 +9,12 @@ from remitflow.functions.amounts import cents, is_positive
 from remitflow.functions.dates import valid_date
 from remitflow.functions.keys import NULL_PART, SEPARATOR, join_key, record_id_of
 from remitflow.functions.text import filled, names_where
-from remitflow.operators.joins import attach
+from remitflow.operators.joins import attach, matching
 from remitflow.operators.quantiles import exact_quantiles
 from remitflow.sources.scratch import materialize
 
+_SAME_PAYMENT = ("physician_id", "date_payment", "payer", "nature_of_payment", "amount")
+
 
 def key_problems(payments: DataFrame) -> DataFrame:
     """One row per payment and reason for which a lookup by key would miss or misplace it."""
@@ -37,10 +39,16 @@ def rekeyed_records(payments: DataFrame) -> DataFrame:
 
 
 def duplicate_suspects(payments: DataFrame) -> DataFrame:
-    """Groups of payments that agree in all but their key, and the money counted too often if they are copies."""
+    """Groups of payments with the same parties, date, nature and amount, and the excess if they are copies.
+
+    Few payments have a copy. Counting 8-byte hashes finds those, so that only they are grouped by their texts.
+    """
+    comparable = payments.where(filled("physician_id", "date_payment", "payer") & (F.col("amount") > 0))
+    hashed = comparable.withColumn("hash", F.xxhash64(*_SAME_PAYMENT))
+    repeated = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1), "hashes")
     return (
-        payments.where(filled("physician_id", "date_payment", "payer") & (F.col("amount") > 0))
-        .groupBy("physician_id", "date_payment", "payer", "nature_of_payment", "amount")
+        matching(hashed, repeated, ["hash"])
+        .groupBy(*_SAME_PAYMENT)
         .agg(F.count("*").alias("copies"), F.min("_id").alias("first_id"), F.max("_id").alias("last_id"))
         .where(F.col("copies") > 1)
         .withColumn("excess_amount", F.col("amount") * (F.col("copies") - 1))

@@ -1,5 +1,7 @@
 """The quality of a delivery of wide records."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from remitflow.operators.columns import computed_once
 from remitflow.operators.ranking import best
 from remitflow.operators.records import AMOUNT_TEXT
 
+_COLUMNS_PER_TASK = 10
+
 
 def column_profile(records: DataFrame) -> DataFrame:
     """Per text column: missing, filled and distinct values, the greatest length and the most frequent value.
@@ -17,8 +21,7 @@ def column_profile(records: DataFrame) -> DataFrame:
     All columns are profiled in one pass, as (position, value) pairs that are counted before the shuffle.
     """
     value, repeats = F.col("value"), F.col("repeats")
-    cells = records.select(F.posexplode(F.array(*records.columns)).alias("position", "value"))
-    counts = cells.where(value != "").groupBy("position", value).agg(F.count("*").alias("repeats"))
+    counts = _cells(records).where(value != "").groupBy("position", value).agg(F.count("*").alias("repeats"))
     # So that a column without any value is listed too.
     no_values = records.sparkSession.range(len(records.columns), numPartitions=1).select(
         F.col("id").cast("int"), F.lit(None), F.lit(0)
@@ -40,6 +43,17 @@ def column_profile(records: DataFrame) -> DataFrame:
     )
 
 
+def _cells(records: DataFrame) -> DataFrame:
+    """(position, value) for every value. In a columnar file, each task can read a few of the columns by itself."""
+
+    def some_columns(first: int) -> DataFrame:
+        values = F.array(*records.columns[first : first + _COLUMNS_PER_TASK])
+        cells = records.select(F.posexplode(values).alias("position", "value"))
+        return cells.withColumn("position", F.col("position") + first)
+
+    return reduce(DataFrame.union, map(some_columns, range(0, len(records.columns), _COLUMNS_PER_TASK)))
+
+
 def rules() -> dict[str, Column]:
     """The validation rules by name, each as the condition under which a record breaks it."""
     date = F.col("date_of_payment")

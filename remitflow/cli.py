@@ -33,7 +33,7 @@ from remitflow.streaming.alerts import LargePaymentAlerts
 from remitflow.streaming.corrections import CorrectionMatches
 from remitflow.streaming.health import WindowHealth
 from remitflow.streaming.ingest import PaymentIngest
-from remitflow.streaming.job import DEFAULT_INTERVAL, MicroBatchJob
+from remitflow.streaming.job import DEFAULT_INTERVAL, MicroBatchJob, request_stop
 from remitflow.streaming.resends import ResendFilter
 from remitflow.streaming.revenue import PhysicianRevenue
 from remitflow.streaming.sessions import PayerSessions
@@ -82,6 +82,7 @@ _ARGUMENTS = {
     "--out": {"help": "a new folder for the output; by default one under LAKE/out"},
     "--folder": {"default": "LAKE/months", "help": "the folder that holds the months"},
     "monitor": {"choices": sorted(_MONITORS)},
+    "job": {"help": "the name of the job's folder, such as ingest"},
     "statement": {"help": "Spark SQL in which the table is called payments"},
     "location": {"help": "a table, index, ledger, quarantine or monitor output"},
     "plan": {"choices": sorted(all_plans()), "metavar": "plan", "help": "a name that the command 'plans' lists"},
@@ -183,6 +184,12 @@ def _alert(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.read()
 
 
+@command("stop", "job", "--jobs")
+def _stop(spark: SparkSession, args: Namespace) -> None:
+    """Ask a running streaming job to finish its batch and stop."""
+    request_stop(spark, f"{args.jobs}/{args.job}")
+
+
 @command("report", "--table", "--out")
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer the standard questions and write their listings."""
@@ -324,15 +331,11 @@ def _out(args: Namespace) -> str:
 
 
 def _run(job: MicroBatchJob, args: Namespace) -> None:
-    """Run a streaming job to the end of its input, or until a signal asks it to stop gracefully."""
+    """Run a streaming job to the end of its input, or until a signal or the command 'stop' ends it."""
     if args.once:
         job.catch_up()
         return
-    asked_to_stop = threading.Event()
+    signalled = threading.Event()
     for number in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(number, lambda *_: asked_to_stop.set())
-    query = job.start(args.interval)
-    while not asked_to_stop.is_set():
-        if query.awaitTermination(1):
-            return
-    job.stop()
+        signal.signal(number, lambda *_: signalled.set())
+    job.run(args.interval, signalled.is_set)

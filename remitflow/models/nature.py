@@ -29,7 +29,7 @@ def predict_natures(payments: DataFrame, year: int = SCORED_YEAR) -> DataFrame:
     indexer = StringIndexer(inputCol="nature_of_payment", outputCol="label", stringOrderType="alphabetAsc")
     natures = indexer.fit(examples)
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    learner = NaiveBayes(smoothing=SMOOTHING, weightCol="count")
+    learner = NaiveBayes(smoothing=SMOOTHING, weightCol="count", rawPredictionCol="", probabilityCol="")
     model = Pipeline(stages=[hasher, learner]).fit(natures.transform(examples))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_nature", labels=natures.labels)
     return naming.transform(model.transform(others)).select("_id", "nature_of_payment", "predicted_nature")

@@ -18,7 +18,9 @@ from remitflow.operators.partitions import spread
 from remitflow.operators.ranking import best, greatest_per_key
 from remitflow.sources.scratch import materialize, materialize_counted
 
-_MASK_WORDS = 4
+_MASKS = [f"mask{word}" for word in range(4)]
+# What is known of a set without its items. Plain columns, as a struct would be unpacked for every pair.
+_SUMMARY = ["owner", "size", *_MASKS]
 _LEADER_BANDS = 4
 _ITEMS_PER_TASK = 10_000
 
@@ -36,71 +38,76 @@ def similar_partners(members: DataFrame, threshold: float, min_size: int = 1, re
     A pair right at the threshold is found with the probability ``recall``, closer pairs more surely.
     """
     members = materialize(members, "members")
-    sets, set_count = materialize_counted(_summaries(members).where(F.col("summary.size") >= min_size), "sets")
+    sets, set_count = materialize_counted(_summaries(members).where(F.col("size") >= min_size), "sets")
     buckets = materialize(_buckets(members, sets, *band_shape(set_count, threshold, recall)), "buckets")
 
-    equal_sets = sets.select("owner", F.col("fingerprint").alias("bucket"), "summary")
+    equal_sets = sets.withColumnRenamed("fingerprint", "bucket")
     crowds = buckets.where(F.col("band") < _LEADER_BANDS).drop("band").unionByName(equal_sets)
-    settled = materialize(_verified(_with_leaders(crowds), members, threshold), "partners")
+    settled = materialize(_closest(attach(crowds, _leaders(crowds), ["bucket"]), members, threshold), "partners")
 
-    others = buckets.select("bucket", F.col("owner").alias("partner"), F.col("summary").alias("partner_summary"))
-    searched = not_matching(buckets, settled.select("owner").distinct(), ["owner"]).join(others, "bucket")
-    found = settled.unionByName(_verified(searched, members, threshold))
-    closest = best(F.col("similarity"), F.col("partner"))
-    return found.groupBy("owner").agg(closest.label.alias("partner"), closest.value.alias("similarity"))
+    searched = not_matching(buckets, settled, ["owner"]).join(_as_partners(buckets), "bucket")
+    return settled.unionByName(not_matching(_closest(searched, members, threshold), settled, ["owner"]))
 
 
 def _summaries(members: DataFrame) -> DataFrame:
     """Per set its size, a mask with one bit set for each item, and a fingerprint that equal sets share."""
-    bit = F.pmod(F.xxhash64("item"), F.lit(64 * _MASK_WORDS)).cast("int")
-    one_bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
-    word = F.shiftright(bit, 6)
-    mask = (F.bit_or(F.when(word == n, one_bit).otherwise(0)).alias(f"mask{n}") for n in range(_MASK_WORDS))
+    bit = F.pmod(F.xxhash64("item"), F.lit(64 * len(_MASKS))).cast("int")
+    word, one_bit = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
     return members.groupBy("owner").agg(
-        F.struct(F.count("*").alias("size"), *mask).alias("summary"),
+        F.count("*").alias("size"),
+        *(F.bit_or(F.when(word == n, one_bit).otherwise(0)).alias(name) for n, name in enumerate(_MASKS)),
         F.bit_xor(F.xxhash64("item")).alias("fingerprint"),
     )
 
 
 def _buckets(members: DataFrame, sets: DataFrame, hashes: int, bands: int) -> DataFrame:
     """The bucket of each set in each band. One of several equal sets stands for them all."""
-    distinct_sets = greatest_per_key(sets, ["fingerprint"], ["owner", "summary"]).drop("fingerprint")
+    distinct_sets = greatest_per_key(sets, ["fingerprint"], _SUMMARY)
     items = attach(members, distinct_sets, ["owner"]).withColumn("item", F.xxhash64("item"))
     # A set's items are brought together, so that its minima are complete before the next shuffle.
-    items = items.withColumn("part", F.pmod("item", F.ceil(F.col("summary.size") / _ITEMS_PER_TASK)))
+    items = items.withColumn("part", F.pmod("item", F.ceil(F.col("size") / _ITEMS_PER_TASK)))
     minima = (F.min(F.xxhash64("item", "band", F.lit(n))) for n in range(hashes))
     return (
         spread(items, "owner", "part")
         .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-        .groupBy("owner", "band", "summary")
+        .groupBy(*_SUMMARY, "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
     )
 
 
-def _with_leaders(buckets: DataFrame) -> DataFrame:
-    drawn = F.min(F.struct(F.xxhash64("owner", "bucket"), "owner", "summary"))
-    leaders = buckets.groupBy("bucket").agg(drawn.owner.alias("partner"), drawn.summary.alias("partner_summary"))
-    return attach(buckets, leaders, ["bucket"])
+def _as_partners(buckets: DataFrame) -> DataFrame:
+    figures = (F.col(name).alias(f"partner_{name}") for name in ("size", *_MASKS))
+    return buckets.select("bucket", F.col("owner").alias("partner"), *figures)
+
 
+def _leaders(buckets: DataFrame) -> DataFrame:
+    """One set drawn from each bucket that holds several."""
+    lots = buckets.withColumn("lot", F.xxhash64("owner", "bucket"))
+    drawn = greatest_per_key(lots, ["bucket"], ["lot", *_SUMMARY], F.count("*").alias("sets"))
+    return _as_partners(drawn.where(F.col("sets") > 1))
 
-def _verified(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """The candidate pairs that are similar enough, each in both directions."""
-    sizes = (F.col("summary.size") + F.col("partner_summary.size")).alias("sizes")
-    likely = candidates.where((F.col("owner") != F.col("partner")) & (_similarity_bound() >= threshold))
+
+def _closest(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """Each set's closest partner among the candidate pairs that are similar enough, taken in both directions."""
+    sizes = (F.col("size") + F.col("partner_size")).alias("sizes")
+    likely = candidates.where((_similarity_bound() >= threshold) & (F.col("owner") != F.col("partner")))
     own_items = attach(likely.select("owner", "partner", sizes).distinct(), members, ["owner"])
     reverse = F.struct(F.col("partner").alias("owner"), F.col("owner").alias("partner"))
+    closest = best(F.col("similarity"), F.col("partner"))
     return (
         matching(own_items, members.withColumnRenamed("owner", "partner"), ["partner", "item"])
         .groupBy("owner", "partner", "sizes")
         .agg((F.count("*") / (F.col("sizes") - F.count("*"))).alias("similarity"))
         .where(F.col("similarity") >= threshold)
         .select(F.inline(F.array(F.struct("owner", "partner"), reverse)), "similarity")
+        .groupBy("owner")
+        .agg(closest.label.alias("partner"), closest.value.alias("similarity"))
     )
 
 
 def _similarity_bound() -> Column:
     """Two sets differ in at least as many items as their masks do in bits, or as their sizes do."""
-    ours, theirs = F.col("summary"), F.col("partner_summary")
-    bits = reduce(add, (F.bit_count(ours[f"mask{n}"].bitwiseXOR(theirs[f"mask{n}"])) for n in range(_MASK_WORDS)))
-    differing, sizes = F.greatest(bits, F.abs(ours["size"] - theirs["size"])), ours["size"] + theirs["size"]
-    return (sizes - differing) / (sizes + differing)
+    bits = reduce(add, (F.bit_count(F.col(name).bitwiseXOR(F.col(f"partner_{name}"))) for name in _MASKS))
+    ours, theirs = F.col("size"), F.col("partner_size")
+    differing = F.greatest(bits, F.abs(ours - theirs))
+    return (ours + theirs - differing) / (ours + theirs + differing)

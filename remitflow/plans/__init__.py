@@ -1,7 +1,8 @@
 """Ready-made runs over a data folder, each a function of ``(spark, data_dir)``.
 
 A plan wires sources, jobs and analytics together and returns a DataFrame. It never writes to
-the data folder: tables, topics and checkpoints go to a fresh scratch folder.
+the data folder: tables, topics and checkpoints go to a fresh scratch folder, and so does what is
+worth keeping, unless the argument ``out`` names a new folder for it.
 
 Where SQL can state a plan's result, a ``*_SQL`` constant beside it does so in DuckDB's dialect,
 over views named like the tables. The tests hold each plan against that independent statement.

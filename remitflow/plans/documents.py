@@ -8,7 +8,7 @@ from remitflow.plans import sql_parts as sql
 from remitflow.schemas import PAYMENT_COLUMNS, PAYMENT_VALUES
 from remitflow.sources import datasets
 from remitflow.sources.exports import MonthlyFolders, read_json_documents, write_json_documents
-from remitflow.sources.scratch import scratch_folder
+from remitflow.sources.scratch import output_folder, scratch_folder
 
 _OBJECTS = """(
     SELECT _id, CASE WHEN json_valid(doc_json) THEN if(json_type(doc_json) = 'OBJECT', doc_json, NULL) END AS body
@@ -65,7 +65,7 @@ LOOKUP_DOCUMENTS_BY_KEY_SQL = f"""
 
 def export_documents_json(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Export the payments as JSON lines to the new folder ``out``, and return them as read back."""
-    folder = out or f"{scratch_folder(spark, 'export')}/documents"
+    folder = output_folder(spark, out, "documents")
     write_json_documents(datasets.payments(spark, data_dir), folder)
     return read_json_documents(spark, folder)
 
@@ -73,10 +73,12 @@ def export_documents_json(spark: SparkSession, data_dir: str, out: str | None =
 EXPORT_DOCUMENTS_JSON_SQL = "SELECT * FROM payments"
 
 
-def monthly_folder_export(spark: SparkSession, data_dir: str, again: str = "2024-02") -> DataFrame:
+def monthly_folder_export(
+    spark: SparkSession, data_dir: str, again: str = "2024-02", out: str | None = None
+) -> DataFrame:
     """Export the payments to one folder per month, write one month again, and sum up each folder as read back."""
     payments = datasets.payments(spark, data_dir)
-    folders = MonthlyFolders(spark, scratch_folder(spark, "months"))
+    folders = MonthlyFolders(spark, out or scratch_folder(spark, "months"))
     folders.write(payments)
     folders.replace_month(payments, again)
     return (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from remitflow.analytics import estimates
 from remitflow.sources import datasets
-from remitflow.sources.scratch import materialize
+from remitflow.sources.scratch import output_folder, save
 
 
 def approx_physicians_per_payer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,10 +12,13 @@ def approx_physicians_per_payer(spark: SparkSession, data_dir: str) -> DataFrame
     return estimates.physicians_per_payer(datasets.payments(spark, data_dir))
 
 
-def approx_trailing_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many physicians of each specialty were paid in the twelve months up to each month."""
-    stored_sketches = materialize(estimates.monthly_sketches(datasets.payments(spark, data_dir)), "sketches")
-    return estimates.trailing_reach(stored_sketches)
+def approx_trailing_reach(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """About how many physicians of each specialty were paid in the twelve months up to each month.
+
+    The answer comes from monthly sketches stored in ``out``, which serve any other span of months as well.
+    """
+    sketches = estimates.monthly_sketches(datasets.payments(spark, data_dir))
+    return estimates.trailing_reach(save(sketches, output_folder(spark, out, "sketches")))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

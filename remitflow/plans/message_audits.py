@@ -7,14 +7,19 @@ from remitflow.jobs.audits import quarantine_messages, record_change_feed
 from remitflow.plans import sql_parts as sql
 from remitflow.schemas import PAYMENT_COLUMNS, PAYMENT_VALUES
 from remitflow.sources import datasets
-from remitflow.sources.scratch import scratch_folder
+from remitflow.sources.scratch import output_folder
 from remitflow.sources.topics import INGESTED_TOPICS, topic_names
 
 
-def quarantine_bad_messages(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
-    """The messages that the ingest rejects or that are misshapen, each with its reason."""
-    folder = f"{scratch_folder(spark, 'quarantine')}/messages"
-    return quarantine_messages(datasets.messages(spark, data_dir), folder, fail_fast)
+def quarantine_bad_messages(
+    spark: SparkSession, data_dir: str, out: str | None = None, fail_fast: bool = False
+) -> DataFrame:
+    """The messages that the ingest rejects or that are misshapen, each with its reason.
+
+    They are written unchanged to ``out``, for the senders to repair. With ``fail_fast`` the first
+    rejected one is an error instead.
+    """
+    return quarantine_messages(datasets.messages(spark, data_dir), output_folder(spark, out, "quarantine"), fail_fast)
 
 
 QUARANTINE_BAD_MESSAGES_SQL = f"""
@@ -66,10 +71,15 @@ def _differing(names: list[str]) -> str:
     return f"concat_ws(',', {tests})"
 
 
-def upsert_change_feed(spark: SparkSession, data_dir: str, topics: str = INGESTED_TOPICS) -> DataFrame:
-    """Which keys an ingest of the topics would insert, update or leave unchanged."""
+def upsert_change_feed(
+    spark: SparkSession, data_dir: str, topics: str = INGESTED_TOPICS, out: str | None = None
+) -> DataFrame:
+    """Which keys an ingest of the topics would insert, update or leave unchanged.
+
+    The feed is written to ``out``, so that other systems can follow the table without reading all of it.
+    """
     messages = datasets.topics(spark, data_dir).read(topic_names(topics))
-    return record_change_feed(messages, datasets.payments(spark, data_dir), f"{scratch_folder(spark, 'feed')}/changes")
+    return record_change_feed(messages, datasets.payments(spark, data_dir), output_folder(spark, out, "changes"))
 
 
 UPSERT_CHANGE_FEED_SQL = f"""

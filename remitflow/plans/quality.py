@@ -7,7 +7,7 @@ from remitflow.jobs.audits import audit_records
 from remitflow.plans import sql_parts as sql
 from remitflow.schemas import RECORD_COLUMNS
 from remitflow.sources import datasets
-from remitflow.sources.scratch import scratch_folder
+from remitflow.sources.scratch import output_folder
 
 
 def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ REKEYED_RECORD_CONFLICTS_SQL = """
 
 
 def duplicate_payment_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of payments that are equal in all but their key."""
+    """The groups of payments with the same parties, date, nature and amount, which were probably reported twice."""
     return payment_quality.duplicate_suspects(datasets.payments(spark, data_dir))
 
 
@@ -82,9 +82,9 @@ RECORD_COLUMN_PROFILE_SQL = f"""
     GROUP BY column_name"""
 
 
-def record_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per reporting payer, how many records break each validation rule."""
-    return audit_records(datasets.records(spark, data_dir), f"{scratch_folder(spark, 'audit')}/offending")
+def record_rule_violations(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Per reporting payer, how many records break each validation rule. Those records go to ``out``."""
+    return audit_records(datasets.records(spark, data_dir), output_folder(spark, out, "offending"))
 
 
 RECORD_RULE_VIOLATIONS_SQL = f"""

@@ -7,12 +7,14 @@ from remitflow.jobs.record_load import convert_records, merge_records
 from remitflow.plans import sql_parts as sql
 from remitflow.sources import datasets
 from remitflow.sources.payment_table import copy_of_payments
-from remitflow.sources.scratch import scratch_folder
+from remitflow.sources.scratch import output_folder
 
 
-def project_and_key_records(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
-    """Each record as a keyed payment. A bad amount is quarantined, or with ``fail_fast`` is an error."""
-    quarantine = None if fail_fast else f"{scratch_folder(spark, 'quarantine')}/bad_amounts"
+def project_and_key_records(
+    spark: SparkSession, data_dir: str, out: str | None = None, fail_fast: bool = False
+) -> DataFrame:
+    """Each record as a keyed payment. One with a bad amount goes to ``out``, or with ``fail_fast`` is an error."""
+    quarantine = None if fail_fast else output_folder(spark, out, "quarantine")
     return convert_records(datasets.records(spark, data_dir), quarantine)
 
 

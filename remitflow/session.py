@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_KEYS),
     # A stream runs the same few dozen plans with every batch, and should compile them only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Sketches of this many groups fit in a task's memory; beyond that, Spark sorts the rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     "spark.ui.enabled": "false",
 }
 

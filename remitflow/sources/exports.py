@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from remitflow.functions.dates import month_label, month_number, valid_date
+from remitflow.functions.dates import valid_date
 from remitflow.schemas import PAYMENT, PAYMENT_COLUMNS
 from remitflow.sources.filesystem import FileSystem, NumberedEntries
 
@@ -24,7 +24,9 @@ def read_json_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def pay_month() -> Column:
     """The folder that a payment belongs in: its month as yyyy-MM, or 'undated'."""
-    return F.coalesce(month_label(month_number(valid_date(F.col("date_payment")))), F.lit(UNDATED))
+    date = F.col("date_payment")
+    year_and_month = F.concat_ws("-", date.substr(7, 4), date.substr(1, 2))
+    return F.when(valid_date(date).isNotNull(), year_and_month).otherwise(UNDATED)
 
 
 class MonthlyFolders:

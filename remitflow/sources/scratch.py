@@ -27,6 +27,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return FileSystem(spark, parent).make_temporary_folder(parent, f"remitflow-{label}")
 
 
+def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
+    """The folder that the caller chose, or else a scratch folder that does not exist yet."""
+    return chosen or f"{scratch_folder(spark, label)}/{label}"
+
+
 def save(rows: DataFrame, folder: str) -> DataFrame:
     """Write the rows as Parquet to a folder that must not exist yet, and return them as read back."""
     rows.write.parquet(folder)
@@ -39,7 +44,7 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     This cuts the lineage and computes the rows once for several readers. It also tells the planner
     their true size, so a join broadcasts them only if they are in fact small.
     """
-    return save(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+    return save(rows, output_folder(rows.sparkSession, None, label))
 
 
 def materialize_counted(rows: DataFrame, label: str = "rows") -> tuple[DataFrame, int]:

@@ -4,16 +4,31 @@ import json
 import threading
 import time
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from remitflow.sources.commits import BatchId
-from remitflow.sources.filesystem import FileSystem
+from remitflow.sources.filesystem import FileSystem, NumberedEntries
 
 DEFAULT_INTERVAL = "2 seconds"
 _STOP_POLL_SECONDS = 0.05
+_REQUEST_POLL_SECONDS = 1
+
+
+def request_stop(spark: SparkSession, folder: str) -> None:
+    """Ask the job that is in ``run`` on this folder, in whichever application, to stop gracefully."""
+    files = FileSystem(spark, folder)
+    if not files.exists(f"{folder}/checkpoint"):
+        raise FileNotFoundError(f"no streaming job at {folder}")
+    requests = _stop_requests(spark, folder)
+    files.write_text(requests.path(requests.last() + 1), "")
+
+
+def _stop_requests(spark: SparkSession, folder: str) -> NumberedEntries:
+    return NumberedEntries(FileSystem(spark, folder), f"{folder}/stop_requests")
 
 
 class MicroBatchJob(ABC):
@@ -45,6 +60,15 @@ class MicroBatchJob(ABC):
         """Run in the background, a batch every interval, until ``stop``."""
         return self._start(processingTime=interval)
 
+    def run(self, interval: str = DEFAULT_INTERVAL, is_interrupted: Callable[[], bool] = lambda: False) -> None:
+        """Run a batch every interval until interrupted or asked to by ``request_stop``, then stop gracefully."""
+        requests = _stop_requests(self.spark, self.folder)
+        answered, query = requests.last(), self.start(interval)
+        while not query.awaitTermination(_REQUEST_POLL_SECONDS):
+            if is_interrupted() or requests.last() > answered:
+                self.stop()
+                return
+
     def catch_up(self) -> Self:
         """Process all messages that are there now, then return."""
         self._start(availableNow=True).awaitTermination()

@@ -18,6 +18,7 @@ from remitflow.streaming.corrections import CorrectionMatches
 from remitflow.streaming.drill import crash_after_writing
 from remitflow.streaming.health import WindowHealth
 from remitflow.streaming.ingest import PaymentIngest
+from remitflow.streaming.job import request_stop
 from remitflow.streaming.resends import ResendFilter
 from remitflow.streaming.revenue import PhysicianRevenue
 from remitflow.streaming.sessions import PayerSessions
@@ -176,6 +177,21 @@ def test_stop_finishes_the_running_batch_and_a_restart_does_the_rest(spark, tmp_
     assert batches == list(range(1 + backlog)) and job.table.read().count() == 1 + backlog
 
 
+def test_a_stop_request_ends_the_running_job_but_not_the_next(spark, tmp_path):
+    class StoppedFromOutside(PaymentIngest):
+        def process(self, rows, batch):
+            request_stop(spark, self.folder)
+            super().process(rows, batch)
+
+    table = scratch_payment_table(spark)
+    for number in range(2):
+        topics = topics_with(spark, tmp_path, [message(csv_line(record_id=str(number)), number)])
+        StoppedFromOutside(topics, None, table, str(tmp_path)).run()
+        assert table.read().count() == number + 1
+    with pytest.raises(FileNotFoundError):
+        request_stop(spark, f"{tmp_path}/misspelt")
+
+
 def test_publishing_again_adds_later_messages(spark, tmp_path):
     topics, lines = topics_with(spark, tmp_path), frame(spark, file_lines(1, "a", "b"), schemas.LINE)
     topics.publish(lines, "payments")

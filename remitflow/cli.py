@@ -9,6 +9,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from remitflow.jobs.index_benefit import compare_lookups
 from remitflow.jobs.ledger import LoadLedger
 from remitflow.jobs.publish import publish_lines
 from remitflow.jobs.record_load import merge_records
-from remitflow.plans.catalog import all_plans
+from remitflow.plans.catalog import UnknownArgument, all_plans, plan_arguments
 from remitflow.schemas import PAYMENT_COLUMNS, RECORD
 from remitflow.session import build_session
 from remitflow.sources.csv_files import FileCatalog, read_lines
@@ -54,7 +55,7 @@ _MONITORS = {
 
 _ARGUMENTS = {
     "--table": {"default": "LAKE/payments", "help": "the keyed table"},
-    "--initial": {"help": "Parquet files of payments for the table to start with"},
+    "--initial": {"help": "a table, or Parquet files, whose payments the table starts with"},
     "--files": {"default": "LAKE/deliveries", "help": "a CSV file, a folder of them or a glob"},
     "--catalog": {"default": "LAKE/files", "help": "the table that gives each delivered file its id"},
     "--ledger": {"default": "LAKE/ledger", "help": "the table of the files handled so far"},
@@ -86,7 +87,8 @@ _ARGUMENTS = {
     "statement": {"help": "Spark SQL in which the table is called payments"},
     "location": {"help": "a table, index, ledger, quarantine or monitor output"},
     "plan": {"choices": sorted(all_plans()), "metavar": "plan", "help": "a name that the command 'plans' lists"},
-    "data_dir": {"help": "a folder with the five Parquet tables"},
+    "data_dir": {"nargs": "?", "default": "LAKE/", "help": "a lake, or an archive of Parquet tables"},
+    "--set": {"action": "append", "metavar": "NAME=VALUE", "help": "an argument of the plan, such as k=10"},
 }
 _FILES = ("--files", "--catalog")
 _BROKER = ("--topic-folder", "--kafka", "--kafka-option", "--batch-limit")
@@ -266,10 +268,11 @@ def _export_months(spark: SparkSession, args: Namespace) -> None:
         folders.write(payments)
 
 
-@command("run", "plan", "data_dir", "--out")
+@command("run", "plan", "data_dir", "--set", "--out")
 def _run_plan(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a ready-made plan on a data folder and write its result as Parquet."""
-    return save(all_plans()[args.plan](spark, args.data_dir), _out(args))
+    """Run a ready-made plan on the lake or on an archive, and write its result as Parquet."""
+    plan = all_plans()[args.plan]
+    return save(plan(spark, args.data_dir, **plan_arguments(plan, _named_values(args.set))), _out(args))
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -283,8 +286,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = _commands[args.command][0](build_session(f"remitflow {args.command}"), args)
-    except (FileNotFoundError, FileExistsError) as error:
-        log.error("%s", error)
+    except (AnalysisException, FileNotFoundError, FileExistsError, UnknownArgument) as mistake:
+        # Spark appends the whole plan to its messages.
+        log.error("%s", str(mistake).strip().splitlines()[0])
         return 1
     if result is not None:
         result.show(args.rows, truncate=args.width or False)
@@ -312,20 +316,23 @@ def _parse(argv: Sequence[str] | None) -> Namespace:
     return args
 
 
+def _named_values(texts: Sequence[str] | None) -> dict[str, str]:
+    return {name: value for name, _, value in (text.partition("=") for text in texts or [])}
+
+
 def _delivered(spark: SparkSession, args: Namespace) -> DataFrame:
     return FileCatalog(spark, args.catalog).register(args.files)
 
 
 def _topics(spark: SparkSession, args: Namespace) -> Topics:
     if args.kafka:
-        options = dict(option.split("=", 1) for option in args.kafka_option or [])
         throttle = {"maxOffsetsPerTrigger": str(args.batch_limit)} if args.batch_limit else {}
-        return KafkaTopics(spark, args.kafka, throttle | options)
+        return KafkaTopics(spark, args.kafka, throttle | _named_values(args.kafka_option))
     return FolderTopics(spark, args.topic_folder, args.batch_limit).create()
 
 
 def _out(args: Namespace) -> str:
-    folder = args.out or f"{args.lake}/out/{args.command}-{datetime.now(UTC):%Y%m%dT%H%M%S}"
+    folder = args.out or f"{args.lake}/out/{args.command}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
     log.info("writing to %s", folder)
     return folder
 

@@ -2,13 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from remitflow.sources.filesystem import FileSystem
-
-# Stored text of this size takes about as long to parse as a task takes to start.
-MIN_TASK_BYTES = 128 << 10
-# A Parquet file can be split only between its row groups, which are rarely larger than this.
-ROW_GROUP_BYTES = 128 << 20
-
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session is sized for."""
@@ -22,16 +15,3 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     task even if that task then makes hundreds of rows out of each.
     """
     return rows.repartition(shuffle_partitions(rows), *columns)
-
-
-def spread_few_files(rows: DataFrame, location: str, *row_id: str) -> DataFrame:
-    """Deal the rows read from a location out to the cores, if its files alone would leave most of them idle.
-
-    Text compresses so well that one row group, which one task reads, can hold a million lines to
-    parse. Input that is large enough to keep the cluster busy is left where it is.
-    """
-    spark = rows.sparkSession
-    stored = FileSystem(spark, location).usage(location)
-    readers = max(stored.files, stored.size // ROW_GROUP_BYTES)
-    tasks = min(spark.sparkContext.defaultParallelism, stored.size // MIN_TASK_BYTES)
-    return rows.repartition(tasks, *row_id) if tasks > 2 * readers else rows

@@ -2,8 +2,9 @@
 
 import importlib
 import inspect
+import json
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,10 @@ from remitflow import plans
 Plan = Callable[[SparkSession, str], DataFrame]
 
 
+class UnknownArgument(ValueError):
+    """A plan was given an argument that it does not take."""
+
+
 def all_plans() -> dict[str, Plan]:
     """Every public function of this package that takes ``(spark, data_dir)``."""
     found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
@@ -26,6 +31,15 @@ def all_plans() -> dict[str, Plan]:
     }
 
 
+def plan_arguments(plan: Plan, texts: Mapping[str, str]) -> dict[str, object]:
+    """Arguments given as text, in the types that the plan declares. Booleans are 'true' and 'false'."""
+    optional = dict(list(inspect.signature(plan).parameters.items())[2:])
+    if unknown := texts.keys() - optional.keys():
+        raise UnknownArgument(f"{plan.__name__} takes {list(optional)}, but not {sorted(unknown)}")
+    readers = {int: int, float: float, bool: json.loads}
+    return {name: readers.get(optional[name].annotation, str)(text) for name, text in texts.items()}
+
+
 def sql_of(plan: Plan) -> str | None:
     """The SQL statement that stands beside a plan, if it has one."""
     return getattr(inspect.getmodule(plan), f"{plan.__name__.upper()}_SQL", None)

@@ -10,7 +10,6 @@ from remitflow.operators.files import check_lines, file_verdicts, wide_records
 from remitflow.plans import sql_parts as sql
 from remitflow.schemas import HEADER_NAMES
 from remitflow.sources import datasets
-from remitflow.sources.payment_table import copy_of_payments
 from remitflow.sources.scratch import scratch_folder
 
 
@@ -44,7 +43,7 @@ VALIDATE_PAYMENT_FILES_SQL = f"""
 
 def batch_load_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the payments after the strict load of all files."""
-    table = copy_of_payments(spark, data_dir)
+    table = datasets.copy_of_payments(spark, data_dir)
     load_files(datasets.lines(spark, data_dir), table)
     return table.read()
 
@@ -54,7 +53,7 @@ BATCH_LOAD_PAYMENTS_SQL = sql.upserted(sql.LAST_LOADED_RECORDS)
 
 def batch_load_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The counts and totals of the strict load, before saving and as read back. The listings go to ``out``."""
-    table = copy_of_payments(spark, data_dir)
+    table = datasets.copy_of_payments(spark, data_dir)
     return load_report(datasets.lines(spark, data_dir), table, out or scratch_folder(spark, "report"))
 
 
@@ -76,7 +75,7 @@ BATCH_LOAD_REPORT_SQL = f"""
 
 def batch_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every good line into a copy of the payments, set the others aside, and tell what became of each."""
-    table = copy_of_payments(spark, data_dir)
+    table = datasets.copy_of_payments(spark, data_dir)
     return load_good_lines(datasets.lines(spark, data_dir), table, scratch_folder(spark, "quarantine"))
 
 
@@ -93,7 +92,7 @@ BATCH_LOAD_WITH_QUARANTINE_SQL = f"""
 def load_new_files_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after two runs: one when the earlier half of the files is there, and one when all are."""
     lines = datasets.lines(spark, data_dir)
-    ledger = LoadLedger(copy_of_payments(spark, data_dir), scratch_folder(spark, "ledger"))
+    ledger = LoadLedger(datasets.copy_of_payments(spark, data_dir), scratch_folder(spark, "ledger"))
     first, last = (file_id or 0 for file_id in lines.agg(F.min("file_id"), F.max("file_id")).first())
     ledger.load_new(lines.where(F.col("file_id") <= (first + last) // 2))
     ledger.load_new(lines)

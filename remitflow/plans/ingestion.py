@@ -9,7 +9,7 @@ from remitflow.operators.messages import accepted_payments
 from remitflow.plans import sql_parts as sql
 from remitflow.schemas import MESSAGE_ID, PAYMENT_COLUMNS, PAYMENT_SOURCES
 from remitflow.sources import datasets
-from remitflow.sources.payment_table import copy_of_payments, index_by_payer, scratch_payment_table
+from remitflow.sources.payment_table import index_by_payer, scratch_payment_table
 from remitflow.sources.scratch import scratch_folder
 from remitflow.sources.topics import CORRECTIONS_TOPIC, DEFAULT_TOPIC, INGESTED_TOPICS, FolderTopics, topic_names
 from remitflow.streaming.drill import crash_after_writing, in_batches
@@ -45,7 +45,7 @@ PARSE_MESSAGE_LINES_SQL = f"""
 
 def stream_ingest_payments(spark: SparkSession, data_dir: str, topics: str = INGESTED_TOPICS) -> DataFrame:
     """A copy of the payments after ingesting a comma-separated list of topics."""
-    table = copy_of_payments(spark, data_dir)
+    table = datasets.copy_of_payments(spark, data_dir)
     PaymentIngest(datasets.topics(spark, data_dir), topic_names(topics), table, _job_folder(spark)).catch_up()
     return table.read()
 
@@ -102,7 +102,7 @@ FILES_TO_TOPIC_TO_REPORT_SQL = f"""
 
 def payer_index_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payer index of a copy of the payments, kept in step while the corrections are ingested."""
-    table = copy_of_payments(spark, data_dir)
+    table = datasets.copy_of_payments(spark, data_dir)
     index = index_by_payer(table, scratch_folder(spark, "index"))
     PaymentIngest(datasets.topics(spark, data_dir), [CORRECTIONS_TOPIC], table, _job_folder(spark), [index]).catch_up()
     return index.read()
@@ -114,7 +114,7 @@ PAYER_INDEX_UPKEEP_SQL = f"""
 
 def compact_table_by_key(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Merge all messages into a copy of the payments batch by batch and compact it; each row names its file."""
-    table = copy_of_payments(spark, data_dir)
+    table = datasets.copy_of_payments(spark, data_dir)
     backfill(datasets.messages(spark, data_dir), table, batches)
     table.compact()
     return table.read().select("*", "_metadata.file_name")

@@ -7,7 +7,7 @@ from remitflow.jobs.index_benefit import compare_lookups
 from remitflow.plans import sql_parts as sql
 from remitflow.sources import datasets
 from remitflow.sources.index import SecondaryIndex
-from remitflow.sources.payment_table import copy_of_payments, index_by_payer
+from remitflow.sources.payment_table import index_by_payer
 from remitflow.sources.scratch import scratch_folder
 
 
@@ -112,4 +112,4 @@ def payer_index_benefit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _payer_index(spark: SparkSession, data_dir: str) -> SecondaryIndex:
-    return index_by_payer(copy_of_payments(spark, data_dir), scratch_folder(spark, "index"))
+    return index_by_payer(datasets.copy_of_payments(spark, data_dir), scratch_folder(spark, "index"))

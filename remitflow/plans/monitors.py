@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from remitflow.plans import sql_parts as sql
 from remitflow.sources import datasets
-from remitflow.sources.payment_table import copy_of_payments
 from remitflow.sources.scratch import scratch_folder
 from remitflow.streaming.alerts import LargePaymentAlerts
 from remitflow.streaming.corrections import CorrectionMatches
@@ -18,7 +17,7 @@ from remitflow.streaming.totals import NatureTotals
 
 def stream_nature_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and whole-dollar totals per nature, kept current while all topics are ingested into the payments."""
-    table, folder = copy_of_payments(spark, data_dir), scratch_folder(spark, "totals")
+    table, folder = datasets.copy_of_payments(spark, data_dir), scratch_folder(spark, "totals")
     totals = NatureTotals(table, f"{folder}/totals")
     PaymentIngest(datasets.topics(spark, data_dir), None, table, folder, [totals]).catch_up()
     return totals.read()
@@ -72,7 +71,7 @@ STREAM_DROP_RESENDS_SQL = """
 
 def stream_large_payment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every message of at least 10,000, with what the table holds on its physician."""
-    topics, payments = datasets.topics(spark, data_dir), copy_of_payments(spark, data_dir)
+    topics, payments = datasets.topics(spark, data_dir), datasets.copy_of_payments(spark, data_dir)
     return LargePaymentAlerts(topics, payments, scratch_folder(spark, "alerts")).catch_up().read()
 
 

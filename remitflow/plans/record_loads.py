@@ -6,7 +6,6 @@ from remitflow.analytics import versions
 from remitflow.jobs.record_load import convert_records, merge_records
 from remitflow.plans import sql_parts as sql
 from remitflow.sources import datasets
-from remitflow.sources.payment_table import copy_of_payments
 from remitflow.sources.scratch import output_folder
 
 
@@ -23,7 +22,7 @@ PROJECT_AND_KEY_RECORDS_SQL = f"SELECT {sql.PAYMENT_COLUMNS} FROM {sql.PRICED_RE
 
 def upsert_payment_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the payments after merging in the latest publication of each key."""
-    table = copy_of_payments(spark, data_dir)
+    table = datasets.copy_of_payments(spark, data_dir)
     merge_records(datasets.records(spark, data_dir), table)
     return table.read()
 

@@ -10,7 +10,8 @@ from remitflow.sources.scratch import scratch_folder
 
 def payment_query_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Four rankings, and the size and total of four listings, all from one state of the table."""
-    return reports.query_report(spark, datasets.location(data_dir, "payments"), out or scratch_folder(spark, "report"))
+    folder = out or scratch_folder(spark, "report")
+    return reports.query_report(spark, datasets.location(spark, data_dir, "payments"), folder)
 
 
 PAYMENT_QUERY_REPORT_SQL = f"""
@@ -30,10 +31,10 @@ PAYMENT_QUERY_REPORT_SQL = f"""
 def top_ten_specialty_json(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The ten specialties with the highest totals, each also as a line of JSON."""
     folder = f"{out or scratch_folder(spark, 'report')}/specialties"
-    return json_reports.top_specialties(spark, datasets.location(data_dir, "payments"), folder)
+    return json_reports.top_specialties(spark, datasets.location(spark, data_dir, "payments"), folder)
 
 
 def document_search_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The payments of at least 10,000 and those of February, as JSON documents with their match counts."""
     folder = out or scratch_folder(spark, "report")
-    return json_reports.search_report(spark, datasets.location(data_dir, "payments"), folder)
+    return json_reports.search_report(spark, datasets.location(spark, data_dir, "payments"), folder)

@@ -1,44 +1,72 @@
-"""The five Parquet tables of a data folder, each read with its declared schema."""
+"""The five tables of a data folder, each read with its declared schema.
+
+A data folder is either an archive, which holds each table as ``NAME.parquet``, or a lake in which
+the jobs are at work. So every analysis runs on an extract and on the live data alike.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from remitflow import schemas
-from remitflow.operators.partitions import spread_few_files
+from remitflow.sources.csv_files import FileCatalog, read_lines
+from remitflow.sources.few_files import spread_few_files
+from remitflow.sources.filesystem import FileSystem
+from remitflow.sources.keyed_table import KeyedTable
+from remitflow.sources.payment_table import read_payments, scratch_payment_table
+from remitflow.sources.scratch import scratch_folder
 from remitflow.sources.topics import FolderTopics
 
+IN_LAKE = {
+    "payments": "payments",
+    "payment_messages": "topics",
+    "payment_lines": "deliveries",
+    "payment_records": "records",
+    "payment_documents": "documents",
+}
+
 
-def location(data_dir: str, table: str) -> str:
+def location(spark: SparkSession, data_dir: str, table: str) -> str:
     """Where a table lies in a data folder; it may be one file or a folder of them."""
-    return f"{data_dir.rstrip('/')}/{table}.parquet"
+    places = [f"{data_dir.rstrip('/')}/{name}" for name in (f"{table}.parquet", IN_LAKE[table])]
+    found = next(filter(FileSystem(spark, data_dir).exists, places), None)
+    if found is None:
+        raise FileNotFoundError(f"found neither {' nor '.join(places)}")
+    return found
 
 
 def payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed payments, as earlier loads left them."""
-    return spark.read.schema(schemas.PAYMENT).parquet(location(data_dir, "payments"))
+    return read_payments(spark, location(spark, data_dir, "payments"))
+
+
+def copy_of_payments(spark: SparkSession, data_dir: str) -> KeyedTable:
+    """A scratch table that starts with the payments, for a job to write to."""
+    return scratch_payment_table(spark, location(spark, data_dir, "payments"))
 
 
 def topics(spark: SparkSession, data_dir: str) -> FolderTopics:
-    """The archive of the topics, for streams to subscribe to."""
-    return FolderTopics(spark, location(data_dir, "payment_messages"))
+    """The topics, for streams to subscribe to."""
+    return FolderTopics(spark, location(spark, data_dir, "payment_messages"))
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived messages of all topics, one CSV line each."""
+    """The messages of all topics so far, one CSV line each."""
     return topics(spark, data_dir).read()
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered CSV files, line by line."""
-    stored = location(data_dir, "payment_lines")
+    stored = location(spark, data_dir, "payment_lines")
+    if not stored.endswith(".parquet"):
+        return read_lines(FileCatalog(spark, scratch_folder(spark, "files")).register(stored))
     return spread_few_files(spark.read.schema(schemas.LINE).parquet(stored), stored, *schemas.LINE_ID)
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries already read by header: 75 text columns."""
-    return spark.read.schema(schemas.RECORD).parquet(location(data_dir, "payment_records"))
+    return spark.read.schema(schemas.RECORD).parquet(location(spark, data_dir, "payment_records"))
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON documents from a store without a schema."""
-    stored = location(data_dir, "payment_documents")
+    stored = location(spark, data_dir, "payment_documents")
     return spread_few_files(spark.read.schema(schemas.DOCUMENT).parquet(stored), stored, "_id")

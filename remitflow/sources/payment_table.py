@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from remitflow.schemas import PAYMENT
-from remitflow.sources import datasets
 from remitflow.sources.index import SecondaryIndex
 from remitflow.sources.keyed_table import KeyedTable
 from remitflow.sources.scratch import scratch_folder
@@ -12,7 +11,7 @@ VIEW_NAME = "payments"
 
 
 def create_payment_table(spark: SparkSession, location: str, initial: str | None = None) -> KeyedTable:
-    """Create the table of payments by ``_id``: empty, or as a copy of the Parquet files at ``initial``."""
+    """Create the table of payments by ``_id``: empty, or as a copy of the table or Parquet files at ``initial``."""
     return KeyedTable.create(spark, location, PAYMENT, key=["_id"], initial=initial)
 
 
@@ -21,11 +20,6 @@ def scratch_payment_table(spark: SparkSession, initial: str | None = None) -> Ke
     return create_payment_table(spark, scratch_folder(spark, "payments"), initial)
 
 
-def copy_of_payments(spark: SparkSession, data_dir: str) -> KeyedTable:
-    """A scratch table that starts with the payments of a data folder."""
-    return scratch_payment_table(spark, datasets.location(data_dir, "payments"))
-
-
 def index_by_payer(table: KeyedTable, location: str) -> SecondaryIndex:
     """Create the index that covers the lookups by payer."""
     return SecondaryIndex.create(table, location, "payer", include=["amount", "nature_of_payment"])

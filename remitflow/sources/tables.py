@@ -53,17 +53,15 @@ class Table:
     ) -> Self:
         """Create a table whose merged files are sorted by ``sort_by``, or else by the key.
 
-        ``initial`` names Parquet files whose rows the table starts with. As tables never change a
-        file, those are shared instead of rewritten, and must stay until the first compaction.
+        ``initial`` names another table, or Parquet files, whose rows this one starts with. As tables never
+        change a file, those are shared instead of rewritten, and must stay until the first compaction.
         """
-        files = FileSystem(spark, location)
-        log = CommitLog(files, location)
-        if initial and not files.exists(initial):
-            raise FileNotFoundError(f"no Parquet files at {initial}")
+        log = CommitLog(FileSystem(spark, location), location)
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         key, sort_by = list(key), list(sort_by or key)
         if not (exist_ok and log.exists()):
-            log.start(Commit(declared.jsonValue(), key, sort_by, base=files.qualified(initial) if initial else None))
+            empty = Commit(declared.jsonValue(), key, sort_by)
+            log.start(_starting_with(empty, FileSystem(spark, initial), initial) if initial else empty)
         table = cls(spark, location)
         if (table.schema, table.key, table.sort_by) != (declared, key, sort_by):
             raise FileExistsError(f"the table at {location} has other columns, another key or another order")
@@ -176,3 +174,12 @@ class AppendTable(Table):
 
     def read(self) -> DataFrame:
         return self._scan(self._log.latest().folders)
+
+
+def _starting_with(empty: Commit, files: FileSystem, initial: str) -> Commit:
+    if not files.exists(initial):
+        raise FileNotFoundError(f"no table and no Parquet files at {initial}")
+    other = CommitLog(files, initial)
+    if other.exists():
+        return replace(other.latest(), number=0, added=None, writers={})
+    return replace(empty, base=files.qualified(initial))

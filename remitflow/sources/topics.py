@@ -7,8 +7,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitflow.operators.partitions import spread_few_files
 from remitflow.schemas import MESSAGE, MESSAGE_ID
+from remitflow.sources.few_files import spread_few_files
 from remitflow.sources.filesystem import FileSystem, NumberedEntries, unique_name
 
 DEFAULT_TOPIC = "payments"

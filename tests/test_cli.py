@@ -70,3 +70,29 @@ def test_the_three_file_loads(run):
 def test_plans_can_be_listed_and_run(run, awkward_dir):
     assert "distinct_payers:" in run("plans")
     assert "BrelmothRemediesCompany" in run(f"run distinct_payers {awkward_dir}")
+
+
+def test_plans_run_on_the_lake_and_leave_its_table_alone(run):
+    run("create-table")
+    run("load-new")
+    assert "|7_03/04/2023_2|" in run("run payments_over_2000")
+    assert "|7_03/04/2023_2|" not in run("run payments_over_2000 --set threshold=20000")
+    outcomes = run("run batch_load_with_quarantine")
+    assert "|replaced|7_03/04/2023_2|" in outcomes and "|inserted|7_03/04/2023_3|" in outcomes
+    assert "|2|20002.5|" in run(TOTAL)
+
+
+@pytest.mark.parametrize(
+    ("line", "explanation"),
+    [
+        ("find --where 'payee = 1'", "`payee` cannot be resolved"),
+        ("sql 'SELECT FROM WHERE ('", "Syntax error"),
+        ("load --files no/such/*.csv", "does not exist"),
+        ("run topic_tail", "found neither"),
+        ("run first_five_documents --set n=3", "takes ['k']"),
+    ],
+)
+def test_a_mistake_is_explained_in_one_line(run, caplog, line, explanation):
+    run("create-table")
+    run(line, status=1)
+    assert explanation in caplog.messages[-1] and "\n" not in caplog.messages[-1]

@@ -16,7 +16,7 @@ from remitflow.plans import file_loads, record_loads
 from remitflow.sources import datasets
 from remitflow.sources.csv_files import FileCatalog, read_lines
 from remitflow.sources.keyed_table import KeyedTable
-from remitflow.sources.payment_table import copy_of_payments, scratch_payment_table
+from remitflow.sources.payment_table import scratch_payment_table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import HEADER, csv_line, file_lines, frame, message
 
@@ -28,7 +28,7 @@ def lines(spark, awkward_dir):
 
 @pytest.fixture
 def table(spark, awkward_dir):
-    return copy_of_payments(spark, awkward_dir)
+    return datasets.copy_of_payments(spark, awkward_dir)
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, settings):

@@ -8,7 +8,7 @@ import pytest
 from remitflow.analytics import lookups
 from remitflow.plans.catalog import all_plans
 from remitflow.sources import datasets
-from remitflow.sources.payment_table import copy_of_payments, scratch_payment_table
+from remitflow.sources.payment_table import scratch_payment_table
 from remitflow.sources.scratch import materialize, shared_folder
 from tests.samples import frame, payment
 
@@ -78,7 +78,7 @@ def test_each_text_is_parsed_once_and_in_the_jvm(explain, plan, parser):
 
 def test_a_small_write_does_not_make_readers_shuffle_the_base(spark, large_dir, settings, explain):
     settings({"spark.sql.autoBroadcastJoinThreshold": "100k"})
-    table = copy_of_payments(spark, large_dir)
+    table = datasets.copy_of_payments(spark, large_dir)
     table.upsert(frame(spark, [payment()]))
     text = explain(lookups.above(table.read()))
     base_scan = next(line for line in text.splitlines() if "payments.parquet" in line)
@@ -95,7 +95,7 @@ def test_a_first_load_is_not_shuffled_again_after_a_correction(spark, large_dir,
 
 
 def test_index_upkeep_does_not_read_the_base(spark, awkward_dir):
-    table = copy_of_payments(spark, awkward_dir)
+    table = datasets.copy_of_payments(spark, awkward_dir)
     for amount in (1.0, 2.0):
         table.upsert(frame(spark, [payment(amount=amount)]))
     outcomes = table.outcomes_between(table.version() - 1, table.version())
@@ -107,7 +107,7 @@ def test_text_is_dealt_out_only_if_its_files_would_leave_cores_idle(spark, large
     cores = spark.sparkContext.defaultParallelism
     one_file = datasets.lines(spark, large_dir)
     assert ("Exchange" in explain(one_file)) == (cores > 2)
-    one_file.repartition(cores).write.parquet(datasets.location(str(tmp_path), "payment_lines"))
+    one_file.repartition(cores).write.parquet(f"{tmp_path}/payment_lines.parquet")
     assert "Exchange" not in explain(datasets.lines(spark, str(tmp_path)))
 
 

@@ -13,7 +13,7 @@ from remitflow.plans import documents, file_loads, reports
 from remitflow.plans.rankings import SPECIALTY_TOTALS_SQL
 from remitflow.sources import datasets
 from remitflow.sources.exports import MonthlyFolders
-from remitflow.sources.payment_table import ask, ask_location, copy_of_payments
+from remitflow.sources.payment_table import ask, ask_location
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import frame, payment
 
@@ -40,7 +40,7 @@ def json_number(value):
     ids=range(7),
 )
 def test_a_lookup_is_the_same_as_a_call_and_as_sql_text(spark, awkward_dir, call, text, parameters):
-    table = copy_of_payments(spark, awkward_dir)
+    table = datasets.copy_of_payments(spark, awkward_dir)
     table.upsert(frame(spark, [payment(_id="a\\b"), payment(_id="a_")]))
     expected = rows_of(call(table.read(), **parameters))
     assert expected and "a_" not in [row[0] for row in expected]

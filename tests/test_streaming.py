@@ -11,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from remitflow import schemas
 from remitflow.plans import monitors, sql_parts
-from remitflow.sources.payment_table import copy_of_payments, index_by_payer, scratch_payment_table
+from remitflow.sources import datasets
+from remitflow.sources.payment_table import index_by_payer, scratch_payment_table
 from remitflow.sources.topics import FolderTopics, KafkaTopics, topic_names
 from remitflow.streaming.alerts import LargePaymentAlerts
 from remitflow.streaming.corrections import CorrectionMatches
@@ -63,7 +64,7 @@ def test_monitor_survives_disorder_and_a_crash(shuffled, awkward_dir, tmp_path,
 
 
 def test_alerts_survive_disorder_and_a_crash(spark, shuffled, awkward_dir, tmp_path):
-    payments = copy_of_payments(spark, awkward_dir)
+    payments = datasets.copy_of_payments(spark, awkward_dir)
     alerts = survive_a_crash(lambda: LargePaymentAlerts(shuffled, payments, str(tmp_path)))
     assert_matches_sql(alerts.read(), awkward_dir, monitors.STREAM_LARGE_PAYMENT_ALERTS_SQL)
 
@@ -80,7 +81,7 @@ def test_resends_are_remembered_across_batches_and_a_crash(shuffled, awkward_dir
 
 
 def test_ingest_and_its_followers_survive_disorder_and_a_crash(spark, shuffled, awkward_dir, tmp_path):
-    table = copy_of_payments(spark, awkward_dir)
+    table = datasets.copy_of_payments(spark, awkward_dir)
     index, totals = index_by_payer(table, f"{tmp_path}/index"), NatureTotals(table, f"{tmp_path}/totals")
     ingest = survive_a_crash(lambda: PaymentIngest(shuffled, None, table, str(tmp_path), [index, totals]))
 

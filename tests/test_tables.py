@@ -16,7 +16,7 @@ from remitflow.sources import datasets, tables
 from remitflow.sources.commits import BatchId, CommitLog, TableNotFound
 from remitflow.sources.index import SecondaryIndex
 from remitflow.sources.keyed_table import KeyedTable, signed
-from remitflow.sources.payment_table import copy_of_payments, create_payment_table, index_by_payer, read_payments
+from remitflow.sources.payment_table import create_payment_table, index_by_payer, read_payments
 from remitflow.sources.tables import AppendTable
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import START, frame, payment
@@ -202,7 +202,7 @@ def test_compacted_files_hold_disjoint_key_ranges(spark, request, folder):
 
 
 def test_a_key_lookup_reads_little_of_a_compacted_table(spark, large_dir):
-    table = copy_of_payments(spark, large_dir)
+    table = datasets.copy_of_payments(spark, large_dir)
     table.compact()
     wanted = table.read().take(2)
     cost = measure(table.lookup(frame(spark, [row.asDict() for row in wanted]).select("_id")))
@@ -211,7 +211,7 @@ def test_a_key_lookup_reads_little_of_a_compacted_table(spark, large_dir):
 
 
 def test_keys_from_all_over_the_table_are_found_by_a_page_each(spark, large_dir):
-    table = copy_of_payments(spark, large_dir)
+    table = datasets.copy_of_payments(spark, large_dir)
     table.compact()
     wanted = table.read().orderBy(F.xxhash64("_id")).take(20)
     cost = measure(table.lookup(frame(spark, [row.asDict() for row in wanted]).select("_id")))
@@ -226,7 +226,7 @@ def test_the_index_gives_the_same_answers_and_reads_less(spark, large_dir):
 
 
 def test_the_index_catches_up_with_any_writer(spark, awkward_dir, tmp_path):
-    table = copy_of_payments(spark, awkward_dir)
+    table = datasets.copy_of_payments(spark, awkward_dir)
     index = index_by_payer(table, str(tmp_path))
     table.upsert(frame(spark, [payment(100, payer="Moved"), payment(555, payer=None)]))
     table.compact()
@@ -238,6 +238,6 @@ def test_the_index_catches_up_with_any_writer(spark, awkward_dir, tmp_path):
 
 
 def test_an_index_belongs_to_one_table(spark, awkward_dir, tmp_path):
-    index_by_payer(copy_of_payments(spark, awkward_dir), str(tmp_path))
+    index_by_payer(datasets.copy_of_payments(spark, awkward_dir), str(tmp_path))
     with pytest.raises(ValueError, match="not a finished index"):
-        SecondaryIndex(copy_of_payments(spark, awkward_dir), str(tmp_path))
+        SecondaryIndex(datasets.copy_of_payments(spark, awkward_dir), str(tmp_path))

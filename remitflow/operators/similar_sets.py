@@ -1,52 +1,57 @@
-"""A similar partner for each set, by MinHash bands. Sets are distinct rows (owner, item).
+"""A similar partner for each set. Sets are distinct rows (owner, item).
 
-Sets that agree in a band share a bucket. First each set is compared with one leader per bucket,
-which settles crowds of look-alikes in linear time. Only the sets still without a partner are then
-compared with everything in their buckets. No set is ever gathered into one row: a candidate must
-pass a bound computed from bit masks, and its true similarity is then counted by a join.
+Sets that may be similar share a bucket. First each set is compared with two leaders per bucket, which
+settles small sets and crowds of look-alikes in linear time. Only the sets still without a partner are
+then compared with everything in their buckets. A candidate must pass a bound computed from bit masks,
+and its true similarity is then counted by a join, so no large set is ever gathered into one row.
 """
 
-import math
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.operators.joins import attach, matching, not_matching
-from remitflow.operators.partitions import spread
 from remitflow.operators.ranking import best, greatest_per_key
+from remitflow.operators.set_signatures import band_shape, min_hash_buckets, rare_item_buckets
 from remitflow.sources.scratch import materialize, materialize_counted
 
+SMALL_SET = 16
+# With up to this many candidates per set, checking them all is cheaper than another round.
+_FEW_CANDIDATES = 4
 _MASKS = [f"mask{word}" for word in range(4)]
 # What is known of a set without its items. Plain columns, as a struct would be unpacked for every pair.
 _SUMMARY = ["owner", "size", *_MASKS]
-_LEADER_BANDS = 4
-_ITEMS_PER_TASK = 10_000
 
 
-def band_shape(sets: int, threshold: float, recall: float) -> tuple[int, int]:
-    """Hashes per band, more for more sets so that buckets stay small, and the bands needed for the recall."""
-    hashes = max(3, round(math.log(max(sets, 1), 8)) - 3)
-    agreement = threshold**hashes
-    return hashes, 1 if agreement >= 1 else math.ceil(math.log(1 - recall) / math.log(1 - agreement))
-
-
-def similar_partners(members: DataFrame, threshold: float, min_size: int = 1, recall: float = 0.96) -> DataFrame:
+def similar_partners(
+    members: DataFrame, threshold: float, min_size: int = 1, recall: float = 0.96, small_set: int = SMALL_SET
+) -> DataFrame:
     """At most one row (owner, partner, similarity) per owner, with an exact Jaccard similarity >= threshold.
 
-    A pair right at the threshold is found with the probability ``recall``, closer pairs more surely.
+    A pair that shares two items is always found if one of its sets is small. Any other pair is found
+    with the probability ``recall`` if it is right at the threshold, and more surely if it is closer.
     """
     members = materialize(members, "members")
     sets, set_count = materialize_counted(_summaries(members).where(F.col("size") >= min_size), "sets")
-    buckets = materialize(_buckets(members, sets, *band_shape(set_count, threshold, recall)), "buckets")
+    buckets = _buckets(members, sets, threshold, min_size, small_set, band_shape(set_count, threshold, recall))
+    buckets = materialize(buckets, "buckets")
 
-    equal_sets = sets.withColumnRenamed("fingerprint", "bucket")
-    crowds = buckets.where(F.col("band") < _LEADER_BANDS).drop("band").unionByName(equal_sets)
-    settled = materialize(_closest(attach(crowds, _leaders(crowds), ["bucket"]), members, threshold), "partners")
+    def add_verified(known: DataFrame, pairs: DataFrame) -> DataFrame:
+        return known.unionByName(not_matching(_closest(pairs, members, threshold), known, ["owner"]))
+
+    crowds = buckets.unionByName(sets.withColumnRenamed("fingerprint", "bucket"))
+    with_leaders = _likely(attach(crowds, _leaders(crowds), ["bucket"]), threshold)
+    settled = materialize(_closest(_likeliest(with_leaders), members, threshold), "partners")
 
     searched = not_matching(buckets, settled, ["owner"]).join(_as_partners(buckets), "bucket")
-    return settled.unionByName(not_matching(_closest(searched, members, threshold), settled, ["owner"]))
+    candidates, candidate_count = materialize_counted(_likely(searched, threshold), "candidates")
+    if candidate_count > _FEW_CANDIDATES * set_count:
+        # One partner is enough, so a set's other candidates are checked only if its likeliest fails.
+        settled = materialize(add_verified(settled, _likeliest(candidates)), "partners")
+        candidates = not_matching(candidates, settled, ["owner"])
+    return add_verified(settled, candidates.distinct())
 
 
 def _summaries(members: DataFrame) -> DataFrame:
@@ -60,19 +65,16 @@ def _summaries(members: DataFrame) -> DataFrame:
     )
 
 
-def _buckets(members: DataFrame, sets: DataFrame, hashes: int, bands: int) -> DataFrame:
-    """The bucket of each set in each band. One of several equal sets stands for them all."""
-    distinct_sets = greatest_per_key(sets, ["fingerprint"], _SUMMARY)
-    items = attach(members, distinct_sets, ["owner"]).withColumn("item", F.xxhash64("item"))
-    # A set's items are brought together, so that its minima are complete before the next shuffle.
-    items = items.withColumn("part", F.pmod("item", F.ceil(F.col("size") / _ITEMS_PER_TASK)))
-    minima = (F.min(F.xxhash64("item", "band", F.lit(n))) for n in range(hashes))
-    return (
-        spread(items, "owner", "part")
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-        .groupBy(*_SUMMARY, "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-    )
+def _buckets(
+    members: DataFrame, sets: DataFrame, threshold: float, min_size: int, small_set: int, bands: tuple[int, int]
+) -> DataFrame:
+    """The buckets of each set. One of several equal sets stands for them all; they meet by their fingerprint."""
+    distinct_sets = greatest_per_key(sets, ["fingerprint"], _SUMMARY).select(*_SUMMARY)
+    items, size = attach(members, distinct_sets, ["owner"]), F.col("size")
+    may_suit_a_small_set = items.where(size <= small_set / threshold)
+    large_or_tiny = items.where((size > small_set) | (size <= 1 / threshold))
+    by_rare_items = rare_item_buckets(may_suit_a_small_set, threshold, min_size)
+    return by_rare_items.unionByName(min_hash_buckets(large_or_tiny, *bands))
 
 
 def _as_partners(buckets: DataFrame) -> DataFrame:
@@ -81,17 +83,31 @@ def _as_partners(buckets: DataFrame) -> DataFrame:
 
 
 def _leaders(buckets: DataFrame) -> DataFrame:
-    """One set drawn from each bucket that holds several."""
-    lots = buckets.withColumn("lot", F.xxhash64("owner", "bucket"))
-    drawn = greatest_per_key(lots, ["bucket"], ["lot", *_SUMMARY], F.count("*").alias("sets"))
-    return _as_partners(drawn.where(F.col("sets") > 1))
+    """Of each bucket with several sets, the smallest, which is the easiest to be similar to, and one by lot."""
+    smallest, drawn = (
+        F.min(F.struct(order.alias("order"), *_SUMMARY)) for order in (F.col("size"), F.xxhash64("owner", "bucket"))
+    )
+    leaders = buckets.groupBy("bucket").agg(F.count("*").alias("sets"), F.array(smallest, drawn).alias("leaders"))
+    return _as_partners(leaders.where(F.col("sets") > 1).select("bucket", F.inline("leaders")))
+
+
+def _likely(candidates: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose ``bound`` reaches the threshold: every differing mask bit is a differing item."""
+    bits = reduce(add, (F.bit_count(F.col(name).bitwiseXOR(F.col(f"partner_{name}"))) for name in _MASKS))
+    ours, theirs = F.col("size"), F.col("partner_size")
+    differing, sizes = F.greatest(bits, F.abs(ours - theirs)), ours + theirs
+    bound = (sizes - differing) / (sizes + differing)
+    likely = candidates.where((bound >= threshold) & (F.col("owner") != F.col("partner")))
+    return likely.select("owner", "partner", sizes.alias("sizes"), bound.alias("bound"))
+
+
+def _likeliest(pairs: DataFrame) -> DataFrame:
+    return greatest_per_key(pairs, ["owner"], ["bound", "partner", "sizes"])
 
 
-def _closest(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """Each set's closest partner among the candidate pairs that are similar enough, taken in both directions."""
-    sizes = (F.col("size") + F.col("partner_size")).alias("sizes")
-    likely = candidates.where((_similarity_bound() >= threshold) & (F.col("owner") != F.col("partner")))
-    own_items = attach(likely.select("owner", "partner", sizes).distinct(), members, ["owner"])
+def _closest(pairs: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """Each set's closest partner among the distinct pairs that are similar enough, taken in both directions."""
+    own_items = attach(pairs, members, ["owner"])
     reverse = F.struct(F.col("partner").alias("owner"), F.col("owner").alias("partner"))
     closest = best(F.col("similarity"), F.col("partner"))
     return (
@@ -103,11 +119,3 @@ def _closest(candidates: DataFrame, members: DataFrame, threshold: float) -> Dat
         .groupBy("owner")
         .agg(closest.label.alias("partner"), closest.value.alias("similarity"))
     )
-
-
-def _similarity_bound() -> Column:
-    """Two sets differ in at least as many items as their masks do in bits, or as their sizes do."""
-    bits = reduce(add, (F.bit_count(F.col(name).bitwiseXOR(F.col(f"partner_{name}"))) for name in _MASKS))
-    ours, theirs = F.col("size"), F.col("partner_size")
-    differing = F.greatest(bits, F.abs(ours - theirs))
-    return (ours + theirs - differing) / (ours + theirs + differing)

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spares a join its sorts once every partition of one side has turned out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # For a longer list of keys, Parquet skips only what lies before the least or after the greatest.
     "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_KEYS),
     # A stream runs the same few dozen plans with every batch, and should compile them only once.

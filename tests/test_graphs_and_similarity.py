@@ -11,7 +11,8 @@ from remitflow.operators.bipartite import k_core, page_rank
 from remitflow.operators.components import connected_components
 from remitflow.operators.edit_distance import close_pairs
 from remitflow.operators.overlap import overlapping_pairs
-from remitflow.operators.similar_sets import band_shape, similar_partners
+from remitflow.operators.set_signatures import band_shape
+from remitflow.operators.similar_sets import similar_partners
 from remitflow.plans import network
 from tests.brute_force import edit_distance
 from tests.compare import assert_same_rows, rows_of
@@ -172,6 +173,17 @@ def test_peers_are_true_and_nearly_all_found(spark, request, folder):
     assert len(found) >= 0.9 * len(with_a_peer) > 0
 
 
+@pytest.mark.parametrize(("threshold", "items"), [(0.5, 25), (0.5, 400), (0.7, 25)])
+def test_no_partner_of_a_small_set_is_missed(spark, threshold, items):
+    draw, weights = random.Random(13), [1 / (item + 1) for item in range(items)]
+    drawn = (set(map(str, draw.choices(range(items), weights, k=draw.randint(3, 16)))) for _ in range(600))
+    sets = {str(n): chosen for n, chosen in enumerate(drawn) if len(chosen) >= 3}
+    similar = {pair for pair in itertools.permutations(sets, 2) if jaccard(*map(sets.get, pair)) >= threshold}
+    found = rows_of(similar_partners(members_of(spark, sets), threshold, min_size=3).drop("similarity"))
+    assert set(found) <= similar
+    assert sorted(owner for owner, _ in found) == sorted({owner for owner, _ in similar}) != []
+
+
 def test_crowds_of_look_alikes_and_huge_sets_find_partners(spark):
     sets = {f"equal{n}": set("abc") for n in range(5000)}
     sets |= {f"alike{n}": {*"uvwxyz", str(n)} for n in range(5000)}

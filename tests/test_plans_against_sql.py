@@ -1,5 +1,7 @@
 """Every plan that has a SQL statement gives that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from remitflow.plans.catalog import all_plans, sql_of
@@ -9,11 +11,26 @@ PLANS = all_plans()
 WITH_SQL = sorted(name for name, plan in PLANS.items() if sql_of(plan))
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, several at a time, as one small plan leaves most cores idle."""
+
+    def compare(data_dir, name):
+        assert_matches_sql(PLANS[name](spark, data_dir), data_dir, sql_of(PLANS[name]))
+
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["folder"], case["name"]): pool.submit(compare, request.getfixturevalue(case["folder"]), case["name"])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
-def test_plan_matches_its_sql(spark, request, folder, name):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(PLANS[name](spark, data_dir), data_dir, sql_of(PLANS[name]))
+def test_plan_matches_its_sql(comparisons, folder, name):
+    comparisons[folder, name].result()
 
 
 @pytest.mark.parametrize("name", ["parse_message_lines", "quarantine_bad_messages", "batch_stream_differences"])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitflow.operators.joins import attach
+from remitflow.operators.joins import attach, matching, not_matching
 from remitflow.operators.partitions import shuffle_partitions
 from remitflow.sources.scratch import cached, materialize
 
@@ -15,32 +15,23 @@ def value_runs(
 ) -> DataFrame:
     """One row per run: key, ``run`` (from 1), ``value``, ``start``, ``end`` (the next start) and ``events``.
 
-    The events need a non-null ``value``. In order of key and time they are cut into slices of equal
-    size, which splits a hot key even if all its events share one stamp. Runs are first found within
-    each slice. Only a slice's first and last run can continue elsewhere, so only those two take part
-    in the pass over the whole key; the runs between them just learn their offset.
+    The events need a non-null key and ``value``. In order of key and time they are cut into slices of
+    equal size, which splits a hot key even if all its events share one stamp. Runs are found within
+    each slice. Only those at a slice's two ends can continue elsewhere, so only they are stitched
+    together; the runs between them just learn how many came before.
     """
     # Cached, because Spark reads the events once more to find the bounds of the slices.
     with cached(events):
         in_order = events.repartitionByRange(slices or shuffle_partitions(events), key, time, *tie_breakers)
         sliced = in_order.withColumn("slice", F.spark_partition_id())
         local = materialize(_runs_within_slices(sliced, key, time, tie_breakers), "runs")
-    is_first, is_last = F.col("local_run") == 1, F.col("end").isNull()
-
-    across = Window.partitionBy(key).orderBy("slice", "local_run")
-    differs = ~F.col("value").eqNullSafe(F.lag("value").over(across))
-    edges = (
-        local.where(is_first | is_last)
-        .withColumn("step", F.when(is_first, differs.cast("long")).otherwise(F.col("local_run") - 1))
-        .withColumns({"run": F.sum("step").over(across), "end": F.coalesce("end", F.lead("start").over(across))})
-    )
-    stitched = edges.groupBy(key, "run", "value").agg(
+    ends = materialize(_numbered_ends(local, key), "runs")
+    stitched = ends.groupBy(key, "run", "value").agg(
         F.min("start").alias("start"), F.max_by("end", "slice").alias("end"), F.sum("events").alias("events")
     )
-
-    offsets = edges.where(is_first).select(key, "slice", (F.col("run") - 1).alias("runs_before"))
-    inner = attach(local.where(~is_first & ~is_last), offsets, [key, "slice"])
-    inner = inner.withColumn("run", F.col("runs_before") + F.col("local_run"))
+    offsets = ends.where(F.col("local_run") == 1).select(key, "slice", (F.col("run") - 1).alias("runs_before"))
+    inner = attach(not_matching(local, ends, [key, "slice", "local_run"]), offsets, [key, "slice"], "left")
+    inner = inner.withColumn("run", F.coalesce("runs_before", F.lit(0)) + F.col("local_run"))
     return stitched.unionByName(inner.select(*stitched.columns))
 
 
@@ -54,3 +45,16 @@ def _runs_within_slices(events: DataFrame, key: str, time: str, tie_breakers: Se
         .agg(F.min(time).alias("start"), F.count("*").alias("events"))
         .withColumn("end", F.lead("start").over(in_slice.orderBy("local_run")))
     )
+
+
+def _numbered_ends(local: DataFrame, key: str) -> DataFrame:
+    """Of the keys that a slice begins with, the first and last run in each slice, numbered across all slices."""
+    is_first, is_last = F.col("local_run") == 1, F.col("end").isNull()
+    across = Window.partitionBy(key).orderBy("slice", "local_run")
+    differs = ~F.col("value").eqNullSafe(F.lag("value").over(across))
+    first_keys = materialize(local.groupBy("slice").agg(F.min(key).alias(key)), "keys")
+    return (
+        matching(local.where(is_first | is_last), first_keys, [key])
+        .withColumn("step", F.when(is_first, differs.cast("long")).otherwise(F.col("local_run") - 1))
+        .withColumns({"run": F.sum("step").over(across), "end": F.coalesce("end", F.lead("start").over(across))})
+    )

@@ -43,6 +43,9 @@ class LargePaymentAlerts(MicroBatchJob):
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         with cached(rows):
+            # Counting also fills the cache, from which the planner learns how few rows there are to join.
+            if rows.count() == 0:
+                return
             links = self._history.lookup(rows.select("physician_id"))
             overall = links.groupBy("physician_id").agg(
                 F.sum("cnt").alias("stored_cnt"), F.max("max_amount").alias("stored_max")

@@ -68,7 +68,8 @@ class PaymentIngest(MicroBatchJob):
             if self._fail_fast:
                 fail_on_rejected(rejected)
             self.table.upsert_messages(payments, batch)
-            self.quarantine.append(rejected, batch)
+            if not rejected.isEmpty():
+                self.quarantine.append(rejected, batch)
             for payment in payments.select(*PAYMENT_COLUMNS).take(ROWS_SHOWN):
                 log.info("batch %d: %s", batch.number, payment.asDict())
         for follower in self._followers:

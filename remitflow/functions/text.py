@@ -2,6 +2,7 @@
 
 from functools import reduce
 from operator import and_
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,11 @@ def null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """Lower case for column names. Unlike ``lower``, it does not cost each JVM seconds to load Unicode tables."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def normal_form(name: Column) -> Column:
     """A company name in lower case with only its letters and digits; accented letters stay."""
     return F.regexp_replace(F.lower(name), r"[^\p{L}\p{Nd}]+", "")

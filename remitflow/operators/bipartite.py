@@ -1,11 +1,10 @@
 """PageRank and k-cores on graphs whose links each join a ``left`` node to a ``right`` one."""
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitflow.operators.joins import attach, matching
+from remitflow.operators.components import connected_components
+from remitflow.operators.joins import attach, matching, not_matching
 from remitflow.operators.partitions import spread
 from remitflow.sources.scratch import cached, materialize, materialize_counted
 
@@ -14,6 +13,7 @@ SIDES = ("left", "right")
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_NODE = 64
 STEPS_PER_CHECKPOINT = 6
+PEELS_BEFORE_SHORTCUT = 8
 
 
 def page_rank(
@@ -63,13 +63,14 @@ def page_rank(
 def k_core(links: DataFrame, k: int) -> DataFrame:
     """Of distinct links (left, right), those that remain when nodes with fewer than k are removed until none is."""
     links, remaining = materialize_counted(links, "links")
-    for turn, side in enumerate(itertools.cycle(SIDES)):
-        strong, before = degrees(links, side).where(F.col("links") >= k), remaining
-        links, remaining = materialize_counted(matching(links, strong, [side]), "links")
-        # The turn before left no weak node on the other side, so a turn that removes nothing is the last.
-        if remaining == before and turn > 0:
-            break
-    return links
+    while True:
+        for turn, side in enumerate(SIDES * PEELS_BEFORE_SHORTCUT):
+            strong, before = degrees(links, side).where(F.col("links") >= k), remaining
+            links, remaining = materialize_counted(matching(links, strong, [side]), "links")
+            # The turn before left no weak node on the other side, so a turn that removes nothing is the last.
+            if remaining == before and turn > 0:
+                return links
+        links, remaining = materialize_counted(_without_doomed_chains(links, k), "links")
 
 
 def degrees(links: DataFrame, side: str) -> DataFrame:
@@ -77,6 +78,27 @@ def degrees(links: DataFrame, side: str) -> DataFrame:
     return links.groupBy(side).agg(F.count("*").alias("links"))
 
 
+def _without_doomed_chains(links: DataFrame, k: int) -> DataFrame:
+    """Remove at once what peeling would remove one link per turn.
+
+    A node with at most k links falls with any neighbour. So a connected group of such nodes falls
+    as a whole if one of them has fewer than k.
+    """
+    ends = {f"{side}_node": F.struct(F.lit(side).alias("side"), F.col(side).alias("name")) for side in SIDES}
+    edges = links.withColumns(ends)
+    nodes = edges.select(F.explode(F.array(*ends)).alias("node")).groupBy("node").count()
+    fragile, among_fragile = materialize(nodes.where(F.col("count") <= k), "nodes"), edges
+    for end in ends:
+        among_fragile = matching(among_fragile, fragile.withColumnRenamed("node", end), [end])
+    groups = fragile.join(connected_components(among_fragile, *ends), "node", "left")
+    groups = groups.withColumn("root", F.coalesce("root", "node"))
+    falling = groups.where(F.col("count") < k).select("root").distinct()
+    doomed = materialize(matching(groups, falling, ["root"]), "nodes")
+    for end in ends:
+        edges = not_matching(edges, doomed.withColumnRenamed("node", end), [end])
+    return edges.drop(*ends)
+
+
 def _numbered_nodes(links: DataFrame, side: str) -> tuple[DataFrame, int]:
     """One side's nodes with the weight of their links and a number, which joins much faster than a name."""
     nodes = links.groupBy(side).agg(F.sum("weight").alias(f"{side}_weight"))

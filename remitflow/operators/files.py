@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from remitflow.functions.amounts import strict_amount
 from remitflow.functions.csv_fields import field_value, is_well_formed, pick_strictly, strict_fields, strict_pattern
 from remitflow.functions.keys import payment_key
+from remitflow.functions.text import ascii_lower
 from remitflow.operators.columns import computed_once
 from remitflow.operators.joins import attach
 from remitflow.schemas import HEADER_LINE, HEADER_NAMES, LINE_ID, PAYMENT_COLUMNS, PAYMENT_SOURCES, RECORD_COLUMNS
@@ -33,7 +34,7 @@ def file_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     ascending = F.col("ascending")
     return (
         lines.where((F.col("line_no") == HEADER_LINE) & is_well_formed(header))
-        .transform(computed_once, "names", F.transform(strict_fields(F.lower(header)), field_value))
+        .transform(computed_once, "names", F.transform(strict_fields(ascii_lower(header)), field_value))
         .transform(computed_once, "positions", F.transform(wanted, lambda name: F.array_position(names, name)))
         .transform(computed_once, "ascending", F.sort_array(F.array_remove(positions, 0)))
         .select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from remitflow.functions.amounts import lenient_amount
 from remitflow.functions.csv_fields import drop_quotes, has_field_count, has_odd_quotes, pick_leniently
 from remitflow.functions.keys import payment_key
-from remitflow.functions.text import filled
+from remitflow.functions.text import ascii_lower, filled
 from remitflow.operators.columns import computed_once
 from remitflow.schemas import HEADER_NAMES, MESSAGE_ID, PAYMENT_SOURCES, RECORD_COLUMNS
 
@@ -47,7 +47,7 @@ def defect() -> Column:
     """What is wrong with a parsed message, or null. Some defects don't keep it from being accepted."""
     line = F.col("msg_value")
     complete = has_field_count(line, len(RECORD_COLUMNS))
-    is_header = F.lower("record_id") == HEADER_NAMES["record_id"].lower()
+    is_header = ascii_lower(F.col("record_id")) == HEADER_NAMES["record_id"].lower()
     in_content = F.when(~F.col("accepted"), "too_short").when(is_header, "header")
     return (
         F.when(~filled("msg_value"), "empty")

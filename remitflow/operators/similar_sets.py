@@ -18,7 +18,7 @@ from remitflow.operators.set_signatures import band_shape, min_hash_buckets, rar
 from remitflow.sources.scratch import materialize, materialize_counted
 
 SMALL_SET = 16
-# With up to this many candidates per set, checking them all is cheaper than another round.
+# With up to this many candidates per set, checking them all is cheaper than another pass.
 _FEW_CANDIDATES = 4
 _MASKS = [f"mask{word}" for word in range(4)]
 # What is known of a set without its items. Plain columns, as a struct would be unpacked for every pair.

@@ -12,8 +12,8 @@ from remitflow.sources import datasets
 from remitflow.sources.payment_table import index_by_payer, scratch_payment_table
 from remitflow.sources.scratch import scratch_folder
 from remitflow.sources.topics import CORRECTIONS_TOPIC, DEFAULT_TOPIC, INGESTED_TOPICS, FolderTopics, topic_names
-from remitflow.streaming.drill import crash_after_writing, in_batches
 from remitflow.streaming.ingest import PaymentIngest, backfill
+from remitflow.streaming.rehearsal import crash_after_writing, in_batches
 from remitflow.streaming.tail import TopicTail
 
 
@@ -54,7 +54,7 @@ STREAM_INGEST_PAYMENTS_SQL = sql.upserted(sql.latest_messages("payments", "corre
 
 
 def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: the ingest crashes in the second of three batches and is restarted.
+    """A rehearsal: the ingest crashes in the second of three batches and is restarted.
 
     Returns the table with the number of messages applied per key, in which a lost or repeated one would show.
     """

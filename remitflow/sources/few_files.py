@@ -19,5 +19,9 @@ def spread_few_files(rows: DataFrame, location: str, *row_id: str) -> DataFrame:
     spark = rows.sparkSession
     stored = FileSystem(spark, location).usage(location)
     readers = max(stored.files, stored.size // ROW_GROUP_BYTES)
-    tasks = min(spark.sparkContext.defaultParallelism, stored.size // MIN_TASK_BYTES)
-    return rows.repartition(tasks, *row_id) if tasks > 2 * readers else rows
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(cores, stored.size // MIN_TASK_BYTES)
+    if tasks <= 2 * readers:
+        return rows
+    # A stream's later batches may be far larger than what is there now.
+    return rows.repartition(cores if rows.isStreaming else tasks, *row_id)

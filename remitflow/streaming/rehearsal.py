@@ -1,4 +1,4 @@
-"""Recovery drills: crash a job at the worst moment, to show that a restart makes up for it."""
+"""Rehearsing a recovery: crash a job at the worst moment, to show that a restart makes up for it."""
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -25,7 +25,7 @@ class _Crashing(MicroBatchJob):
         self._job.process(rows, batch)
         if batch.number == self._batch_number:
             self.crashed = True
-            raise InterruptedError(f"recovery drill: crash after writing batch {batch.number}")
+            raise InterruptedError(f"rehearsal: crash after writing batch {batch.number}")
 
 
 def in_batches(messages: DataFrame, batches: int) -> FolderTopics:
@@ -41,10 +41,10 @@ def crash_after_writing(job: MicroBatchJob, batch_number: int) -> bool:
 
     Returns False if the messages ran out before that batch.
     """
-    drill = _Crashing(job, batch_number)
+    crashing = _Crashing(job, batch_number)
     try:
-        drill.catch_up()
+        crashing.catch_up()
     except StreamingQueryException:
-        if not drill.crashed:
+        if not crashing.crashed:
             raise
-    return drill.crashed
+    return crashing.crashed

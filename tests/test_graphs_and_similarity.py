@@ -88,6 +88,14 @@ def test_a_long_tail_is_peeled_off_a_ring(spark, k):
     assert_same_rows(core, ring if k == 2 else [])
 
 
+def test_a_very_long_tail_falls_at_once_but_a_bridge_between_rings_stays(spark):
+    """Peeling these 1,000 links one at a time would take as many Spark jobs."""
+    rings = {(first + n, first + (n + step) % 4) for first in (0, 100) for n in range(4) for step in (0, 1)}
+    bridge = {(n + step, n) for n in range(3, 100) for step in (0, 1)}
+    tail = {(n + step, n) for n in range(103, 603) for step in (0, 1)}
+    assert_same_rows(k_core(spark.createDataFrame(sorted(rings | bridge | tail), ["left", "right"]), 2), rings | bridge)
+
+
 def test_components_of_long_chains_stars_and_loops(spark):
     names = [f"{n:04}" for n in range(900)]
     random.Random(6).shuffle(names)

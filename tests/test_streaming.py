@@ -16,10 +16,10 @@ from remitflow.sources.payment_table import index_by_payer, scratch_payment_tabl
 from remitflow.sources.topics import FolderTopics, KafkaTopics, topic_names
 from remitflow.streaming.alerts import LargePaymentAlerts
 from remitflow.streaming.corrections import CorrectionMatches
-from remitflow.streaming.drill import crash_after_writing
 from remitflow.streaming.health import WindowHealth
 from remitflow.streaming.ingest import PaymentIngest
 from remitflow.streaming.job import request_stop
+from remitflow.streaming.rehearsal import crash_after_writing
 from remitflow.streaming.resends import ResendFilter
 from remitflow.streaming.revenue import PhysicianRevenue
 from remitflow.streaming.sessions import PayerSessions

@@ -22,7 +22,6 @@ _INSIDE_QUOTES = r'[^"]*(?:""[^"]*)*+'
 _END_OF_FIELD = r"(?:,|\z)"
 _SKIP_FIELD = f'(?:(?:(?:"[^"]*")++|{_BARE}){_END_OF_FIELD})'
 _TAKE_FIELD = f'(?:"({_INSIDE_QUOTES})"|({_BARE})){_END_OF_FIELD}'
-_TAKE_NOTHING = "()()"
 _EVEN_QUOTES_TO_END = r'[^"]*+(?:"[^"]*"[^"]*)*+\z'
 # With an odd number of quotes, all text up to the first one belongs to the first field.
 _UNPAIRED_QUOTE = r'(?:[^"]*+")??'
@@ -69,27 +68,22 @@ def strict_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(field), 1)
 
 
-def strict_pattern(ascending: Column, count: int) -> Column:
-    """The pattern with which ``pick_strictly`` takes the fields at up to ``count`` ascending positions (from 1).
+def gaps_before(ascending: Column, count: int) -> Column:
+    """How many fields to skip to get to each of these ascending positions (from 1), padded with 0 to ``count``."""
+    gaps = F.transform(ascending, lambda position, n: position - F.coalesce(F.get(ascending, n - 1), F.lit(0)) - 1)
+    return F.concat(gaps.cast("array<int>"), F.array_repeat(F.lit(0), count - F.size(ascending)))
 
-    It is a column, not a constant, because every file has a header of its own.
-    """
-
-    def skip_and_capture(position: Column, n: Column) -> Column:
-        skipped = position - F.coalesce(F.get(ascending, n - 1), F.lit(0)) - 1
-        return F.format_string(f"{_SKIP_FIELD}{{%d}}+{_TAKE_FIELD}", skipped)
-
-    unused_groups = F.repeat(F.lit(_TAKE_NOTHING), count - F.size(ascending))
-    return _whole_line(F.concat_ws("", F.transform(ascending, skip_and_capture), unused_groups))
 
+def pick_strictly(line: Column, gaps: Column, count: int) -> Column:
+    """An array of ``count`` fields without their enclosing quotes, each taken after skipping its gap.
 
-def pick_strictly(line: Column, pattern: Column, count: int) -> Column:
-    """An array of the ``count`` fields that a ``strict_pattern`` takes, without their enclosing quotes.
-
-    It has one further element, which is non-empty unless the line is well formed. A null pattern takes no field.
+    It has one further element, which is non-empty unless the line is well formed. The gaps are a column
+    because every file has a header of its own; Spark compiles the pattern anew only when they change.
     """
+    skip, take = f"{_SKIP_FIELD}{{", f"}}+{_TAKE_FIELD}"
+    start, end = rf"(?s)\A(?:{skip}", rf"{take}{_SKIP_FIELD}*+\z|(.).*)"
+    pattern = F.concat(F.lit(start), F.concat_ws(take + skip, gaps.cast("array<string>")), F.lit(end))
     quoted_or_bare = [f"${2 * n + 1}${2 * n + 2}" for n in range(count)]
-    pattern = F.coalesce(pattern, _whole_line(F.lit(_TAKE_NOTHING * count)))
     return _captured(line, pattern, [*quoted_or_bare, f"${2 * count + 1}"])
 
 
@@ -98,10 +92,6 @@ def field_value(field: Column) -> Column:
     return F.when(field != "", F.replace(field, F.lit(_QUOTE * 2), F.lit(_QUOTE)))
 
 
-def _whole_line(start: Column) -> Column:
-    return F.concat(F.lit(r"(?s)\A(?:"), start, F.lit(rf"{_SKIP_FIELD}*+\z|(.).*)"))
-
-
 def _captured(line: Column, pattern: Column, groups: Sequence[str]) -> Column:
     """Several groups of one match, each named like '$1'. ``regexp_extract`` would match the line anew for each."""
     return F.split(F.regexp_replace(line, pattern, F.lit(_BETWEEN_FIELDS.join(groups))), _BETWEEN_FIELDS)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.functions.amounts import strict_amount
-from remitflow.functions.csv_fields import field_value, is_well_formed, pick_strictly, strict_fields, strict_pattern
+from remitflow.functions.csv_fields import field_value, gaps_before, is_well_formed, pick_strictly, strict_fields
 from remitflow.functions.keys import payment_key
 from remitflow.functions.text import ascii_lower
 from remitflow.operators.columns import computed_once
@@ -27,11 +27,10 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def file_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per file with a well-formed header, how to read these columns, which the header may spell in any case.
 
-    ``pattern`` picks those that the header names; ``slots`` tells which picked field each is, or -1.
+    ``gaps`` lead to those that the header names; ``slots`` tells which picked field each is, or -1.
     """
-    header, names, positions = F.col("line_text"), F.col("names"), F.col("positions")
+    header, names, positions, ascending = map(F.col, ("line_text", "names", "positions", "ascending"))
     wanted = F.lit([HEADER_NAMES[column].lower() for column in columns])
-    ascending = F.col("ascending")
     return (
         lines.where((F.col("line_no") == HEADER_LINE) & is_well_formed(header))
         .transform(computed_once, "names", F.transform(strict_fields(ascii_lower(header)), field_value))
@@ -39,7 +38,7 @@ def file_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         .transform(computed_once, "ascending", F.sort_array(F.array_remove(positions, 0)))
         .select(
             "file_id",
-            strict_pattern(ascending, len(columns)).alias("pattern"),
+            gaps_before(ascending, len(columns)).alias("gaps"),
             F.transform(positions, lambda at: F.array_position(ascending, at).cast("int") - 1).alias("slots"),
             F.size(ascending).alias("found"),
         )
@@ -51,7 +50,7 @@ def split_by_header(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     count = len(columns)
     # Written first, so that the planner sees how small it is and leaves the lines where they are.
     layouts = materialize(file_layouts(lines, columns), "layouts")
-    fields = pick_strictly(F.col("line_text"), F.col("pattern"), count)
+    fields = pick_strictly(F.col("line_text"), F.coalesce("gaps", F.array_repeat(F.lit(0), count)), count)
     split = computed_once(attach(lines, layouts, ["file_id"], "left"), "fields", fields).select(
         *lines.columns,
         ((F.col("line_no") != HEADER_LINE) & (F.col("line_text") != "")).alias("is_record"),

@@ -22,7 +22,10 @@ _MEMBERS = f"""(
 
 
 def load_documents_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schemaless documents under the declared payment schema."""
+    """The schemaless documents under the declared payment schema.
+
+    Unknown members are ignored. The amount takes only a JSON number; a text column takes any value.
+    """
     return documents.read_documents(datasets.documents(spark, data_dir))
 
 

@@ -24,7 +24,10 @@ READ_PAYMENT_FILES_SQL = f"""
 
 
 def validate_payment_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is wrong with each file, and whether the strict load would take it."""
+    """What is wrong with each file, and whether the strict load would take it.
+
+    A file passes if its header names the seven needed columns, all quoting is sound and every amount is a number.
+    """
     return file_verdicts(check_lines(datasets.lines(spark, data_dir)))
 
 
@@ -42,7 +45,11 @@ VALIDATE_PAYMENT_FILES_SQL = f"""
 
 
 def batch_load_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the payments after the strict load of all files."""
+    """A copy of the payments after the strict load of all files.
+
+    A file that fails validation is logged and writes nothing, so that its sender can deliver it again
+    whole. Of the other files, each key's last record is inserted or replaces the stored row.
+    """
     table = datasets.copy_of_payments(spark, data_dir)
     load_files(datasets.lines(spark, data_dir), table)
     return table.read()

@@ -18,7 +18,11 @@ from remitflow.streaming.tail import TopicTail
 
 
 def publish_file_lines(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Publish the files' data lines to a new topic, and read it back from its start."""
+    """Publish the files' data lines to a new topic, and read it back from its start.
+
+    Each line but a file's first becomes one message without a key, unparsed, so that every consumer
+    can judge it by its own rules.
+    """
     return _published(spark, data_dir, topic).read([topic]).select("topic", "msg_key", "msg_value")
 
 
@@ -33,7 +37,10 @@ def topic_tail(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -
 
 
 def parse_message_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every accepted message as a keyed payment, read by position."""
+    """Every accepted message as a keyed payment, read by position.
+
+    A comma inside quotes separates nothing, a bad amount is 0.0, and repeats are kept.
+    """
     return accepted_payments(datasets.messages(spark, data_dir)).select(*MESSAGE_ID, "_id", *PAYMENT_SOURCES)
 
 
@@ -44,7 +51,11 @@ PARSE_MESSAGE_LINES_SQL = f"""
 
 
 def stream_ingest_payments(spark: SparkSession, data_dir: str, topics: str = INGESTED_TOPICS) -> DataFrame:
-    """A copy of the payments after ingesting a comma-separated list of topics."""
+    """A copy of the payments after ingesting a comma-separated list of topics.
+
+    The stream starts at the earliest message and ends when it has caught up. Each key gets its latest
+    message by stamp and position, in whichever batch that comes; rejected messages are quarantined.
+    """
     table = datasets.copy_of_payments(spark, data_dir)
     PaymentIngest(datasets.topics(spark, data_dir), topic_names(topics), table, _job_folder(spark)).catch_up()
     return table.read()
@@ -70,7 +81,11 @@ STREAM_INGEST_RESTART_SQL = f"SELECT {sql.PAYMENT_COLUMNS}, messages FROM {sql.l
 
 
 def stream_ingest_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One table after an ingest, a file load, and an ingest that lost its checkpoint, with each row's writer."""
+    """One table after an ingest, a file load, and an ingest that lost its checkpoint, with each row's writer.
+
+    The replay reads the topics from the start, so it takes back the keys that the files had replaced.
+    Keys that only the files brought stay.
+    """
     topics, names = datasets.topics(spark, data_dir), topic_names(INGESTED_TOPICS)
     table = scratch_payment_table(spark)
     PaymentIngest(topics, names, table, _job_folder(spark)).catch_up()
@@ -86,7 +101,10 @@ STREAM_INGEST_REPLAY_SQL = f"""
 
 
 def files_to_topic_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole flow: publish the files, ingest the topic into a new table, and total it by nature."""
+    """The whole flow: publish the files, ingest the topic into a new table, and total it by nature.
+
+    No file is refused on this way in: lines are read by position, and the last line of a key wins.
+    """
     table = scratch_payment_table(spark)
     PaymentIngest(_published(spark, data_dir, DEFAULT_TOPIC), [DEFAULT_TOPIC], table, _job_folder(spark)).catch_up()
     return rankings.totals(table.read(), "nature_of_payment", rounded=True)
@@ -101,7 +119,10 @@ FILES_TO_TOPIC_TO_REPORT_SQL = f"""
 
 
 def payer_index_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payer index of a copy of the payments, kept in step while the corrections are ingested."""
+    """The payer index of a copy of the payments, kept in step while the corrections are ingested.
+
+    The index is keyed like the table, so a payment that moves to another payer leaves no stale entry.
+    """
     table = datasets.copy_of_payments(spark, data_dir)
     index = index_by_payer(table, scratch_folder(spark, "index"))
     PaymentIngest(datasets.topics(spark, data_dir), [CORRECTIONS_TOPIC], table, _job_folder(spark), [index]).catch_up()
@@ -113,7 +134,10 @@ PAYER_INDEX_UPKEEP_SQL = f"""
 
 
 def compact_table_by_key(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Merge all messages into a copy of the payments batch by batch and compact it; each row names its file."""
+    """Merge all messages into a copy of the payments batch by batch and compact it; each row names its file.
+
+    Compaction drops superseded versions and gives every file a key range of its own, which lookups can skip.
+    """
     table = datasets.copy_of_payments(spark, data_dir)
     backfill(datasets.messages(spark, data_dir), table, batches)
     table.compact()

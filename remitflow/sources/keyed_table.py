@@ -24,9 +24,11 @@ SIGN = "sign"
 MAX_PUSHED_KEYS = 256
 
 _BOOKKEEPING = [
+    # Of a key's versions, the greatest by these two is current: a time in microseconds, then the message's position.
     StructField("_as_of", LongType()),
     StructField("_message", StructType([MESSAGE[name] for name in MESSAGE_ORDER])),
     StructField("_deleted", BooleanType()),
+    # How many input rows this version stands for, and which kind of job wrote it.
     StructField("_writes", LongType()),
     StructField("_written_by", StringType()),
 ]

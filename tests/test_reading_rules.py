@@ -70,13 +70,12 @@ def test_strict_pick_on_every_short_line(spark, positions):
     def expected(line):
         values = brute_force.strict_split(line)
         by_position = dict(enumerate(values or [], 1))
-        picked = [by_position.get(position) for position in positions]
-        return line, picked + [None] * (3 - len(positions)), values is not None
+        return line, [by_position.get(position) for position in positions], values is not None
 
     lines = all_texts('é,"\n', 7)
-    pattern = csv_fields.strict_pattern(F.lit(positions).cast("array<int>"), 3)
-    fields = csv_fields.pick_strictly(F.col("text"), pattern, 3)
-    values = F.transform(F.slice(fields, 1, 3), csv_fields.field_value)
+    gaps = csv_fields.gaps_before(F.lit(positions).cast("array<int>"), 3)
+    fields = csv_fields.pick_strictly(F.col("text"), gaps, 3)
+    values = F.transform(F.slice(fields, 1, len(positions)), csv_fields.field_value)
     assert_same_rows(texts(spark, lines).select("text", values, fields[3] == ""), map(expected, lines))
 
 

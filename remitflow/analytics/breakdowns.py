@@ -44,10 +44,13 @@ def amount_bands(payments: DataFrame) -> DataFrame:
 
 def months_by_nature(payments: DataFrame) -> DataFrame:
     """Count, total and greatest amount per calendar month and nature. Invalid dates make up the month null."""
+    # Added up by the date's text first, so that each date is read once per nature and not once per payment.
     return (
-        payments.withColumn("paid_on", valid_date(F.col("date_payment")))
-        .groupBy(month_number(F.col("paid_on")).alias("pay_month"), "nature_of_payment")
+        payments.groupBy("date_payment", "nature_of_payment")
         .agg(F.count("*").alias("cnt"), F.sum("amount").alias("total"), F.max("amount").alias("max_amount"))
+        .withColumn("paid_on", valid_date(F.col("date_payment")))
+        .groupBy(month_number(F.col("paid_on")).alias("pay_month"), "nature_of_payment")
+        .agg(F.sum("cnt").alias("cnt"), F.sum("total").alias("total"), F.max("max_amount").alias("max_amount"))
         .withColumn("pay_month", month_label(F.col("pay_month")))
     )
 

@@ -69,15 +69,15 @@ def rules() -> dict[str, Column]:
 
 def offending_records(records: DataFrame) -> DataFrame:
     """The records that break any rule, with the names of those rules in ``broken_rules``."""
-    return _checked(records).where(F.size("broken_rules") > 0)
+    return computed_once(records, "broken_rules", names_where(rules())).where(F.size("broken_rules") > 0)
 
 
-def violations_per_payer(records: DataFrame) -> DataFrame:
-    """Per reporting payer, how many records break each rule and how many break any."""
-    per_rule = (F.count_if(F.array_contains("broken_rules", name)).alias(name) for name in rules())
-    any_rule = F.count_if(F.size("broken_rules") > 0).alias("bad_records")
-    return _checked(records).groupBy("payer_id").agg(F.count("*").alias("records"), *per_rule, any_rule)
-
-
-def _checked(records: DataFrame) -> DataFrame:
-    return computed_once(records, "broken_rules", names_where(rules()))
+def violations_per_payer(records: DataFrame, offending: DataFrame) -> DataFrame:
+    """Per reporting payer, its records, and how many of its ``offending_records`` break each rule and any."""
+    broken = F.col("broken_rules")
+    both = records.select("payer_id").unionByName(offending.select("payer_id", broken), allowMissingColumns=True)
+    return both.groupBy("payer_id").agg(
+        F.count_if(broken.isNull()).alias("records"),
+        *(F.count_if(F.array_contains(broken, name)).alias(name) for name in rules()),
+        F.count(broken).alias("bad_records"),
+    )

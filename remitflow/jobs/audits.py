@@ -23,5 +23,5 @@ def record_change_feed(messages: DataFrame, payments: DataFrame, folder: str) ->
 
 def audit_records(records: DataFrame, folder: str) -> DataFrame:
     """Write the records that break a rule, with those rules, and return the counts per reporting payer."""
-    record_quality.offending_records(records).write.parquet(folder)
-    return record_quality.violations_per_payer(records)
+    offending = save(record_quality.offending_records(records), folder)
+    return record_quality.violations_per_payer(records, offending)

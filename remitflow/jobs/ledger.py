@@ -33,9 +33,12 @@ class LoadLedger:
 
     def load_new(self, lines: DataFrame) -> None:
         """Load, or refuse, the files among these lines that no earlier run has handled."""
-        delivery = validate(self.pending(lines))
-        if delivery.verdicts.isEmpty():
+        pending = self.pending(lines)
+        first_new = pending.agg(F.min("file_id")).first()[0]
+        if first_new is None:
             return
+        # New files have the greatest ids, so this bound lets the scan skip the text of the old ones.
+        delivery = validate(pending.where(F.col("file_id") >= first_new))
         run = self._last_run() + 1
         abandoned = self._entries.read().where(F.col("run") >= run)
         self._entries.apply_changes(signed(abandoned, self._figures(delivery).withColumn("run", F.lit(run))))

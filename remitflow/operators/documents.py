@@ -11,15 +11,16 @@ from remitflow.schemas import PAYMENT, PAYMENT_COLUMNS, PAYMENT_VALUES
 _READERS = {StringType(): as_text, DoubleType(): as_number}
 
 
-def read_documents(documents: DataFrame) -> DataFrame:
+def read_documents(documents: DataFrame, *keep: str) -> DataFrame:
     """The documents under the declared payment schema, and whether each is ``readable`` at all.
 
     Unknown members are ignored, and a member of the wrong type spoils no other column.
+    The columns named in ``keep`` are passed on.
     """
     parsed = F.col("parsed")
     values = [_READERS[PAYMENT[name].dataType](member(parsed, name)).alias(name) for name in PAYMENT_VALUES]
     objects = computed_once(documents, "parsed", parse_object(F.col("doc_json")))
-    return objects.select("_id", *values, parsed.isNotNull().alias("readable"))
+    return objects.select("_id", *values, parsed.isNotNull().alias("readable"), *keep)
 
 
 def field_census(documents: DataFrame) -> DataFrame:
@@ -34,17 +35,19 @@ def field_census(documents: DataFrame) -> DataFrame:
 
 def compare_with_stored(documents: DataFrame, payments: DataFrame) -> DataFrame:
     """Look every document up by key and tell whether it is absent, unreadable, the same or different."""
-    asked = read_documents(documents).select("_id", "readable", F.struct(*PAYMENT_VALUES).alias("asked"))
     # The keys alone are often small enough to broadcast, which spares the stored table its shuffle.
     wanted = payments.join(documents.select("_id"), "_id", "left_semi")
     stored = wanted.select("_id", F.struct(*PAYMENT_VALUES).alias("stored"))
+    # Only a document that has a stored row to be compared with is worth parsing.
+    needed_text = F.when(F.col("stored").isNotNull(), F.col("doc_json"))
+    compared = read_documents(documents.join(stored, "_id", "left").withColumn("doc_json", needed_text), "stored")
     status = (
         F.when(F.col("stored").isNull(), "absent")
         .when(~F.col("readable"), "unreadable")
-        .when(F.col("asked") == F.col("stored"), "same")
+        .when(F.struct(*PAYMENT_VALUES) == F.col("stored"), "same")
         .otherwise("different")
     )
-    return asked.join(stored, "_id", "left").select(
+    return compared.select(
         "_id",
         status.alias("status"),
         F.col("stored.payer").alias("stored_payer"),

@@ -1,0 +1,13 @@
+"""Case folding that leaves everything outside A-Z alone."""
+
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ASCII_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
+
+
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z in lower case."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)

@@ -17,11 +17,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitflow.llm.ascii_case import ASCII_LOWER, ascii_lower
 from remitflow.llm.documents import whole_text
 
-# After A-Z are folded: runs of a-z, digits and anything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# In lower case, words are runs of a-z, digits and anything outside ASCII.
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The Kelvin sign is the one character outside ASCII whose lower case is inside; a kappa takes its place.
+_KELVIN, _KAPPA = "\N{KELVIN SIGN}", "\N{GREEK SMALL LETTER KAPPA}"
 
 
 class Template(NamedTuple):
@@ -81,7 +82,8 @@ def scan_licenses(
     is repeated. Ties in rarity go to the earlier word. An empty table gives an empty result.
     """
     vocabulary = sorted({word for template in templates for word in _split(template.wording)})
-    worded = docs.select("doc_id", F.regexp_extract_all(ascii_lower(whole_text()), F.lit(WORD), 0).alias("words"))
+    lowered = F.lower(F.replace(whole_text(), F.lit(_KELVIN), F.lit(_KAPPA)))
+    worded = docs.select("doc_id", F.array_remove(F.split(lowered, _BETWEEN_WORDS), "").alias("words"))
     idf = _inverse_document_frequencies(worded, vocabulary)
     entries = [_index_entry(number, template, idf, anchors) for number, template in enumerate(templates)]
     index = F.from_json(F.lit(json.dumps(entries)), _INDEX)
@@ -98,7 +100,7 @@ def scan_licenses(
 
 
 def _split(wording: str) -> list[str]:
-    return re.findall(WORD, wording.translate(ASCII_LOWER))
+    return [word for word in re.split(_BETWEEN_WORDS, wording.replace(_KELVIN, _KAPPA).lower()) if word]
 
 
 def _inverse_document_frequencies(worded: DataFrame, vocabulary: list[str]) -> dict[str, float]:

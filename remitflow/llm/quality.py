@@ -42,14 +42,17 @@ class WordVectors:
 
     @property
     def pooled_width(self) -> int:
-        return 2 * self.table.shape[1] + 2
+        return 2 * self.table.shape[1] + 3
 
     def of(self, text: str) -> np.ndarray:
         """The vector of each token of a text."""
         return self.table[_rows_of(_tokens([text]).hashes(), len(self.table))]
 
     def pooled(self, texts: Sequence[str]) -> np.ndarray:
-        """Per text: the mean and the deviation of its vectors, and the logarithms of how many, and how many differ."""
+        """Per text, the mean and the deviation of its vectors, and three figures that these cannot show.
+
+        They are the logarithm of the number of vectors, the share that is distinct, and the share of the commonest.
+        """
         tokens = _tokens(texts)
         rows = _rows_of(tokens.hashes(), len(self.table))
         pools = np.zeros((len(texts), self.pooled_width), np.float32)
@@ -58,7 +61,8 @@ class WordVectors:
             shares, vectors = (counts / max(end - start, 1)).astype(np.float32), self.table[distinct]
             mean = shares @ vectors
             deviation = np.sqrt(np.maximum(shares @ vectors**2 - mean**2, 0))
-            pool[:] = np.concatenate((mean, deviation, np.log1p([end - start, len(distinct)])))
+            figures = np.log1p(end - start), len(distinct) / max(end - start, 1), shares.max(initial=0)
+            pool[:] = np.concatenate((mean, deviation, figures))
         return pools
 
 

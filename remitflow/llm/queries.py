@@ -8,10 +8,26 @@ DuckDB stands beside the function.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitflow.llm import exact_dedup, language, licenses, quality, toxicity, url_filter
+from remitflow.llm import (
+    exact_dedup,
+    jaccard_join,
+    language,
+    licenses,
+    neighbours,
+    packing,
+    quality,
+    sentence_pieces,
+    toxicity,
+    url_filter,
+)
+from remitflow.llm.word_cache import tokenizer_file
 
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.7
+PIECE_MODEL = "piece_bpe_32k.model"
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+SEQUENCE_LENGTH = 2048
+END_OF_DOCUMENT = 1
 
 # The licences whose every mention by name is counted.
 LICENSE_NAMES = (
@@ -140,5 +156,36 @@ FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
 """
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its class and its number of partners by five-word shingles and a similarity of 0.8."""
+    return jaccard_join.jaccard_join(table(spark, data_dir, "documents"))
+
+
+def document_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The SentencePiece ids of every document, their number, and whether they decode to its text again."""
+    docs, model_file = table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    encoded = sentence_pieces.encode_documents(docs, model_file, verify=True)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of each one whose id is divisible by 100."""
+    embeddings = table(spark, data_dir, "embeddings")
+    return neighbours.build_index(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return packing_layout(table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack the documents into sequences of 2048 tokens. Each piece carries a checksum in place of its ids."""
+    vocabulary = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = packing.cut_into_pieces(docs, vocabulary, SEQUENCE_LENGTH, END_OF_DOCUMENT)
+    pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.pack(pieces, SEQUENCE_LENGTH)
+
+
 def _with_prediction(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select("doc_id", held_out(), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -52,11 +52,11 @@ def text_features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Cues:
-    """The features that the model weighs, numbered from 0."""
+    """The features that the model weighs, numbered from 0, and the evidence that each leans to the toxic side."""
 
-    def __init__(self, hashes: np.ndarray):
+    def __init__(self, hashes: np.ndarray, evidence: np.ndarray):
         self._hashes = pd.Index(hashes)
-        self.count = len(hashes)
+        self.count, self.evidence = len(hashes), evidence
 
     def present(self, texts: Sequence[str]) -> pa.ListArray:
         """The distinct cues of each text, in order."""
@@ -124,7 +124,7 @@ def train_toxicity_model(
     max_cues: int = 8192,
     min_evidence: float = 12.0,
     pairing: float = 1.0,
-    sparsity: float = 0.3,
+    sparsity: float = 5.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Fit on the whole texts of at most ``max_examples`` documents named by ``labels`` (doc_id, label; 1 is toxic).
@@ -132,7 +132,8 @@ def train_toxicity_model(
     Spark counts all features of the sample and keeps the ``max_cues`` that lean most clearly to the toxic side, by
     a likelihood-ratio statistic of at least ``min_evidence``. Only the numbers of those cues are collected, for the
     examples and for at most as many distinct effects of a swap. ``pairing`` weighs the mean counterfactual penalty
-    against the mean loss, and ``sparsity`` is the price of a unit of weight, in units of one example's loss.
+    against the mean loss. A unit of weight costs ``sparsity`` over its cue's evidence, counted in the loss of one
+    example, so that a well-attested insult can flag a text alone while chance associations stay at zero.
 
     Null labels are passed over, and a null text is an empty example. Without examples of both kinds there are no
     cues, and every text gets the same score: near 0, unless all examples are toxic.
@@ -179,7 +180,7 @@ def _select_cues(sample: DataFrame, max_cues: int, min_evidence: float) -> Cues:
     # Long texts have more features, so chance is measured by the toxic share of the characters, not of the texts.
     volume = dict(sample.groupBy("toxic").agg(F.sum(F.octet_length("text") + 1)).collect())
     if len(volume) < 2:
-        return Cues(np.zeros(0, np.int64))
+        return Cues(np.zeros(0, np.int64), np.zeros(0))
     share = volume[True] / sum(volume.values())
 
     partial = sample.select("text", "toxic").mapInArrow(_count_features, "feature long, toxic long, clean long")
@@ -191,7 +192,8 @@ def _select_cues(sample: DataFrame, max_cues: int, min_evidence: float) -> Cues:
 
     evidence = surprise(toxic, share) + surprise(clean, 1 - share)
     leaning = counts.where((toxic / share > 3 * clean / (1 - share)) & (evidence >= min_evidence))
-    return Cues(leaning.orderBy(evidence.desc(), "feature").limit(max_cues).toArrow()["feature"].to_numpy())
+    best = leaning.select("feature", evidence.alias("evidence")).orderBy(F.desc("evidence"), "feature").limit(max_cues)
+    return Cues(*(column.to_numpy() for column in best.toArrow().columns))
 
 
 def _swap_effects(sample: DataFrame, cues: Cues, swap: IdentitySwap) -> DataFrame:
@@ -223,7 +225,7 @@ def _fit(cues: Cues, examples: pa.Table, swaps: pa.Table, pairing: float, sparsi
         errors = importance * (sigmoid(present.times(weights) + bias) - toxic)
         changes = 2 * penalties * (lost.times(weights) - gained.times(weights))
         slopes = present.transposed_times(errors) + lost.transposed_times(changes) - gained.transposed_times(changes)
-        return [2 * roots * (slopes + sparsity), errors.sum(keepdims=True)]
+        return [2 * roots * (slopes + sparsity / cues.evidence), errors.sum(keepdims=True)]
 
     descend([roots, bias], gradients, steps=500, rate=0.1)
     return ToxicityModel(cues, roots**2, float(bias[0]))

@@ -5,10 +5,11 @@ that could equal a rule, which turns matching into an equi-join. The join key is
 expression's SHA-256; the few rows that find a partner are then confirmed by the full digest.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitflow.llm.ascii_case import ascii_lower
 from remitflow.operators.joins import attach
 
 RULE_SCHEMA = "host string, path string, verdict string"
@@ -34,7 +35,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
     url = F.coalesce(F.col("url"), F.lit(""))
     urls = pages.select(
         "page_id",
-        ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
+        _ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
     rules = _normalised(rules)
@@ -58,8 +59,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
     )
 
 
+def _ascii_lower(text: Column) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def _normalised(rules: DataFrame) -> DataFrame:
-    host = ascii_lower(F.col("host"))
+    host = _ascii_lower(F.col("host"))
     path = F.regexp_replace(F.coalesce(F.col("path"), F.lit("")), "^(?=[^/])", "/")
     usable = rules.where((F.col("host") != "") & F.col("verdict").isNotNull())
     return usable.select(host.alias("host"), path.alias("path"), F.concat(host, path).alias("rule"), "verdict")

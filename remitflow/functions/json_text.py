@@ -1,9 +1,10 @@
 """Strict reading of JSON objects with Spark's own parser.
 
-``from_json`` alone has two gaps: it ignores whatever follows the first value, and read as text,
-the number 12 looks like the string "12". ``parse_object`` closes both. It parses the text as the
-first element of an array that must end with a seal, and beforehand puts a tag at the start of
-every string. The other functions here read such tagged names and values.
+``from_json`` alone has three gaps: it ignores whatever follows the first value; read as text, the
+number 12 looks like the string "12"; and it respells numbers as doubles. ``parse_object`` closes them.
+It parses the text as the first element of an array that must end with a seal. Beforehand it puts a
+tag at the start of every string, and turns every number into a string with another tag. The other
+functions here read such tagged names and values.
 """
 
 from pyspark.sql import Column
@@ -11,8 +12,12 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TAG = "~"
+_NUMBER_TAG = "#"
 _SEAL = "seal"
 _REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# Each match goes on from the last, so none starts inside a string. A malformed number is left for the parser.
+_UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})(?=\s*+[,}}\]])'
 
 
 def parse_object(text: Column) -> Column:
@@ -22,6 +27,7 @@ def parse_object(text: Column) -> Column:
     """
     seal = F.xxhash64(text).cast("string")
     tagged = F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_TAG}$1')
+    tagged = F.regexp_replace(tagged, _UP_TO_NEXT_NUMBER, f'$1"{_NUMBER_TAG}$2"')
     sealed = F.concat(F.lit("["), tagged, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]"))
 
     def unseal(pair: Column) -> Column:
@@ -49,15 +55,14 @@ def json_type(value: Column) -> Column:
 
 
 def as_text(value: Column) -> Column:
-    """A tagged name or string as plain text, and any other value as its compact JSON."""
-    untagged = F.regexp_replace(value, f'"{_TAG}{_REST_OF_STRING}', '"$1')
-    return F.when(value.startswith(_TAG), F.substr(value, F.lit(2))).otherwise(untagged)
+    """A tagged name or string as plain text, and any other value as its compact JSON, numbers as they were spelt."""
+    untagged = F.regexp_replace(value, f'"{_NUMBER_TAG}([^"]*)"|("){_TAG}{_REST_OF_STRING}', "$1$2$3")
+    return F.when(F.left(value, F.lit(1)).isin(_TAG, _NUMBER_TAG), F.substr(value, F.lit(2))).otherwise(untagged)
 
 
 def as_number(value: Column) -> Column:
     """A tagged JSON number as a double, and any other value as null."""
-    # The parser hands on a number too great for a double as "Infinity", in quotes.
-    return F.when(json_type(value) == "number", F.btrim(value, F.lit('"')).try_cast("double"))
+    return F.when(value.startswith(_NUMBER_TAG), F.substr(value, F.lit(2)).try_cast("double"))
 
 
 def _without_repeats(members: Column) -> Column:

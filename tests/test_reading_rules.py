@@ -226,3 +226,10 @@ def test_census_counts_as_by_pythons_parser(spark, documents):
             ids.setdefault((name, types.get(type(member), "null")), []).append(document["_id"])
     expected = [(*field, len(found), min(found), field[0] in schemas.PAYMENT_COLUMNS) for field, found in ids.items()]
     assert_same_rows(rows_of(field_census(frame(spark, documents, schemas.DOCUMENT))), expected)
+
+
+def test_a_number_in_a_text_column_keeps_its_spelling(spark):
+    values = ["1e999", "12345678901234567890.5", "12345678.0", "-0", '[1.50,"#2","3",{"#":4E0}]']
+    documents = [{"_id": value, "doc_json": f'{{"x":"1,","payer": {value} }}'} for value in values]
+    read = read_documents(frame(spark, documents, schemas.DOCUMENT))
+    assert_same_rows(read.select("_id", "payer"), zip(values, values))

@@ -17,24 +17,34 @@ _ITEMS_PER_TASK = 10_000
 _ROUNDING_SLACK = 1e-9
 
 
-def rare_item_buckets(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
-    """For sets of bounded size: a bucket for every two of a set's rarest items (Wang et al., 2012).
+def rare_item_buckets(members: DataFrame, threshold: float, min_size: int, width: int) -> DataFrame:
+    """For sets of bounded size: a bucket for every ``width`` of a set's rarest items (Wang et al., 2012).
 
-    Of two sets that share n items, the two rarest of those are among the n - 2 most common of neither
-    set. So similar sets that share two items always meet, and an item that nearly all have is rarely used.
+    Of two sets that share n items, the w rarest of those are among the n - w most common of neither set.
+    So similar sets always meet, and an item that nearly all have is rarely used. A set so small that it
+    need not share ``width`` items also gets the narrower buckets, where it meets only others as small.
     """
     size, described = F.col("size"), _descriptions(members)
     least_shared = F.greatest(threshold * size, threshold * (size + min_size) / (1 + threshold))
-    usable = (size - F.ceil(least_shared - _ROUNDING_SLACK) + 2).cast("int")
+    least_shared = F.ceil(least_shared - _ROUNDING_SLACK)
     rarest_first = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("item").alias("item"))))["item"]
-    return (
+    choices = (
         spread(attach(members, members.groupBy("item").count(), ["item"]), "owner")
         .groupBy(*described)
-        .agg(F.slice(rarest_first, 1, usable).alias("items"))
-        .select("*", F.posexplode("items").alias("place", "first"))
-        .withColumn("second", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))))
-        .select(*described, F.xxhash64("first", "second").alias("bucket"))
+        .agg(rarest_first.alias("items"))
+        .withColumn("width", F.explode(F.sequence(F.least(least_shared, F.lit(width)), F.lit(width))))
+        .withColumn("items", F.slice("items", 1, (size - least_shared + F.col("width")).cast("int")))
+        .withColumn("bucket", F.lit(0))
     )
+    for taken in range(width):
+        options = F.when(F.col("width") > taken, F.col("items")).otherwise(F.lit([0]))
+        choices = choices.select("*", F.posexplode(options).alias("place", "item")).select(
+            *described,
+            "width",
+            F.slice("items", F.col("place") + 2, F.size("items")).alias("items"),
+            F.xxhash64("bucket", "item").alias("bucket"),
+        )
+    return choices.select(*described, "bucket")
 
 
 def min_hash_buckets(members: DataFrame, hashes: int, bands: int) -> DataFrame:
@@ -53,11 +63,10 @@ def min_hash_buckets(members: DataFrame, hashes: int, bands: int) -> DataFrame:
     )
 
 
-def band_shape(sets: int, threshold: float, recall: float) -> tuple[int, int]:
-    """Hashes per band, more for more sets so that buckets stay small, and the bands needed for the recall."""
-    hashes = max(3, round(math.log(max(sets, 1), 8)) - 3)
+def bands_needed(hashes: int, threshold: float, recall: float) -> int:
+    """How many bands of so many hashes give a pair at the threshold this chance of meeting."""
     agreement = threshold**hashes
-    return hashes, 1 if agreement >= 1 else math.ceil(math.log(1 - recall) / math.log(1 - agreement))
+    return 1 if agreement >= 1 else math.ceil(math.log(1 - recall) / math.log(1 - agreement))
 
 
 def _descriptions(members: DataFrame) -> list[str]:

@@ -6,6 +6,7 @@ then compared with everything in their buckets. A candidate must pass a bound co
 and its true similarity is then counted by a join, so no large set is ever gathered into one row.
 """
 
+from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
@@ -14,29 +15,36 @@ from pyspark.sql import functions as F
 
 from remitflow.operators.joins import attach, matching, not_matching
 from remitflow.operators.ranking import best, greatest_per_key
-from remitflow.operators.set_signatures import band_shape, min_hash_buckets, rare_item_buckets
-from remitflow.sources.scratch import materialize, materialize_counted
+from remitflow.operators.set_signatures import bands_needed, min_hash_buckets, rare_item_buckets
+from remitflow.sources.scratch import materialize
 
-SMALL_SET = 16
-# With up to this many candidates per set, checking them all is cheaper than another pass.
-_FEW_CANDIDATES = 4
 _MASKS = [f"mask{word}" for word in range(4)]
 # What is known of a set without its items. Plain columns, as a struct would be unpacked for every pair.
 _SUMMARY = ["owner", "size", *_MASKS]
 
 
+@dataclass(frozen=True)
+class Signatures:
+    """How sets are put into buckets. Wider signatures cost more rows, and keep buckets small among more sets."""
+
+    # A pair is always found if one of its sets has at most so many items; its buckets name so many rare items.
+    small_set: int = 16
+    rare_items: int = 3
+    # Any other pair is found by bands of so many minimum hashes: with this chance at the threshold, or a better one.
+    hashes_per_band: int = 4
+    recall: float = 0.96
+
+
 def similar_partners(
-    members: DataFrame, threshold: float, min_size: int = 1, recall: float = 0.96, small_set: int = SMALL_SET
+    members: DataFrame, threshold: float, min_size: int = 1, signatures: Signatures = Signatures()
 ) -> DataFrame:
     """At most one row (owner, partner, similarity) per owner, with an exact Jaccard similarity >= threshold.
 
-    A pair that shares two items is always found if one of its sets is small. Any other pair is found
-    with the probability ``recall`` if it is right at the threshold, and more surely if it is closer.
+    The search depends on the arguments alone, and not on how many sets or candidates there are.
     """
     members = materialize(members, "members")
-    sets, set_count = materialize_counted(_summaries(members).where(F.col("size") >= min_size), "sets")
-    buckets = _buckets(members, sets, threshold, min_size, small_set, band_shape(set_count, threshold, recall))
-    buckets = materialize(buckets, "buckets")
+    sets = materialize(_summaries(members).where(F.col("size") >= min_size), "sets")
+    buckets = materialize(_buckets(members, sets, threshold, min_size, signatures), "buckets")
 
     def add_verified(known: DataFrame, pairs: DataFrame) -> DataFrame:
         return known.unionByName(not_matching(_closest(pairs, members, threshold), known, ["owner"]))
@@ -46,12 +54,10 @@ def similar_partners(
     settled = materialize(_closest(_likeliest(with_leaders), members, threshold), "partners")
 
     searched = not_matching(buckets, settled, ["owner"]).join(_as_partners(buckets), "bucket")
-    candidates, candidate_count = materialize_counted(_likely(searched, threshold), "candidates")
-    if candidate_count > _FEW_CANDIDATES * set_count:
-        # One partner is enough, so a set's other candidates are checked only if its likeliest fails.
-        settled = materialize(add_verified(settled, _likeliest(candidates)), "partners")
-        candidates = not_matching(candidates, settled, ["owner"])
-    return add_verified(settled, candidates.distinct())
+    candidates = materialize(_likely(searched, threshold), "candidates")
+    # One partner is enough, so a set's other candidates are checked only if its likeliest fails.
+    settled = materialize(add_verified(settled, _likeliest(candidates)), "partners")
+    return add_verified(settled, not_matching(candidates, settled, ["owner"]).distinct())
 
 
 def _summaries(members: DataFrame) -> DataFrame:
@@ -65,16 +71,14 @@ def _summaries(members: DataFrame) -> DataFrame:
     )
 
 
-def _buckets(
-    members: DataFrame, sets: DataFrame, threshold: float, min_size: int, small_set: int, bands: tuple[int, int]
-) -> DataFrame:
+def _buckets(members: DataFrame, sets: DataFrame, threshold: float, min_size: int, shape: Signatures) -> DataFrame:
     """The buckets of each set. One of several equal sets stands for them all; they meet by their fingerprint."""
     distinct_sets = greatest_per_key(sets, ["fingerprint"], _SUMMARY).select(*_SUMMARY)
     items, size = attach(members, distinct_sets, ["owner"]), F.col("size")
-    may_suit_a_small_set = items.where(size <= small_set / threshold)
-    large_or_tiny = items.where((size > small_set) | (size <= 1 / threshold))
-    by_rare_items = rare_item_buckets(may_suit_a_small_set, threshold, min_size)
-    return by_rare_items.unionByName(min_hash_buckets(large_or_tiny, *bands))
+    may_suit_a_small_set, large = items.where(size <= shape.small_set / threshold), items.where(size > shape.small_set)
+    by_rare_items = rare_item_buckets(may_suit_a_small_set, threshold, min_size, shape.rare_items)
+    bands = bands_needed(shape.hashes_per_band, threshold, shape.recall)
+    return by_rare_items.unionByName(min_hash_buckets(large, shape.hashes_per_band, bands))
 
 
 def _as_partners(buckets: DataFrame) -> DataFrame:

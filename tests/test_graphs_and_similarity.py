@@ -7,11 +7,12 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from remitflow.operators import similar_sets
 from remitflow.operators.bipartite import k_core, page_rank
 from remitflow.operators.components import connected_components
 from remitflow.operators.edit_distance import close_pairs
 from remitflow.operators.overlap import overlapping_pairs
-from remitflow.operators.set_signatures import band_shape
+from remitflow.operators.set_signatures import bands_needed
 from remitflow.operators.similar_sets import similar_partners
 from remitflow.plans import network
 from tests.brute_force import edit_distance
@@ -201,7 +202,21 @@ def test_crowds_of_look_alikes_and_huge_sets_find_partners(spark):
     assert {owner for owner, _, _ in found} == sets.keys() - {"alone"}
 
 
-@pytest.mark.parametrize("sets", [0, 1000, 10**6, 10**9])
-def test_bands_keep_the_recall_at_any_size(sets):
-    hashes, bands = band_shape(sets, 0.5, 0.96)
-    assert 1 - (1 - 0.5**hashes) ** bands >= 0.96
+@pytest.mark.parametrize("hashes", [1, 3, 4, 7])
+def test_bands_keep_the_recall_at_any_width(hashes):
+    assert 1 - (1 - 0.5**hashes) ** bands_needed(hashes, 0.5, 0.96) >= 0.96
+
+
+def test_the_search_in_buckets_grows_about_as_the_physicians(spark, small_dir, large_dir, monkeypatch):
+    joins, likely = [], similar_sets._likely
+
+    def noted(candidates, threshold):
+        joins.append(candidates)
+        return likely(candidates, threshold)
+
+    def rows_searched(data_dir):
+        network.similar_physician_peers(spark, data_dir)
+        return joins[-1].count()
+
+    monkeypatch.setattr(similar_sets, "_likely", noted)
+    assert rows_searched(large_dir) <= 15 * rows_searched(small_dir)

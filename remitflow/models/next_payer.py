@@ -1,18 +1,20 @@
 """The payers most likely to start paying a physician."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitflow.functions.text import filled
 from remitflow.models.features import SCORED_YEAR, paid_before, specialty_field
 from remitflow.operators.joins import attach
 from remitflow.operators.partitions import spread
-from remitflow.operators.ranking import best, greatest_first, top_per_group
+from remitflow.operators.ranking import best, top_per_group
 from remitflow.sources.scratch import materialize
 
 _LINK = ["physician_id", "payer"]
 # Stands in for a field in the list that covers all physicians. No real field is empty.
 _EVERYONE = ""
+_PLACES_PER_ROW = 1000
+_LOTS = 1024
 
 
 def next_payers(payments: DataFrame, k: int = 5, year: int = SCORED_YEAR) -> DataFrame:
@@ -25,16 +27,20 @@ def next_payers(payments: DataFrame, k: int = 5, year: int = SCORED_YEAR) -> Dat
     history = payments.where(filled(*_LINK) & paid_before(year))
     links = materialize(history.select(*_LINK, specialty_field().alias("field")).distinct(), "links")
     physicians = materialize(_physicians(links, k), "physicians")
-    lists = materialize(_lists(links, physicians, physicians.agg(F.max("needed")).first()[0] or k), "lists")
+    lists = materialize(_lists(links, physicians), "lists")
 
     # The general list is read only where the field's own might run out.
     lengths = materialize(lists.groupBy("field").agg(F.count("*").alias("length")), "lists")
     own_and_general = F.array_compact(F.array("field", F.lit(_EVERYONE)))
     to_read = F.when(F.col("length") >= F.col("needed"), F.array("field")).otherwise(own_and_general)
+    # The long list of a busy physician is read in stretches, by several tasks.
+    stretches = attach(physicians, lengths, ["field"], "left").withColumn(
+        "first", F.explode(F.sequence(F.lit(1), "needed", F.lit(_PLACES_PER_ROW)))
+    )
     places = (
-        spread(attach(physicians, lengths, ["field"], "left"), "physician_id")
+        spread(stretches, "physician_id", "first")
         .withColumn("field", F.explode(to_read))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), "needed")))
+        .withColumn("place", F.explode(F.sequence("first", F.least("needed", F.col("first") + _PLACES_PER_ROW - 1))))
     )
     preference = F.col("place") + F.when(F.col("field") == _EVERYONE, F.col("needed")).otherwise(0)
     candidates = attach(places, lists, ["field", "place"]).groupBy(*_LINK).agg(F.min(preference).alias("preference"))
@@ -49,14 +55,22 @@ def _physicians(links: DataFrame, k: int) -> DataFrame:
     return links.groupBy("physician_id", "field").count().groupBy("physician_id").agg(field, needed)
 
 
-def _lists(links: DataFrame, physicians: DataFrame, length: int) -> DataFrame:
-    """Per field, and for everyone, the payers by their ``place`` in the number of physicians paid."""
+def _lists(links: DataFrame, physicians: DataFrame) -> DataFrame:
+    """Per field, and for everyone, the payers by their ``place`` in the number of physicians paid.
+
+    No task sorts a whole list. Payers that tie are dealt to lots, each lot is numbered by itself, and only
+    the sizes of the lots are added up in order.
+    """
     reach = (
         attach(links.drop("field"), physicians, ["physician_id"])
         .withColumn("field", F.explode(F.array("field", F.lit(_EVERYONE))))
         .where(F.col("field").isNotNull())
         .groupBy("field", "payer")
-        .count()
+        .agg(F.count("*").alias("paid"))
+        .withColumn("lot", F.pmod(F.xxhash64("payer"), F.lit(_LOTS)))
     )
-    ranking = top_per_group(reach, ["field"], greatest_first(F.col("count"), "payer"), length)
-    return ranking.select("field", F.col("rank").alias("place"), "payer")
+    lot = ["field", "paid", "lot"]
+    through = F.sum("count").over(Window.partitionBy("field").orderBy(F.desc("paid"), "lot"))
+    lots = reach.groupBy(*lot).count().select(*lot, (through - F.col("count")).alias("before"))
+    numbered = reach.withColumn("within", F.row_number().over(Window.partitionBy(*lot).orderBy("payer")))
+    return numbered.join(lots, lot).select("field", (F.col("before") + F.col("within")).alias("place"), "payer")

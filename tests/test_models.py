@@ -187,6 +187,14 @@ def test_next_payers(spark, request, folder):
     assert hits > 1.5 * popular_hits or folder == "awkward_dir"
 
 
+def test_a_physician_with_thousands_of_payers_gets_the_few_that_are_left(spark):
+    shared = [payment(physician_id=physician, payer=f"known {n}") for physician in "12" for n in range(5000)]
+    payments = frame(spark, [*shared, *(payment(physician_id="2", payer=f"new {n}") for n in range(3))])
+    found = rows_of(next_payers(payments))
+    assert sorted((physician, rank) for physician, rank, _ in found) == [("1", 1), ("1", 2), ("1", 3)]
+    assert {payer for *_, payer in found} == {"new 0", "new 1", "new 2"}
+
+
 def test_planted_oddities_get_the_highest_scores(spark):
     draw = np.random.default_rng(12)
 

@@ -114,3 +114,9 @@ def payer_lookup_rows(payments: DataFrame) -> DataFrame:
     """The rows of all ``payer_lookups``, each with its ``lookup_name``."""
     united = labelled_union(payer_lookups(payments), "lookup_name")
     return united.select("lookup_name", "payer", "_id", "amount", "nature_of_payment")
+
+
+def key_and_amount_lookup_rows(payments: DataFrame) -> DataFrame:
+    """The whole payments found by the standard key prefix, and those above 2000, each with its ``lookup_name``."""
+    found = {"key_prefix": payments.where(F.col("_id").startswith(KEY_PREFIX)), "over_2000": above(payments, 2000)}
+    return labelled_union(found, "lookup_name").select("lookup_name", *payments.columns)

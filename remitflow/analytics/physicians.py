@@ -7,7 +7,7 @@ from remitflow.functions.amounts import cents
 from remitflow.functions.dates import valid_date
 from remitflow.functions.text import filled, null_if_empty
 from remitflow.operators.columns import dated
-from remitflow.operators.ranking import best
+from remitflow.operators.ranking import best, greatest_per_key
 from remitflow.operators.spans import merge_spans, short_spans
 
 
@@ -36,6 +36,24 @@ def summary(payments: DataFrame) -> DataFrame:
     )
 
 
+def directory(records: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per physician of either input: name and place from their latest record, and their stored payments."""
+    described = records.select(
+        F.col("physician_profile_id").alias("physician_id"),
+        valid_date(F.col("payment_publication_date")).alias("published_on"),
+        F.col("physician_last_name").alias("last_name"),
+        F.col("physician_first_name").alias("first_name"),
+        F.col("recipient_city").alias("city"),
+        F.col("recipient_state").alias("state"),
+        F.lit(True).alias("has_record"),
+    )
+    named = greatest_per_key(described.where(filled("physician_id")), ["physician_id"], described.columns[1:])
+    received = payments.where(filled("physician_id")).groupBy("physician_id")
+    paid = received.agg(F.count("*").alias("cnt"), F.sum("amount").alias("revenue"))
+    entries = named.join(paid, "physician_id", "full").fillna({"has_record": False, "cnt": 0})
+    return entries.select("physician_id", "first_name", "last_name", "city", "state", "has_record", "cnt", "revenue")
+
+
 def threshold_crossings(payments: DataFrame, threshold: float = 10_000) -> DataFrame:
     """The day on which a physician's receipts in a calendar year first reached the threshold."""
     days = (

@@ -1,12 +1,13 @@
-"""How payments change: pending changes, full histories, and the latest publication of each record."""
+"""How payments change: pending changes, full histories, and what each publication says of each record."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from remitflow.functions.dates import valid_date
 from remitflow.functions.text import filled, names_where
 from remitflow.operators.messages import accepted_payments
 from remitflow.operators.ranking import greatest_per_key
-from remitflow.operators.records import keyed_records
+from remitflow.operators.records import keyed_records, priced_records
 from remitflow.operators.runs import value_runs
 from remitflow.schemas import MESSAGE_ID, MESSAGE_ORDER, PAYMENT_VALUES
 from remitflow.sources.scratch import materialize
@@ -54,3 +55,38 @@ def latest_records(records: DataFrame) -> DataFrame:
     keyed = keyed_records(records.where(filled("record_id")))
     latest = greatest_per_key(keyed, ["record_id"], precedence, F.count("*").alias("versions"))
     return latest.select("record_id", "_id", "payer", "amount", "nature_of_payment", "published_on", "versions")
+
+
+def restatements(records: DataFrame) -> DataFrame:
+    """Per publication, payer and program year: the records standing then, and how many were added or restated.
+
+    A version stands from its publication to the record's next. Versions are added up per such period first, so
+    that only those sums are repeated for each publication, of which there is at most one a day.
+    """
+    reported = ["amount", "payer_id", "program_year"]
+    since, until, published_on = F.col("since"), F.col("until"), F.col("published_on")
+    dated = records.withColumn("since", valid_date(F.col("payment_publication_date")))
+    taken = priced_records(dated.where(filled("record_id") & since.isNotNull()))
+    in_turn = Window.partitionBy("record_id").orderBy(since)
+    periods = (
+        greatest_per_key(taken, ["record_id", "since"], reported)
+        .withColumns({"until": F.lead(since).over(in_turn), "earlier": F.lag(F.struct(*reported)).over(in_turn)})
+        .groupBy("payer_id", "program_year", since, until)
+        .agg(
+            F.count("*").alias("records"),
+            F.sum("amount").alias("total"),
+            F.count_if(F.isnull("earlier")).alias("added"),
+            F.count_if(F.col("earlier") != F.struct(*reported)).alias("restated"),
+        )
+    )
+    periods = materialize(periods, "periods")
+    publications = F.lit(periods.agg(F.collect_set(since)).first()[0]).cast("array<date>")
+    covered = F.filter(publications, lambda day: (day >= since) & (until.isNull() | (day < until)))
+    return (
+        periods.withColumn("published_on", F.explode(covered))
+        .groupBy(published_on, "payer_id", "program_year")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("records", "total")),
+            *(F.sum(F.col(name) * (published_on == since).cast("int")).alias(name) for name in ("added", "restated")),
+        )
+    )

@@ -8,6 +8,7 @@ import threading
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from remitflow.jobs.index_benefit import compare_lookups
 from remitflow.jobs.ledger import LoadLedger
 from remitflow.jobs.publish import publish_lines
 from remitflow.jobs.record_load import merge_records
+from remitflow.jobs.retire import RetiredPayments
 from remitflow.plans.catalog import UnknownArgument, all_plans, plan_arguments
 from remitflow.schemas import PAYMENT_COLUMNS, RECORD
 from remitflow.session import build_session
@@ -26,15 +28,15 @@ from remitflow.sources.csv_files import FileCatalog, read_lines
 from remitflow.sources.exports import MonthlyFolders, write_json_documents
 from remitflow.sources.index import SecondaryIndex
 from remitflow.sources.keyed_table import KeyedTable
-from remitflow.sources.payment_table import create_payment_table, offer_to_sql, read_payments
-from remitflow.sources.scratch import save
+from remitflow.sources.payment_table import create_payment_table, offer_to_sql, query_payments, read_payments
+from remitflow.sources.scratch import is_one_machine, save
 from remitflow.sources.tables import AppendTable, Table
 from remitflow.sources.topics import DEFAULT_TOPIC, INGESTED_TOPICS, FolderTopics, KafkaTopics, Topics, topic_names
 from remitflow.streaming.alerts import LargePaymentAlerts
 from remitflow.streaming.corrections import CorrectionMatches
 from remitflow.streaming.health import WindowHealth
 from remitflow.streaming.ingest import PaymentIngest
-from remitflow.streaming.job import DEFAULT_INTERVAL, MicroBatchJob, request_stop
+from remitflow.streaming.job import DEFAULT_INTERVAL, MicroBatchJob, job_folder, job_inputs, request_stop
 from remitflow.streaming.resends import ResendFilter
 from remitflow.streaming.revenue import PhysicianRevenue
 from remitflow.streaming.sessions import PayerSessions
@@ -61,6 +63,7 @@ _ARGUMENTS = {
     "--ledger": {"default": "LAKE/ledger", "help": "the table of the files handled so far"},
     "--quarantine": {"default": "LAKE/bad_lines", "help": "the table of the lines set aside"},
     "--records": {"default": "LAKE/records", "help": "Parquet files with the 75 record columns"},
+    "--archive": {"default": "LAKE/retired", "help": "the table of the retired rows"},
     "--topic": {"default": DEFAULT_TOPIC, "help": "the topic"},
     "--topics": {"default": INGESTED_TOPICS, "help": "the topics, separated by commas"},
     "--topic-folder": {"default": "LAKE/topics", "help": "the folder that holds the topics"},
@@ -71,7 +74,7 @@ _ARGUMENTS = {
     "--interval": {"default": DEFAULT_INTERVAL, "help": "the time from one batch to the next"},
     "--once": {"action": "store_true", "help": "stop when the messages that are there now are done"},
     "--fail-fast": {"action": "store_true", "help": "fail at a rejected message instead of quarantining it"},
-    "--keep-index": {"action": "append", "metavar": "INDEX", "help": "an index to update with each batch"},
+    "--quiet": {"action": "store_true", "help": "only count and store the values, without printing them"},
     "--keep-totals": {"metavar": "TOTALS", "help": "a table of totals per nature to update with each batch"},
     "--index": {"default": "LAKE/payments_index", "help": "the secondary index"},
     "--column": {"default": "payer", "help": "the indexed column"},
@@ -152,28 +155,38 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     publish_lines(read_lines(_delivered(spark, args)), _topics(spark, args), args.topic)
 
 
-@command("tail", "--topic", *_STREAM)
-def _tail(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Follow a topic, keeping every raw value and counting each batch."""
-    job = TopicTail(_topics(spark, args), f"{args.jobs}/tail-{args.topic}", args.topic)
-    _run(job, args)
-    return job.read()
+@command("tail", "--topic", "--quiet", *_STREAM)
+def _tail(spark: SparkSession, args: Namespace) -> None:
+    """Follow a topic: print and keep every raw value as it arrives, and count each batch."""
+    topics, show = _topics(spark, args), None if args.quiet else partial(print, flush=True)
+    _run(TopicTail(topics, _job_folder(args, f"tail-{args.topic}", topics, [args.topic]), args.topic, show), args)
 
 
-@command("ingest", "--topics", "--table", "--fail-fast", "--keep-index", "--keep-totals", *_STREAM)
+@command("ingest", "--topics", "--table", "--fail-fast", "--keep-totals", *_STREAM)
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Insert or replace the payments of topics in the table."""
     table = KeyedTable(spark, args.table)
-    indexes = [SecondaryIndex(table, location) for location in args.keep_index or []]
     totals = [NatureTotals(table, args.keep_totals)] if args.keep_totals else []
-    names, folder = topic_names(args.topics), f"{args.jobs}/ingest"
-    _run(PaymentIngest(_topics(spark, args), names, table, folder, [*indexes, *totals], args.fail_fast), args)
+    topics, names = _topics(spark, args), topic_names(args.topics)
+    folder = _job_folder(args, "ingest", topics, names, table)
+    _run(PaymentIngest(topics, names, table, folder, totals, args.fail_fast), args)
+
+
+@command("retire", "--topics", "--table", "--archive", *_BROKER, "--jobs")
+def _retire(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Let a stopped ingest catch up, and archive the rows that its corrections left behind under an old key."""
+    topics, names, table = _topics(spark, args), topic_names(args.topics), KeyedTable(spark, args.table)
+    ingest = PaymentIngest(topics, names, table, _job_folder(args, "ingest", topics, names, table)).catch_up()
+    archive = RetiredPayments(table, args.archive)
+    archive.retire_rekeyed(ingest.latest_messages())
+    return archive.read()
 
 
 @command("monitor", "monitor", *_STREAM)
 def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a streaming monitor on the topics."""
-    job = _MONITORS[args.monitor](_topics(spark, args), f"{args.jobs}/{args.monitor}")
+    topics, names = _topics(spark, args), topic_names(INGESTED_TOPICS) if args.monitor == "corrections" else None
+    job = _MONITORS[args.monitor](topics, _job_folder(args, args.monitor, topics, names))
     _run(job, args)
     return job.read()
 
@@ -181,7 +194,8 @@ def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("alert", "--table", *_STREAM)
 def _alert(spark: SparkSession, args: Namespace) -> DataFrame:
     """Raise an alert for every large payment on the topics."""
-    job = LargePaymentAlerts(_topics(spark, args), KeyedTable(spark, args.table), f"{args.jobs}/alerts")
+    topics, table = _topics(spark, args), KeyedTable(spark, args.table)
+    job = LargePaymentAlerts(topics, table, _job_folder(args, "alerts", topics, table=table))
     _run(job, args)
     return job.read()
 
@@ -213,15 +227,22 @@ def _top_specialties(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("find", "--table", "--where", "--fields", "--limit")
 def _find(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the payments that meet a condition as JSON documents."""
-    payments, fields = read_payments(spark, args.table), args.fields.split(",")
-    return json_reports.find(payments, F.expr(args.where), fields, args.limit).select("doc_json")
+    question = partial(json_reports.find, condition=F.expr(args.where), fields=args.fields.split(","), limit=args.limit)
+    return query_payments(spark, args.table, question).select("doc_json")
 
 
 @command("sql", "statement", "--table")
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer SQL text on the payments at a location."""
-    offer_to_sql(read_payments(spark, args.table))
-    return spark.sql(args.statement)
+
+    def question(payments: DataFrame) -> DataFrame:
+        offer_to_sql(payments)
+        return spark.sql(args.statement)
+
+    # Choosing an index plans the statement twice, and Spark carries out anything but a query as soon as it is planned.
+    if args.statement.lstrip().upper().startswith("SELECT"):
+        return query_payments(spark, args.table, question)
+    return question(read_payments(spark, args.table))
 
 
 @command("show", "location")
@@ -233,7 +254,7 @@ def _show(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command("index", "--table", "--column", "--index")
 def _index(spark: SparkSession, args: Namespace) -> None:
-    """Add a secondary index to the table, or bring an existing one up to date."""
+    """Add a secondary index, which all later writes keep current and queries use by themselves."""
     SecondaryIndex.create(KeyedTable(spark, args.table), args.index, args.column).sync()
 
 
@@ -285,7 +306,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        result = _commands[args.command][0](build_session(f"remitflow {args.command}"), args)
+        spark = build_session(f"remitflow {args.command}")
+        if args.uses_default_lake and not is_one_machine(spark):
+            raise FileNotFoundError("on a cluster, name a folder that all machines share with --lake")
+        result = _commands[args.command][0](spark, args)
     except (AnalysisException, FileNotFoundError, FileExistsError, UnknownArgument) as mistake:
         # Spark appends the whole plan to its messages.
         log.error("%s", str(mistake).strip().splitlines()[0])
@@ -297,7 +321,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parse(argv: Sequence[str] | None) -> Namespace:
     parser = argparse.ArgumentParser(prog="remitflow", description="Ingest, store and analyse payment reports.")
-    parser.add_argument("--lake", default="lake", help="the folder for which LAKE stands in locations (default: lake)")
+    parser.add_argument("--lake", help="the folder for which LAKE stands in locations (default: lake)")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (function, arguments) in _commands.items():
         about = inspect.getdoc(function)
@@ -310,9 +334,11 @@ def _parse(argv: Sequence[str] | None) -> Namespace:
         sub.add_argument("--width", type=int, default=0, help="cut shown values to this length; 0 cuts nothing")
     commands.add_parser("plans", help="List the ready-made plans.")
     args = parser.parse_args(argv)
-    for name, value in vars(args).items():
-        if isinstance(value, str) and value.startswith("LAKE/"):
-            setattr(args, name, args.lake + value.removeprefix("LAKE"))
+    in_lake = [name for name, value in vars(args).items() if isinstance(value, str) and value.startswith("LAKE/")]
+    args.uses_default_lake = args.lake is None and bool(in_lake or getattr(args, "out", "") is None)
+    args.lake = args.lake or "lake"
+    for name in in_lake:
+        setattr(args, name, args.lake + getattr(args, name).removeprefix("LAKE"))
     return args
 
 
@@ -331,6 +357,15 @@ def _topics(spark: SparkSession, args: Namespace) -> Topics:
     return FolderTopics(spark, args.topic_folder, args.batch_limit).create()
 
 
+def _job_folder(
+    args: Namespace, name: str, topics: Topics, names: Sequence[str] | None = None, table: Table | None = None
+) -> str:
+    """The same command resumes its job. With another source, other topics or another table, it starts a new one."""
+    folder = job_folder(topics.spark, f"{args.jobs}/{name}", job_inputs(topics, names, table))
+    log.info("the job's folder is %s", folder)
+    return folder
+
+
 def _out(args: Namespace) -> str:
     folder = args.out or f"{args.lake}/out/{args.command}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
     log.info("writing to %s", folder)

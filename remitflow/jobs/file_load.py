@@ -16,7 +16,8 @@ from remitflow.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-REFUSALS_LOGGED = 100
+_REFUSALS = """file_id bigint, records bigint, broken_lines bigint, bad_amounts bigint, first_bad_line bigint,
+    missing_columns int"""
 _QUARANTINE = "file_id bigint, line_no bigint, reason string, line_text string"
 
 
@@ -27,15 +28,25 @@ class Delivery(NamedTuple):
     records: DataFrame
 
     def store(self, table: KeyedTable, batch: BatchId | None = None) -> None:
+        """Record every refused file in the table's ``refused_files``, and only then write the records."""
+        refused = self.verdicts.where(~F.col("accepted"))
+        if total := refused.count():
+            refusals = refused_files(table)
+            refusals.put(refused)
+            first = refused.orderBy("file_id").first().asDict()
+            log.warning("refused %d files, all listed in %s; the first: %s", total, refusals.location, first)
         _store(self.records, table, batch)
 
 
+def refused_files(table: KeyedTable) -> KeyedTable:
+    """The files that strict loads into this table have refused, each with what is wrong with it."""
+    return KeyedTable.create(table.spark, f"{table.location}/refused_files", _REFUSALS, ["file_id"], exist_ok=True)
+
+
 def validate(lines: DataFrame) -> Delivery:
-    """Parse the files once and log those that the strict load refuses. Nothing is stored yet."""
+    """Parse the files once and tell which of them the strict load takes. Nothing is stored yet."""
     checked = materialize(check_lines(lines).drop("line_text"), "lines")
     verdicts = materialize(file_verdicts(checked), "verdicts")
-    for verdict in verdicts.where(~F.col("accepted")).orderBy("file_id").take(REFUSALS_LOGGED):
-        log.warning("refused: %s", verdict.asDict())
     records = matching(checked.where("is_record"), verdicts.where("accepted"), ["file_id"])
     return Delivery(verdicts, records.select(*LINE_ID, *PAYMENT_COLUMNS))
 

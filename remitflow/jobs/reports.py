@@ -15,6 +15,7 @@ from remitflow.sources.payment_table import offer_to_sql, read_payments
 from remitflow.sources.scratch import materialize
 
 _NATURE, _SPECIALTY = "nature_of_payment", "physician_specialty"
+_NOT_REPORTED = ("date_payment", "payer", _SPECIALTY)
 
 
 def query_report(spark: SparkSession, location: str, folder: str) -> DataFrame:
@@ -46,7 +47,9 @@ def query_report(spark: SparkSession, location: str, folder: str) -> DataFrame:
 def load_report(lines: DataFrame, table: KeyedTable, folder: str, physician_id: str = lookups.PHYSICIAN) -> DataFrame:
     """Run the strict load, and report on the records as loaded and on the table as read back."""
     records = load_files(lines, table).records
-    payments = table.read()
+    # The table is resolved once. Of all but the one physician, only the columns that are reported are kept.
+    listed_only = {name: F.when(F.col("physician_id") == physician_id, F.col(name)) for name in _NOT_REPORTED}
+    payments = materialize(table.read().withColumns(listed_only), "stored")
     listings = {
         "loaded_over_1000": lookups.above(records, 1000),
         "stored_physician": lookups.of_physician(payments, physician_id),

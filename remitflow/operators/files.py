@@ -27,7 +27,8 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def file_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per file with a well-formed header, how to read these columns, which the header may spell in any case.
 
-    ``gaps`` lead to those that the header names; ``slots`` tells which picked field each is, or -1.
+    ``positions`` tells where each stands, from 1, or 0. ``gaps`` lead from one to the next of those that the
+    header names, and ``slots`` tells which of the fields picked that way each is, or -1.
     """
     header, names, positions, ascending = map(F.col, ("line_text", "names", "positions", "ascending"))
     wanted = F.lit([HEADER_NAMES[column].lower() for column in columns])
@@ -38,6 +39,7 @@ def file_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         .transform(computed_once, "ascending", F.sort_array(F.array_remove(positions, 0)))
         .select(
             "file_id",
+            "positions",
             gaps_before(ascending, len(columns)).alias("gaps"),
             F.transform(positions, lambda at: F.array_position(ascending, at).cast("int") - 1).alias("slots"),
             F.size(ascending).alias("found"),
@@ -62,9 +64,16 @@ def split_by_header(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def wide_records(lines: DataFrame) -> DataFrame:
-    """The well-formed records of all files with all 75 columns as text, in their standard order."""
-    split = split_by_header(lines, RECORD_COLUMNS)
-    return split.where(F.col("is_record") & F.col("well_formed")).select(*LINE_ID, *RECORD_COLUMNS)
+    """Every record of all files with all 75 columns as text, which are null unless the line is ``well_formed``."""
+    layouts = materialize(file_layouts(lines, RECORD_COLUMNS).select("file_id", "positions"), "layouts")
+    line, positions = F.col("line_text"), F.col("positions")
+    records = attach(data_lines(lines).where(line != ""), layouts, ["file_id"], "left")
+    split = computed_once(records, "fields", F.when(is_well_formed(line), strict_fields(line))).select(
+        *LINE_ID,
+        F.col("fields").isNotNull().alias("well_formed"),
+        *(F.get("fields", positions[n].cast("int") - 1).alias(column) for n, column in enumerate(RECORD_COLUMNS)),
+    )
+    return split.withColumns({column: field_value(F.col(column)) for column in RECORD_COLUMNS})
 
 
 def check_lines(lines: DataFrame) -> DataFrame:

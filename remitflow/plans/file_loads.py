@@ -14,13 +14,17 @@ from remitflow.sources.scratch import scratch_folder
 
 
 def read_payment_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed records of all files, each read by its own header, with all 75 columns as text."""
+    """Every record of all files, each read by its own header, with all 75 columns as text.
+
+    A line with broken quoting is kept, with ``well_formed`` false and null in all 75.
+    """
     return wide_records(datasets.lines(spark, data_dir))
 
 
 READ_PAYMENT_FILES_SQL = f"""
-    SELECT file_id, line_no, {", ".join(f"{sql.cell(header)} AS {name}" for name, header in HEADER_NAMES.items())}
-    FROM {sql.SPLIT_LINES} WHERE is_record AND well_formed"""
+    SELECT file_id, line_no, well_formed,
+        {", ".join(f"if(well_formed, {sql.cell(header)}, NULL) AS {name}" for name, header in HEADER_NAMES.items())}
+    FROM {sql.SPLIT_LINES} WHERE is_record"""
 
 
 def validate_payment_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +51,8 @@ VALIDATE_PAYMENT_FILES_SQL = f"""
 def batch_load_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the payments after the strict load of all files.
 
-    A file that fails validation is logged and writes nothing, so that its sender can deliver it again
-    whole. Of the other files, each key's last record is inserted or replaces the stored row.
+    A file that fails validation is listed beside the table and writes nothing, so that its sender can
+    deliver it again whole. Of the other files, each key's last record is inserted or replaces the stored row.
     """
     table = datasets.copy_of_payments(spark, data_dir)
     load_files(datasets.lines(spark, data_dir), table)

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from remitflow.analytics import rankings
+from remitflow.analytics import lookups, rankings
 from remitflow.jobs.file_load import load_files
 from remitflow.jobs.publish import publish_lines
+from remitflow.jobs.retire import RetiredPayments
+from remitflow.jobs.together import run_together
 from remitflow.operators.messages import accepted_payments
 from remitflow.plans import sql_parts as sql
 from remitflow.schemas import MESSAGE_ID, PAYMENT_COLUMNS, PAYMENT_SOURCES
@@ -14,6 +16,7 @@ from remitflow.sources.scratch import scratch_folder
 from remitflow.sources.topics import CORRECTIONS_TOPIC, DEFAULT_TOPIC, INGESTED_TOPICS, FolderTopics, topic_names
 from remitflow.streaming.ingest import PaymentIngest, backfill
 from remitflow.streaming.rehearsal import crash_after_writing, in_batches
+from remitflow.streaming.standing import StandingQuestion
 from remitflow.streaming.tail import TopicTail
 
 
@@ -73,8 +76,8 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = in_batches(datasets.topics(spark, data_dir).read(names), 3)
     table = scratch_payment_table(spark)
     crash_after_writing(PaymentIngest(topics, names, table, folder), batch_number=1)
-    PaymentIngest(topics, names, table, folder).catch_up()
-    return table.read(provenance=True).withColumnRenamed("writes", "messages").select(*PAYMENT_COLUMNS, "messages")
+    applied = PaymentIngest(topics, names, table, folder).catch_up().latest_messages()
+    return table.read().join(applied.select("_id", "messages"), "_id", "left")
 
 
 STREAM_INGEST_RESTART_SQL = f"SELECT {sql.PAYMENT_COLUMNS}, messages FROM {sql.latest_messages('payments')}"
@@ -118,6 +121,49 @@ FILES_TO_TOPIC_TO_REPORT_SQL = f"""
     ) GROUP BY ALL"""
 
 
+def query_while_ingesting(spark: SparkSession, data_dir: str, batches: int = 3, show_values: bool = False) -> DataFrame:
+    """The last answers to a lookup by key and one by amount, which are put to a new table after every batch.
+
+    With ``show_values``, a tail beside the ingest prints the raw values of each batch and logs their number.
+    """
+    names, table = [DEFAULT_TOPIC], scratch_payment_table(spark)
+    topics = in_batches(datasets.topics(spark, data_dir).read(names), batches)
+    question = StandingQuestion(table, lookups.key_and_amount_lookup_rows)
+    jobs = [PaymentIngest(topics, names, table, _job_folder(spark), [question])]
+    if show_values:
+        jobs.append(TopicTail(topics, scratch_folder(spark, "tail"), show=print))
+    run_together(spark, *(job.catch_up for job in jobs))
+    return question.answer
+
+
+QUERY_WHILE_INGESTING_SQL = f"""
+    WITH stored AS (SELECT {sql.PAYMENT_COLUMNS} FROM {sql.latest_messages("payments")})
+    SELECT 'key_prefix' AS lookup_name, * FROM stored WHERE _id LIKE '98485%'
+    UNION ALL SELECT 'over_2000', * FROM stored WHERE amount > 2000"""
+
+
+def retire_rekeyed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest into a copy of the payments, then archive the rows that corrections left behind under an old key.
+
+    Returns the rows of table and archive; ``replaced_by`` names the current key of an archived one.
+    """
+    table, names = datasets.copy_of_payments(spark, data_dir), topic_names(INGESTED_TOPICS)
+    ingest = PaymentIngest(datasets.topics(spark, data_dir), names, table, _job_folder(spark)).catch_up()
+    archive = RetiredPayments(table, scratch_folder(spark, "retired"))
+    archive.retire_rekeyed(ingest.latest_messages())
+    return table.read().unionByName(archive.read(), allowMissingColumns=True)
+
+
+RETIRE_REKEYED_PAYMENTS_SQL = f"""
+    WITH current_keys AS (
+        SELECT nullif(regexp_extract(_id, '_([0-9]+)$', 1), '') AS record, _id AS current_key
+        FROM {sql.latest_messages("payments", "corrections")}
+        QUALIFY row_number() OVER (PARTITION BY record ORDER BY {sql.LATEST_MESSAGE_FIRST}) = 1
+    )
+    SELECT {sql.PAYMENT_COLUMNS}, nullif(current_key, _id) AS replaced_by
+    FROM ({STREAM_INGEST_PAYMENTS_SQL}) LEFT JOIN current_keys ON record = regexp_extract(_id, '_([0-9]+)$', 1)"""
+
+
 def payer_index_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payer index of a copy of the payments, kept in step while the corrections are ingested.
 
@@ -125,7 +171,7 @@ def payer_index_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = datasets.copy_of_payments(spark, data_dir)
     index = index_by_payer(table, scratch_folder(spark, "index"))
-    PaymentIngest(datasets.topics(spark, data_dir), [CORRECTIONS_TOPIC], table, _job_folder(spark), [index]).catch_up()
+    PaymentIngest(datasets.topics(spark, data_dir), [CORRECTIONS_TOPIC], table, _job_folder(spark)).catch_up()
     return index.read()
 
 

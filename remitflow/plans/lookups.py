@@ -1,14 +1,21 @@
 """Listings and lookups on the stored payments."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from remitflow.analytics import lookups
+from remitflow.jobs.file_load import load_files
 from remitflow.jobs.index_benefit import compare_lookups
+from remitflow.jobs.record_load import merge_records
+from remitflow.operators.columns import labelled_union
 from remitflow.plans import sql_parts as sql
 from remitflow.sources import datasets
 from remitflow.sources.index import SecondaryIndex
-from remitflow.sources.payment_table import index_by_payer
-from remitflow.sources.scratch import scratch_folder
+from remitflow.sources.payment_table import index_by_payer, query_payments
+from remitflow.sources.scratch import materialize, scratch_folder
+from remitflow.sources.topics import INGESTED_TOPICS, topic_names
+from remitflow.streaming.ingest import PaymentIngest
 
 
 def payment_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +68,8 @@ FEBRUARY_KEY_LITERAL_SQL = "SELECT _id, amount FROM payments WHERE _id LIKE '%#_
 
 
 def payer_payments(spark: SparkSession, data_dir: str, payer: str = lookups.PAYER) -> DataFrame:
-    """All payments of one payer, without an index."""
-    return lookups.of_payer(datasets.payments(spark, data_dir), payer)
+    """All payments of one payer, from the table's payer index if it has one."""
+    return datasets.asked_of_payments(spark, data_dir, partial(lookups.of_payer, payer=payer))
 
 
 PAYER_PAYMENTS_SQL = """
@@ -71,7 +78,7 @@ PAYER_PAYMENTS_SQL = """
 
 def payer_name_search(spark: SparkSession, data_dir: str, text: str = lookups.PAYER_WORD) -> DataFrame:
     """The payments whose payer's name holds a text."""
-    return lookups.payer_contains(datasets.payments(spark, data_dir), text)
+    return datasets.asked_of_payments(spark, data_dir, partial(lookups.payer_contains, text=text))
 
 
 PAYER_NAME_SEARCH_SQL = "SELECT _id, amount, payer FROM payments WHERE payer LIKE '%Dental%'"
@@ -79,7 +86,7 @@ PAYER_NAME_SEARCH_SQL = "SELECT _id, amount, payer FROM payments WHERE payer LIK
 
 def distinct_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payer name once."""
-    return lookups.payer_names(datasets.payments(spark, data_dir))
+    return datasets.asked_of_payments(spark, data_dir, lookups.payer_names)
 
 
 DISTINCT_PAYERS_SQL = "SELECT DISTINCT payer FROM payments"
@@ -98,14 +105,47 @@ def payer_index_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.payer_lookup_rows(_payer_index(spark, data_dir).read())
 
 
-PAYER_INDEX_LOOKUPS_SQL = """
-    WITH entries AS (SELECT payer, _id, amount, nature_of_payment FROM payments)
+def _payer_lookups_on(rows: str) -> str:
+    return f"""
+    WITH entries AS (SELECT payer, _id, amount, nature_of_payment FROM {rows})
     SELECT 'first_payer' AS lookup_name, * FROM entries WHERE payer = 'Brelmoth Remedies Company'
     UNION ALL SELECT 'second_payer', * FROM entries WHERE payer = 'Tavrosk Cardio Devices Inc.'
     UNION ALL SELECT 'contains', * FROM entries WHERE payer LIKE '%Dental%'
     UNION ALL SELECT DISTINCT 'distinct', payer, NULL::VARCHAR, NULL::DOUBLE, NULL::VARCHAR FROM entries"""
 
 
+PAYER_INDEX_LOOKUPS_SQL = _payer_lookups_on("payments")
+
+
+def indexed_table_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payer lookups on a copy of the payments: once it is indexed, and after a stream, a load and a merge.
+
+    Neither the writers nor the lookups are told of the index. Each write updates it, and each lookup finds it.
+    """
+    table, topics = datasets.copy_of_payments(spark, data_dir), datasets.topics(spark, data_dir)
+    stages = {
+        "indexed": partial(index_by_payer, table, scratch_folder(spark, "index")),
+        "stream": PaymentIngest(topics, topic_names(INGESTED_TOPICS), table, scratch_folder(spark, "ingest")).catch_up,
+        "files": partial(load_files, datasets.lines(spark, data_dir), table),
+        "records": partial(merge_records, datasets.records(spark, data_dir), table),
+    }
+    answers = {}
+    for stage, write in stages.items():
+        write()
+        answers[stage] = materialize(query_payments(spark, table.location, lookups.payer_lookup_rows), "answers")
+    return labelled_union(answers, "stage").select("stage", *answers["indexed"].columns)
+
+
+INDEXED_TABLE_LOADS_SQL = f"""
+    WITH streamed AS ({sql.upserted(sql.latest_messages("payments", "corrections"))}),
+        loaded AS ({sql.upserted(sql.LAST_LOADED_RECORDS, "streamed")}),
+        merged AS ({sql.upserted(sql.LATEST_RECORDS, "loaded")})
+    SELECT 'indexed' AS stage, * FROM ({_payer_lookups_on("payments")})
+    UNION ALL SELECT 'stream', * FROM ({_payer_lookups_on("streamed")})
+    UNION ALL SELECT 'files', * FROM ({_payer_lookups_on("loaded")})
+    UNION ALL SELECT 'records', * FROM ({_payer_lookups_on("merged")})"""
+
+
 def payer_index_benefit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time taken and the rows read by each payer lookup, without the index and with it."""
     return compare_lookups(_payer_index(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from remitflow.analytics import payers, physicians
 from remitflow.plans import sql_parts as sql
 from remitflow.sources import datasets
+from remitflow.sources.scratch import output_folder, save
 
 
 def physician_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +22,27 @@ PHYSICIAN_SUMMARY_SQL = f"""
     WHERE physician_id <> '' GROUP BY ALL"""
 
 
+def physician_directory(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every physician's latest name and place beside their stored revenue, written as a table to ``out``."""
+    entries = physicians.directory(datasets.records(spark, data_dir), datasets.payments(spark, data_dir))
+    return save(entries, output_folder(spark, out, "directory"))
+
+
+PHYSICIAN_DIRECTORY_SQL = f"""
+    WITH named AS (
+        SELECT physician_profile_id AS physician_id, physician_first_name AS first_name,
+            physician_last_name AS last_name, recipient_city AS city, recipient_state AS state, true AS found
+        FROM payment_records
+        QUALIFY row_number() OVER (
+            PARTITION BY physician_id
+            ORDER BY {sql.day("payment_publication_date")} DESC, last_name DESC, first_name DESC, city DESC, state DESC
+        ) = 1
+    ), paid AS (SELECT physician_id, count(*) AS n, sum(amount) AS revenue FROM payments GROUP BY ALL)
+    SELECT physician_id, first_name, last_name, city, state, ifnull(found, false) AS has_record, ifnull(n, 0) AS cnt,
+        revenue
+    FROM named FULL JOIN paid USING (physician_id) WHERE physician_id <> ''"""
+
+
 def yearly_threshold_crossings(spark: SparkSession, data_dir: str, threshold: float = 10_000) -> DataFrame:
     """The day on which a physician's receipts in a year first reached the threshold."""
     return physicians.threshold_crossings(datasets.payments(spark, data_dir), threshold)

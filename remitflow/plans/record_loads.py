@@ -27,13 +27,7 @@ def upsert_payment_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-UPSERT_PAYMENT_RECORDS_SQL = sql.upserted(f"""(
-    SELECT * FROM {sql.PRICED_RECORDS}
-    QUALIFY row_number() OVER (
-        PARTITION BY _id
-        ORDER BY published_on DESC, amount DESC, payer DESC, physician_specialty DESC, nature_of_payment DESC,
-            physician_id DESC, date_payment DESC
-    ) = 1)""")
+UPSERT_PAYMENT_RECORDS_SQL = sql.upserted(sql.LATEST_RECORDS)
 
 
 def latest_record_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +42,27 @@ LATEST_RECORD_VERSIONS_SQL = f"""
     QUALIFY row_number() OVER (
         PARTITION BY record_id ORDER BY published_on DESC, amount DESC, _id DESC, payer DESC, nature_of_payment DESC
     ) = 1"""
+
+
+def publication_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payer's yearly figures as they stood at every publication, with the records that it added or restated."""
+    return versions.restatements(datasets.records(spark, data_dir))
+
+
+PUBLICATION_RESTATEMENTS_SQL = f"""
+    WITH taken AS (SELECT * FROM {sql.PRICED_RECORDS} WHERE record_id <> '' AND published_on IS NOT NULL),
+    standing AS (
+        SELECT publication, record_id, payer_id, program_year, amount, (amount, payer_id, program_year) AS reported
+        FROM taken JOIN (SELECT DISTINCT published_on AS publication FROM taken) ON published_on <= publication
+        QUALIFY row_number() OVER (
+            PARTITION BY publication, record_id
+            ORDER BY published_on DESC, amount DESC, payer_id DESC, program_year DESC
+        ) = 1
+    )
+    SELECT publication AS published_on, payer_id, program_year, count(*) AS records, sum(amount) AS total,
+        count(*) FILTER (turn = 1) AS added,
+        count(*) FILTER (turn > 1 AND earlier IS DISTINCT FROM reported) AS restated
+    FROM (
+        SELECT *, row_number() OVER so_far AS turn, lag(reported) OVER so_far AS earlier
+        FROM standing WINDOW so_far AS (PARTITION BY record_id ORDER BY publication)
+    ) GROUP BY ALL"""

@@ -59,11 +59,11 @@ def latest_messages(*topics: str) -> str:
     QUALIFY row_number() OVER (PARTITION BY _id ORDER BY {LATEST_MESSAGE_FIRST}) = 1)"""
 
 
-def upserted(winners: str) -> str:
-    """The payments after the rows of ``winners`` were inserted or replaced."""
+def upserted(winners: str, stored: str = "payments") -> str:
+    """The stored payments after the rows of ``winners`` were inserted or replaced."""
     return f"""
     WITH winners AS (SELECT {PAYMENT_COLUMNS} FROM {winners})
-    SELECT * FROM winners UNION ALL SELECT * FROM payments ANTI JOIN winners USING (_id)"""
+    SELECT * FROM winners UNION ALL SELECT * FROM {stored} ANTI JOIN winners USING (_id)"""
 
 
 PRICED_RECORDS = f"""(
@@ -74,6 +74,14 @@ PRICED_RECORDS = f"""(
     FROM (SELECT *, {number("total_amount_usdollars")} AS amount FROM payment_records)
     WHERE amount IS NOT NULL)"""
 
+LATEST_RECORDS = f"""(
+    SELECT * FROM {PRICED_RECORDS}
+    QUALIFY row_number() OVER (
+        PARTITION BY _id
+        ORDER BY published_on DESC, amount DESC, payer DESC, physician_specialty DESC, nature_of_payment DESC,
+            physician_id DESC, date_payment DESC
+    ) = 1)"""
+
 _CSV_FIELD = '"(?:[^"]|"")*"|[^,"]*'
 
 # Every line with its ``cells`` and the lower-case ``header`` of its file.

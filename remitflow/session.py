@@ -4,7 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from remitflow.sources.keyed_table import MAX_PUSHED_KEYS
+from remitflow.sources.keyed_table import KEYS_PER_LIST
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -13,11 +15,15 @@ SETTINGS = {
     # Spares a join its sorts once every partition of one side has turned out to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # For a longer list of keys, Parquet skips only what lies before the least or after the greatest.
-    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_KEYS),
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_LIST),
     # A stream runs the same few dozen plans with every batch, and should compile them only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Sketches of this many groups fit in a task's memory; beyond that, Spark sorts the rows instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # Streams remember every key, so their state belongs on disk, and a batch should upload only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.ui.enabled": "false",
 }
 

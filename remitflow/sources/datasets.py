@@ -10,8 +10,9 @@ from remitflow import schemas
 from remitflow.sources.csv_files import FileCatalog, read_lines
 from remitflow.sources.few_files import spread_few_files
 from remitflow.sources.filesystem import FileSystem
+from remitflow.sources.index import Question
 from remitflow.sources.keyed_table import KeyedTable
-from remitflow.sources.payment_table import read_payments, scratch_payment_table
+from remitflow.sources.payment_table import query_payments, read_payments, scratch_payment_table
 from remitflow.sources.scratch import scratch_folder
 from remitflow.sources.topics import FolderTopics
 
@@ -38,6 +39,11 @@ def payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_payments(spark, location(spark, data_dir, "payments"))
 
 
+def asked_of_payments(spark: SparkSession, data_dir: str, question: Question) -> DataFrame:
+    """The answer to a question about the payments, from an index if they have one that suits."""
+    return query_payments(spark, location(spark, data_dir, "payments"), question)
+
+
 def copy_of_payments(spark: SparkSession, data_dir: str) -> KeyedTable:
     """A scratch table that starts with the payments, for a job to write to."""
     return scratch_payment_table(spark, location(spark, data_dir, "payments"))

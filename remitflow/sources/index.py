@@ -5,18 +5,21 @@ reads only the part of the copy where that value lies. The key is the second sor
 spreads a very frequent value over as many files as it needs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Self
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from remitflow.sources.commits import BatchId
 from remitflow.sources.keyed_table import KeyedTable
 
+Question = Callable[[DataFrame], DataFrame]
+
 
 class SecondaryIndex:
-    """An index that knows which version of its table it reflects."""
+    """An index that is noted in its table, so that every write to the table updates it too."""
 
     def __init__(self, table: KeyedTable, location: str):
         self.table = table
@@ -36,15 +39,49 @@ class SecondaryIndex:
         if entries.is_new():
             version = table.version()
             entries.fill(table.read(version), table.size(), BatchId(table.location, version))
-        return cls(table, location)
+        index = cls(table, location)
+        table.add_index(entries.location)
+        return index
 
     def sync(self) -> None:
-        """Catch up with the table, whoever wrote to it. Only entries of the keys written since change."""
-        reflected, version = self.entries.last_batch(self.table.location), self.table.version()
-        if reflected < version:
-            changes = self.table.outcomes_between(reflected, version)
-            self.entries.apply_changes(changes, BatchId(self.table.location, version))
+        """Catch up with the table. There is work only if a writer stopped between the table and its index."""
+        self.entries.follow(self.table)
 
     def read(self) -> DataFrame:
-        """One entry per row of the table. Filters on the indexed column skip most of the files."""
+        """One entry per row of the table as it is now. Filters on the indexed column skip most of the files."""
+        self.sync()
         return self.entries.read()
+
+
+def answer(table: KeyedTable, question: Question) -> DataFrame:
+    """Put a question to the table's rows, or to an index that gives the same answer for less.
+
+    An index is used if it has all columns that the question reads, and the question filters by the indexed
+    column or reads no other.
+    """
+    indexes = [SecondaryIndex(table, location) for location in table.indexes()]
+    if indexes:
+        read, filtered = _columns_used(question(table.spark.read.schema(table.schema).parquet()))
+        for index in indexes:
+            column = index.entries.sort_by[0]
+            if read <= set(index.entries.schema.names) and (column in filtered or read == {column}):
+                return question(index.read().to(table.schema))
+    return question(table.read())
+
+
+def _columns_used(query: DataFrame) -> tuple[set[str], set[str]]:
+    """The columns that the query's file scans read, and those that they filter by, as Catalyst has worked out."""
+    execution, read, filtered = query._jdf.queryExecution(), set(), set()
+    # The scans of subqueries are planned later, so nothing is known of such a query.
+    if not execution.optimizedPlan().subqueriesAll().isEmpty():
+        return read, filtered
+    for leaf in _items(execution.sparkPlan().collectLeaves()):
+        if leaf.getClass().getSimpleName() == "FileSourceScanExec":
+            read.update(leaf.requiredSchema().fieldNames())
+            for condition in _items(leaf.dataFilters()):
+                filtered.update(column.name() for column in _items(condition.references().toSeq()))
+    return read, filtered
+
+
+def _items(sequence: JavaObject) -> list[JavaObject]:
+    return [sequence.apply(n) for n in range(sequence.size())]

@@ -1,37 +1,34 @@
-"""A table with one row per key, written by insert-or-replace.
+"""A table with one row per key, written by insert-or-replace. Of two writes, the one committed later wins.
 
-Writes only add versions; a read picks each key's newest. The large base is never regrouped for
-that: it is anti-joined with the keys written since the last compaction, and filters and
-projections reach its files.
+Writes only add versions; a read picks each key's newest. The base is never regrouped for that: it is
+scanned once, with the reader's filters and projections, and anti-joined with the keys written since.
+The write that takes those past a share of the base compacts the table, so the base stays its bulk.
 """
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
+from itertools import batched
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from remitflow.operators.joins import matching, not_matching
 from remitflow.operators.ranking import greatest_per_key
-from remitflow.schemas import MESSAGE, MESSAGE_ORDER
-from remitflow.sources.commits import BatchId, Commit, Write
-from remitflow.sources.tables import MIN_FILE_BYTES, SORTED_FILE_OPTIONS, Table
+from remitflow.sources.commits import BatchId, Commit
+from remitflow.sources.tables import MERGE_FAN_IN, MIN_FILE_BYTES, Table
 
 # In a set of changes, this column is -1 for a row as it was and +1 for a row as it is.
 SIGN = "sign"
-# Up to this many values of a lookup are handed to the Parquet reader as a filter.
-MAX_PUSHED_KEYS = 256
+COMPACT_AT_SHARE = 0.25
+# A lookup hands up to so many distinct values to the Parquet reader, which then reads one page for each.
+MAX_PUSHED_KEYS = 16_384
+# Spark turns each list into a chain of comparisons, which must not get too deep.
+KEYS_PER_LIST = 256
 
-_BOOKKEEPING = [
-    # Of a key's versions, the greatest by these two is current: a time in microseconds, then the message's position.
-    StructField("_as_of", LongType()),
-    StructField("_message", StructType([MESSAGE[name] for name in MESSAGE_ORDER])),
-    StructField("_deleted", BooleanType()),
-    # How many input rows this version stands for, and which kind of job wrote it.
-    StructField("_writes", LongType()),
-    StructField("_written_by", StringType()),
-]
+_BOOKKEEPING = [StructField("_deleted", BooleanType()), StructField("_written_by", StringType())]
 
 
 def signed(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -46,143 +43,135 @@ class KeyedTable(Table):
         self, rows: DataFrame, order: Sequence[str] = (), written_by: str | None = None, batch: BatchId | None = None
     ) -> None:
         """Insert or replace by key. Of rows with one key the greatest by ``order``, then by value, wins."""
-        winners = self._winners(rows, order).withColumn("_written_by", F.lit(written_by))
-        self._write_winners(winners, batch, Write.LOAD)
+        self.put(self._winners(rows, order), written_by, batch)
 
-    def upsert_messages(self, messages: DataFrame, batch: BatchId) -> None:
-        """Insert or replace by key, the greatest message winning in whichever batch it arrives.
-
-        Against other writers, a message counts as written when it was published, or when its stream
-        began if that is later. So a replay replaces what earlier runs wrote, a fresh correction
-        replaces a file load, and a straggler from before that load does not.
-        """
-        latest = self._log.latest()
-        if latest.holds(batch):
-            return
-        stamp = latest.next_stamp()
-        since = latest.writing_since(batch.writer, stamp)
-        winners = self._winners(messages, MESSAGE_ORDER).withColumns(
-            {
-                "_as_of": F.greatest(F.lit(since), F.unix_micros("published_at")),
-                "_message": F.struct(*MESSAGE_ORDER),
-                "_written_by": F.lit("stream"),
-            }
-        )
-        self._add(winners.to(self._stored_schema()), batch, stamp, Write.MESSAGES)
+    def put(self, rows: DataFrame, written_by: str | None = None, batch: BatchId | None = None) -> None:
+        """Insert or replace rows that are known to have distinct keys, without a shuffle."""
+        self._add(rows.withColumn("_written_by", F.lit(written_by)), batch)
 
     def apply_changes(self, changes: DataFrame, batch: BatchId | None = None) -> None:
         """Upsert the rows whose sign is +1, and delete the keys that come only with -1."""
-        winners = self._winners(changes, [SIGN]).withColumn("_deleted", F.col(SIGN) < 0)
-        self._write_winners(winners, batch, Write.CHANGES)
+        self._add(self._winners(changes, [SIGN]).withColumn("_deleted", F.col(SIGN) < 0), batch)
 
     def fill(self, rows: DataFrame, size: int, batch: BatchId | None = None) -> None:
         """Give a new table its first rows, sorted. They must have unique keys and take about ``size`` bytes."""
-        declared = rows.select(*self.schema.names).to(self.schema)
-        base = self._write(self._in_ranges(declared, size), **SORTED_FILE_OPTIONS)
+        base = self._write(self._in_ranges(rows.select(*self.schema.names).to(self.schema), size))
 
         def adopt(latest: Commit) -> Commit:
-            if latest.folders:
+            if latest.segments:
                 raise FileExistsError(f"{self.location} holds rows already")
-            return latest.after(batch, latest.next_stamp()).with_folder(base, Write.LOAD)
+            return latest.with_segment(base, batch)
 
         self._log.commit(adopt)
 
-    def read(self, version: int | None = None, provenance: bool = False) -> DataFrame:
+    def read(self, version: int | None = None, provenance: bool = False, keys: Column | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later writes don't change the DataFrame.
 
-        With ``provenance``, three columns follow: ``written_by``, ``writes`` (how many rows were
-        written for the key) and ``published_at`` (the stamp of the message that the row came from).
+        ``provenance`` adds the column ``written_by``. ``keys`` is a condition on key columns that every scan applies.
         """
-        commit = self._log.latest() if version is None else self._log.read(version)
-        base, written = self._scan(commit.base_folders), self._scan(commit.segment_folders)
-        if not commit.segments:
-            return self._visible(base, provenance, may_be_deleted=False)
-        if commit.base and (commit.base_has_messages or provenance):
-            current = self._newest(written.unionByName(matching(base, written, self.key)))
-        else:
-            current = self._newest(written) if len(commit.segments) > 1 else written
-        if not commit.base:
-            return self._visible(current, provenance)
-        untouched = self._visible(not_matching(base, written, self.key), provenance, may_be_deleted=False)
-        return untouched.unionByName(self._visible(current, provenance))
-
-    def lookup(self, keys: DataFrame, provenance: bool = False) -> DataFrame:
-        """The current rows that agree with a row of ``keys``, which has some or all of the key columns."""
-        commit = self._log.latest()
-        versions = matching(self._scan_near(commit, keys), keys.distinct(), keys.columns)
-        return self._visible(self._newest(versions) if len(commit.folders) > 1 else versions, provenance)
+        folders = (self._log.latest() if version is None else self._log.read(version)).folders
+
+        def wanted(stored: DataFrame) -> DataFrame:
+            return stored if keys is None else stored.where(keys)
+
+        current = wanted(self._scan(folders[:1]))
+        if len(folders) > 1:
+            written = wanted(self._versions(folders[1:]))
+            current = not_matching(current, written, self.key).unionByName(self._newest(written, folders[1:]))
+        origin = [F.col("_written_by").alias("written_by")] if provenance else []
+        return current.where(_is_live()).select(*self.schema.names, *origin)
+
+    def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows that agree with a row of ``keys``, which has some or all of the key columns."""
+        folders = (self._log.latest() if version is None else self._log.read(version)).folders
+        stored = self._versions(folders).where(self._may_match(keys) if folders else F.lit(False))
+        newest = self._newest(matching(stored, keys.distinct(), keys.columns), folders)
+        return newest.where(_is_live()).select(*self.schema.names)
 
     def changes_between(self, first: int, last: int) -> DataFrame:
         """The signed rows, before and after, of all keys written between two versions."""
-        added = self._scan(self._added_between(first, last))
-        earlier = matching(self._scan_near(self._log.read(first), added), added, self.key)
-        # An earlier version competes on both sides, as it stays current if only stragglers came after it.
-        both_sides = earlier.withColumn(SIGN, F.explode(F.lit([-1, 1])))
-        newest = self._newest(both_sides.unionByName(added.withColumn(SIGN, F.lit(1))), SIGN)
-        return newest.where(_is_live()).select(*self.schema.names, SIGN)
+        outcomes = self.outcomes_between(first, last)
+        return signed(self.lookup(outcomes.select(*self.key), first), outcomes.where(F.col(SIGN) > 0))
 
     def outcomes_between(self, first: int, last: int) -> DataFrame:
         """One row per key written between two versions: as it is now (+1), or as it was deleted (-1).
 
-        This is all that a copy of the table needs, and unlike ``changes_between`` it leaves the base
-        unread, unless that holds messages which may outrank the new rows.
+        This is all that a copy of the table needs, and it reads only the folders written in between.
         """
-        before, folders = self._log.read(first), self._added_between(first, last)
-        rivals = before if before.base_has_messages else replace(before, base=None)
-        outcomes = self._scan(folders)
-        if rivals.folders or len(folders) > 1:
-            earlier = matching(self._scan_near(rivals, outcomes), outcomes, self.key)
-            outcomes = self._newest(outcomes.unionByName(earlier))
+        folders = self._added_between(first, last)
+        outcomes = self._newest(self._versions(folders), folders)
         return outcomes.select(*self.schema.names, F.when(_is_live(), 1).otherwise(-1).alias(SIGN))
 
+    def follow(self, source: "KeyedTable") -> None:
+        """Bring this copy of some of the source's columns up to the source's latest version."""
+        copied, version = self.last_batch(source.location), source.version()
+        if source._added_between(copied, version):
+            self.apply_changes(source.outcomes_between(copied, version), BatchId(source.location, version))
+
+    def indexes(self) -> list[str]:
+        """The locations of the copies that every write to this table keeps current."""
+        return self._log.latest().indexes
+
+    def add_index(self, location: str) -> None:
+        if location not in self.indexes():
+            self._log.commit(lambda latest: replace(latest, indexes=[*latest.indexes, location]))
+
+    def _add(self, rows: DataFrame, batch: BatchId | None) -> None:
+        super()._add(rows.to(self._stored_schema()), batch)
+        for location in self.indexes():
+            KeyedTable(self.spark, location).follow(self)
+
+    def _first_to_merge(self, sizes: Sequence[int]) -> int | None:
+        base, *later = sizes
+        is_worth_a_job = sum(later) >= MIN_FILE_BYTES or len(later) >= MERGE_FAN_IN
+        return 0 if is_worth_a_job and sum(later) >= COMPACT_AT_SHARE * base else super()._first_to_merge(sizes)
+
     def _added_between(self, first: int, last: int) -> list[str]:
         commits = (self._log.read(number) for number in range(first + 1, last + 1))
         return [commit.added for commit in commits if commit.added]
 
     def _winners(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         values = [name for name in self.schema.names if name not in (*self.key, *order)]
-        return greatest_per_key(rows, self.key, [*order, *values], F.count("*").alias("_writes"))
-
-    def _write_winners(self, winners: DataFrame, batch: BatchId | None, kind: Write) -> None:
-        latest = self._log.latest()
-        if not latest.holds(batch):
-            stamp = latest.next_stamp()
-            self._add(winners.withColumn("_as_of", F.lit(stamp)).to(self._stored_schema()), batch, stamp, kind)
-
-    def _scan_near(self, commit: Commit, keys: DataFrame) -> DataFrame:
-        """Stored rows that include all versions of the keys. For a few keys, most of a sorted file is skipped."""
-        stored, leading = self._scan(commit.folders), self.sort_by[0]
-        if leading in keys.columns and self._size(commit.folders) > MIN_FILE_BYTES:
-            values = [row[0] for row in keys.select(leading).take(MAX_PUSHED_KEYS + 1)]
-            if len(values) <= MAX_PUSHED_KEYS and None not in values:
-                stored = stored.where(F.col(leading).isin(values))
-        return stored
-
-    def _newest(self, versions: DataFrame, *per: str) -> DataFrame:
+        return greatest_per_key(rows, self.key, [*order, *values])
+
+    def _may_match(self, keys: DataFrame) -> Column:
+        """A condition that all rows with these keys meet, and by which a scan can skip the other pages."""
+        leading = next(name for name in (*self.sort_by, *self.key) if name in keys.columns)
+        values = [row[0] for row in keys.select(leading).distinct().orderBy(leading).take(MAX_PUSHED_KEYS + 1)]
+        if len(values) > MAX_PUSHED_KEYS:
+            return F.lit(True)
+        lists = batched((value for value in values if value is not None), KEYS_PER_LIST)
+        return reduce(or_, (F.col(leading).isin(*some) for some in lists), F.isnull(leading) & F.lit(None in values))
+
+    def _versions(self, folders: Sequence[str]) -> DataFrame:
+        """The stored rows, each with the ``_turn`` of its folder among these."""
+        stored = self._scan(folders)
+        if len(folders) <= 1:
+            return stored
+        own_folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        names = F.lit([folder.rpartition("/")[2] for folder in folders])
+        return stored.withColumn("_turn", F.array_position(names, own_folder))
+
+    def _newest(self, versions: DataFrame, folders: Sequence[str]) -> DataFrame:
         # Each folder holds a key at most once, so even a hot key has only a few rows here.
-        same_key = Window.partitionBy(*self.key, *per).orderBy(F.desc("_as_of"), F.desc("_message"))
-        whole = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ranked = versions.withColumns({"_age": F.row_number().over(same_key), "_writes": F.sum("_writes").over(whole)})
-        return ranked.where(F.col("_age") == 1).drop("_age")
-
-    def _visible(self, stored: DataFrame, provenance: bool, may_be_deleted: bool = True) -> DataFrame:
-        origin = {"written_by": "_written_by", "writes": "_writes", "published_at": "_message.published_at"}
-        extra = [F.col(source).alias(name) for name, source in origin.items()] if provenance else []
-        return (stored.where(_is_live()) if may_be_deleted else stored).select(*self.schema.names, *extra)
+        if len(folders) <= 1:
+            return versions
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_turn")))
+        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "_turn")
 
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema.fields, *_BOOKKEEPING])
 
-    def _rewritten(self, folders: Sequence[str], is_whole_table: bool) -> DataFrame:
-        versions, size = self._scan(folders), self._size(folders)
+    def _rewritten(self, folders: Sequence[str], size: int, is_whole_table: bool) -> DataFrame:
+        versions = self._versions(folders)
         if self.sort_by == self.key:
             # The ranges bring a key's versions together, so one shuffle does for both steps.
-            current = self._newest(self._in_ranges(versions, size))
+            current = self._newest(self._in_ranges(versions, size), folders)
         else:
-            current = self._in_ranges(self._newest(versions), size)
+            current = self._in_ranges(self._newest(versions, folders), size)
         # A deletion has to stay as long as an older version may lie in another folder.
         return current.where(_is_live()) if is_whole_table else current
 
 
 def _is_live() -> Column:
-    return ~F.col("_deleted").eqNullSafe(True)
+    return ~F.coalesce("_deleted", F.lit(False))

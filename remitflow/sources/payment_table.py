@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from remitflow.schemas import PAYMENT
-from remitflow.sources.index import SecondaryIndex
+from remitflow.sources.index import Question, SecondaryIndex, answer
 from remitflow.sources.keyed_table import KeyedTable
 from remitflow.sources.scratch import scratch_folder
 
@@ -32,6 +32,13 @@ def read_payments(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(PAYMENT).parquet(location)
 
 
+def query_payments(spark: SparkSession, location: str, question: Question) -> DataFrame:
+    """Put a question to the payments at a location. A keyed table answers from an index where one suits."""
+    if KeyedTable.exists(spark, location):
+        return answer(KeyedTable(spark, location), lambda rows: question(rows.select(*PAYMENT.names)))
+    return question(spark.read.schema(PAYMENT).parquet(location))
+
+
 def offer_to_sql(payments: DataFrame) -> None:
     """Let SQL text in this session read these rows under the name ``payments``."""
     payments.createOrReplaceTempView(VIEW_NAME)
@@ -44,4 +51,4 @@ def ask(payments: DataFrame, sql: str, **parameters) -> DataFrame:
 
 def ask_location(spark: SparkSession, location: str, sql: str, **parameters) -> DataFrame:
     """Answer SQL text, as ``ask`` does, on the payments at a location. No table need be declared first."""
-    return ask(read_payments(spark, location), sql, **parameters)
+    return query_payments(spark, location, lambda payments: ask(payments, sql, **parameters))

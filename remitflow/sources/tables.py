@@ -1,7 +1,7 @@
 """Tables of Parquet folders that take each batch exactly once.
 
-A write costs only as much as its own rows, however large the table is. Small folders are merged
-as they pile up, so a stream that runs for months leaves its readers a few dozen folders.
+A write adds one folder. Small folders are merged as they pile up, so a stream that runs for months
+leaves its readers a few dozen, and a large folder is never rewritten for the sake of small ones.
 """
 
 import math
@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from remitflow.sources.commits import BatchId, Commit, CommitLog, Segment, Write
+from remitflow.sources.commits import BatchId, Commit, CommitLog, Segment
 from remitflow.sources.filesystem import FileSystem, unique_name
 
 MERGE_FAN_IN = 8
 MIN_FILE_BYTES = 1 << 20
 MAX_FILE_BYTES = 256 << 20
 # Small row groups and pages let a lookup skip most of a sorted file by its min/max statistics.
-SORTED_FILE_OPTIONS = {"parquet.block.size": 32 << 20, "parquet.page.row.count.limit": 2000}
+SORTED_FILE_OPTIONS = {"parquet.block.size": 32 << 20, "parquet.page.row.count.limit": 250}
 
 
 class Table:
@@ -81,7 +81,7 @@ class Table:
 
     def size(self) -> int:
         """The bytes that the latest version takes."""
-        return self._size(self._log.latest().folders)
+        return self._log.latest().size
 
     def compact(self, min_change: float = 0) -> None:
         """Rewrite the table into few, sorted files. Readers and writers carry on meanwhile.
@@ -89,17 +89,8 @@ class Table:
         A scheduled run can name a share of the base's size, below which the later writes are not worth it.
         """
         before = self._log.latest()
-        if not before.folders or self._size(before.segment_folders) < min_change * self._size(before.base_folders):
-            return
-        base = self._write(self._rewritten(before.folders, is_whole_table=True), **SORTED_FILE_OPTIONS)
-
-        def swap(latest: Commit) -> Commit:
-            if not set(before.folders) <= set(latest.folders):
-                raise RuntimeError(f"{self.location} was reorganised during the compaction; run it again")
-            later = [segment for segment in latest.segments if segment not in before.segments]
-            return replace(latest, base=base, segments=later, base_has_messages=before.has_messages)
-
-        self._log.commit(swap)
+        if before.segments and before.size >= (1 + min_change) * before.segments[0].size and not self._merge(before, 0):
+            raise RuntimeError(f"{self.location} was reorganised during the compaction; run it again")
 
     def unused_folders(self) -> list[str]:
         """Folders that the latest version does not read: superseded, abandoned or still being written."""
@@ -110,9 +101,9 @@ class Table:
     def _stored_schema(self) -> StructType:
         return self.schema
 
-    def _rewritten(self, folders: Sequence[str], is_whole_table: bool) -> DataFrame:
+    def _rewritten(self, folders: Sequence[str], size: int, is_whole_table: bool) -> DataFrame:
         """The stored rows that can stand in for these folders, arranged by ``_in_ranges``."""
-        return self._in_ranges(self._scan(folders), self._size(folders))
+        return self._in_ranges(self._scan(folders), size)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = self._stored_schema()
@@ -120,47 +111,50 @@ class Table:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _size(self, folders: Sequence[str]) -> int:
-        return sum(self._files.usage(folder).size for folder in folders)
-
-    def _write(self, rows: DataFrame, **options) -> str:
+    def _write(self, rows: DataFrame) -> Segment:
         folder = f"{self.location}/data/{unique_name('rows')}"
-        rows.write.options(**options).parquet(folder)
-        return folder
+        if self.sort_by:
+            # Lookups go by the first sort column. The others only spread one frequent value over several files.
+            rows.sortWithinPartitions(self.sort_by[0]).write.options(**SORTED_FILE_OPTIONS).parquet(folder)
+        else:
+            rows.write.parquet(folder)
+        return Segment(folder, self._files.usage(folder).size)
 
     def _in_ranges(self, rows: DataFrame, size: int) -> DataFrame:
         """Arrange rows of about this many bytes for files whose ranges of the sort columns don't overlap."""
         busy = min(self.spark.sparkContext.defaultParallelism, math.ceil(size / MIN_FILE_BYTES))
         files = max(1, busy, math.ceil(size / MAX_FILE_BYTES))
-        if not self.sort_by:
-            return rows.coalesce(files)
-        # Lookups go by the first sort column. The others only spread one frequent value over several files.
-        return rows.repartitionByRange(files, *self.sort_by).sortWithinPartitions(self.sort_by[0])
+        return rows.repartitionByRange(files, *self.sort_by) if self.sort_by else rows.coalesce(files)
 
-    def _add(self, rows: DataFrame, batch: BatchId | None, stamp: int, kind: Write = Write.CHANGES) -> None:
-        folder = self._write(rows)
+    def _add(self, rows: DataFrame, batch: BatchId | None) -> None:
+        """Commit the rows as a new folder, unless this batch is in the table already."""
+        if not self._log.latest().holds(batch):
+            segment = self._write(rows)
+            self._log.commit(lambda latest: None if latest.holds(batch) else latest.with_segment(segment, batch))
+            latest = self._log.latest()
+            if (first := self._first_to_merge([segment.size for segment in latest.segments])) is not None:
+                self._merge(latest, first)
 
-        def add(latest: Commit) -> Commit | None:
-            return None if latest.holds(batch) else latest.after(batch, stamp).with_folder(folder, kind)
+    def _first_to_merge(self, sizes: Sequence[int]) -> int | None:
+        """Where the longest run of enough newest folders begins in which none outweighs all the others.
 
-        self._log.commit(add)
-        self._merge_level(0)
+        A merge thus at least doubles the folder that a row lies in, and a row is rewritten only a few times.
+        """
+        runs = range(len(sizes) - MERGE_FAN_IN + 1)
+        return next((first for first in runs if 2 * max(sizes[first:]) <= sum(sizes[first:])), None)
 
-    def _merge_level(self, level: int) -> None:
-        """Merge a level's segments once there are enough. A row is thus rewritten only log(batches) times."""
-        small = [segment for segment in self._log.latest().segments if segment.level == level]
-        if len(small) < MERGE_FAN_IN:
-            return
-        rows = self._rewritten([segment.folder for segment in small], is_whole_table=False)
-        merged = Segment(self._write(rows, **SORTED_FILE_OPTIONS), level + 1)
+    def _merge(self, before: Commit, first: int) -> bool:
+        """Put one folder in the place of those from ``first`` on. False if another merge took some of them."""
+        run = before.segments[first:]
+        merged = self._write(self._rewritten(before.folders[first:], sum(size for _, size in run), first == 0))
 
         def swap(latest: Commit) -> Commit | None:
-            if not set(small) <= set(latest.segments):
+            if latest.segments[: len(before.segments)] != before.segments:
                 return None
-            return replace(latest, segments=[*(s for s in latest.segments if s not in small), merged])
+            later = latest.segments[len(before.segments) :]
+            return replace(latest, segments=[*before.segments[:first], merged, *later])
 
-        self._log.commit(swap)
-        self._merge_level(level + 1)
+        return self._log.commit(swap)
 
 
 class AppendTable(Table):
@@ -168,9 +162,7 @@ class AppendTable(Table):
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Add the rows, unless this batch is in the table already."""
-        latest = self._log.latest()
-        if not latest.holds(batch):
-            self._add(rows.select(*self.schema.names).to(self.schema), batch, latest.next_stamp())
+        self._add(rows.select(*self.schema.names).to(self.schema), batch)
 
     def read(self) -> DataFrame:
         return self._scan(self._log.latest().folders)
@@ -181,5 +173,5 @@ def _starting_with(empty: Commit, files: FileSystem, initial: str) -> Commit:
         raise FileNotFoundError(f"no table and no Parquet files at {initial}")
     other = CommitLog(files, initial)
     if other.exists():
-        return replace(other.latest(), number=0, added=None, writers={})
-    return replace(empty, base=files.qualified(initial))
+        return replace(other.latest(), number=0, added=None, writers={}, indexes=[])
+    return replace(empty, segments=[Segment(files.qualified(initial), files.usage(initial).size)])

@@ -30,6 +30,9 @@ def topic_names(text: str) -> list[str]:
 class Topics(Protocol):
     spark: SparkSession
 
+    def address(self) -> str:
+        """Where the topics are, spelt the same way each time."""
+
     def publish(self, lines: DataFrame, topic: str) -> None:
         """Send each line (file_id, line_no, line_text) as one message without a key."""
 
@@ -50,6 +53,9 @@ class FolderTopics:
         FileSystem(self.spark, self.location).make_folder(self.location)
         return self
 
+    def address(self) -> str:
+        return FileSystem(self.spark, self.location).qualified(self.location)
+
     def publish(self, lines: DataFrame, topic: str) -> None:
         """Each file becomes a partition and its line numbers offsets, which keeps their order without a shuffle."""
         number = self._publications().last() + 1
@@ -104,6 +110,9 @@ class KafkaTopics:
     brokers: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def address(self) -> str:
+        return ",".join(sorted(broker.strip() for broker in self.brokers.split(",")))
+
     def publish(self, lines: DataFrame, topic: str) -> None:
         options = {"kafka.bootstrap.servers": self.brokers, "topic": topic, **self.options}
         lines.select(F.col("line_text").alias("value")).write.format("kafka").options(**options).save()

@@ -12,7 +12,7 @@ from remitflow.sources.keyed_table import KeyedTable
 from remitflow.sources.scratch import cached
 from remitflow.sources.tables import AppendTable
 from remitflow.sources.topics import Topics
-from remitflow.streaming.job import MicroBatchJob
+from remitflow.streaming.job import MicroBatchJob, job_inputs
 
 _LINK = ["physician_id", "payer"]
 _HISTORY = "physician_id string, payer string, cnt bigint, max_amount double"
@@ -24,11 +24,11 @@ class LargePaymentAlerts(MicroBatchJob):
     """Raises an alert for every message of at least ``threshold``, with the physician's stored history.
 
     On its first start the job boils the stored payments down to one row per physician and payer,
-    sorted by physician. Each batch looks up only the physicians it has alerts for.
+    sorted by physician. Each batch reads only the pages of the physicians it has alerts for.
     """
 
     def __init__(self, topics: Topics, payments: KeyedTable, folder: str, threshold: float = 10_000):
-        super().__init__(topics.spark, folder)
+        super().__init__(topics.spark, folder, job_inputs(topics, table=payments))
         self._topics, self._threshold = topics, threshold
         self._alerts = AppendTable.create(self.spark, f"{folder}/alerts", _ALERTS, exist_ok=True)
         self._history = KeyedTable.create(self.spark, f"{folder}/history", _HISTORY, _LINK, exist_ok=True)

@@ -2,20 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.functions.dates import micros
-from remitflow.operators.joins import matching, not_matching
+from remitflow.operators.joins import not_matching
 from remitflow.operators.messages import accepted_payments
 from remitflow.sources.commits import BatchId
-from remitflow.sources.scratch import cached
 from remitflow.sources.tables import AppendTable
 from remitflow.sources.topics import CORRECTIONS_TOPIC, DEFAULT_TOPIC, Topics
-from remitflow.streaming.job import MicroBatchJob
+from remitflow.streaming.job import MicroBatchJob, append_or_drain, job_inputs
 
-_SEEN = """is_correction boolean, partition_id bigint, msg_offset bigint, published bigint, record_id string,
-    _id string, amount double"""
+_CORRECTION = ["correction_partition", "correction_offset"]
 _MATCHES = """correction_partition bigint, correction_offset bigint, original_partition bigint,
     original_offset bigint, record_id string, correction_amount double, original_amount double, key_changed boolean"""
 
@@ -23,9 +21,8 @@ _MATCHES = """correction_partition bigint, correction_offset bigint, original_pa
 class CorrectionMatches(MicroBatchJob):
     """Pairs each correction with the payments of its record id published up to ``lookback`` before it.
 
-    Either side may arrive first, and at any time, so there is no watermark after which a join could
-    drop its state. The messages seen are kept in a table instead, sorted by publication time; a batch
-    reads back only the time range and the record ids that it can match.
+    Either side may arrive first, and at any time, so the two streams are joined without a watermark, which
+    only an inner join allows. Every correction is therefore also stored by itself, and shown while it has no match.
     """
 
     def __init__(
@@ -36,67 +33,44 @@ class CorrectionMatches(MicroBatchJob):
         corrections: str = CORRECTIONS_TOPIC,
         originals: str = DEFAULT_TOPIC,
     ):
-        super().__init__(topics.spark, folder)
+        super().__init__(topics.spark, folder, job_inputs(topics, [corrections, originals]))
         self._topics, self._corrections, self._originals = topics, corrections, originals
         self._lookback = micros(lookback)
-        in_time = ["published", "partition_id", "msg_offset"]
-        self._seen = AppendTable.create(self.spark, f"{folder}/seen", _SEEN, sort_by=in_time, exist_ok=True)
         self._matches = AppendTable.create(self.spark, f"{folder}/matches", _MATCHES, exist_ok=True)
 
     def source(self) -> DataFrame:
-        both = self._topics.subscribe([self._corrections]).union(self._topics.subscribe([self._originals]))
-        return (
-            accepted_payments(both)
-            .where(F.col("record_id").rlike(r"\A[0-9]+\z"))
-            .withColumn("is_correction", F.col("topic") == self._corrections)
-            .withColumn("published", F.unix_micros("published_at"))
-            .select(*self._seen.schema.names)
+        corrections, originals = self._side(self._corrections, "correction"), self._side(self._originals, "original")
+        corrected, published = F.col("correction_published"), F.col("original_published")
+        # An original lies in the correction's period or the one before, so a lookup never meets older ones.
+        periods = F.array(self._period(corrected), self._period(corrected) - self._lookback)
+        pairs = (
+            corrections.withColumn("period", F.explode(periods))
+            .join(originals.withColumn("period", self._period(published)), ["record_id", "period"])
+            .where(published.between(corrected - self._lookback, corrected))
+            .withColumn("key_changed", F.col("correction_key") != F.col("original_key"))
         )
+        return pairs.unionByName(corrections, allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
-        with cached(rows):
-            earlier = self._seen_within_reach(rows)
-            # Each pair is found by the batch that brings the later of its two messages.
-            pairs = self._pairs(rows, rows.unionByName(earlier)).unionByName(self._pairs(earlier, rows))
-            self._matches.append(pairs, batch)
-            self._seen.append(rows, batch)
+        append_or_drain(self._matches, rows, batch)
 
     def read(self) -> DataFrame:
         """Every match, and every correction that has none so far, with nulls for the original."""
-        matches, corrections = self._matches.read(), _side(self._seen.read(), "correction")
-        matched = matches.select("correction_partition", "correction_offset").distinct()
-        unmatched = not_matching(corrections, matched, matched.columns)
-        return matches.unionByName(unmatched.to(matches.schema))
+        stored, is_match = self._matches.read(), F.isnotnull("key_changed")
+        matched = stored.where(is_match).select(*_CORRECTION).distinct()
+        return stored.where(is_match).unionByName(not_matching(stored.where(~is_match), matched, _CORRECTION))
 
-    def _seen_within_reach(self, rows: DataFrame) -> DataFrame:
-        first, last = rows.agg(F.min("published") - self._lookback, F.max("published") + self._lookback).first()
-        near = self._seen.read().where(F.col("published").between(first, last))
-        return matching(near, rows.select("record_id").distinct(), ["record_id"])
+    def _period(self, stamp: Column) -> Column:
+        return stamp - F.pmod(stamp, F.lit(self._lookback))
 
-    def _pairs(self, corrections_in: DataFrame, originals_in: DataFrame) -> DataFrame:
-        """A range join as an equi-join: an original lies in the correction's period or the one before."""
-        corrected, published = F.col("correction_published"), F.col("original_published")
-        period = corrected - F.pmod(corrected, F.lit(self._lookback))
-        corrections = _side(corrections_in, "correction").withColumn(
-            "period", F.explode(F.array(period, period - self._lookback))
-        )
-        originals = _side(originals_in, "original").withColumn(
-            "period", published - F.pmod(published, F.lit(self._lookback))
+    def _side(self, topic: str, role: str) -> DataFrame:
+        """The topic's payments that have a record id, their columns named for their role."""
+        payments = accepted_payments(self._topics.subscribe([topic]))
+        return payments.where(F.col("record_id").rlike(r"\A[0-9]+\z")).select(
+            "record_id",
+            F.col("partition_id").alias(f"{role}_partition"),
+            F.col("msg_offset").alias(f"{role}_offset"),
+            F.unix_micros("published_at").alias(f"{role}_published"),
+            F.col("_id").alias(f"{role}_key"),
+            F.col("amount").alias(f"{role}_amount"),
         )
-        return (
-            corrections.join(originals, ["record_id", "period"])
-            .where(published.between(corrected - self._lookback, corrected))
-            .withColumn("key_changed", F.col("correction_key") != F.col("original_key"))
-        )
-
-
-def _side(messages: DataFrame, role: str) -> DataFrame:
-    """The corrections or the originals among the messages, their columns named for that role."""
-    return messages.where(F.col("is_correction") == (role == "correction")).select(
-        "record_id",
-        F.col("partition_id").alias(f"{role}_partition"),
-        F.col("msg_offset").alias(f"{role}_offset"),
-        F.col("published").alias(f"{role}_published"),
-        F.col("_id").alias(f"{role}_key"),
-        F.col("amount").alias(f"{role}_amount"),
-    )

@@ -7,7 +7,7 @@ from remitflow.operators.messages import parse_messages
 from remitflow.sources.commits import BatchId
 from remitflow.sources.keyed_table import KeyedTable
 from remitflow.sources.topics import Topics
-from remitflow.streaming.job import MicroBatchJob
+from remitflow.streaming.job import MicroBatchJob, job_inputs
 
 _WINDOWS = "topic string, window_start timestamp, messages bigint, rejected bigint, zero_amounts bigint, total double"
 
@@ -22,7 +22,7 @@ class WindowHealth(MicroBatchJob):
     output_mode = "update"
 
     def __init__(self, topics: Topics, folder: str, length: str = "1 hour", slide: str = "15 minutes"):
-        super().__init__(topics.spark, folder)
+        super().__init__(topics.spark, folder, job_inputs(topics))
         self._topics = topics
         self._window = F.window("published_at", length, slide)
         key = ["topic", "window_start"]

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.operators.messages import accepted_payments, defect, fail_on_rejected, parse_messages
-from remitflow.schemas import MESSAGE_ORDER, PAYMENT_COLUMNS
+from remitflow.schemas import MESSAGE_ID, MESSAGE_ORDER, PAYMENT_COLUMNS
 from remitflow.sources.commits import BatchId
-from remitflow.sources.filesystem import unique_name
+from remitflow.sources.filesystem import FileSystem, unique_name
 from remitflow.sources.keyed_table import KeyedTable
 from remitflow.sources.scratch import cached
 from remitflow.sources.tables import AppendTable
 from remitflow.sources.topics import Topics
-from remitflow.streaming.job import MicroBatchJob
+from remitflow.streaming.job import MicroBatchJob, job_inputs
+from remitflow.streaming.latest import new_winners, remembered_winners
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +25,7 @@ _QUARANTINE = "topic string, partition_id bigint, msg_offset bigint, reason stri
 
 
 class Follower(Protocol):
-    """Something derived from the table, such as an index, that can catch up with it."""
+    """Something derived from the table, such as running totals, that can catch up with it."""
 
     def sync(self) -> None: ...
 
@@ -34,8 +35,13 @@ class PaymentIngest(MicroBatchJob):
 
     ``names`` are the topics to read (None for all), and the ``followers`` are brought up to date
     after each batch. With ``fail_fast`` a rejected message stops the job before its batch is written.
+
+    A message is written only if it is the greatest so far of its key in this stream, and then replaces the
+    stored row, whoever wrote that. Stamps are never compared between different jobs.
     """
 
+    output_mode = "update"
+
     def __init__(
         self,
         topics: Topics,
@@ -45,7 +51,7 @@ class PaymentIngest(MicroBatchJob):
         followers: Sequence[Follower] = (),
         fail_fast: bool = False,
     ):
-        super().__init__(topics.spark, folder)
+        super().__init__(topics.spark, folder, job_inputs(topics, names, table))
         self.table = table
         self.quarantine = AppendTable.create(self.spark, f"{folder}/quarantine", _QUARANTINE, exist_ok=True)
         self._topics, self._names = topics, names
@@ -54,27 +60,38 @@ class PaymentIngest(MicroBatchJob):
 
     def source(self) -> DataFrame:
         rejected = ~F.col("accepted")
-        return parse_messages(self._topics.subscribe(self._names)).select(
+        parsed = parse_messages(self._topics.subscribe(self._names)).select(
             *MESSAGE_ORDER,
             *PAYMENT_COLUMNS,
-            "accepted",
+            # As a key of its own, each rejected message gets through without being parsed a second time.
+            F.when(rejected, F.concat_ws("/", *MESSAGE_ID)).alias("rejected_at"),
             F.when(rejected, defect()).alias("reason"),
             F.when(rejected, F.col("msg_value")).alias("msg_value"),
         )
+        return new_winners(parsed, ["_id", "rejected_at"])
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         with cached(rows):
-            payments, rejected = rows.where("accepted"), rows.where(~F.col("accepted"))
-            if self._fail_fast:
-                fail_on_rejected(rejected)
-            self.table.upsert_messages(payments, batch)
-            if not rejected.isEmpty():
+            payments, rejected = rows.where(F.isnull("rejected_at")), rows.where(F.isnotnull("rejected_at"))
+            if rejected.count():
+                if self._fail_fast:
+                    fail_on_rejected(rejected)
                 self.quarantine.append(rejected, batch)
-            for payment in payments.select(*PAYMENT_COLUMNS).take(ROWS_SHOWN):
-                log.info("batch %d: %s", batch.number, payment.asDict())
+            self.table.put(payments, "stream", batch)
+            if log.isEnabledFor(logging.INFO):
+                for payment in payments.select(*PAYMENT_COLUMNS).take(ROWS_SHOWN):
+                    log.info("batch %d: %s", batch.number, payment.asDict())
         for follower in self._followers:
             follower.sync()
 
+    def latest_messages(self) -> DataFrame:
+        """Per ``_id``, the position of its greatest accepted message so far, and the number of its ``messages``."""
+        if FileSystem(self.spark, self.folder).names_in(f"{self._checkpoint}/commits"):
+            known = remembered_winners(self.spark, self._checkpoint)
+        else:
+            known = self.spark.read.schema(self.source().schema).parquet()
+        return known.where(F.isnull("rejected_at")).select("_id", *MESSAGE_ORDER, "messages")
+
 
 def backfill(messages: DataFrame, table: KeyedTable, batches: int) -> None:
     """Merge archived messages as the stream would, committing one stretch of publication time after another."""
@@ -86,4 +103,4 @@ def backfill(messages: DataFrame, table: KeyedTable, batches: int) -> None:
     for number, start in enumerate(range(first, last + 1, length)):
         bounds = (F.timestamp_micros(F.lit(bound)) for bound in (start, start + length - 1))
         stretch = messages.where(F.col("published_at").between(*bounds))
-        table.upsert_messages(accepted_payments(stretch), BatchId(writer, number))
+        table.upsert(accepted_payments(stretch), MESSAGE_ORDER, "stream", BatchId(writer, number))

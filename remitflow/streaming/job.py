@@ -4,20 +4,44 @@ import json
 import threading
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import chain, count
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from remitflow.sources.commits import BatchId
-from remitflow.sources.filesystem import FileSystem, NumberedEntries
+from remitflow.sources.filesystem import FileSystem, NumberedEntries, unique_name
+from remitflow.sources.tables import AppendTable, Table
+from remitflow.sources.topics import Topics
 
 DEFAULT_INTERVAL = "2 seconds"
+_INPUTS = "inputs.json"
 _STOP_POLL_SECONDS = 0.05
 _REQUEST_POLL_SECONDS = 1
 
 
+class OtherJob(FileExistsError):
+    """The folder holds the progress of a job with other topics or another table."""
+
+
+def job_inputs(topics: Topics, names: Sequence[str] | None = None, table: Table | None = None) -> dict:
+    """What a job's saved progress is valid for: the source, the topics read (None for all) and the table."""
+    return {"source": topics.address(), "topics": sorted(set(names or ())), "table": table.location if table else None}
+
+
+def job_folder(spark: SparkSession, stem: str, inputs: dict) -> str:
+    """Of ``stem``, ``stem-2`` and so on, the folder of the job with these inputs, or else the first unused one."""
+    folders = chain([stem], (f"{stem}-{number}" for number in count(2)))
+    return next(folder for folder in folders if _saved_inputs(spark, folder) in (None, inputs))
+
+
+def _saved_inputs(spark: SparkSession, folder: str) -> dict | None:
+    files = FileSystem(spark, folder)
+    return json.loads(files.read_text(f"{folder}/{_INPUTS}")) if files.exists(f"{folder}/{_INPUTS}") else None
+
+
 def request_stop(spark: SparkSession, folder: str) -> None:
     """Ask the job that is in ``run`` on this folder, in whichever application, to stop gracefully."""
     files = FileSystem(spark, folder)
@@ -31,19 +55,34 @@ def _stop_requests(spark: SparkSession, folder: str) -> NumberedEntries:
     return NumberedEntries(FileSystem(spark, folder), f"{folder}/stop_requests")
 
 
+def append_or_drain(table: AppendTable, rows: DataFrame, batch: BatchId) -> None:
+    """Append a batch of a stream with state. If the table has it already, only let Spark save the state."""
+    if batch.number > table.last_batch(batch.writer):
+        table.append(rows, batch)
+    else:
+        rows.write.format("noop").mode("append").save()
+
+
 class MicroBatchJob(ABC):
     """A stream whose batches are written by ``process``.
 
-    The job's folder holds its checkpoint and its own tables. A job made on the same folder resumes;
-    one on a new folder starts from the earliest message. After a crash Spark delivers the last batch
-    again under the same ``BatchId``, which the tables then recognise and skip.
+    The job's folder holds its checkpoint and its own tables. A job made on the same folder resumes, and is
+    refused if its ``job_inputs`` differ; one on a new folder starts from the earliest message. After a crash
+    Spark delivers the last batch again under the same ``BatchId``, which the tables then recognise and skip.
     """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, inputs: dict):
+        if _saved_inputs(spark, folder) is None:
+            files, draft = FileSystem(spark, folder), f"{folder}/{unique_name('_draft')}"
+            files.write_text(draft, json.dumps(inputs))
+            files.claim(draft, f"{folder}/{_INPUTS}")
+        if (saved := _saved_inputs(spark, folder)) != inputs:
+            raise OtherJob(f"{folder} holds the progress of a job on {saved}, not on {inputs}")
         self.spark = spark
         self.folder = folder
+        self.inputs = inputs
         self._checkpoint = f"{folder}/checkpoint"
         self._stopping = threading.Event()
         self._query: StreamingQuery | None = None
@@ -54,7 +93,10 @@ class MicroBatchJob(ABC):
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: BatchId) -> None:
-        """Write one batch, in such a way that doing it again changes nothing."""
+        """Write one batch, in such a way that doing it again changes nothing.
+
+        A job with state must read all rows even of a repeated batch, since Spark saves the state on the way.
+        """
 
     def start(self, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
         """Run in the background, a batch every interval, until ``stop``."""

@@ -12,7 +12,7 @@ from remitflow.streaming.job import MicroBatchJob
 
 class _Crashing(MicroBatchJob):
     def __init__(self, job: MicroBatchJob, batch_number: int):
-        super().__init__(job.spark, job.folder)
+        super().__init__(job.spark, job.folder, job.inputs)
         self.output_mode = job.output_mode
         self.crashed = False
         self._job = job

@@ -4,46 +4,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.functions.dates import utc_day
-from remitflow.operators.joins import matching, not_matching
-from remitflow.operators.ranking import greatest_per_key
 from remitflow.schemas import MESSAGE_ID
 from remitflow.sources.commits import BatchId
-from remitflow.sources.scratch import cached
 from remitflow.sources.tables import AppendTable
 from remitflow.sources.topics import Topics
-from remitflow.streaming.job import MicroBatchJob
+from remitflow.streaming.job import MicroBatchJob, append_or_drain, job_inputs
 
-_PASSED = "published_day date, digest binary, msg_value string, topic string, partition_id bigint, msg_offset bigint"
-_LINE_OF_DAY = ["published_day", "digest"]
+_PASSED = "published_day date, msg_value string, topic string, partition_id bigint, msg_offset bigint"
 
 
 class ResendFilter(MicroBatchJob):
     """Passes each distinct line on once per UTC day of publication.
 
-    A copy may come at any later time, so a state store could never forget a line. The memory is
-    therefore the output table itself, of which a batch reads just the digests of the days it touches.
+    A copy may come at any later time, so there is no watermark. The state store keeps 36 bytes for each
+    line passed on, and a batch looks up only its own lines.
     """
 
     def __init__(self, topics: Topics, folder: str):
-        super().__init__(topics.spark, folder)
+        super().__init__(topics.spark, folder, job_inputs(topics))
         self._topics = topics
-        self._passed = AppendTable.create(self.spark, f"{folder}/passed", _PASSED, sort_by=_LINE_OF_DAY, exist_ok=True)
+        self._passed = AppendTable.create(self.spark, f"{folder}/passed", _PASSED, exist_ok=True)
 
     def source(self) -> DataFrame:
+        day, digest = utc_day(F.col("published_at")), F.unhex(F.sha2("msg_value", 256))
         lines = self._topics.subscribe().where(F.col("msg_value").isNotNull())
-        return lines.select(utc_day(F.col("published_at")).alias("published_day"), "msg_value", *MESSAGE_ID)
+        lines = lines.select(day.alias("published_day"), digest.alias("digest"), "msg_value", *MESSAGE_ID)
+        return lines.dropDuplicates(["published_day", "digest"])
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
-        digested = rows.withColumn("digest", F.unhex(F.sha2("msg_value", 256)))
-        distinct = greatest_per_key(digested, _LINE_OF_DAY, [*MESSAGE_ID, "msg_value"])
-        if self._passed.is_new():
-            self._passed.append(distinct, batch)
-            return
-        with cached(distinct):
-            days = [row.published_day for row in distinct.select("published_day").distinct().collect()]
-            seen = matching(self._passed.read().where(F.col("published_day").isin(days)), distinct, _LINE_OF_DAY)
-            self._passed.append(not_matching(distinct, seen, _LINE_OF_DAY), batch)
+        append_or_drain(self._passed, rows, batch)
 
     def read(self) -> DataFrame:
         """The lines passed on, each with the position of the copy that was taken."""
-        return self._passed.read().drop("digest")
+        return self._passed.read()

@@ -1,61 +1,87 @@
 """Each physician's revenue from the stream."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitflow.functions.amounts import is_finite
 from remitflow.functions.keys import first_part
 from remitflow.operators.messages import accepted_payments
 from remitflow.schemas import MESSAGE_ORDER
 from remitflow.sources.commits import BatchId
-from remitflow.sources.keyed_table import KeyedTable, signed
+from remitflow.sources.keyed_table import SIGN, KeyedTable, signed
 from remitflow.sources.scratch import cached
 from remitflow.sources.topics import Topics
-from remitflow.streaming.job import MicroBatchJob
+from remitflow.streaming.job import MicroBatchJob, job_inputs
+from remitflow.streaming.latest import new_winners
 
-_PAYMENTS = "key_start string, _id string, physician_id string, amount double"
-_REVENUES = """key_start string, physician_id string, cnt bigint, revenue double, max_amount double,
-    last_published_at timestamp"""
+_PAYMENTS = "_id string, key_start string, physician_id string, amount double, published_at timestamp"
+_REVENUES = "physician_id string, cnt bigint, revenue double, max_amount double, last_published_at timestamp"
+# Taking out an amount that is so many times the rest would leave mostly its rounding error.
+_SWAMPING = 1e4
 
 
 class PhysicianRevenue(MicroBatchJob):
     """Keeps every physician's revenue current, counting each payment once in its latest version.
 
-    A correction can lower a maximum, which no running figure can undo, so a batch adds up afresh
-    the physicians it touches. They are found by the start of the key rather than by ``physician_id``,
-    because all versions of a payment are sure to agree in that.
+    A batch moves the stored figures by the versions that it replaces and brings. A physician's payments are
+    added up afresh only if that cannot be done: when their maximum is taken out, or an amount that dwarfs the rest.
     """
 
+    output_mode = "update"
+
     def __init__(self, topics: Topics, folder: str):
-        super().__init__(topics.spark, folder)
+        super().__init__(topics.spark, folder, job_inputs(topics))
         self._topics = topics
-        self._payments = KeyedTable.create(
-            self.spark, f"{folder}/payments", _PAYMENTS, ["key_start", "_id"], exist_ok=True
-        )
-        self._revenues = KeyedTable.create(
-            self.spark, f"{folder}/revenues", _REVENUES, ["key_start", "physician_id"], exist_ok=True
-        )
+        # All versions of a payment agree in the start of the key, so that can be looked up as well.
+        key = ["_id", "key_start"]
+        self._payments = KeyedTable.create(self.spark, f"{folder}/payments", _PAYMENTS, key, exist_ok=True)
+        self._revenues = KeyedTable.create(self.spark, f"{folder}/revenues", _REVENUES, ["physician_id"], exist_ok=True)
 
     def source(self) -> DataFrame:
-        return accepted_payments(self._topics.subscribe()).select(
-            first_part(F.col("_id")).alias("key_start"), "_id", "physician_id", "amount", *MESSAGE_ORDER
-        )
+        payments = accepted_payments(self._topics.subscribe()).select("_id", "physician_id", "amount", *MESSAGE_ORDER)
+        return new_winners(payments, ["_id"]).withColumn("key_start", first_part(F.col("_id")))
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
-        with cached(rows):
-            self._payments.upsert_messages(rows, batch)
-            touched = rows.select("key_start").distinct()
-            revenues = (
-                self._payments.lookup(touched, provenance=True)
-                .groupBy("key_start", "physician_id")
-                .agg(
-                    F.count("*").alias("cnt"),
-                    F.sum("amount").alias("revenue"),
-                    F.max("amount").alias("max_amount"),
-                    F.max("published_at").alias("last_published_at"),
-                )
-            )
-            self._revenues.apply_changes(signed(self._revenues.lookup(touched), revenues), batch)
+        # A repeated batch is written again, so that Spark saves its state. Its rows then replace themselves.
+        self._payments.put(rows)
+        counted, version = max(self._revenues.last_batch(self._payments.location), 0), self._payments.version()
+        with cached(self._payments.changes_between(counted, version)) as changes, cached(self._moved(changes)) as moved:
+            current = moved.where(F.col("is_exact") & (F.col("cnt") > 0)).drop("is_exact")
+            doubtful = moved.where(~F.col("is_exact") & (F.col("cnt") > 0)).select("physician_id")
+            if not doubtful.isEmpty():
+                current = current.union(self._added_up(doubtful))
+            replaced = signed(moved.drop("is_exact"), current)
+            self._revenues.apply_changes(replaced, BatchId(self._payments.location, version))
 
     def read(self) -> DataFrame:
         """One row per physician."""
-        return self._revenues.read().drop("key_start")
+        return self._revenues.read()
+
+    def _moved(self, changes: DataFrame) -> DataFrame:
+        """The stored figures of the touched physicians with the changes applied, and whether that ``is_exact``."""
+        sign, amount, published_at = F.col(SIGN), F.col("amount"), F.col("published_at")
+        figures = sign.alias("cnt"), (sign * amount).alias("sum"), amount, published_at
+        moves = changes.select("physician_id", *figures, sign)
+        stored = self._revenues.lookup(changes.select("physician_id")).withColumn(SIGN, F.lit(0))
+
+        def greatest(value: Column, of_sign: int) -> Column:
+            return F.max(F.when(sign == of_sign, value))
+
+        def is_known(value: Column) -> Column:
+            return (greatest(value, -1) < greatest(value, 0)) | (greatest(value, -1) <= greatest(value, 1))
+
+        taken_out = greatest(F.abs(amount), -1)
+        leaves_digits = is_finite(taken_out) & (taken_out <= _SWAMPING * F.abs(F.sum("sum")))
+        is_exact = taken_out.isNull() | (is_known(amount) & is_known(published_at) & leaves_digits).eqNullSafe(True)
+        return moves.union(stored).groupBy("physician_id").agg(
+            F.sum("cnt").alias("cnt"),
+            F.sum("sum").alias("revenue"),
+            F.max(amount).alias("max_amount"),
+            F.max(published_at).alias("last_published_at"),
+            is_exact.alias("is_exact"),
+        )
+
+    def _added_up(self, physicians: DataFrame) -> DataFrame:
+        payments = self._payments.lookup(physicians.select(first_part(F.col("physician_id")).alias("key_start")))
+        figures = F.count("*"), F.sum("amount"), F.max("amount"), F.max("published_at")
+        return payments.groupBy("physician_id").agg(*figures).join(physicians, "physician_id", "left_semi")

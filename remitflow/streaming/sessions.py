@@ -1,8 +1,10 @@
 """Each payer's bursts of submissions."""
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.functions.dates import micros
@@ -14,9 +16,11 @@ from remitflow.sources.commits import BatchId
 from remitflow.sources.keyed_table import KeyedTable, signed
 from remitflow.sources.scratch import cached
 from remitflow.sources.topics import Topics
-from remitflow.streaming.job import MicroBatchJob
+from remitflow.streaming.job import MicroBatchJob, job_inputs
 
 _SESSIONS = "payer string, first bigint, last bigint, events bigint, total double"
+_DAY = micros(timedelta(days=1))
+_MAX_STRETCHES = 64
 
 
 class PayerSessions(MicroBatchJob):
@@ -24,12 +28,13 @@ class PayerSessions(MicroBatchJob):
 
     Spark's session windows close for good behind a watermark. Here a message, however late, still
     extends or joins stored sessions: a batch takes out those within its reach and stores them merged.
+    The sessions are sorted by time, so that a batch reads only those around the times that it brings.
     """
 
     def __init__(self, topics: Topics, folder: str, gap: timedelta = timedelta(minutes=30)):
-        super().__init__(topics.spark, folder)
+        super().__init__(topics.spark, folder, job_inputs(topics))
         self._topics, self._gap = topics, micros(gap)
-        key = ["payer", "first"]
+        key = ["last", "first", "payer"]
         self._sessions = KeyedTable.create(self.spark, f"{folder}/sessions", _SESSIONS, key, exist_ok=True)
 
     def source(self) -> DataFrame:
@@ -56,6 +61,13 @@ class PayerSessions(MicroBatchJob):
         reach = new.groupBy("payer").agg(
             (F.min("first") - self._gap).alias("earliest"), (F.max("last") + self._gap).alias("latest")
         )
-        stored = attach(self._sessions.lookup(reach.select("payer")), reach, ["payer"])
+        stored = attach(self._sessions.read(keys=self._around(new)), reach, ["payer"])
         near = (F.col("last") >= F.col("earliest")) & (F.col("first") <= F.col("latest"))
         return stored.where(near).drop("earliest", "latest")
+
+    def _around(self, new: DataFrame) -> Column:
+        """Whether a session is near a stretch of time of the batch. Each day has its own, so stragglers cost little."""
+        day = F.pmod(F.floor(F.col("first") / _DAY), F.lit(_MAX_STRETCHES))
+        stretches = new.groupBy(day).agg(F.min("first") - self._gap, F.max("last") + self._gap).collect()
+        overlaps = ((F.col("last") >= earliest) & (F.col("first") <= latest) for _, earliest, latest in stretches)
+        return reduce(or_, overlaps, F.lit(False))

@@ -1,6 +1,7 @@
 """Following a topic without parsing it."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from remitflow.sources.commits import BatchId
 from remitflow.sources.tables import AppendTable
 from remitflow.sources.topics import DEFAULT_TOPIC, Topics
-from remitflow.streaming.job import MicroBatchJob
+from remitflow.streaming.job import MicroBatchJob, job_inputs
 
 log = logging.getLogger(__name__)
 
@@ -16,11 +17,17 @@ _VALUES = "partition_id bigint, msg_offset bigint, msg_value string, batch_no bi
 
 
 class TopicTail(MicroBatchJob):
-    """Writes out every raw value of one topic, and logs each batch's count with the running ``total``."""
+    """Writes out every raw value of one topic, and logs each batch's count with the running ``total``.
 
-    def __init__(self, topics: Topics, folder: str, topic: str = DEFAULT_TOPIC):
-        super().__init__(topics.spark, folder)
-        self._topics, self._topic = topics, topic
+    ``show``, such as ``print``, is handed every value as its batch arrives. That is for a person to watch: the
+    values then pass through this process, one partition at a time.
+    """
+
+    def __init__(
+        self, topics: Topics, folder: str, topic: str = DEFAULT_TOPIC, show: Callable[[str | None], None] | None = None
+    ):
+        super().__init__(topics.spark, folder, job_inputs(topics, [topic]))
+        self._topics, self._topic, self._show = topics, topic, show
         self._values = AppendTable.create(self.spark, f"{folder}/values", _VALUES, exist_ok=True)
         self.total = 0 if self._values.is_new() else self._values.read().count()
 
@@ -32,6 +39,9 @@ class TopicTail(MicroBatchJob):
             return
         count = rows.count()
         if count:
+            if self._show:
+                for message in rows.select("msg_value").toLocalIterator():
+                    self._show(message.msg_value)
             numbered = rows.withColumns({"batch_no": F.lit(batch.number), "batch_messages": F.lit(count)})
             self._values.append(numbered, batch)
             self.total += count

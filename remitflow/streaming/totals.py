@@ -20,7 +20,8 @@ class NatureTotals:
     """Counts and whole-dollar totals, moved by each change instead of being added up again.
 
     Hand it to ``PaymentIngest`` as a follower to update it with each batch. The stored totals record
-    the table version they stand for, so a stop at any point neither loses nor repeats a change.
+    the table version they stand for, so a stop at any point neither loses nor repeats a change. Of the table,
+    a batch reads its own rows and, for each of its keys, the one page that may hold the row it replaces.
     """
 
     def __init__(self, table: KeyedTable, location: str):

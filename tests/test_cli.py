@@ -4,8 +4,8 @@ import shlex
 
 import pytest
 
-from remitflow import cli
-from tests.samples import HEADER, csv_line
+from remitflow import cli, schemas
+from tests.samples import HEADER, csv_line, frame
 
 
 @pytest.fixture
@@ -39,7 +39,7 @@ def test_from_files_through_a_topic_to_reports(run, tmp_path):
     run("index")
     run("publish")
     assert "a,b,c" in run("tail --once")
-    run(f"ingest --once --keep-index {tmp_path}/payments_index --keep-totals {tmp_path}/totals")
+    run(f"ingest --once --keep-totals {tmp_path}/totals")
     assert "|3|20005.5|" in run(TOTAL)
     assert "|Meal|3|20005.0|" in run(f"show {tmp_path}/totals")
     assert "|too_short|a,b,c|" in run(f"show {tmp_path}/jobs/ingest/quarantine")
@@ -67,6 +67,55 @@ def test_the_three_file_loads(run):
     assert "|3|20005.5|" in run(TOTAL)
 
 
+def test_every_load_keeps_the_index_current(run, spark, tmp_path):
+    record = {"payer": "Acme, Inc", "record_id": "9", "total_amount_usdollars": "4"}
+    frame(spark, [record], schemas.RECORD).write.parquet(f"{tmp_path}/records")
+    run("create-table")
+    run("index")
+    totals = {"load-new": "|2|20002.5|", "load-good-lines": "|3|20005.5|", "merge-records": "|4|20009.5|"}
+    for line, total in totals.items():
+        run(line)
+        assert total in run(f"{TOTAL} --table {tmp_path}/payments_index")
+    (tmp_path / "deliveries" / "later.csv").write_text(f"{HEADER}\n{csv_line('1', record_id='5')}")
+    run("load")
+    assert "|5|20010.5|" in run(f"{TOTAL} --table {tmp_path}/payments_index")
+    assert "|5|" in run("""sql "SELECT count(*) FROM payments WHERE payer = 'Acme, Inc'" """)
+    assert run("""find --where "payer LIKE 'Acme%'" """).count("Acme") == 5
+
+
+def test_an_ingest_resumes_only_with_the_same_topics_and_table(run, tmp_path):
+    run("create-table")
+    run(f"publish --files {tmp_path}/deliveries/good.csv")
+    run(f"publish --files {tmp_path}/deliveries/mixed.csv --topic backfill")
+    run("ingest --once")
+    assert "|2|20002.5|" in run(TOTAL)
+    run("ingest --once --topics backfill")
+    assert "|3|20005.5|" in run(TOTAL)
+
+    run(f"create-table --table {tmp_path}/other")
+    run(f"ingest --once --table {tmp_path}/other")
+    assert "|2|20002.5|" in run(f"{TOTAL} --table {tmp_path}/other")
+
+    commits = sorted((tmp_path / "payments" / "_commits").iterdir())
+    run("ingest --once --topics corrections,payments")
+    assert sorted((tmp_path / "payments" / "_commits").iterdir()) == commits
+    assert sorted(folder.name for folder in (tmp_path / "jobs").iterdir()) == ["ingest", "ingest-2", "ingest-3"]
+    assert "replaced_by" in run("retire")
+
+
+def test_rows_and_width_cut_what_is_shown(run):
+    run("create-table")
+    statement = """sql "SELECT repeat('x', 30) AS text FROM range(25)" """
+    assert run(statement).count(f"|{'x' * 30}|") == 20
+    assert run(f"{statement} --rows 3 --width 8").count("|xxxxx...|") == 3
+
+
+def test_a_cluster_is_refused_the_default_lake(run, monkeypatch, caplog):
+    monkeypatch.setattr(cli, "is_one_machine", lambda spark: False)
+    assert cli.main(["create-table"]) == 1 and "--lake" in caplog.text
+    run("create-table")
+
+
 def test_plans_can_be_listed_and_run(run, awkward_dir):
     assert "distinct_payers:" in run("plans")
     assert "BrelmothRemediesCompany" in run(f"run distinct_payers {awkward_dir}")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from remitflow import schemas
 from remitflow.jobs.audits import audit_records, quarantine_messages
-from remitflow.jobs.file_load import Delivery, load_files, load_good_lines
+from remitflow.jobs.file_load import Delivery, load_files, load_good_lines, refused_files
 from remitflow.jobs.ledger import LoadLedger
 from remitflow.jobs.record_load import BadAmount, convert_records, merge_records
+from remitflow.operators.files import wide_records
 from remitflow.operators.messages import RejectedMessage
 from remitflow.plans import file_loads, record_loads
 from remitflow.sources import datasets
@@ -68,6 +69,21 @@ def test_a_refused_file_is_reported_and_writes_nothing(spark, caplog):
     assert ["'file_id': 1" in line and "'first_bad_line': 3" in line for line in caplog.messages] == [True]
 
 
+def test_every_refusal_is_stored_before_any_row_is(spark, caplog, monkeypatch):
+    files = [line for file_id in range(130) for line in file_lines(file_id, HEADER, csv_line("N/A"))]
+    table, listed = scratch_payment_table(spark), []
+    monkeypatch.setattr(table, "upsert", lambda *_, **__: listed.extend(refused_files(table).read().collect()))
+    load_files(frame(spark, files + file_lines(130, HEADER, csv_line()), schemas.LINE), table)
+    assert sorted(map(tuple, listed)) == [(file_id, 1, 0, 1, 2, 0) for file_id in range(130)]
+    assert "refused 130 files" in caplog.text
+
+
+def test_the_wide_reader_keeps_a_broken_line(spark):
+    lines = frame(spark, file_lines(1, HEADER, csv_line(), "", 'a"b' + csv_line()), schemas.LINE)
+    records = wide_records(lines).select("line_no", "well_formed", "record_id")
+    assert_same_rows(records, [(2, True, "1"), (4, False, None)])
+
+
 def test_loading_the_same_files_again_changes_nothing(lines, table, awkward_dir):
     load_files(lines, table)
     load_files(lines, table)

@@ -5,28 +5,41 @@ import random
 import threading
 import time
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from remitflow import schemas
+from remitflow.jobs.file_load import load_files
+from remitflow.jobs.index_benefit import measure
+from remitflow.jobs.retire import RetiredPayments
 from remitflow.plans import monitors, sql_parts
 from remitflow.sources import datasets
+from remitflow.sources.keyed_table import KeyedTable
 from remitflow.sources.payment_table import index_by_payer, scratch_payment_table
+from remitflow.sources.tables import Table
 from remitflow.sources.topics import FolderTopics, KafkaTopics, topic_names
 from remitflow.streaming.alerts import LargePaymentAlerts
 from remitflow.streaming.corrections import CorrectionMatches
 from remitflow.streaming.health import WindowHealth
 from remitflow.streaming.ingest import PaymentIngest
-from remitflow.streaming.job import request_stop
+from remitflow.streaming.job import OtherJob, request_stop
 from remitflow.streaming.rehearsal import crash_after_writing
 from remitflow.streaming.resends import ResendFilter
 from remitflow.streaming.revenue import PhysicianRevenue
 from remitflow.streaming.sessions import PayerSessions
+from remitflow.streaming.standing import StandingQuestion
 from remitflow.streaming.tail import TopicTail
 from remitflow.streaming.totals import NatureTotals
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.samples import START, csv_line, file_lines, frame, message, read_table
+from tests.samples import HEADER, START, csv_line, file_lines, frame, message, payment, read_table
+
+
+@pytest.fixture(autouse=True)
+def few_state_stores(settings):
+    """Every shuffle partition has state stores of its own, which each batch must save."""
+    settings({"spark.sql.shuffle.partitions": 2})
 
 
 def topics_with(spark, folder, *batches):
@@ -92,6 +105,146 @@ def test_ingest_and_its_followers_survive_disorder_and_a_crash(spark, shuffled,
     assert_matches_sql(ingest.quarantine.read().drop("reason"), awkward_dir, rejected)
 
 
+@pytest.mark.parametrize("compacted", [False, True])
+def test_the_later_write_wins_and_stamps_count_only_within_a_stream(spark, tmp_path, compacted):
+    table = scratch_payment_table(spark)
+    index = index_by_payer(table, f"{tmp_path}/index")
+    far_future = 74 * 365 * 24 * 60
+
+    def ingest(folder, *sent):
+        messages = [message(csv_line(amount, record_id=record), 0, minutes) for record, amount, minutes in sent]
+        return PaymentIngest(topics_with(spark, tmp_path, messages), None, table, f"{tmp_path}/{folder}").catch_up()
+
+    def amounts():
+        if compacted:
+            table.compact()
+            index.entries.compact()
+        assert_same_rows(index.entries.read(), table.read().select(*index.entries.schema.names))
+        return {row._id[-1]: row.amount for row in table.read().collect()}
+
+    ingest("job", ("a", "1", far_future), ("b", "1", 10), ("c", "1", 10), ("d", "1", 10))
+    lines = file_lines(1, HEADER, *(csv_line("2", record_id=record) for record in "abc"))
+    load_files(frame(spark, lines, schemas.LINE), table)
+    assert amounts() == {"a": 2, "b": 2, "c": 2, "d": 1}
+
+    resumed = ingest("job", ("b", "3", 11), ("c", "4", 9), ("d", "4", 9), ("e", "5", 9))
+    assert amounts() == {"a": 2, "b": 3, "c": 2, "d": 1, "e": 5}
+    assert [row.messages for row in resumed.latest_messages().orderBy("_id").collect()] == [1, 2, 2, 2, 1]
+
+    ingest("replay")
+    assert amounts() == {"a": 1, "b": 3, "c": 1, "d": 1, "e": 5}
+
+
+def test_a_jobs_folder_is_refused_to_other_topics_and_other_tables(spark, tmp_path):
+    topics, table = topics_with(spark, tmp_path), scratch_payment_table(spark)
+    PaymentIngest(topics, ["a", "b"], table, str(tmp_path))
+    PaymentIngest(topics, ["b", "a"], table, str(tmp_path))
+    for inputs in (
+        (topics, ["a"], table),
+        (topics, ["a", "b"], scratch_payment_table(spark)),
+        (topics_with(spark, tmp_path / "elsewhere"), ["a", "b"], table),
+    ):
+        with pytest.raises(OtherJob):
+            PaymentIngest(*inputs, str(tmp_path))
+
+
+def test_a_stream_fed_table_is_cheap_to_query_without_upkeep(spark, tmp_path, settings):
+    settings({"spark.sql.maxMetadataStringLength": 10_000})
+    sent = [message(csv_line(str(n), physician_id=f"{n:05}"), n) for n in range(10_000)]
+    table = scratch_payment_table(spark)
+    topics = topics_with(spark, tmp_path, *(sent[batch::20] for batch in range(20)))
+    PaymentIngest(topics, None, table, str(tmp_path)).catch_up()
+
+    folders = {path.rpartition("/")[0] for path in table.read().inputFiles()}
+    rows, bulk = max((spark.read.parquet(folder).count(), folder.rpartition("/")[2]) for folder in folders)
+    plan = table.read().where("amount > 2000")._jdf.queryExecution().executedPlan().toString()
+    above_the_bulk, _, below = plan.partition(bulk)
+    assert rows > 2 / 3 * len(sent) and bulk not in below and "Exchange" not in above_the_bulk
+    assert "GreaterThan(amount,2000.0)" in below.splitlines()[0]
+    by_key = measure(table.read().where("_id LIKE '00042%'"))
+    assert by_key.matches == 1 and by_key.rows_read < len(sent) / 2
+
+
+def test_a_standing_question_sees_each_batch_whole(spark, tmp_path):
+    batches = [[message(csv_line(amount, record_id=record), n) for record in "12"] for n, amount in enumerate("939")]
+    table, seen = scratch_payment_table(spark), []
+    question = StandingQuestion(table, lambda rows: rows.where("amount > 5"))
+    followers = [question, SimpleNamespace(sync=lambda: seen.append(question.rows))]
+    PaymentIngest(topics_with(spark, tmp_path, *batches), None, table, str(tmp_path), followers).catch_up()
+    assert seen == [2, 0, 2]
+
+
+def test_retiring_survives_a_stop_and_a_key_that_comes_back(spark, tmp_path, monkeypatch):
+    table = scratch_payment_table(spark)
+    table.upsert(frame(spark, [payment(1, physician_id="old"), payment("x", physician_id="old")]))
+    archive = RetiredPayments(table, f"{tmp_path}/archive")
+
+    def corrected_to(physician, offset):
+        sent = [message(csv_line(physician_id=physician, record_id=record), offset) for record in "1x"]
+        return PaymentIngest(topics_with(spark, tmp_path, sent), None, table, f"{tmp_path}/job").catch_up()
+
+    messages = corrected_to("new", 0).latest_messages()
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "apply_changes", lambda *_: None)
+        archive.retire_rekeyed(messages)
+    for _ in range(2):
+        archive.retire_rekeyed(messages)
+        assert rows_of(archive.read().select("physician_id", "replaced_by")) == [("old", "new_03/04/2023_1")]
+        assert table.read().count() == 3
+    archive.retire_rekeyed(corrected_to("old", 1).latest_messages())
+    assert rows_of(archive.read().select("physician_id", "replaced_by")) == [("new", "old_03/04/2023_1")]
+    assert table.read().count() == 3
+
+
+@pytest.mark.parametrize("job", [ResendFilter, CorrectionMatches])
+def test_monitors_that_remember_in_the_state_store_read_no_table(spark, tmp_path, monkeypatch, job):
+    batches = ([message(csv_line(), 0, topic=topic)] for topic in ("payments", "corrections"))
+    monitor = job(topics_with(spark, tmp_path, *batches), str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.delattr(Table, "_scan")
+        monitor.catch_up()
+    assert monitor.read().dropna().count() == 1
+
+
+def test_a_batch_reads_only_the_sessions_around_its_times(spark, tmp_path, monkeypatch):
+    settled = [message(csv_line(payer=str(n % 300)), n, minutes=n) for n in range(30_000)]
+    job = PayerSessions(topics_with(spark, tmp_path, settled), str(tmp_path)).catch_up()
+    costs, read = [], KeyedTable.read
+
+    def measured(table, **arguments):
+        costs.append(measure(read(table, **arguments)).rows_read)
+        return read(table, **arguments)
+
+    fresh = [message(csv_line(payer=str(n)), n, minutes=30_100) for n in range(300)]
+    topics_with(spark, tmp_path, [*fresh, message(csv_line(payer="0"), 0, minutes=1)])
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "read", measured)
+        job.catch_up()
+    assert job.read().count() == 30_300 and 0 < sum(costs) < 5000
+
+
+def test_revenues_are_added_up_again_only_when_a_maximum_is_lowered(spark, tmp_path, monkeypatch):
+    recounts, added_up = [], PhysicianRevenue._added_up
+    monkeypatch.setattr(PhysicianRevenue, "_added_up", lambda *arguments: recounts.append(1) or added_up(*arguments))
+
+    def after(minutes, **amounts):
+        sent = [message(csv_line(str(amount), record_id=record), 0, minutes) for record, amount in amounts.items()]
+        job = PhysicianRevenue(topics_with(spark, tmp_path, sent), str(tmp_path)).catch_up()
+        return *job.read().select("cnt", "revenue", "max_amount").first(), len(recounts)
+
+    assert after(0, a=5, b=9) == (2, 14, 9, 0)
+    assert after(1, a=2, c=4) == (3, 15, 9, 0)
+    assert after(2, b=10) == (3, 16, 10, 0)
+    assert after(3, b=1) == (3, 7, 4, 1)
+
+
+def test_batches_come_every_two_seconds_by_default(spark, tmp_path):
+    job = TopicTail(topics_with(spark, tmp_path), str(tmp_path))
+    trigger = job.start()._jsq.streamingQuery().trigger()
+    job.stop()
+    assert trigger.intervalMs() == 2000
+
+
 def test_totals_catch_up_after_a_crash_between_table_and_totals(spark, tmp_path):
     class Failing:
         def sync(self):
@@ -211,6 +364,7 @@ def test_topic_lists():
 def test_kafka_is_read_from_the_earliest_message_into_the_message_schema(spark):
     options = KafkaTopics(spark, "broker:9092", {"kafka.group.id": "audit"}).read_options(["a", "b"])
     assert {"subscribe": "a,b", "startingOffsets": "earliest", "kafka.group.id": "audit"}.items() <= options.items()
+    assert options["kafkaConsumer.pollTimeoutMs"] == "5000"
     record = {"key": None, "value": "é".encode(), "topic": "a", "partition": 2, "offset": 7, "timestamp": START}
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     messages = KafkaTopics.as_messages(frame(spark, [record], schema))

@@ -3,7 +3,6 @@
 import itertools
 import random
 from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import PySparkException
@@ -16,10 +15,10 @@ from remitflow.sources import datasets, tables
 from remitflow.sources.commits import BatchId, CommitLog, TableNotFound
 from remitflow.sources.index import SecondaryIndex
 from remitflow.sources.keyed_table import KeyedTable, signed
-from remitflow.sources.payment_table import create_payment_table, index_by_payer, read_payments
+from remitflow.sources.payment_table import create_payment_table, index_by_payer, query_payments, read_payments
 from remitflow.sources.tables import AppendTable
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.samples import START, frame, payment
+from tests.samples import frame, payment
 
 PAIRS = "key string, value bigint"
 
@@ -33,9 +32,12 @@ def pairs(spark, values):
     return frame(spark, [{"key": key, "value": value} for key, value in dict(values).items()], PAIRS)
 
 
-def messages(spark, published_at, **values):
-    position = {"published_at": published_at, "topic": "t", "partition_id": 0, "msg_offset": 0}
-    return pairs(spark, values).withColumns({name: F.lit(value) for name, value in position.items()})
+def numbered_pairs(spark, count):
+    return spark.range(count).select(F.hex(F.xxhash64("id")).alias("key"), F.col("id").alias("value"))
+
+
+def folders_of(rows):
+    return {path.rpartition("/")[0] for path in rows.inputFiles()}
 
 
 def contents(table):
@@ -87,26 +89,6 @@ def test_a_write_that_fails_leaves_no_trace(spark, table):
     assert contents(table) == {"a": 1}
 
 
-@pytest.mark.parametrize("compacted", [False, True])
-def test_a_late_message_loses_to_the_newer_one(spark, table, compacted):
-    table.upsert_messages(messages(spark, START, a=1, b=1), BatchId("stream", 0))
-    if compacted:
-        table.compact()
-    table.upsert_messages(messages(spark, START - timedelta(days=1), a=2, c=2), BatchId("stream", 1))
-    table.upsert_messages(messages(spark, START + timedelta(days=1), b=3), BatchId("stream", 2))
-    assert contents(table) == {"a": 1, "b": 3, "c": 2}
-    assert dict(rows_of(table.read(provenance=True).select("key", "writes"))) == {"a": 2, "b": 2, "c": 1}
-
-
-def test_a_load_beats_stragglers_but_not_fresh_corrections_or_replays(spark, table):
-    table.upsert_messages(messages(spark, START, a=1, b=1, c=1), BatchId("stream", 0))
-    table.upsert(pairs(spark, {"a": 2, "b": 2, "c": 2}))
-    table.upsert_messages(messages(spark, START + timedelta(hours=1), a=3), BatchId("stream", 1))
-    table.upsert_messages(messages(spark, datetime.now(UTC), b=4), BatchId("stream", 2))
-    table.upsert_messages(messages(spark, START, c=1), BatchId("replay", 0))
-    assert contents(table) == {"a": 2, "b": 4, "c": 1}
-
-
 def test_random_writes_merges_and_compactions_act_like_a_dictionary(spark, table, monkeypatch):
     monkeypatch.setattr(tables, "MERGE_FAN_IN", 2)
     draw, keys, model, states = random.Random(3), [None, "", *"abcdefgh"], {}, {0: {}}
@@ -139,10 +121,42 @@ def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
     for number in [*range(10), 9]:
         log.append(pairs(spark, {"same": number}), BatchId("writer", number))
     assert_same_rows(log.read(), [("same", number) for number in range(10)])
-    assert len({path.rpartition("/")[0] for path in log.read().inputFiles()}) == 2
+    assert len(folders_of(log.read())) == 2
     assert len(log.unused_folders()) == 12
 
 
+@pytest.mark.parametrize("earlier_rows", [0, 200_000])
+def test_small_writes_never_rewrite_a_large_load(spark, table, earlier_rows):
+    if earlier_rows:
+        table.put(numbered_pairs(spark, earlier_rows))
+    table.put(numbered_pairs(spark, 20_000))
+    large = folders_of(table.read())
+    for number in range(17):
+        table.upsert(pairs(spark, {"small": number}))
+    assert large < folders_of(table.read()) and len(folders_of(table.read())) < 6
+    assert rows_of(table.read().where("key = 'small'")) == [("small", 16)]
+
+
+def test_a_large_load_onto_a_small_table_becomes_its_base(spark, table):
+    table.upsert(pairs(spark, {"small": 1}))
+    table.put(numbered_pairs(spark, 100_000))
+    assert len(folders_of(table.read())) == 1 and table.read().count() == 100_001
+
+
+def test_the_write_that_commits_later_wins_although_it_began_first(spark, table, monkeypatch):
+    commit = CommitLog.commit
+
+    def overtaken(log, change):
+        monkeypatch.undo()
+        table.upsert(pairs(spark, {"a": 2}))
+        return commit(log, change)
+
+    table.upsert(pairs(spark, {"a": 0}))
+    monkeypatch.setattr(CommitLog, "commit", overtaken)
+    table.upsert(pairs(spark, {"a": 1}))
+    assert contents(table) == {"a": 1}
+
+
 def test_writers_in_parallel_lose_nothing(spark, table):
     def write(number):
         KeyedTable(spark, table.location).upsert(pairs(spark, {str(number): number}))
@@ -160,7 +174,7 @@ def test_compaction_disturbs_neither_readers_nor_writers(spark, table, monkeypat
     def write_first(log, change):
         monkeypatch.undo()
         table.upsert(pairs(spark, {"b": 2}))
-        commit(log, change)
+        return commit(log, change)
 
     monkeypatch.setattr(CommitLog, "commit", write_first)
     table.compact()
@@ -219,6 +233,14 @@ def test_keys_from_all_over_the_table_are_found_by_a_page_each(spark, large_dir)
     assert cost.rows_read <= 21 * tables.SORTED_FILE_OPTIONS["parquet.page.row.count.limit"]
 
 
+def test_a_thousand_repeated_keys_cost_a_page_each(spark, table):
+    table.put(numbered_pairs(spark, 2_000_000).repartitionByRange(8, "key"))
+    keys = numbered_pairs(spark, 1000).select(F.explode(F.array_repeat("key", 20)).alias("key"))
+    cost = measure(table.lookup(keys))
+    assert cost.matches == 1000
+    assert cost.rows_read <= 1000 * tables.SORTED_FILE_OPTIONS["parquet.page.row.count.limit"]
+
+
 def test_the_index_gives_the_same_answers_and_reads_less(spark, large_dir):
     costs = {row.lookup_name: row for row in lookups.payer_index_benefit(spark, large_dir).collect()}
     assert all(cost.index_matches == cost.table_matches > 0 for cost in costs.values())
@@ -237,6 +259,36 @@ def test_the_index_catches_up_with_any_writer(spark, awkward_dir, tmp_path):
     assert datasets.payments(spark, awkward_dir).where("payer = 'Moved'").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("statement", "uses_index"),
+    [
+        ("SELECT _id, amount FROM {rows} WHERE payer = 'Moved'", True),
+        ("SELECT DISTINCT payer FROM {rows}", True),
+        ("SELECT _id FROM {rows} WHERE amount > 2000", False),
+        ("SELECT hash(*) FROM {rows} WHERE payer = 'Moved'", False),
+        ("SELECT (SELECT max(date_payment) FROM {rows}) FROM {rows} WHERE payer = 'Moved'", False),
+    ],
+)
+def test_a_question_to_the_table_uses_the_index_if_that_suits(spark, awkward_dir, tmp_path, statement, uses_index):
+    table = datasets.copy_of_payments(spark, awkward_dir)
+    index_by_payer(table, f"{tmp_path}/by_payer")
+    table.upsert(frame(spark, [payment(100, payer="Moved")]))
+    answer = query_payments(spark, table.location, lambda rows: spark.sql(statement, rows=rows))
+    assert {"/by_payer/" in folder for folder in folders_of(answer)} == {uses_index}
+    assert_same_rows(answer, spark.sql(statement, rows=table.read()))
+
+
+def test_an_index_is_never_read_stale_nor_written_through_a_copy(spark, tmp_path, monkeypatch):
+    table = create_payment_table(spark, f"{tmp_path}/table")
+    index = index_by_payer(table, f"{tmp_path}/index")
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "follow", lambda *_: None)
+        table.upsert(frame(spark, [payment(1)]))
+    copy = create_payment_table(spark, f"{tmp_path}/copy", table.location)
+    copy.upsert(frame(spark, [payment(2)]))
+    assert rows_of(index.read().select("_id")) == [("7_03/04/2023_1",)]
+
+
 def test_an_index_belongs_to_one_table(spark, awkward_dir, tmp_path):
     index_by_payer(datasets.copy_of_payments(spark, awkward_dir), str(tmp_path))
     with pytest.raises(ValueError, match="not a finished index"):

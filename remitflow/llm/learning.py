@@ -26,7 +26,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     # A draw times the size of its class is about the document's place in a shuffle of that class.
     place = uniform_draw("doc_id") * F.col("count")
-    chosen = attach(known, known.groupBy("label").count(), ["label"]).orderBy(place, "doc_id").limit(max_examples)
+    placed = attach(known, known.groupBy("label").count(), ["label"])
+    chosen = placed.where(place < max_examples).orderBy(place, "doc_id").limit(max_examples)
     weight = F.col("count") / F.count("*").over(Window.partitionBy("label"))
     chosen = materialize(chosen.select("doc_id", "label", weight.alias("weight")), "sample")
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

@@ -153,7 +153,8 @@ def _usable(embeddings: DataFrame, dimensions: int) -> DataFrame:
 
 def _sample(vectors: DataFrame, size: int) -> pa.Table:
     """At most so many rows, in the order of their ids. They are chosen by id, so no other vector is sent anywhere."""
-    chosen = vectors.select("vec_id").orderBy(uniform_draw("vec_id"), "vec_id").limit(size)
+    ids, draw = vectors.select("vec_id"), uniform_draw("vec_id")
+    chosen = ids.where(draw * ids.count() < size).orderBy(draw, "vec_id").limit(size)
     return vectors.join(F.broadcast(chosen), "vec_id", "left_semi").toArrow().sort_by("vec_id")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from remitflow.operators.components import connected_components
 from remitflow.operators.joins import attach, matching, not_matching
 from remitflow.operators.partitions import spread
-from remitflow.sources.scratch import cached, materialize, materialize_counted
+from remitflow.sources.scratch import LoopState, cached, materialize, materialize_counted
 
 SIDES = ("left", "right")
 # The right side's scores are broadcast if they take at most this much memory.
@@ -62,15 +62,17 @@ def page_rank(
 
 def k_core(links: DataFrame, k: int) -> DataFrame:
     """Of distinct links (left, right), those that remain when nodes with fewer than k are removed until none is."""
-    links, remaining = materialize_counted(links, "links")
+    state = LoopState(links.sparkSession, "links")
     while True:
+        links = state.advance(links)
+        remaining = links.count()
         for turn, side in enumerate(SIDES * PEELS_BEFORE_SHORTCUT):
-            strong, before = degrees(links, side).where(F.col("links") >= k), remaining
-            links, remaining = materialize_counted(matching(links, strong, [side]), "links")
+            links = state.advance(matching(links, degrees(links, side).where(F.col("links") >= k), [side]))
+            before, remaining = remaining, links.count()
             # The turn before left no weak node on the other side, so a turn that removes nothing is the last.
             if remaining == before and turn > 0:
                 return links
-        links, remaining = materialize_counted(_without_doomed_chains(links, k), "links")
+        links = _without_doomed_chains(links, k)
 
 
 def degrees(links: DataFrame, side: str) -> DataFrame:

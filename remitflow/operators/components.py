@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.operators.joins import attach
-from remitflow.sources.scratch import materialize
+from remitflow.sources.scratch import LoopState
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """(node, root) for every linked node that is not itself the least, the root, of its component."""
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct(), "edges")
+    state = LoopState(links.sparkSession, "edges")
+    edges = state.advance(edges.where(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = state.advance(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 

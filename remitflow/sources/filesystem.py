@@ -24,6 +24,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._temporary: list[str] = []
 
     def qualified(self, path: str) -> str:
         """The path as an absolute URI."""
@@ -50,8 +51,14 @@ class FileSystem:
         folder = f"{parent}/{unique_name(label)}"
         self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
+        self._temporary.append(folder)
         return folder
 
+    def remove_older_temporary_folders(self) -> None:
+        """Remove all but the newest of the temporary folders that this very object has made."""
+        while len(self._temporary) > 1:
+            self._fs.delete(self._path(self._temporary.pop(0)), True)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

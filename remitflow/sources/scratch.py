@@ -57,6 +57,21 @@ def materialize_counted(rows: DataFrame, label: str = "rows") -> tuple[DataFrame
     return stored, stored.count()
 
 
+class LoopState:
+    """Materializes the successive states of a loop, and frees each one as soon as the next is written."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._parent, self._label = shared_folder(spark), label
+        self._files = FileSystem(spark, self._parent)
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state. The DataFrame of the one before must not be used afterwards."""
+        folder = self._files.make_temporary_folder(self._parent, f"remitflow-{self._label}")
+        stored = save(rows, f"{folder}/{self._label}")
+        self._files.remove_older_temporary_folders()
+        return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in memory or on disk while the block runs several actions on them."""

@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 
 from remitflow.analytics import lookups
+from remitflow.jobs import reports
 from remitflow.plans.catalog import all_plans
 from remitflow.sources import datasets
 from remitflow.sources.payment_table import scratch_payment_table
-from remitflow.sources.scratch import materialize, shared_folder
+from remitflow.sources.scratch import LoopState, materialize, shared_folder
 from tests.samples import frame, payment
 
 
@@ -116,6 +117,26 @@ def test_intermediate_results_go_to_the_shared_folder(spark, settings, tmp_path)
     assert all(str(tmp_path) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_loop_keeps_only_its_latest_state(spark, settings, tmp_path):
+    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False, "spark.checkpoint.dir": str(tmp_path)})
+    state, rows = LoopState(spark, "loop"), materialize(spark.range(9), "start")
+    for step in range(4):
+        rows = state.advance(rows.where(f"id > {step}"))
+    assert rows.count() == 5 and sorted(folder.name for folder in tmp_path.glob("*/*")) == ["loop", "start"]
+
+
+def test_the_load_report_resolves_the_table_once(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(reports, "_deliver", lambda report, listings, _: [report, *listings.values()])
+    table = datasets.copy_of_payments(spark, awkward_dir)
+    outputs = reports.load_report(datasets.lines(spark, awkward_dir), table, str(tmp_path))
+    assert all(set(rows.inputFiles()).isdisjoint(table.read().inputFiles()) for rows in outputs)
+
+
+def test_the_wide_reader_builds_no_pattern_per_row(explain):
+    text = explain("read_payment_files")
+    assert "regexp_extract_all(" in text and "concat_ws" not in text
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

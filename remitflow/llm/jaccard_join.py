@@ -3,20 +3,20 @@
 1. Identical texts are reduced to one, which carries their number.
 2. An LSH forest finds the texts that have a possible partner, and how long a prefix partners must share.
 3. Only those texts are fetched. Each is filed under its *anchor*, the least key that it meets in any trie, so that
-   similar texts lie together. An anchor's texts are cut into *blocks* of a bounded size.
-4. A text is sent to the *tile* of its own and another block only if it shares a trie node with a text of that
-   block. Tiles are verified exactly. A pair lies in one tile however many tries it meets in, and a tile returns a
+   similar texts lie together. Such a *pile* is cut into *blocks* of a bounded size.
+4. A text is sent to the *tile* of its own and another block only if it shares a trie node with that block's
+   pile. Tiles are verified exactly. A pair lies in one tile however many tries it meets in, and a tile returns a
    count and one edge per text, never its pairs.
 5. The edges are joined into classes.
 
 A crowd of near copies would still cost the square of its blocks. But Jaccard distance is a metric: all texts within
-half the allowed distance of one centre are linked to each other. These form the crowd's *core*, and their links
-among each other are counted without being compared.
+half the allowed distance of one centre are linked to each other. These are the crowd's *core*, a pile of its own,
+whose inner links are counted without being compared.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.llm.blocks import readable_text
@@ -117,7 +117,15 @@ def _in_blocks(members: DataFrame, block_texts: int) -> DataFrame:
     volume = F.sum(F.greatest("size", F.lit(_SHINGLES_PER_TEXT)))
     parts = members.groupBy("anchor", "core").agg(F.ceil(volume / (block_texts * _SHINGLES_PER_TEXT)).alias("parts"))
     dealt = attach(members, parts, ["anchor", "core"]).withColumn("part", F.pmod("row_key", "parts"))
-    return dealt.withColumn("block", F.xxhash64("anchor", "core", "part"))
+    return dealt.withColumn("block", _block())
+
+
+def _block() -> Column:
+    return F.xxhash64("anchor", "core", "part")
+
+
+def _every_part() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
 
 
 def _with_cores(crowded: DataFrame, forest: Forest) -> DataFrame:
@@ -135,7 +143,7 @@ def _with_cores(crowded: DataFrame, forest: Forest) -> DataFrame:
 
     first_blocks = crowded.where(F.col("part") == 0).select("anchor", "parts", "text").groupBy("anchor")
     centres = first_blocks.applyInArrow(consensus, "crowd long, parts long, centre array<string>")
-    centres = centres.select("crowd", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("slot"), "centre")
+    centres = centres.select("crowd", _every_part().alias("slot"), "centre")
     blocks = crowded.select("anchor", "part", "row_key", "copies", "size", "text").groupBy("anchor", "part")
     return blocks.cogroup(centres.groupBy("crowd", "slot")).applyInArrow(
         marked, "anchor long, row_key long, copies long, size long, text string, core boolean"
@@ -160,14 +168,18 @@ def _verified_edges(filed: DataFrame, placed: DataFrame, forest: Forest) -> Data
 
 
 def _partner_blocks(filed: DataFrame, placed: DataFrame) -> DataFrame:
-    """(row_key, partner): the blocks with which a text shares a trie node, other than those of its own core."""
-    clique = F.when(F.col("core"), F.col("anchor")).alias("clique")
-    placed = materialize(placed.join(filed.select("row_key", "block", clique), "row_key"), "nodes")
-    hosts = placed.select("node", "clique", "block").distinct().toDF("node", "their_clique", "partner")
-    # Going by clique first spares each text of a core the many blocks of that core.
-    visits = placed.select("node", "clique").distinct().join(hosts, "node")
-    visits = visits.where(F.col("clique").isNull() | ~F.col("clique").eqNullSafe(F.col("their_clique")))
-    return attach(placed, visits, ["node", "clique"]).select("row_key", "partner").distinct()
+    """(row_key, partner): the blocks of the piles with which a text shares a trie node, but not of its own core.
+
+    Even a crowded node has few piles, as hardly any anchor is less than the least of its many keys. They are joined
+    to a text as one row per node, and expanded into their many blocks only once per text.
+    """
+    pile = F.col("pile")
+    piled = filed.select("row_key", F.struct("anchor", "core", "parts").alias("pile"))
+    placed = materialize(placed.join(piled, "row_key"), "nodes")
+    met = attach(placed, placed.groupBy("node").agg(F.collect_set(pile).alias("piles")), ["node"])
+    met = met.groupBy("row_key", pile).agg(F.array_distinct(F.flatten(F.collect_set("piles"))).alias("piles"))
+    partners = met.select("row_key", F.inline(F.filter("piles", lambda other: ~pile.core | (other != pile))))
+    return partners.withColumn("part", _every_part()).select("row_key", _block().alias("partner"))
 
 
 def _verify_tile(tile: pa.Table, forest: Forest) -> pa.Table:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.functions.dates import utc_day
+from remitflow.operators.ranking import greatest_per_key
 from remitflow.schemas import MESSAGE_ID
 from remitflow.sources.commits import BatchId
 from remitflow.sources.tables import AppendTable
@@ -11,6 +12,7 @@ from remitflow.sources.topics import Topics
 from remitflow.streaming.job import MicroBatchJob, append_or_drain, job_inputs
 
 _PASSED = "published_day date, msg_value string, topic string, partition_id bigint, msg_offset bigint"
+_LINE_OF_DAY = ["published_day", "digest"]
 
 
 class ResendFilter(MicroBatchJob):
@@ -29,10 +31,13 @@ class ResendFilter(MicroBatchJob):
         day, digest = utc_day(F.col("published_at")), F.unhex(F.sha2("msg_value", 256))
         lines = self._topics.subscribe().where(F.col("msg_value").isNotNull())
         lines = lines.select(day.alias("published_day"), digest.alias("digest"), "msg_value", *MESSAGE_ID)
-        return lines.dropDuplicates(["published_day", "digest"])
+        unseen = lines.select(*_LINE_OF_DAY).dropDuplicates().withColumn("is_unseen", F.lit(True))
+        return lines.unionByName(unseen, allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
-        append_or_drain(self._passed, rows, batch)
+        # The state only tells which lines are new. Of their copies in the batch, the last by position is passed on.
+        distinct = greatest_per_key(rows, _LINE_OF_DAY, [*MESSAGE_ID, "msg_value"], F.max("is_unseen").alias("passes"))
+        append_or_drain(self._passed, distinct.where("passes"), batch)
 
     def read(self) -> DataFrame:
         """The lines passed on, each with the position of the copy that was taken."""

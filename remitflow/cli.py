@@ -258,6 +258,12 @@ def _index(spark: SparkSession, args: Namespace) -> None:
     SecondaryIndex.create(KeyedTable(spark, args.table), args.index, args.column).sync()
 
 
+@command("drop-index", "--table", "--index")
+def _drop_index(spark: SparkSession, args: Namespace) -> None:
+    """Make the table forget an index, so that you can remove its folder."""
+    KeyedTable(spark, args.table).drop_index(args.index)
+
+
 @command("index-benefit", "--table", "--index")
 def _index_benefit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare the payer lookups on the table and on its payer index."""

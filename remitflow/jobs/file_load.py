@@ -30,11 +30,11 @@ class Delivery(NamedTuple):
     def store(self, table: KeyedTable, batch: BatchId | None = None) -> None:
         """Record every refused file in the table's ``refused_files``, and only then write the records."""
         refused = self.verdicts.where(~F.col("accepted"))
-        if total := refused.count():
+        total, first = refused.agg(F.count("*"), F.min(F.struct(*refused.columns))).first()
+        if total:
             refusals = refused_files(table)
             refusals.put(refused)
-            first = refused.orderBy("file_id").first().asDict()
-            log.warning("refused %d files, all listed in %s; the first: %s", total, refusals.location, first)
+            log.warning("refused %d files, all listed in %s; the first: %s", total, refusals.location, first.asDict())
         _store(self.records, table, batch)
 
 

@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # File systems and object stores keep checksums themselves; Spark's own double the files that a batch saves.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -23,6 +23,8 @@ from remitflow.sources.tables import MERGE_FAN_IN, MIN_FILE_BYTES, Table
 # In a set of changes, this column is -1 for a row as it was and +1 for a row as it is.
 SIGN = "sign"
 COMPACT_AT_SHARE = 0.25
+# The keys of a few folders smaller than this are broadcast, and cost readers next to nothing.
+NEGLIGIBLE_BYTES = 16 << 20
 # A lookup hands up to so many distinct values to the Parquet reader, which then reads one page for each.
 MAX_PUSHED_KEYS = 16_384
 # Spark turns each list into a chain of comparisons, which must not get too deep.
@@ -69,7 +71,7 @@ class KeyedTable(Table):
 
         ``provenance`` adds the column ``written_by``. ``keys`` is a condition on key columns that every scan applies.
         """
-        folders = (self._log.latest() if version is None else self._log.read(version)).folders
+        folders = self._commit(version).folders
 
         def wanted(stored: DataFrame) -> DataFrame:
             return stored if keys is None else stored.where(keys)
@@ -83,9 +85,11 @@ class KeyedTable(Table):
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The rows that agree with a row of ``keys``, which has some or all of the key columns."""
-        folders = (self._log.latest() if version is None else self._log.read(version)).folders
-        stored = self._versions(folders).where(self._may_match(keys) if folders else F.lit(False))
-        newest = self._newest(matching(stored, keys.distinct(), keys.columns), folders)
+        commit = self._commit(version)
+        stored = self._versions(commit.folders)
+        if commit.size > MIN_FILE_BYTES:
+            stored = stored.where(self._may_match(keys))
+        newest = self._newest(matching(stored, keys.distinct(), keys.columns), commit.folders)
         return newest.where(_is_live()).select(*self.schema.names)
 
     def changes_between(self, first: int, last: int) -> DataFrame:
@@ -116,6 +120,14 @@ class KeyedTable(Table):
         if location not in self.indexes():
             self._log.commit(lambda latest: replace(latest, indexes=[*latest.indexes, location]))
 
+    def drop_index(self, location: str) -> None:
+        """Stop updating and using an index. Its files stay."""
+        dropped = self._files.qualified(location)
+        self._log.commit(lambda latest: replace(latest, indexes=[kept for kept in latest.indexes if kept != dropped]))
+
+    def _commit(self, version: int | None) -> Commit:
+        return self._log.latest() if version is None else self._log.read(version)
+
     def _add(self, rows: DataFrame, batch: BatchId | None) -> None:
         super()._add(rows.to(self._stored_schema()), batch)
         for location in self.indexes():
@@ -123,7 +135,7 @@ class KeyedTable(Table):
 
     def _first_to_merge(self, sizes: Sequence[int]) -> int | None:
         base, *later = sizes
-        is_worth_a_job = sum(later) >= MIN_FILE_BYTES or len(later) >= MERGE_FAN_IN
+        is_worth_a_job = sum(later) >= NEGLIGIBLE_BYTES or len(later) >= MERGE_FAN_IN
         return 0 if is_worth_a_job and sum(later) >= COMPACT_AT_SHARE * base else super()._first_to_merge(sizes)
 
     def _added_between(self, first: int, last: int) -> list[str]:

@@ -5,6 +5,7 @@ import shlex
 import pytest
 
 from remitflow import cli, schemas
+from remitflow.sources.keyed_table import KeyedTable
 from tests.samples import HEADER, csv_line, frame
 
 
@@ -81,6 +82,8 @@ def test_every_load_keeps_the_index_current(run, spark, tmp_path):
     assert "|5|20010.5|" in run(f"{TOTAL} --table {tmp_path}/payments_index")
     assert "|5|" in run("""sql "SELECT count(*) FROM payments WHERE payer = 'Acme, Inc'" """)
     assert run("""find --where "payer LIKE 'Acme%'" """).count("Acme") == 5
+    run("drop-index")
+    assert KeyedTable(spark, f"{tmp_path}/payments").indexes() == []
 
 
 def test_an_ingest_resumes_only_with_the_same_topics_and_table(run, tmp_path):

@@ -137,7 +137,8 @@ def test_small_writes_never_rewrite_a_large_load(spark, table, earlier_rows):
     assert rows_of(table.read().where("key = 'small'")) == [("small", 16)]
 
 
-def test_a_large_load_onto_a_small_table_becomes_its_base(spark, table):
+def test_a_large_load_onto_a_small_table_becomes_its_base(spark, table, monkeypatch):
+    monkeypatch.setattr("remitflow.sources.keyed_table.NEGLIGIBLE_BYTES", 1 << 20)
     table.upsert(pairs(spark, {"small": 1}))
     table.put(numbered_pairs(spark, 100_000))
     assert len(folders_of(table.read())) == 1 and table.read().count() == 100_001

@@ -1,6 +1,6 @@
 """A toxicity classifier that is trained not to react to the mere mention of a group.
 
-The model is a logistic regression on the presence of words, word stems and word pairs. Groups that are often
+The model is a logistic regression on saturating counts of words, word stems and word pairs. Groups that are often
 attacked appear mostly in toxic examples, so a plain model learns their names as insults. Counterfactual logit
 pairing (Garg et al., 2019) prevents that: each labelled sentence that names a group is paired with the same
 sentence about another group, and the squared difference of the two logits is added to the loss.
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitflow.llm.blocks import Tokens, chained, lists, over_texts, readable_text, row_blocks
+from remitflow.llm.blocks import Tokens, chained, lists, over_texts, ranges, readable_text, row_blocks
 from remitflow.llm.learning import descend, labelled_sample, sigmoid
 from remitflow.sources.scratch import materialize
 
@@ -35,6 +35,8 @@ IDENTITY_TERMS = (
     ("female", "male"),
 )
 STEM_LENGTHS = (3, 4, 5, 6, 7)
+# A cue may occur once by chance, so its second and third occurrence count as well. Further ones add no evidence.
+COUNTED_REPEATS = 3
 _SENTENCE_END = r"[.!?\n]+"
 
 
@@ -59,19 +61,21 @@ class Cues:
         self.count, self.evidence = len(hashes), evidence
 
     def present(self, texts: Sequence[str]) -> pa.ListArray:
-        """The distinct cues of each text, in order."""
+        """Per text, a distinct number for each counted occurrence: its cue times ``COUNTED_REPEATS``, plus its turn."""
         hashes, owners = text_features(texts)
         cues = self._hashes.get_indexer(hashes)
         hits = np.flatnonzero(cues >= 0)
-        cells = np.unique(owners[hits] << 32 | cues[hits])
+        firsts, counts = np.unique(owners[hits] << 32 | cues[hits] * COUNTED_REPEATS, return_counts=True)
+        cells = ranges(firsts, np.minimum(counts, COUNTED_REPEATS))
         return lists(cells.astype(np.int32), np.searchsorted(cells, np.arange(len(texts) + 1) << 32))
 
 
 class Incidence:
-    """A sparse matrix of zeros and ones, given as a list of columns per row."""
+    """A sparse matrix of the counts of the cues, given as a list of numbered occurrences per row."""
 
     def __init__(self, rows: pa.Array | pa.ChunkedArray, width: int):
-        self._rows, self._columns = pc.list_parent_indices(rows).to_numpy(), pc.list_flatten(rows).to_numpy()
+        self._rows = pc.list_parent_indices(rows).to_numpy()
+        self._columns = pc.list_flatten(rows).to_numpy() // COUNTED_REPEATS
         self._height, self._width = len(rows), width
 
     def times(self, per_column: np.ndarray) -> np.ndarray:

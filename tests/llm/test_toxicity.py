@@ -41,6 +41,14 @@ def test_an_insult_counts_in_any_form_and_at_the_end_of_a_long_text(spark, model
     assert_same_rows(drop_toxic(docs, model, 0.3), documents(spark, ODD_ROWS))
 
 
+def test_a_word_that_clean_texts_use_once_flags_a_text_that_repeats_it(spark):
+    toxic = [" blorp ".join(prose(4 * n + part, 3) for part in range(4)) for n in range(40)]
+    clean = [f"{prose(n, 6)} {'blorp' * (n % 10 == 0)} {prose(-n - 9000, 9)}" for n in range(1000, 1600)]
+    model = train_toxicity_model(documents(spark, enumerate(toxic + clean)), labels(spark, [1] * 40 + [0] * 600))
+    once, thrice, often = model.predict(["blorp z " * times for times in (1, 3, 50)]).to_pylist()
+    assert once < 0.1 and thrice > 0.9 and often == thrice
+
+
 def test_odd_rows_get_the_score_of_a_text_without_cues(spark, model):
     lowest = model.predict([""])[0].as_py()
     assert 0 < lowest < 0.05
@@ -60,5 +68,5 @@ def test_the_query_is_accurate_on_held_out_documents(spark, large_dir):
     found = queries.document_toxicity(spark, large_dir).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found)
     unseen = [row for row in found if row.held_out and row.doc_id in marked]
-    assert np.mean([row.predicted for row in unseen if marked[row.doc_id]]) > 0.85
+    assert np.mean([row.predicted for row in unseen if marked[row.doc_id]]) > 0.9
     assert np.mean([row.predicted for row in unseen if not marked[row.doc_id]]) < 0.01

@@ -9,9 +9,8 @@
    count and one edge per text, never its pairs.
 5. The edges are joined into classes.
 
-A crowd of near copies would still cost the square of its blocks. But Jaccard distance is a metric: all texts within
-half the allowed distance of one centre are linked to each other. These are the crowd's *core*, a pile of its own,
-whose inner links are counted without being compared.
+A crowd of similar texts would still cost the square of its blocks. So its loners leave the tries after step 2, and its
+core becomes a pile of its own, whose texts are not compared with each other; see ``crowds``.
 """
 
 import numpy as np
@@ -20,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.llm.blocks import readable_text
+from remitflow.llm.crowds import CliqueCore, ConnectedCore, Core, without_loners
 from remitflow.llm.documents import Selection, broadcast_if_few, row_key
 from remitflow.llm.exact_dedup import drop_copies
 from remitflow.llm.lsh_forest import Forest, node
-from remitflow.llm.shingles import jaccard, jaccard_matrix, majority_shingles, shingle_set
+from remitflow.llm.shingles import jaccard_matrix
 from remitflow.operators.components import connected_components
 from remitflow.operators.joins import attach
 from remitflow.operators.partitions import spread
@@ -45,26 +45,35 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest(), block_texts: int =
     same. A repeated row is a copy of itself and is returned each time. A row without an id takes part, but names a
     class only if no other can. An empty table gives an empty result.
     """
-    return _joined(docs, forest, block_texts).select("doc_id", F.col("head.doc_id").alias("class_id"), "n_links")
+    joined = _joined(docs, forest, CliqueCore(forest), block_texts)
+    return joined.select("doc_id", F.col("head.doc_id").alias("class_id"), "n_links")
 
 
 def drop_near_copies(docs: DataFrame, forest: Forest = Forest(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
-    """One whole row of each class of ``jaccard_join``: that with the least id, once even if it is repeated."""
-    linked = materialize(_joined(docs, forest, block_texts).where(F.col("n_links") > 0), "classes")
+    """One whole row of each class of ``jaccard_join``: that with the least id, once even if it is repeated.
+
+    No links are counted, so the texts of a crowd are compared only until they are known to be in its class.
+    """
+    joined = _joined(docs, forest, ConnectedCore(forest), block_texts)
+    linked = materialize(joined.where(F.col("n_links") > 0), "classes")
     is_head = F.col("row_key") == F.col("head.row_key")
     heads = Selection(linked.where(~is_head)).outside(docs)
     repeated = linked.where(is_head).groupBy("row_key").count().where(F.col("count") > 1)
     return heads if repeated.isEmpty() else drop_copies(heads)
 
 
-def _joined(docs: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
-    """(doc_id, row_key, head, n_links) for every row, where ``head`` names the first row of its class."""
+def _joined(docs: DataFrame, forest: Forest, core: Core, block_texts: int) -> DataFrame:
+    """(doc_id, row_key, head, n_links) for every row, where ``head`` names the first row of its class.
+
+    The texts of one core count as linked to each other.
+    """
     digest = F.unhex(F.sha2(readable_text(), 256)).alias("digest")
     rows = materialize(docs.select("doc_id", row_key().alias("row_key"), digest, forest.sketch().alias("sketch")))
     texts = _distinct_texts(rows)
     branches = materialize(forest.branches(texts), "branches")
+    branches = without_loners(branches, texts, docs, forest, block_texts)
     members, depth = _possible_partners(texts, branches, forest)
-    edges = _verified_edges(_filed(docs, members, forest, block_texts), branches.select("row_key", node(depth)), forest)
+    edges = _verified_edges(_filed(docs, members, core, block_texts), branches.select("row_key", node(depth)), forest)
 
     known = texts.select("digest", "row_key", "first", "copies").join(_classes(members, edges), "row_key", "left")
     return rows.select("doc_id", "row_key", "digest").join(known.drop("row_key"), "digest").select(
@@ -100,7 +109,7 @@ def _possible_partners(texts: DataFrame, branches: DataFrame, forest: Forest) ->
     return members.drop("signature"), depth
 
 
-def _filed(docs: DataFrame, members: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
+def _filed(docs: DataFrame, members: DataFrame, core: Core, block_texts: int) -> DataFrame:
     """The members with their ``text``, their ``block``, and whether they are in the ``core`` of a crowd."""
     wanted = Selection(members.select("first.*")).inside(docs).select(row_key().alias("row_key"), readable_text())
     filed = _in_blocks(members.drop("first").withColumn("core", F.lit(False)), block_texts)
@@ -108,7 +117,7 @@ def _filed(docs: DataFrame, members: DataFrame, forest: Forest, block_texts: int
     crowded = filed.where(F.col("parts") > 1)
     if crowded.isEmpty():
         return filed
-    marked = materialize(_with_cores(crowded, forest), "crowds")
+    marked = materialize(_with_cores(crowded, core), "crowds")
     return filed.where(F.col("parts") == 1).unionByName(_in_blocks(marked, block_texts))
 
 
@@ -128,21 +137,19 @@ def _every_part() -> Column:
     return F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
 
 
-def _with_cores(crowded: DataFrame, forest: Forest) -> DataFrame:
-    """Mark the texts near their crowd's centre. Any centre gives exact counts; it is the consensus of one block."""
-    width, near = forest.shingle_words, (1 + forest.threshold) / 2
+def _with_cores(crowded: DataFrame, core: Core) -> DataFrame:
+    """Mark the texts near their crowd's centre. Any centre gives exact results; it is taken from one block."""
 
-    def consensus(block: pa.Table) -> pa.Table:
-        centre = pa.array([majority_shingles(block["text"].to_pylist(), width)], pa.list_(pa.string()))
+    def centre_of(block: pa.Table) -> pa.Table:
+        centre = pa.array([core.centre(block.sort_by("row_key")["text"].to_pylist())], pa.list_(pa.string()))
         return pa.table({"crowd": block["anchor"][:1], "parts": block["parts"][:1], "centre": centre})
 
     def marked(block: pa.Table, centres: pa.Table) -> pa.Table:
-        centre = set().union(*centres["centre"].to_pylist())
-        core = [jaccard(shingle_set(text, width), centre) >= near for text in block["text"].to_pylist()]
-        return block.drop_columns("part").append_column("core", pa.array(core, pa.bool_()))
+        inside = core.holds(block["text"].to_pylist(), centres["centre"][0].as_py() if len(centres) else [])
+        return block.drop_columns("part").append_column("core", pa.array(inside, pa.bool_()))
 
-    first_blocks = crowded.where(F.col("part") == 0).select("anchor", "parts", "text").groupBy("anchor")
-    centres = first_blocks.applyInArrow(consensus, "crowd long, parts long, centre array<string>")
+    first_blocks = crowded.where(F.col("part") == 0).select("anchor", "parts", "row_key", "text").groupBy("anchor")
+    centres = first_blocks.applyInArrow(centre_of, "crowd long, parts long, centre array<string>")
     centres = centres.select("crowd", _every_part().alias("slot"), "centre")
     blocks = crowded.select("anchor", "part", "row_key", "copies", "size", "text").groupBy("anchor", "part")
     return blocks.cogroup(centres.groupBy("crowd", "slot")).applyInArrow(

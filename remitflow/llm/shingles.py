@@ -34,11 +34,6 @@ def shingle_hashes(texts: Sequence[str], width: int) -> tuple[np.ndarray, np.nda
     return scrambled(windows[ranges(firsts, counts)]), bounds_of(counts)
 
 
-def jaccard(one: set[str], other: set[str]) -> float:
-    shared = len(one & other)
-    return shared / (len(one) + len(other) - shared)
-
-
 def majority_shingles(texts: Sequence[str], width: int) -> list[str]:
     """The shingles that more than half of the texts have."""
     counts = Counter(chain.from_iterable(shingle_set(text, width) for text in texts))

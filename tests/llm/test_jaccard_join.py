@@ -5,9 +5,12 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from remitflow.llm import jaccard_join as module
 from remitflow.llm import queries
+from remitflow.llm.crowds import without_loners
+from remitflow.llm.documents import row_key
 from remitflow.llm.jaccard_join import drop_near_copies, jaccard_join
 from remitflow.llm.lsh_forest import Forest
 from tests.compare import assert_same_rows, rows_of
@@ -44,6 +47,14 @@ def edited(text, seed, edits):
     return " ".join(words)
 
 
+@pytest.fixture
+def sent(monkeypatch):
+    """Gathers the tables that say to which tiles each text is sent."""
+    tables, partner_blocks = [], module._partner_blocks
+    monkeypatch.setattr(module, "_partner_blocks", lambda *frames: tables.append(partner_blocks(*frames)) or tables[-1])
+    return tables
+
+
 def test_odd_rows_chains_and_pairs_right_at_the_threshold(spark):
     chain, pair = prose(1, 600).split(), prose(2, 19).split()
     texts = [" ".join(chain[start : start + 104]) for start in range(0, 500, 10)]
@@ -53,10 +64,8 @@ def test_odd_rows_chains_and_pairs_right_at_the_threshold(spark):
     assert_same_rows(jaccard_join(documents(spark, rows)), by_brute_force(rows))
 
 
-def test_crowds_over_many_blocks_are_counted_exactly_and_their_cores_not_compared(spark, monkeypatch, settings):
+def test_crowds_over_many_blocks_are_counted_exactly_and_their_cores_not_compared(spark, sent, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
-    sent, partner_blocks = [], module._partner_blocks
-    monkeypatch.setattr(module, "_partner_blocks", lambda *frames: sent.append(partner_blocks(*frames)) or sent[0])
     texts = [edited(prose(4, 200), seed, 1) for seed in range(400)]
     texts += [edited(prose(4, 200), seed, 3 + seed % 2) for seed in range(400, 412)]
     texts += [edited(prose(5, 100), seed, 1 + seed % 3) for seed in range(60)]
@@ -66,6 +75,32 @@ def test_crowds_over_many_blocks_are_counted_exactly_and_their_cores_not_compare
     assert sent[0].count() < 400 * (400 / 16) / 4
 
 
+def test_texts_that_share_a_passage_are_not_compared_on_either_side_of_the_threshold(spark, sent):
+    just_linked = [f"{prose(7, 84)} {prose(seed, 10)}" for seed in range(1000, 1200)]
+    unlinked = [f"{prose(8, 84)} {prose(seed, 24)}" for seed in range(2000, 2300)]
+    rows = list(enumerate([*just_linked, *unlinked, f"{unlinked[0]} more", f"{unlinked[1]} more"]))
+    assert_same_rows(jaccard_join(documents(spark, rows), block_texts=16), by_brute_force(rows))
+    assert sent[0].count() < 50
+
+
+def test_a_loner_of_a_crowd_stays_under_a_node_with_a_text_from_outside(spark):
+    docs = documents(spark, [(number, prose(number, 24)) for number in range(4)])
+    keys = dict(docs.select("doc_id", row_key()).collect())
+    texts = docs.select(F.struct("doc_id", row_key().alias("row_key")).alias("first"), F.lit(20).alias("size"))
+    crowded, mixed = [(keys[n], b"crowded") for n in (0, 1, 2)], [(keys[n], b"mixed") for n in (2, 3)]
+    branches = spark.createDataFrame(crowded + mixed, "row_key long, leaf binary").coalesce(1)
+    assert_same_rows(without_loners(branches, texts, docs, Forest(), crowd=2), mixed)
+
+
+def test_a_loose_crowd_is_reduced_to_its_classes_without_comparing_its_blocks(spark, sent):
+    texts = [edited(prose(9, 160), seed, 2) for seed in range(600)]
+    texts += [edited(prose(9, 160), seed, 5) for seed in range(600, 606)]
+    rows = list(enumerate(texts))
+    kept = drop_near_copies(documents(spark, rows), block_texts=32).select("doc_id")
+    assert_same_rows(kept, [(head,) for head in {head for _, head, _ in by_brute_force(rows)}])
+    assert sent[0].count() < 600 * (600 / 32) / 4
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     docs = documents(spark, [*ODD_ROWS, (0, "No id  at all"), (8, "a b c d"), (9, "a b c d e"), (10, "e d c b a")])
     kept = drop_near_copies(docs, Forest(threshold=0.7, shingle_words=2))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.llm.blocks import lists, over_texts
-from remitflow.llm.documents import Selection, broadcast_if_few, row_key
+from remitflow.llm.documents import Selection, row_key
 from remitflow.llm.lsh_forest import Forest, node
 from remitflow.llm.shingles import jaccard_matrix, majority_shingles, shingle_hashes, shingle_set
 from remitflow.operators.joins import matching
@@ -78,7 +78,10 @@ def without_loners(branches: DataFrame, texts: DataFrame, docs: DataFrame, fores
     own = _own_shingles(Selection(examined).inside(docs), forest.shingle_words)
     shares_too_little = (F.col("size") - F.coalesce("count", F.lit(0))) / F.col("size") < forest.threshold
     judged = examined.join(own, "row_key", "left").select("row_key", shares_too_little.alias("loner"))
-    placed, loner = placed.join(broadcast_if_few(judged, "loners"), "row_key", "left"), F.col("loner")
+    # A text has at most one leaf per tree, so they all take its verdict in one row.
+    bundles = placed.groupBy("row_key").agg(F.collect_list(F.struct("leaf", "node")).alias("leaves"))
+    bundles, loner = materialize(bundles.join(judged, "row_key", "left"), "loners"), F.col("loner")
+    placed = bundles.select("row_key", loner, F.inline("leaves"))
     beside_others = matching(placed.where(loner), placed.where(loner.isNull()), ["node"])
     return materialize(placed.where(~loner.eqNullSafe(True)).union(beside_others).select(*branches.columns), "branches")
 

@@ -18,20 +18,24 @@ def uniform_draw(*columns: str | Column) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """(doc_id, text, label, weight) of at most ``max_examples`` documents, shared about evenly among the labels.
 
-    ``labels`` has the columns doc_id and label. The sample is drawn from the ids alone, so only the chosen texts
-    move. ``weight`` is the number of labelled documents that an example stands for. Null ids and labels are passed
-    over. An id that is repeated counts once, with its greatest label and text.
+    ``labels`` has the columns doc_id and label. The sample is drawn from the ids alone, and its texts are picked
+    out during the scan. ``weight`` is the number of labelled documents that an example stands for. Null ids and labels
+    are passed over. An id that is repeated counts once, with its greatest label and text; no other text is shuffled.
     """
-    known = labels.select("doc_id", "label").dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
-    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = known.join(docs.groupBy("doc_id").agg((F.count("*") > 1).alias("repeated")), "doc_id")
     # A draw times the size of its class is about the document's place in a shuffle of that class.
     place = uniform_draw("doc_id") * F.col("count")
     placed = attach(known, known.groupBy("label").count(), ["label"])
     chosen = placed.where(place < max_examples).orderBy(place, "doc_id").limit(max_examples)
     weight = F.col("count") / F.count("*").over(Window.partitionBy("label"))
-    chosen = materialize(chosen.select("doc_id", "label", weight.alias("weight")), "sample")
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return texts.groupBy(*chosen.columns).agg(F.max("text").alias("text"))
+    chosen = materialize(chosen.select("doc_id", "label", weight.alias("weight"), "repeated"), "sample")
+
+    def with_texts(examples: DataFrame) -> DataFrame:
+        return docs.select("doc_id", "text").join(F.broadcast(examples.drop("repeated")), "doc_id")
+
+    repeated = with_texts(chosen.where("repeated")).groupBy("doc_id", "label", "weight")
+    return with_texts(chosen.where("NOT repeated")).unionByName(repeated.agg(F.max("text").alias("text")))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

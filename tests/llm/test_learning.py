@@ -28,6 +28,14 @@ def test_a_repeated_id_is_one_example_and_a_null_label_none(spark):
     assert_same_rows(sample, [(1, None), (5, "twice the same row"), (6, "with two texts")])
 
 
+def test_no_text_is_shuffled_where_ids_are_unique(spark):
+    docs = documents(spark, ((doc_id, prose(doc_id, 5)) for doc_id in range(50)))
+    sample = labelled_sample(docs, labels(spark, [0, 1] * 25), 100)
+    assert len(sample.collect()) == 50
+    final_plan = sample._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert "BroadcastHashJoin" in final_plan and "hashpartitioning" not in final_plan
+
+
 def test_held_out_labels_are_not_offered_for_training(spark):
     offered = queries.training_labels(spark.range(-50, 50).selectExpr("id AS doc_id", "1 AS mark"), "mark")
     assert_same_rows(offered, [(n, 1) for n in range(-50, 50) if zlib.crc32(str(n).encode()) % 4 != 2])

@@ -5,7 +5,7 @@ its neighbours lie in, and so extends the parts to the whole space. Every row is
 query goes to several likely parts, whose rows are ranked by their exact distance.
 
 Queries are a table like the rows, and neither is broadcast. A part with many rows or many queries is cut into tiles,
-so that a task holds a bounded number of both.
+so that a task holds a bounded number of both. Of many equal vectors, only those that would win a tie go to a tile.
 """
 
 import math
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from remitflow.llm.blocks import as_matrix, bounds_of, lists
 from remitflow.llm.graph_partition import balanced_parts, neighbour_graph
 from remitflow.llm.learning import TwoLayerNetwork, uniform_draw
+from remitflow.operators.joins import matching, not_matching
 from remitflow.operators.partitions import spread
 from remitflow.operators.ranking import top_per_group
 from remitflow.sources.scratch import materialize
@@ -61,14 +62,15 @@ class PartitionIndex:
         routed = materialize(queries.withColumn("parts", self._routes(probes, k)), "routes")
         routed = routed.select(F.col("vec_id").alias("query_id"), "embedding", F.explode("parts").alias("part"))
 
-        def shards(counts: np.ndarray) -> Column:
-            return F.lit((-(-counts // tile_rows)).tolist())[F.col("part")]
+        def shards(side: DataFrame) -> Column:
+            return F.lit((-(-_part_sizes(side, len(self.sizes)) // tile_rows)).tolist())[F.col("part")]
 
         def every(count: Column) -> Column:
             return F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1)))
 
-        row_shards, query_shards = shards(self.sizes), shards(_part_sizes(routed, len(self.sizes)))
-        rows = self.rows.withColumn("row_shard", F.pmod(F.hash("vec_id"), row_shards))
+        rows = self.contenders(k)
+        row_shards, query_shards = shards(rows), shards(routed)
+        rows = rows.withColumn("row_shard", F.pmod(F.hash("vec_id"), row_shards))
         rows = spread(rows.withColumn("query_shard", every(query_shards)), *_TILE)
         routed = routed.withColumn("query_shard", F.pmod(F.hash("query_id"), query_shards))
         routed = spread(routed.withColumn("row_shard", every(row_shards)), *_TILE)
@@ -80,6 +82,17 @@ class PartitionIndex:
         found = routed.groupBy(*_TILE).cogroup(rows.groupBy(*_TILE)).applyInArrow(reranked, _FOUND)
         return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
+    def contenders(self, k: int) -> DataFrame:
+        """The rows that can be among the k nearest of any query.
+
+        Equal vectors tie, so of those only the k least ids can, and one more in case a query has one of these ids.
+        Vectors with more copies are found by their hashes, and every task passes on only its own first k + 1 of each.
+        """
+        hashed = self.rows.withColumn("hash", F.xxhash64("embedding"))
+        frequent = materialize(hashed.groupBy("hash").count().where(F.col("count") > k + 1), "frequent")
+        firsts = top_per_group(matching(hashed, frequent, ["hash"]), ["part", "embedding"], [F.col("vec_id")], k + 1)
+        return not_matching(hashed, frequent, ["hash"]).union(firsts.drop("rank")).drop("hash")
+
     def recall_by_probes(self, queries: DataFrame, k: int, max_queries: int = 256) -> np.ndarray:
         """The recall with 1, 2, ... probes, measured by brute force over all rows for up to ``max_queries`` queries."""
         dimensions, parts = self.dimensions, len(self.sizes)

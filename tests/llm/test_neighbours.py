@@ -59,6 +59,16 @@ def test_a_hot_vector_is_cut_into_tiles_and_ties_go_to_the_smaller_id(spark):
     assert_same_rows(found, by_brute_force(vectors, range(0, 400, 4), 10))
 
 
+def test_copies_that_cannot_win_a_tie_stay_in_the_index_but_are_not_compared(spark):
+    vectors = dict(enumerate(clusters(5, 180).tolist()))
+    vectors |= {vec_id: vectors[0] for vec_id in range(0, 900, 3)}
+    rows = embeddings(spark, vectors.items())
+    index = build_index(rows, parts=4)
+    assert index.rows.count() == 900
+    assert_same_rows(index.contenders(5).select("vec_id"), [(n,) for n in vectors if n % 3 or n <= 15])
+    assert_same_rows(index.search(rows.where("vec_id < 40"), 5, probes=4), by_brute_force(vectors, range(40), 5))
+
+
 def test_unusable_vectors_take_no_part_and_few_rows_are_all_returned(spark):
     usable = {1: [1.0, 0.0], 2: [0.0, 2.0], 3: [3.0, 3.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]

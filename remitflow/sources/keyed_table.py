@@ -1,8 +1,9 @@
 """A table with one row per key, written by insert-or-replace. Of two writes, the one committed later wins.
 
 Writes only add versions; a read picks each key's newest. The base is never regrouped for that: it is
-scanned once, with the reader's filters and projections, and anti-joined with the keys written since.
-The write that takes those past a share of the base compacts the table, so the base stays its bulk.
+scanned with the reader's filters and projections, and anti-joined with the keys written since. If those are too
+many to broadcast, one scan passes on the rows that a filter of the keys rules out, and a second joins the rest.
+A write compacts the table once the later folders outweigh the base, or are many and make up a share of it.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from remitflow.operators.joins import matching, not_matching
+from remitflow.operators.joins import attach, matching, not_matching
+from remitflow.operators.key_filter import sift
 from remitflow.operators.ranking import greatest_per_key
 from remitflow.sources.commits import BatchId, Commit
 from remitflow.sources.tables import MERGE_FAN_IN, MIN_FILE_BYTES, Table
@@ -23,8 +25,10 @@ from remitflow.sources.tables import MERGE_FAN_IN, MIN_FILE_BYTES, Table
 # In a set of changes, this column is -1 for a row as it was and +1 for a row as it is.
 SIGN = "sign"
 COMPACT_AT_SHARE = 0.25
-# The keys of a few folders smaller than this are broadcast, and cost readers next to nothing.
+# A few folders smaller than this cost readers next to nothing.
 NEGLIGIBLE_BYTES = 16 << 20
+# Spark broadcasts folders of up to this size, so a join with them needs no filter ahead of it.
+PLAIN_JOIN_BYTES = 4 << 20
 # A lookup hands up to so many distinct values to the Parquet reader, which then reads one page for each.
 MAX_PUSHED_KEYS = 16_384
 # Spark turns each list into a chain of comparisons, which must not get too deep.
@@ -71,7 +75,8 @@ class KeyedTable(Table):
 
         ``provenance`` adds the column ``written_by``. ``keys`` is a condition on key columns that every scan applies.
         """
-        folders = self._commit(version).folders
+        commit = self._commit(version)
+        folders = commit.folders
 
         def wanted(stored: DataFrame) -> DataFrame:
             return stored if keys is None else stored.where(keys)
@@ -79,7 +84,7 @@ class KeyedTable(Table):
         current = wanted(self._scan(folders[:1]))
         if len(folders) > 1:
             written = wanted(self._versions(folders[1:]))
-            current = not_matching(current, written, self.key).unionByName(self._newest(written, folders[1:]))
+            current = self._untouched(current, written, commit).unionByName(self._newest(written, folders[1:]))
         origin = [F.col("_written_by").alias("written_by")] if provenance else []
         return current.where(_is_live()).select(*self.schema.names, *origin)
 
@@ -135,7 +140,8 @@ class KeyedTable(Table):
 
     def _first_to_merge(self, sizes: Sequence[int]) -> int | None:
         base, *later = sizes
-        is_worth_a_job = sum(later) >= NEGLIGIBLE_BYTES or len(later) >= MERGE_FAN_IN
+        # A few folders cost a reader only their own size, which is less than sorting a larger base would.
+        is_worth_a_job = sum(later) >= max(NEGLIGIBLE_BYTES, base) or len(later) >= MERGE_FAN_IN
         return 0 if is_worth_a_job and sum(later) >= COMPACT_AT_SHARE * base else super()._first_to_merge(sizes)
 
     def _added_between(self, first: int, last: int) -> list[str]:
@@ -146,6 +152,14 @@ class KeyedTable(Table):
         values = [name for name in self.schema.names if name not in (*self.key, *order)]
         return greatest_per_key(rows, self.key, [*order, *values])
 
+    def _untouched(self, base: DataFrame, written: DataFrame, commit: Commit) -> DataFrame:
+        """The rows of the base whose keys have not been written since."""
+        if commit.size - commit.segments[0].size <= PLAIN_JOIN_BYTES:
+            return not_matching(base, written, self.key)
+        candidates, others = sift(base, written, self.key)
+        marked = attach(candidates, written.select(*self.key, F.lit(True).alias("_replaced")), self.key, "left")
+        return others.unionByName(marked.where(F.isnull("_replaced")).drop("_replaced"))
+
     def _may_match(self, keys: DataFrame) -> Column:
         """A condition that all rows with these keys meet, and by which a scan can skip the other pages."""
         leading = next(name for name in (*self.sort_by, *self.key) if name in keys.columns)

@@ -194,7 +194,7 @@ class KeyedTable(Table):
             # The ranges bring a key's versions together, so one shuffle does for both steps.
             current = self._newest(self._in_ranges(versions, size), folders)
         else:
-            current = self._in_ranges(self._newest(versions, folders), size)
+            current = self._in_ranges(self._newest(versions, folders), size, versions)
         # A deletion has to stay as long as an older version may lie in another folder.
         return current.where(_is_live()) if is_whole_table else current
 

@@ -19,6 +19,8 @@ from remitflow.sources.filesystem import FileSystem, unique_name
 MERGE_FAN_IN = 8
 MIN_FILE_BYTES = 1 << 20
 MAX_FILE_BYTES = 256 << 20
+# Rows take many times their stored bytes in a shuffle or a sort, so a sorting task is bounded by their number too.
+MAX_SORTED_ROWS = 1_000_000
 # Small row groups and pages let a lookup skip most of a sorted file by its min/max statistics.
 SORTED_FILE_OPTIONS = {"parquet.block.size": 32 << 20, "parquet.page.row.count.limit": 250}
 
@@ -120,10 +122,15 @@ class Table:
             rows.write.parquet(folder)
         return Segment(folder, self._files.usage(folder).size)
 
-    def _in_ranges(self, rows: DataFrame, size: int) -> DataFrame:
-        """Arrange rows of about this many bytes for files whose ranges of the sort columns don't overlap."""
+    def _in_ranges(self, rows: DataFrame, size: int, source: DataFrame | None = None) -> DataFrame:
+        """Arrange rows of about this many bytes for files whose ranges of the sort columns don't overlap.
+
+        ``source`` is a scan from which the rows were picked, and which is cheaper to count than they are.
+        """
         busy = min(self.spark.sparkContext.defaultParallelism, math.ceil(size / MIN_FILE_BYTES))
         files = max(1, busy, math.ceil(size / MAX_FILE_BYTES))
+        if self.sort_by and size > busy * MIN_FILE_BYTES:
+            files = max(files, math.ceil((rows if source is None else source).count() / MAX_SORTED_ROWS))
         return rows.repartitionByRange(files, *self.sort_by) if self.sort_by else rows.coalesce(files)
 
     def _add(self, rows: DataFrame, batch: BatchId | None) -> None:

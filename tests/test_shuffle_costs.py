@@ -7,7 +7,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from remitflow.sources import keyed_table
+from remitflow.sources import keyed_table, tables
 from remitflow.sources.keyed_table import KeyedTable, signed
 from tests.compare import assert_same_rows, rows_of
 
@@ -75,3 +75,12 @@ def test_one_large_write_does_not_sort_a_larger_base_again(spark, table):
     with shuffled(spark) as cost:
         table.put(numbered(spark, 0, STORED // 3, "new"))
     assert cost.rows == 0 and base < set(table.read().inputFiles())
+
+
+def test_a_merge_that_outweighs_the_base_is_sorted_in_tasks_of_bounded_size(spark, table, monkeypatch):
+    most = STORED // (2 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(tables, "MAX_SORTED_ROWS", most, raising=False)
+    monkeypatch.setattr(tables, "MIN_FILE_BYTES", 1)
+    table.upsert(numbered(spark, 0, STORED, None).withColumn("value", F.hex(F.xxhash64("key"))))
+    per_file = dict(rows_of(table.read().groupBy(F.col("_metadata.file_name")).count()))
+    assert sum(per_file.values()) == STORED and max(per_file.values()) <= most

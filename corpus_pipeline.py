@@ -2,12 +2,14 @@
 
 Each stage takes the documents that the one before it kept. All but the last return whole, unchanged rows, with any
 further columns under whatever names they have. Every stage reads whole texts of any length, takes a null text as
-empty, and turns an empty table into an empty one.
+empty, and turns an empty table into an empty one. The stages that run Python limit the session's Arrow batches,
+since the memory that one of them takes outside the heap is lost to the next.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from remitflow.llm import exact_dedup, jaccard_join, language, queries, toxicity
+from remitflow.llm.blocks import limit_batches
 from remitflow.sources.scratch import materialize
 
 
@@ -17,6 +19,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     Rows are judged by their text alone, so null ids, ties and repeats need no rule. An empty text has no sign of
     toxicity, and where no document is labelled toxic, all stay.
     """
+    limit_batches(spark)
     labels = queries.training_labels(queries.table(spark, data_dir, "labels"), "toxic")
     return toxicity.drop_toxic(docs, toxicity.train_toxicity_model(docs, labels), queries.TOXIC_FROM)
 
@@ -27,6 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Rows are judged by their text alone, also if their id or language is null or they are repeated. Where no document
     declares a language, all stay.
     """
+    limit_batches(spark)
     return language.keep_languages(docs, language.train_language_model(docs, queries.training_labels(docs, "lang")))
 
 
@@ -40,11 +44,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
     It is that with the least id, a null id being last. A repeated row stays once.
     """
+    limit_batches(spark)
     return jaccard_join.drop_near_copies(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenize the documents and place their pieces in sequences. Every row is packed, whatever its id."""
+    limit_batches(spark)
     return queries.packing_layout(docs)
 
 

@@ -9,10 +9,12 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 19
+_BATCH_BYTES = 1 << 21
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_PER_ROW = 1 << 10
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
@@ -38,9 +40,30 @@ def text_blocks(texts: pa.Array, budget: int = BLOCK_BYTES) -> Iterator[slice]:
     return cuts(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, budget)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python 2 MB at a time from now on, unless it has a limit of its own.
+
+    A task holds several copies of its batch outside the heap, and an executor rarely gives that memory back.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Hand the memory that this process has freed back to the system.
+
+    Spark keeps its Python workers for later tasks. Their allocators would hold on to the most that any task
+    needed, and Arrow's cannot lend its share to numpy's, nor the other way round.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def row_blocks(batches: Iterator[pa.RecordBatch], budget: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of a task, in blocks sized by their column ``text``."""
-    return (batch[block] for batch in batches for block in text_blocks(batch["text"], budget))
+    release_memory()
+    yield from (batch[block] for batch in batches for block in text_blocks(batch["text"], budget))
+    release_memory()
 
 
 def over_texts(function: Callable[[list[str]], pa.Array], return_type: str) -> Column:
@@ -48,7 +71,9 @@ def over_texts(function: Callable[[list[str]], pa.Array], return_type: str) -> C
 
     @F.arrow_udf(return_type)
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[block].to_pylist()) for block in text_blocks(texts)])
+        values = pa.concat_arrays([function(texts[block].to_pylist()) for block in text_blocks(texts)])
+        release_memory()
+        return values
 
     return apply(readable_text())
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitflow.llm.blocks import readable_text
+from remitflow.llm.blocks import BLOCK_BYTES, readable_text, release_memory
 from remitflow.llm.crowds import CliqueCore, ConnectedCore, Core, without_loners
 from remitflow.llm.documents import Selection, broadcast_if_few, row_key
 from remitflow.llm.exact_dedup import drop_copies
@@ -161,7 +161,10 @@ def _verified_edges(filed: DataFrame, placed: DataFrame, forest: Forest) -> Data
     """(row_key, root, links): edges that connect what is linked, and a text's links to other texts, in parts."""
 
     def verified(tile: pa.Table) -> pa.Table:
-        return _verify_tile(tile.sort_by("row_key"), forest)
+        edges = _verify_tile(tile.sort_by("row_key"), forest)
+        if tile.nbytes > BLOCK_BYTES:
+            release_memory()
+        return edges
 
     sent = filed.select("row_key", "block", "copies", "text").join(_partner_blocks(filed, placed), "row_key")
     sent = sent.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})

@@ -24,7 +24,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from remitflow.llm.blocks import bounds_of, ranges, readable_text, row_blocks, text_blocks
 from remitflow.llm.learning import uniform_draw
-from remitflow.llm.word_cache import CACHED_BLOCK_BYTES, Encoded, WordCache, strings, utf8, word_breaks
+from remitflow.llm.word_cache import Encoded, WordCache, strings, utf8, word_breaks
 from remitflow.operators.partitions import shuffle_partitions
 from remitflow.sources.scratch import materialize
 
@@ -32,6 +32,9 @@ _PIECE = "start long, length long, doc_tokens long, ids binary"
 _SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset")
 _SHARDS_PER_PARTITION = 8
 _WORDS_PER_CALL = 64
+# Beside the tokenizer, a task takes dozens of times the bytes of its block and over 100 bytes per cached word.
+_BLOCK_BYTES = 1 << 20
+_CACHED_WORDS = 1 << 18
 
 
 class Pattern(NamedTuple):
@@ -55,7 +58,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_i
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(definition)
-        for block in row_blocks(batches, CACHED_BLOCK_BYTES):
+        for block in row_blocks(batches, _BLOCK_BYTES):
             ids, bounds = encode(block["text"])
             ids, totals = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
             counts = -(-totals // max_length)
@@ -151,7 +154,7 @@ def _encoder(definition: str) -> Callable[[pa.Array], Encoded]:
         ids = encode(strings(data, bounds[starts_a_string])).ids
         return Encoded(ids, np.searchsorted(bounds_of(token_bytes[ids]), bounds))
 
-    return WordCache(encode_words).encode
+    return WordCache(encode_words, _CACHED_WORDS).encode
 
 
 def _splits_at_words(tokenizer: Tokenizer) -> bool:

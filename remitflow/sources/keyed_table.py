@@ -115,7 +115,9 @@ class KeyedTable(Table):
         """Bring this copy of some of the source's columns up to the source's latest version."""
         copied, version = self.last_batch(source.location), source.version()
         if source._added_between(copied, version):
-            self.apply_changes(source.outcomes_between(copied, version), BatchId(source.location, version))
+            # The outcomes have distinct keys already, and so need no shuffle.
+            outcomes = source.outcomes_between(copied, version)
+            self._add(outcomes.withColumn("_deleted", F.col(SIGN) < 0), BatchId(source.location, version))
 
     def indexes(self) -> list[str]:
         """The locations of the copies that every write to this table keeps current."""

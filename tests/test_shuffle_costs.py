@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from remitflow.sources import keyed_table, tables
+from remitflow.sources.index import SecondaryIndex, answer
 from remitflow.sources.keyed_table import KeyedTable, signed
 from tests.compare import assert_same_rows, rows_of
 
@@ -84,3 +85,15 @@ def test_a_merge_that_outweighs_the_base_is_sorted_in_tasks_of_bounded_size(spar
     table.upsert(numbered(spark, 0, STORED, None).withColumn("value", F.hex(F.xxhash64("key"))))
     per_file = dict(rows_of(table.read().groupBy(F.col("_metadata.file_name")).count()))
     assert sum(per_file.values()) == STORED and max(per_file.values()) <= most
+
+
+def test_an_index_is_kept_current_and_asked_without_shuffling_it(spark, table, tmp_path):
+    SecondaryIndex.create(table, f"{tmp_path}/by_value", "value")
+    with shuffled(spark) as upkeep:
+        table.put(numbered(spark, 0, 300, "passing"))
+    table.apply_changes(signed(numbered(spark, 0, 300, None), numbered(spark, 0, 100, "new")))
+    with shuffled(spark) as asking:
+        counts = answer(table, lambda rows: rows.groupBy("value").count())
+        assert dict(rows_of(counts)) == {"new": 100, "old": STORED - 300}
+    assert all("/by_value/" in path for path in counts.inputFiles())
+    assert upkeep.rows == 0 and asking.rows < STORED / 4

@@ -91,10 +91,7 @@ class KeyedTable(Table):
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The rows that agree with a row of ``keys``, which has some or all of the key columns."""
         commit = self._commit(version)
-        stored = self._versions(commit.folders)
-        if commit.size > MIN_FILE_BYTES:
-            stored = stored.where(self._may_match(keys))
-        newest = self._newest(matching(stored, keys.distinct(), keys.columns), commit.folders)
+        newest = self._newest(self._versions_of(keys, commit), commit.folders)
         return newest.where(_is_live()).select(*self.schema.names)
 
     def changes_between(self, first: int, last: int) -> DataFrame:
@@ -162,12 +159,21 @@ class KeyedTable(Table):
         marked = attach(candidates, written.select(*self.key, F.lit(True).alias("_replaced")), self.key, "left")
         return others.unionByName(marked.where(F.isnull("_replaced")).drop("_replaced"))
 
-    def _may_match(self, keys: DataFrame) -> Column:
-        """A condition that all rows with these keys meet, and by which a scan can skip the other pages."""
+    def _versions_of(self, keys: DataFrame, commit: Commit) -> DataFrame:
+        """The stored versions of these keys. Of a large table, few other rows get past the scan."""
+        stored = self._versions(commit.folders)
+        if commit.size > MIN_FILE_BYTES and (may_match := self._may_match(keys)) is not None:
+            stored = stored.where(may_match)
+        elif commit.size > PLAIN_JOIN_BYTES:
+            return attach(sift(stored, keys, keys.columns).candidates, keys.distinct(), keys.columns)
+        return matching(stored, keys.distinct(), keys.columns)
+
+    def _may_match(self, keys: DataFrame) -> Column | None:
+        """A condition that all rows with these keys meet, by which a scan skips other pages. None for too many keys."""
         leading = next(name for name in (*self.sort_by, *self.key) if name in keys.columns)
         values = [row[0] for row in keys.select(leading).distinct().orderBy(leading).take(MAX_PUSHED_KEYS + 1)]
         if len(values) > MAX_PUSHED_KEYS:
-            return F.lit(True)
+            return None
         lists = batched((value for value in values if value is not None), KEYS_PER_LIST)
         return reduce(or_, (F.col(leading).isin(*some) for some in lists), F.isnull(leading) & F.lit(None in values))
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from remitflow.sources import keyed_table, tables
 from remitflow.sources.index import SecondaryIndex, answer
 from remitflow.sources.keyed_table import KeyedTable, signed
+from remitflow.sources.payment_table import create_payment_table
+from remitflow.streaming.totals import NatureTotals
 from tests.compare import assert_same_rows, rows_of
 
 STORED = 20_000
@@ -37,6 +39,12 @@ def numbered(spark, start, stop, value):
     return spark.range(start, stop, 1, 2).select(F.nullif("id", F.lit(0)).alias("key"), F.lit(value).alias("value"))
 
 
+def payments(spark, count, physician, nature):
+    """Payments of two dollars with the record ids from 0."""
+    keyed = spark.range(0, count, 1, 2).select(F.format_string(f"{physician}_03/04/2023_%d", "id").alias("_id"))
+    return keyed.withColumns({"amount": F.lit(2.0), "nature_of_payment": F.lit(nature)})
+
+
 @contextmanager
 def shuffled(spark):
     """Count the ``rows`` that the jobs of the block write to shuffles."""
@@ -97,3 +105,23 @@ def test_an_index_is_kept_current_and_asked_without_shuffling_it(spark, table, t
         assert dict(rows_of(counts)) == {"new": 100, "old": STORED - 300}
     assert all("/by_value/" in path for path in counts.inputFiles())
     assert upkeep.rows == 0 and asking.rows < STORED / 4
+
+
+def test_a_lookup_of_many_keys_takes_repeats_nulls_and_narrower_types(spark, table):
+    table.apply_changes(signed(numbered(spark, 100, 200, None), numbered(spark, 0, 100, "new")))
+    keys = numbered(spark, -50, 300, None).select(F.col("key").cast("int"))
+    expected = [(key or None, "new") for key in range(100)] + [(key, "old") for key in range(200, 300)]
+    with shuffled(spark) as cost:
+        assert_same_rows(table.lookup(keys.union(keys)), expected)
+    assert cost.rows < STORED / 4
+
+
+def test_totals_follow_a_large_batch_without_shuffling_the_table(spark, tmp_path):
+    table = create_payment_table(spark, f"{tmp_path}/table")
+    table.put(payments(spark, STORED, "7", "Meals"))
+    totals = NatureTotals(table, f"{tmp_path}/totals")
+    table.put(payments(spark, 300, "7", "Travel"))
+    with shuffled(spark) as cost:
+        totals.sync()
+    assert_same_rows(totals.read(), [("Meals", STORED - 300, 2.0 * (STORED - 300)), ("Travel", 300, 600.0)])
+    assert cost.rows < STORED / 4

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from remitflow.operators.columns import computed_once
 from remitflow.operators.joins import attach
+from remitflow.operators.key_filter import sift
 from remitflow.operators.ranking import greatest_per_key
 from remitflow.schemas import MESSAGE_ORDER, PAYMENT
-from remitflow.sources.keyed_table import SIGN, KeyedTable, signed
+from remitflow.sources.keyed_table import PLAIN_JOIN_BYTES, SIGN, KeyedTable, signed
 from remitflow.sources.scratch import materialize
 
 _ARCHIVE = StructType([*PAYMENT.fields, StructField("replaced_by", StringType())])
@@ -28,9 +30,13 @@ class RetiredPayments:
         """
         latest = greatest_per_key(_with_record(messages), ["record"], [*MESSAGE_ORDER, "_id"])
         current = materialize(latest.select("record", F.col("_id").alias("replaced_by")), "records")
-        stored = attach(_with_record(self._table.read()), current, ["record"]).drop("record")
+        stored = _with_record(self._table.read())
+        if self._table.size() > PLAIN_JOIN_BYTES:
+            stored = sift(stored, current, ["record"]).candidates
+        stored = attach(stored, current, ["record"]).drop("record")
         retired = materialize(stored.where(F.col("_id") != F.col("replaced_by")), "retired")
-        revived = self._archive.read().join(self._table.read(), "_id", "left_semi")
+        archived = self._archive.read()
+        revived = archived.join(self._table.lookup(archived.select("_id")), "_id", "left_semi")
         self._archive.apply_changes(signed(revived, retired))
         self._table.apply_changes(retired.withColumn(SIGN, F.lit(-1)))
 
@@ -40,4 +46,4 @@ class RetiredPayments:
 
 def _with_record(keyed: DataFrame) -> DataFrame:
     """The rows whose key ends in a record id of digits, with that id."""
-    return keyed.withColumn("record", F.regexp_extract("_id", r"_([0-9]+)\z", 1)).where(F.col("record") != "")
+    return computed_once(keyed, "record", F.regexp_extract("_id", r"_([0-9]+)\z", 1)).where(F.col("record") != "")

@@ -7,6 +7,8 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from remitflow.jobs import retire
+from remitflow.schemas import MESSAGE_ORDER
 from remitflow.sources import keyed_table, tables
 from remitflow.sources.index import SecondaryIndex, answer
 from remitflow.sources.keyed_table import KeyedTable, signed
@@ -125,3 +127,18 @@ def test_totals_follow_a_large_batch_without_shuffling_the_table(spark, tmp_path
         totals.sync()
     assert_same_rows(totals.read(), [("Meals", STORED - 300, 2.0 * (STORED - 300)), ("Travel", 300, 600.0)])
     assert cost.rows < STORED / 4
+
+
+def test_retiring_does_not_shuffle_the_records_without_a_message(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(retire, "PLAIN_JOIN_BYTES", 0, raising=False)
+    table, corrected = create_payment_table(spark, f"{tmp_path}/table"), payments(spark, 100, "8", "Meals")
+    table.put(payments(spark, STORED, "7", "Meals"))
+    table.put(corrected)
+    archive = retire.RetiredPayments(table, f"{tmp_path}/archive")
+    moved = [(f"7_03/04/2023_{record}", f"8_03/04/2023_{record}") for record in range(100)]
+    for _ in range(2):
+        with shuffled(spark) as cost:
+            archive.retire_rekeyed(corrected.select("_id", *(F.lit(0).alias(name) for name in MESSAGE_ORDER)))
+        assert_same_rows(archive.read().select("_id", "replaced_by"), moved)
+        assert cost.rows < STORED / 4
+    assert table.read().count() == STORED
